@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 def number(text: Column) -> Column:
     """The double that ``text`` spells; null for words, ``NaN``, decimal commas and units."""
-    # A bare cast would take the unit in "12d" or "12f" for a type suffix.
-    ends_in_digit_or_point = F.substring(F.rtrim(text), -1, 1) <= "9"
-    return F.when(ends_in_digit_or_point, text).try_cast("double")
+    # A bare cast would take the unit in "12d" or "12f" for a type suffix, and accept "Inf".
+    has_letter = text.contains("d") | text.contains("D") | text.contains("f") | text.contains("F")
+    return F.nanvl(F.when(~has_letter, text).try_cast("double"), F.lit(None))
 
 
 def within(value: Column, low: float, high: float) -> Column:
     """``value`` if it lies in the closed range ``[low, high]``, else null."""
-    return F.when(value.between(low, high), value)
+    # Written this way, and not with between(), Spark computes the value only once.
+    return F.when((value >= low) & (value <= high), value)
 
 
 def up_to(value: Column, limit: float) -> Column:

@@ -11,29 +11,50 @@ DAY = 24 * HOUR
 MICROS_PER_SECOND = 1_000_000
 
 # The parts of an ISO 8601 date-time.
-_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_CLOCK = r"\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
+_TO_MINUTE = r"^(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d"
+_SECONDS = r":\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
+def _is_digit(text: Column, position: int) -> Column:
+    return F.substring(text, position, 1).between("0", "9")
+
+
+def _has_padded_date(text: Column) -> Column:
+    """Spark's casts also take 2024, 2024-1-5 and the year 0. This leaves just ``yyyy-MM-dd``."""
+    dashes_in_place = (F.instr(text, "-") == 5) & (F.locate("-", text, 6) == 8)
+    return dashes_in_place & _is_digit(text, 10) & ~text.startswith("0000")
+
+
 def written_day(text: Column) -> Column:
     """The ``yyyy-MM-dd`` date that a timestamp starts with, whatever its zone; else null."""
-    return F.regexp_extract(F.trim(text), rf"^({_DATE})(?:[ T]|\z)", 1).try_cast("date")
+    trimmed = F.trim(text)
+    return F.when(_has_padded_date(trimmed), trimmed).try_cast("date")
 
 
-def instant(text: Column) -> Column:
-    """The moment that an ISO date-time names, in UTC unless it has a zone; else null."""
-    trimmed = F.trim(text)
-    zoned = F.when(trimmed.rlike(rf"^{_DATE}[ T]{_CLOCK}\z"), F.concat(trimmed, F.lit("Z"))).when(
-        trimmed.rlike(rf"^{_DATE}[ T]{_CLOCK}{_ZONE}\z"), trimmed
+def _any_instant(text: Column) -> Column:
+    """Spell out the seconds and the zone, so that the cast has to supply neither."""
+    complete = (
+        F.when(text.rlike(rf"{_TO_MINUTE}{_SECONDS}{_ZONE}\z"), text)
+        .when(text.rlike(rf"{_TO_MINUTE}{_SECONDS}\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(rf"{_TO_MINUTE}{_ZONE}\z"), F.regexp_replace(text, _TO_MINUTE, "$0:00"))
+        .when(text.rlike(rf"{_TO_MINUTE}\z"), F.concat(text, F.lit(":00Z")))
     )
-    # Spark accepts a zone only after seconds, which ISO lets a clock leave out.
-    seconds_at = len("yyyy-MM-dd HH:mm") + 1
-    has_seconds = F.substring(trimmed, seconds_at, 1) == ":"
-    complete = F.when(has_seconds, zoned).otherwise(F.overlay(zoned, F.lit(":00"), seconds_at, 0))
     return complete.try_cast("timestamp")
 
 
+def instant(text: Column) -> Column:
+    """The moment that an ISO date-time names, in UTC unless it has a zone; else null."""
+    # Nearly every timestamp is whole seconds of UTC, which needs no pattern and no zone lookup.
+    colons_in_place = (F.instr(text, ":") == 14) & (F.locate(":", text, 15) == 17)
+    ends_in_seconds = _is_digit(text, 19) & F.substring(text, 20, 2).isin("", "Z")
+    is_plain = colons_in_place & ends_in_seconds & _has_padded_date(text)
+    clock = F.substring(text, 1, 19).try_cast("timestamp_ntz")
+    since_1970 = clock - F.lit("1970-01-01").cast("timestamp_ntz")
+    plain = F.timestamp_seconds(since_1970.cast("long"))
+    return F.when(is_plain, plain).otherwise(_any_instant(F.trim(text)))
+
+
 def seconds_between(earlier: Column, later: Column) -> Column:
     """Seconds from one instant to another, with their fraction."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / MICROS_PER_SECOND

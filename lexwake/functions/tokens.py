@@ -25,6 +25,17 @@ def has_two_tokens(line: Column) -> Column:
     return line.rlike(r"^\s*+\S++\s++\S")
 
 
+def _never_null(text: Column) -> Column:
+    # Spark adds a null check below each join on a nullable key. Branches that differ in those
+    # checks cannot share a shuffle, and each would parse the input again.
+    return F.coalesce(text, F.lit(""))
+
+
+def token_at(items: Column, index: int) -> Column:
+    """A token that is known to be there, counting from 0."""
+    return _never_null(F.get(items, index))
+
+
 def after_first(items: Column) -> Column:
     """An array without its first element."""
     return F.slice(items, 2, F.size(items))
@@ -32,7 +43,7 @@ def after_first(items: Column) -> Column:
 
 def term_id(entry: Column) -> Column:
     """The term of a ``term:weight`` entry: its text up to the first colon."""
-    return F.substring_index(entry, ":", 1)
+    return _never_null(F.substring_index(entry, ":", 1))
 
 
 def term_weight(entry: Column) -> Column:

@@ -15,7 +15,9 @@ from lexwake.sources import corpus
 from lexwake.sources.filesystem import literal_pattern
 from lexwake.sources.store import Table, TableStore
 
-ASSIGNMENTS = Table("assignments", "doc_id string, category string, n_lines long, is_first boolean")
+ASSIGNMENTS = Table(
+    "assignments", "doc_id string, category string, n_lines long, is_first boolean, is_wide boolean"
+)
 CATEGORY_TOTALS = Table("category_totals", "category string, n_c long")
 TALLIES = Table("tallies", "term_id string, category string, n_tc long, n_tokens long")
 FILES_TAKEN = Table("files_taken", "path string")
@@ -26,8 +28,7 @@ def start(store: TableStore, doc_categories: DataFrame) -> None:
     if store.is_new:
         with store.transaction():
             stored = store.append(ASSIGNMENTS, counts.counted_assignments(doc_categories))
-            totals = stored.groupBy("category").agg(F.sum("n_lines").alias("n_c"))
-            store.append(CATEGORY_TOTALS, totals)
+            store.append(CATEGORY_TOTALS, counts.assignment_totals(stored))
 
 
 def add_vector_files(store: TableStore, pattern: str | list[str]) -> list[str]:

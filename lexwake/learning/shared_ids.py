@@ -27,7 +27,8 @@ BLIP_CELLS_PER_DEGREE = 32
 # A vessel may be this much farther away than its speed explains.
 SLACK_KM = 1.0
 
-# Pieces with fewer blips may be stray positions, and are not joined across a long silence.
+# A piece with fewer blips may be a stray position. It has to fit the reported speed and is not
+# joined across a long silence; between firm pieces any possible speed will do.
 MIN_FIRM_BLIPS = 3
 LONGEST_SILENCE_SECONDS = 3 * DAY
 
@@ -93,9 +94,10 @@ def _chain(pieces: DataFrame, *keys: str) -> DataFrame:
             tails, silence = tails[is_open], silence[is_open]
 
             km = np.linalg.norm(last[tails, 2:] - first[piece, 2:], axis=1)
-            reach_km = SLACK_KM + silence / HOUR * np.maximum(last[tails, 1], first[piece, 1])
-            may_wait = (silence <= MAX_GAP_SECONDS) | (n_blips[piece] >= MIN_FIRM_BLIPS)
-            fits = (silence >= 0) & (km <= reach_km) & may_wait
+            are_firm = np.minimum(n_blips[tails], n_blips[piece]) >= MIN_FIRM_BLIPS
+            reported_kmh = np.maximum(last[tails, 1], first[piece, 1])
+            reach_km = SLACK_KM + silence / HOUR * np.where(are_firm, MAX_SPEED_KMH, reported_kmh)
+            fits = (silence >= 0) & (km <= reach_km) & (are_firm | (silence <= MAX_GAP_SECONDS))
             if fits.any():
                 # Adding the reach prefers a track just heard from to a stale one that lies near.
                 best = np.argmin(np.where(fits, km + reach_km, np.inf))
@@ -111,24 +113,20 @@ def _chain(pieces: DataFrame, *keys: str) -> DataFrame:
 
 
 def _vessels(chained: DataFrame, min_blips: int, min_overlap_seconds: int) -> DataFrame:
-    """``(mmsi, track, vessel_no)`` for the ids with real tracks that run at the same time."""
-    start, end, n_blips = F.col("start"), F.col("end"), F.col("n_blips")
-    under_id = Window.partitionBy("mmsi")
-    in_order = under_id.orderBy("start", "track")
-    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    """``(mmsi, piece, vessel_no)`` for the ids with real tracks that are heard at one time."""
+    start, end = F.col("first")[0], F.col("last")[0]
+    under_id, in_track = Window.partitionBy("mmsi"), Window.partitionBy("mmsi", "track")
+    earlier = under_id.orderBy(start, "piece").rowsBetween(Window.unboundedPreceding, -1)
+    overlap = F.least(F.coalesce(F.max(end).over(earlier), start), end) - start
     return (
-        chained.groupBy("mmsi", "track")
-        .agg(
-            F.min(F.col("first")[0]).alias("start"),
-            F.max(F.col("last")[0]).alias("end"),
-            F.sum(n_blips).alias("n_blips"),
-        )
-        .where(n_blips >= min_blips)
-        .withColumn("overlap", F.least(F.coalesce(reached, start), end) - start)
-        .withColumn("vessel_no", F.row_number().over(in_order))
+        chained.withColumn("track_blips", F.sum("n_blips").over(in_track))
+        .withColumn("track_start", F.min(start).over(in_track))
+        .where(F.col("track_blips") >= min_blips)
+        .withColumn("overlap", overlap)
         .withColumn("is_shared", F.max("overlap").over(under_id) >= min_overlap_seconds)
+        .withColumn("vessel_no", F.dense_rank().over(under_id.orderBy("track_start", "track")))
         .where("is_shared")
-        .select("mmsi", "track", "vessel_no")
+        .select("mmsi", "piece", "vessel_no")
     )
 
 
@@ -153,12 +151,8 @@ def separate_shared_ids(
     pieces = in_slices.groupBy("mmsi", "piece").agg(
         F.min("first").alias("first"), F.max("last").alias("last"), F.count("*").alias("n_blips")
     )
-    chained = materialize(_chain(pieces, "mmsi"))
-    vessels = materialize(_vessels(chained, min_blips, min_overlap_seconds))
-
-    numbered = in_slices.select(*_BLIP, "piece").join(
-        chained.join(vessels, ["mmsi", "track"]), ["mmsi", "piece"]
-    )
+    vessels = materialize(_vessels(_chain(pieces, "mmsi"), min_blips, min_overlap_seconds))
+    numbered = in_slices.select(*_BLIP, "piece").join(vessels, ["mmsi", "piece"])
     return (
         _positions(log.join(vessels, "mmsi", "left_semi"))
         .drop("top_kmh")

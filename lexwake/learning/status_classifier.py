@@ -1,6 +1,7 @@
-"""A decision tree that tells a vessel's navigational status from how it moves.
+"""A vessel's navigational status, told from how and where it moves.
 
-It sees no coordinates and no ids, so it also applies to waters and vessels that it has not seen.
+A decision tree reads the motion. At anchor and at a berth a vessel lies equally still, so for a
+vessel at rest a learned map says which of the two is usual in that spot.
 """
 
 from __future__ import annotations
@@ -11,96 +12,83 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexwake.functions import fields, geo
-from lexwake.functions.times import MINUTE, period_index
+from lexwake.functions.fields import STATUS, present
 from lexwake.learning.evaluation import is_held_out, report
-from lexwake.operators.vessels.reports import usable
-from lexwake.scaling.joins import splittable
+from lexwake.scaling.frames import select_once, spread
 from lexwake.scaling.scratch import materialize
 from lexwake.sources.log import LOG_COLUMNS
+from lexwake.sources.sinks import write_table
 
-CLASSES = [fields.STATUS[name] for name in ("engine", "anchored", "moored", "fishing", "sailing")]
+CLASSES = [STATUS[name] for name in ("engine", "anchored", "moored", "fishing", "sailing")]
+AT_REST = [STATUS["anchored"], STATUS["moored"]]
+MAP_CELLS_PER_DEGREE = 128
 
-# A report is described together with its vessel's other reports in a period of this length.
-CONTEXT_SECONDS = 30 * MINUTE
+_MISSING = -1
 
-_UNKNOWN = -99
 
+def _graded(value: Column, unit: float) -> Column:
+    """A size in grades that widen as it grows, so that many reports look alike."""
+    return F.coalesce(F.floor(8 * F.log2(1 + value / unit)), F.lit(_MISSING))
 
-def _extent(name: str) -> Column:
-    return F.max(name) - F.min(name)
 
-
-def _graded(value: Column, finest: float) -> Column:
-    """A size in coarse grades, four to each doubling, so that many reports look alike."""
-    return F.floor(4 * F.log2(1 + value / finest))
-
-
-def describe_reports(log: DataFrame) -> DataFrame:
-    """The distinct reports with a vessel and a speed, each with the array ``traits``.
-
-    Besides its own speed and drift, a report gets the range of speeds, positions and headings of
-    its period: a vessel at anchor swings where a moored one does not. No trait uses the status.
-    """
-    motion = F.struct(
-        period_index(fields.instant(), CONTEXT_SECONDS).alias("period"),
-        fields.longitude().alias("east"),
-        fields.latitude().alias("north"),
-        fields.heading().alias("bow"),
-        fields.course().alias("course"),
-    )
-    distinct = log.select(*LOG_COLUMNS).distinct()
-    reports = usable(
-        distinct, "mmsi", report=F.struct(*LOG_COLUMNS), speed=fields.speed(), motion=motion
-    ).select("report.*", "speed", "motion.*")
-    context = reports.groupBy("mmsi", "period").agg(
-        F.min("speed").alias("slowest"),
-        F.max("speed").alias("fastest"),
-        (F.hypot(_extent("east"), _extent("north")) * geo.KM_PER_DEGREE).alias("range_km"),
-        geo.angle_between(F.max("bow"), F.min("bow")).alias("swing"),
-    )
-    traits = [
-        _graded(F.col("speed"), 0.2),
-        _graded(F.col("slowest"), 2),
-        _graded(F.col("fastest"), 2),
-        _graded(F.col("range_km"), 0.005),
-        _graded(F.col("swing"), 5),
-        _graded(geo.angle_between(F.col("bow"), F.col("course")), 20),
-    ]
-    known = F.array(*(F.coalesce(trait, F.lit(_UNKNOWN)) for trait in traits))
-    return reports.join(splittable(context), ["mmsi", "period"], "left").select(
-        *LOG_COLUMNS, known.alias("traits")
+def _described(log: DataFrame) -> DataFrame:
+    """The reports that have a vessel and a speed, with their ``cell`` and ``motion``."""
+    speed, course = fields.speed(), fields.course()
+    drift = geo.angle_between(fields.heading(), course)
+    motion = F.array(_graded(speed, 1), _graded(drift, 60), course.isNull().cast("long"))
+    cell = geo.cell_of(geo.point(fields.longitude(), fields.latitude()), MAP_CELLS_PER_DEGREE)
+    described = select_once(
+        log.where(present("mmsi")), *LOG_COLUMNS, cell.alias("cell"), motion.alias("motion")
     )
+    return described.where(F.col("motion")[0] != _MISSING)
 
 
 def _with_features(described: DataFrame) -> DataFrame:
-    return described.withColumn("features", array_to_vector(F.col("traits")))
+    return described.withColumn("features", array_to_vector(F.col("motion")))
 
 
-def train(described: DataFrame, max_depth: int = 8) -> DecisionTreeClassificationModel:
-    """Fit the tree to described reports with a status among ``CLASSES``.
+def train(log: DataFrame, model_path: str, max_depth: int = 6) -> None:
+    """Learn and store the tree and the map from the distinct reports with one of ``CLASSES``.
 
-    Reports that look alike are counted first and enter as one weighted example.
+    Reports that look alike are counted first and enter as one weighted example, so the tree's work
+    does not grow with the log.
     """
-    spark = described.sparkSession
-    label = (F.array_position(F.lit(CLASSES), F.col("status")) - 1).alias("label")
-    counted = described.where(F.col("status").isin(CLASSES)).groupBy("traits", label).count()
-    # One blank example under way, so that even a log with no usable status gives a model.
-    blank = described.select(F.transform("traits", lambda _: F.lit(_UNKNOWN))).limit(1)
-    examples = (
-        counted.union(blank.select("*", F.lit(0), F.lit(1)))
-        # The tree samples its thresholds, and a fixed order makes that repeatable.
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "traits")
-        .sortWithinPartitions("traits", "label")
+    status = F.col("status")
+    counted = materialize(
+        _described(log.where(status.isin(CLASSES)))
+        .groupBy("status", "motion", F.when(status.isin(AT_REST), F.col("cell")).alias("cell"))
+        .agg(F.count_distinct(F.xxhash64(*LOG_COLUMNS)).alias("n_reports"))
     )
-    tree = DecisionTreeClassifier(maxDepth=max_depth, maxBins=64, weightCol="count", seed=1)
-    return tree.fit(_with_features(examples))
-
+    usual_rest = (
+        counted.where(present("cell"))
+        .groupBy("cell", "status")
+        .agg(F.sum("n_reports").alias("n_reports"))
+        .groupBy("cell")
+        .agg(F.max(F.struct("n_reports", "status"))["status"].alias("usual_rest"))
+    )
+    write_table(usual_rest, f"{model_path}/map")
 
-def predict(model_path: str, described: DataFrame) -> DataFrame:
-    """The nine log columns of described reports, with the stored model's ``predicted_status``."""
-    scored = DecisionTreeClassificationModel.load(model_path).transform(_with_features(described))
-    status = F.get(F.lit(CLASSES), F.col("prediction").cast("int"))
-    return scored.select(*LOG_COLUMNS, status.alias("predicted_status"))
+    label = (F.array_position(F.lit(CLASSES), status) - 1).alias("label")
+    # One blank example under way, so that even a log with no usable status gives a model.
+    blank = log.sparkSession.range(1).select(F.array_repeat(F.lit(_MISSING), 3), F.lit(0), F.lit(1))
+    examples = counted.groupBy("motion", label).agg(F.sum("n_reports").alias("weight")).union(blank)
+    # The tree samples its thresholds, and a fixed order makes that repeatable.
+    in_order = spread(examples, "motion").sortWithinPartitions("motion", "label")
+    tree = DecisionTreeClassifier(maxDepth=max_depth, maxBins=64, weightCol="weight", seed=1)
+    tree.fit(_with_features(in_order)).save(f"{model_path}/tree")
+
+
+def predict(log: DataFrame, model_path: str) -> DataFrame:
+    """The distinct reports with a vessel and a speed, with the stored model's verdict."""
+    tree = DecisionTreeClassificationModel.load(f"{model_path}/tree")
+    usual_rest = log.sparkSession.read.parquet(f"{model_path}/map")
+    by_motion = F.get(F.lit(CLASSES), F.col("prediction").cast("int"))
+    verdict = F.coalesce(F.when(by_motion.isin(AT_REST), F.col("usual_rest")), by_motion)
+    return (
+        tree.transform(_with_features(_described(log.select(*LOG_COLUMNS).distinct())))
+        .join(usual_rest, "cell", "left")
+        .select(*LOG_COLUMNS, verdict.alias("predicted_status"))
+    )
 
 
 def evaluate(predictions: DataFrame) -> DataFrame:
@@ -116,10 +104,8 @@ def evaluate(predictions: DataFrame) -> DataFrame:
 
 def classify_held_out_reports(log: DataFrame, output_path: str) -> DataFrame:
     """Train without the held-out vessels, label their reports, and report accuracy per class."""
-    described = materialize(describe_reports(log))
-    if described.isEmpty():
-        return described.select(*LOG_COLUMNS, F.col("status").alias("predicted_status"))
-    train(described.where(~is_held_out("mmsi"))).save(f"{output_path}/model")
-    predictions = predict(f"{output_path}/model", described.where(is_held_out("mmsi")))
+    train(log.where(~is_held_out("mmsi")), f"{output_path}/model")
+    labelled = predict(log.where(is_held_out("mmsi")), f"{output_path}/model")
+    predictions = write_table(labelled, f"{output_path}/predictions")
     report(evaluate(predictions), output_path)
     return predictions

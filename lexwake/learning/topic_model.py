@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lexwake.operators.corpus.documents import term_sets
 from lexwake.operators.corpus.jaccard import least_stems
-from lexwake.scaling.frames import empty_frame
+from lexwake.scaling.frames import empty_frame, spread
 from lexwake.scaling.scratch import materialize_and_measure
 from lexwake.sources.sinks import write_table
 
@@ -19,7 +19,7 @@ from lexwake.sources.sinks import write_table
 # whole corpus or more.
 MIN_BATCH_DOCS = 1000
 
-# In a corpus of some size, a term in fewer documents says nothing about any topic.
+# A term in fewer documents says nothing about any topic.
 MIN_TERM_DOCS = 3
 
 _RESULT_SCHEMA = "doc_id string, topic_id int, share double, leading_stems array<string>"
@@ -29,9 +29,10 @@ def train(
     documents: DataFrame, n_docs: int, n_topics: int, iterations: int, seed: int
 ) -> PipelineModel:
     """Vocabulary and topics from ``(doc_id, terms)``. A term counts once, whatever its weight."""
-    min_docs = MIN_TERM_DOCS if n_docs >= MIN_BATCH_DOCS else 1
-    vocabulary = CountVectorizer(inputCol="terms", outputCol="features", minDF=min_docs)
+    vocabulary = CountVectorizer(inputCol="terms", outputCol="features", minDF=MIN_TERM_DOCS)
     counter = vocabulary.fit(documents)
+    if not counter.vocabulary:
+        counter = vocabulary.setMinDF(1).fit(documents)
     allocation = LDA(
         k=n_topics,
         maxIter=iterations,
@@ -84,11 +85,14 @@ def model_topics(
     term_stems: DataFrame,
     output_path: str,
     n_topics: int = 20,
-    iterations: int = 20,
+    iterations: int = 12,
     seed: int = 1,
 ) -> DataFrame:
     """``(doc_id, topic_id, share, leading_stems)``; the topics are also stored in ``topics``."""
-    documents, n_docs = materialize_and_measure(term_sets(doc_terms), F.count("*"))
+    # Inference is costly per byte, so the documents are spread over all tasks however few they are.
+    documents, n_docs = materialize_and_measure(
+        spread(term_sets(doc_terms), "doc_id"), F.count("*")
+    )
     if n_docs == 0:
         return empty_frame(documents.sparkSession, _RESULT_SCHEMA)
     train(documents, n_docs, n_topics, iterations, seed).save(f"{output_path}/model")

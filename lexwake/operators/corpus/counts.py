@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexwake.scaling.frames import select_once
+
+# A document with more categories than this is *wide*. Its terms are counted before they are
+# multiplied by its categories, in case it has a great many lines as well.
+WIDE_DOCUMENT_CATEGORIES = 24
+
 
 def docs_per_category(doc_categories: DataFrame) -> DataFrame:
     """``(category, n_c, n_docs)``: each category's assignments and distinct documents."""
@@ -26,18 +32,30 @@ def category_totals(doc_categories: DataFrame) -> DataFrame:
 
 
 def counted_assignments(doc_categories: DataFrame) -> DataFrame:
-    """``(doc_id, category, n_lines, is_first)`` per distinct assignment.
+    """``(doc_id, category, n_lines, is_first, is_wide)`` per distinct assignment.
 
     Repeats become a count, so they cannot multiply the rows of a join. Exactly one assignment of
     each document ``is_first``.
     """
+    is_wide = F.size("assignments") > WIDE_DOCUMENT_CATEGORIES
     return (
         doc_categories.groupBy("doc_id", "category")
         .agg(F.count("*").alias("n_lines"))
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("doc_id", "category", "n_lines")).alias("assignments"))
-        .select(F.posexplode("assignments").alias("at", "assignment"))
-        .select("assignment.*", (F.col("at") == 0).alias("is_first"))
+        .select(F.posexplode("assignments").alias("at", "assignment"), is_wide.alias("is_wide"))
+        .select("assignment.*", (F.col("at") == 0).alias("is_first"), "is_wide")
+    )
+
+
+def assignment_totals(assignments: DataFrame) -> DataFrame:
+    """The same as :func:`category_totals`, from :func:`counted_assignments`."""
+    return assignments.groupBy("category").agg(F.sum("n_lines").alias("n_c"))
+
+
+def _summed(tallies: DataFrame, *keys: str) -> DataFrame:
+    return tallies.groupBy("term_id", *keys).agg(
+        F.sum("n_tc").alias("n_tc"), F.sum("n_tokens").alias("n_tokens")
     )
 
 
@@ -47,17 +65,37 @@ def tally(vectors: DataFrame, assignments: DataFrame) -> DataFrame:
     ``n_tc`` is the co-occurrence count. ``n_tokens`` books each occurrence of a term under just
     one category, null for unlabelled documents, so that one pass gives the term totals as well.
     Both add up across parts of a corpus. Vectors are joined whole and only then taken apart, so
-    nothing is shuffled per occurrence.
+    nothing is shuffled per occurrence. The result is partitioned by term.
     """
-    return (
-        vectors.join(assignments, "doc_id", "left")
-        .select(F.explode("terms").alias("term_id"), "category", "n_lines", "is_first")
-        .groupBy("term_id", "category")
-        .agg(
-            F.sum(F.coalesce("n_lines", F.lit(0))).alias("n_tc"),
-            F.count_if(F.coalesce("is_first", F.lit(True))).alias("n_tokens"),
-        )
+    is_wide, is_first = F.col("is_wide"), F.col("is_first")
+    # In the first count a wide document has a single label, its own id.
+    labels = assignments.where(~is_wide | is_first).select(
+        "doc_id",
+        "is_first",
+        "is_wide",
+        F.when(is_wide, F.col("doc_id")).otherwise(F.col("category")).alias("label"),
+        F.when(is_wide, 1).otherwise(F.col("n_lines")).alias("n_lines"),
+    )
+    occurrences = vectors.join(labels, "doc_id", "left").select(
+        F.explode("terms").alias("term_id"),
+        "label",
+        F.coalesce(is_wide, F.lit(False)).alias("is_wide"),
+        F.coalesce("n_lines", F.lit(0)).alias("n_tc"),
+        F.coalesce(is_first, F.lit(True)).cast("long").alias("n_tokens"),
     )
+    # Without select_once the two filters would each sink below a count of their own.
+    by_label = select_once(_summed(occurrences, "label", "is_wide"), "*")
+
+    of_wide = by_label.where(is_wide).withColumnRenamed("label", "doc_id")
+    multiplied = of_wide.join(assignments.where(is_wide), "doc_id").select(
+        "term_id",
+        "category",
+        (F.col("n_tc") * F.col("n_lines")).alias("n_tc"),
+        (F.col("n_tokens") * is_first.cast("long")).alias("n_tokens"),
+    )
+    of_others = by_label.where(~is_wide).drop("is_wide").withColumnRenamed("label", "category")
+    together = of_others.unionByName(_summed(multiplied, "category"))
+    return _summed(together.repartition("term_id"), "category")
 
 
 def with_totals(tallies: DataFrame, totals: DataFrame) -> DataFrame:
@@ -74,8 +112,8 @@ def pair_counts(vectors: DataFrame, doc_categories: DataFrame) -> DataFrame:
 
     ``n_t`` and ``n_c`` cover their whole input, including documents that the other one lacks.
     """
-    tallies = tally(vectors, counted_assignments(doc_categories))
-    return with_totals(tallies, category_totals(doc_categories))
+    assignments = counted_assignments(doc_categories)
+    return with_totals(tally(vectors, assignments), assignment_totals(assignments))
 
 
 def cooccurrence(vectors: DataFrame, doc_categories: DataFrame) -> DataFrame:

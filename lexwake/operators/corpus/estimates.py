@@ -1,24 +1,43 @@
-"""Jaccard indexes estimated from summaries whose size does not grow with the corpus."""
+"""Jaccard indexes estimated from summaries whose size does not grow with the corpus.
+
+A term or category is summarised by those of its documents that have the lowest hashes, as in Cohen
+and Kaplan, "Summarizing Data using Bottom-k Sketches" (2007). Two summaries agree on every document
+below the lower of their two sampling rates, so they overlap as the whole sets do. The standard
+error is about ``0.5 / sqrt(sample_size)``, and sets smaller than that size score exactly.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexwake.scaling.joins import broadcast_if_small, tiled_join
+from lexwake.functions.scores import jaccard
+from lexwake.scaling.frames import select_once
+from lexwake.scaling.joins import broadcast_if_small, member_pairs, tiled_join
 from lexwake.scaling.scratch import materialize
 
+# The relative error of the set sizes that decide the sampling rates, and a factor by which the
+# ratio of two such sizes is practically never off.
+_SIZE_ERROR = 0.1
+_SIZE_SLACK = 2
+
+
+def _is_sampled(doc: Column, rate: Column) -> Column:
+    return doc / 2.0**63 <= rate
 
-def _draw(doc_id: str) -> Column:
-    """A uniform number in ``[0, 1)`` that is the same wherever the document turns up."""
-    return F.shiftrightunsigned(F.xxhash64(doc_id), 11) / 2.0**53
 
+def _sizes_allow(size_a: Column, size_b: Column, min_jaccard: float) -> Column:
+    """Two sets can be similar only if their sizes are."""
+    return _SIZE_SLACK * F.least(size_a, size_b) >= min_jaccard * F.greatest(size_a, size_b)
 
-def _coordinated_samples(rows: DataFrame, key: str, sample_size: int) -> DataFrame:
-    """``(key, doc_id, rate)``: about ``sample_size`` distinct documents of each key, or all."""
-    rate = F.least(sample_size / F.approx_count_distinct("doc_id", rsd=0.15), F.lit(1.0))
-    rates = broadcast_if_small(rows.groupBy(key).agg(rate.alias("rate")))
-    return rows.join(rates, key).where(_draw("doc_id") < F.col("rate")).distinct()
+
+def _summaries(rows: DataFrame, key: str, sample_size: int) -> DataFrame:
+    """``(key, doc, size, rate)``: about ``sample_size`` document hashes of each key, or all."""
+    hashed = rows.select(key, F.shiftrightunsigned(F.xxhash64("doc_id"), 1).alias("doc"))
+    sizes = hashed.groupBy(key).agg(F.approx_count_distinct("doc", _SIZE_ERROR).alias("size"))
+    rate = F.least(sample_size / F.col("size"), F.lit(1.0))
+    sampled = hashed.join(broadcast_if_small(sizes), key).where(_is_sampled(F.col("doc"), rate))
+    return sampled.distinct().withColumn("rate", rate)
 
 
 def approx_term_category_jaccard(
@@ -29,22 +48,19 @@ def approx_term_category_jaccard(
 ) -> DataFrame:
     """``(term_id, category, approx_jaccard)`` for the pairs estimated at ``min_jaccard`` or more.
 
-    Each term and category is summarised by the documents with the lowest hashes, as in Cohen and
-    Kaplan, "Summarizing Data using Bottom-k Sketches" (2007). Two summaries agree on every
-    document below the lower of their two rates, so their overlap scales up to the true one. Sets
-    smaller than the sample are kept whole and score exactly. The standard error is about
-    ``0.5 / sqrt(sample_size)``, so the defaults find ties of 0.2 and exclude those under 0.05.
+    The defaults all but certainly find the ties of 0.2 and exclude those under 0.05.
     """
 
-    def sizes(samples: DataFrame, key: str, name: str) -> DataFrame:
-        return samples.groupBy(key).agg((F.count("*") / F.max("rate")).alias(name))
+    def sizes(summaries: DataFrame, key: str, name: str) -> DataFrame:
+        return summaries.groupBy(key).agg((F.count("*") / F.max("rate")).alias(name))
 
-    terms = _coordinated_samples(doc_terms, "term_id", sample_size)
-    categories = _coordinated_samples(doc_categories, "category", sample_size)
+    terms = _summaries(doc_terms, "term_id", sample_size)
+    categories = _summaries(doc_categories, "category", sample_size)
     n_both = F.least("overlap", "n_t", "n_c")
-    estimate = F.least(n_both / (F.col("n_t") + F.col("n_c") - n_both), F.lit(1.0))
+    estimate = F.least(jaccard(n_both, F.col("n_t"), F.col("n_c")), F.lit(1.0))
     return (
-        terms.join(categories.withColumnRenamed("rate", "category_rate"), "doc_id")
+        terms.join(categories.toDF("category", "doc", "category_size", "category_rate"), "doc")
+        .where(_sizes_allow(F.col("size"), F.col("category_size"), min_jaccard))
         .groupBy("term_id", "category")
         .agg((F.count("*") / F.min(F.least("rate", "category_rate"))).alias("overlap"))
         .join(sizes(terms, "term_id", "n_t"), "term_id")
@@ -58,50 +74,43 @@ def approx_similar_terms(
     doc_terms: DataFrame,
     min_docs: int = 3,
     min_jaccard: float = 0.4,
-    n_bands: int = 32,
-    band_size: int = 3,
-    lg_sketch_size: int = 10,
+    sample_size: int = 512,
+    n_leading: int = 8,
 ) -> DataFrame:
     """``(term_a, term_b, approx_jaccard)`` for nearly all pairs of terms with similar documents.
 
-    One pass gives each term a MinHash signature and a theta sketch. Terms that agree on a whole
-    band of the signature are candidates: with the defaults, 98.6% of the pairs at an index of 0.5
-    and nearly all above. The sketches, exact for rare terms, then estimate each candidate.
+    Two terms are compared only if their ``n_leading`` lowest hashes have two in common. With the
+    defaults that holds for about 99% of the pairs at an index of 0.5, for more above it, and for
+    very few unrelated ones.
     """
-    n_hashes = n_bands * band_size
-    signature = ", ".join(f"min(hash(doc, {seed}))" for seed in range(n_hashes))
-    summaries = materialize(
-        doc_terms.withColumn("doc", F.xxhash64("doc_id"))
-        .groupBy("term_id")
-        .agg(
-            F.expr(f"array({signature})").alias("signature"),
-            F.theta_sketch_agg("doc", lg_sketch_size).alias("sketch"),
-        )
-        .withColumn("size", F.theta_sketch_estimate("sketch"))
-        .where(F.col("size") >= min_docs)
+    terms = materialize(
+        _summaries(doc_terms, "term_id", sample_size)
+        .groupBy("term_id", "size", "rate")
+        .agg(F.sort_array(F.collect_list("doc")).alias("docs"))
+        .where(F.size("docs") >= min_docs)
+    )
+    leading = terms.select("term_id", "size", F.slice("docs", 1, n_leading).alias("docs"))
+    buckets = (
+        member_pairs(leading, "docs", "low", "high")
+        .where(F.col("low") != F.col("high"))
+        .select(F.xxhash64("low", "high"), "term_id", "size")
     )
-
-    starts = F.sequence(F.lit(1), F.lit(n_hashes), F.lit(band_size))
-    bands = F.transform(starts, lambda at: F.xxhash64(at, F.slice("signature", at, band_size)))
-    buckets = summaries.select(F.explode(bands).alias("bucket"), "term_id", "size")
-    sizes_allow_it = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_jaccard
     candidates = (
-        tiled_join(
-            buckets.toDF("bucket", "term_a", "size_a"),
-            buckets.toDF("bucket", "term_b", "size_b"),
-            ["bucket"],
-        )
-        .where((F.col("term_a") < F.col("term_b")) & sizes_allow_it)
+        tiled_join(*(buckets.toDF("bucket", f"term_{s}", f"size_{s}") for s in "ab"), ["bucket"])
+        .where(F.col("term_a") < F.col("term_b"))
+        .where(_sizes_allow(F.col("size_a"), F.col("size_b"), min_jaccard))
         .select("term_a", "term_b")
         .distinct()
     )
 
-    sketches = summaries.select("term_id", "sketch")
-    n_both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
-    n_either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", lg_sketch_size + 1))
-    return (
-        candidates.join(sketches.toDF("term_a", "sketch_a"), "term_a")
-        .join(sketches.toDF("term_b", "sketch_b"), "term_b")
-        .select("term_a", "term_b", F.least(n_both / n_either, F.lit(1.0)).alias("approx_jaccard"))
-        .where(F.col("approx_jaccard") >= min_jaccard)
+    common_rate = F.least("rate_a", "rate_b")
+    n_a, n_b = (
+        F.size(F.filter(f"docs_{side}", lambda doc: _is_sampled(doc, common_rate))) for side in "ab"
+    )
+    estimate = jaccard(F.size(F.array_intersect("docs_a", "docs_b")), n_a, n_b)
+    samples = terms.select("term_id", "rate", "docs")
+    compared = candidates.join(samples.toDF("term_a", "rate_a", "docs_a"), "term_a").join(
+        samples.toDF("term_b", "rate_b", "docs_b"), "term_b"
     )
+    estimated = select_once(compared, "term_a", "term_b", estimate.alias("approx_jaccard"))
+    return estimated.where(F.col("approx_jaccard") >= min_jaccard)

@@ -35,12 +35,11 @@ def weight_profiles(doc_terms: DataFrame, doc_categories: DataFrame) -> DataFram
     The mean is over all the category's documents that weight any term; one that lacks the term
     counts as 0.
     """
-    weighted = doc_terms.where(F.col("weight").isNotNull())
+    weights = term_weights(doc_terms).where(F.col("weight").isNotNull())
     assignments = doc_categories.distinct()
-    members = assignments.join(weighted.select("doc_id").distinct(), "doc_id", "left_semi")
+    members = assignments.join(weights.select("doc_id").distinct(), "doc_id")
     return (
-        term_weights(weighted)
-        .join(assignments, "doc_id")
+        weights.join(assignments, "doc_id")
         .groupBy("category", "term_id")
         .agg(F.count("*").alias("n_docs"), F.sum("weight").alias("total"))
         .join(category_totals(members), "category")

@@ -29,7 +29,7 @@ def _places(log: DataFrame) -> DataFrame:
     )
     earliest = F.min(F.struct("instant", "longitude", "latitude"))
     minute = period_index(F.col("instant"), MINUTE).alias("minute")
-    return reports.groupBy("mmsi", minute).agg(earliest.dropFields("instant").alias("place"))
+    return reports.groupBy(minute, "mmsi").agg(earliest.dropFields("instant").alias("place"))
 
 
 def _in_cubes(places: DataFrame, side_km: float, reach_km: float) -> DataFrame:

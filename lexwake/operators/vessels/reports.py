@@ -24,7 +24,8 @@ def least_per_instant(log: DataFrame, **values: Column) -> DataFrame:
     """
     return (
         usable(log, "mmsi", instant=fields.instant(), **values)
-        .groupBy("mmsi", "instant")
+        # Instant first: this aggregate sorts its input, and a log is nearly in time order already.
+        .groupBy("instant", "mmsi")
         .agg(F.min(F.struct(*values)).alias("least"))
         .select("mmsi", "instant", "least.*")
     )

@@ -16,8 +16,8 @@ from lexwake.scaling.scratch import materialize, materialize_and_measure
 # Distances this close count as equal.
 EQUAL_WITHIN = 1e-12
 
-# The most fixes that are simplified inside one task. A clock in whole seconds gives no more a day.
-MAX_SECTION_FIXES = DAY
+# The longest stretch of a path that is simplified inside one task.
+MAX_SECTION_FIXES = 250_000
 
 # A section is a stretch of one path between two fixes that are known to be kept.
 _SECTION = ["mmsi", "section"]
@@ -96,6 +96,23 @@ def _halve(points: DataFrame, ends: DataFrame, tolerance: float) -> DataFrame:
     )
 
 
+def _cut_long_sections(points: DataFrame, tolerance: float, max_fixes: int) -> DataFrame:
+    """Halve sections until none is too long. A fix at a cut belongs to both halves."""
+    short = []
+    while True:
+        points = materialize(points)
+        sections = points.groupBy(*_SECTION).agg(
+            F.min("fix").alias("start"), F.max("fix").alias("end"), F.count("*").alias("size")
+        )
+        too_long, n_too_long = materialize_and_measure(
+            sections.where(F.col("size") > max(max_fixes, 2)), F.count("*")
+        )
+        if n_too_long == 0:
+            return union_all([*short, points])
+        short.append(points.join(too_long, _SECTION, "left_anti"))
+        points = _halve(points, too_long, tolerance)
+
+
 def simplify_tracks(
     log: DataFrame, tolerance_degrees: float = 0.002, max_section_fixes: int = MAX_SECTION_FIXES
 ) -> DataFrame:
@@ -113,29 +130,16 @@ def simplify_tracks(
         F.struct(F.unix_micros(instant).alias("micros"), "longitude", "latitude").alias("fix"),
     )
 
-    short = []
-    while True:
-        points = materialize(points)
-        sizes = points.groupBy(*_SECTION).count()
-        too_long, n_too_long = materialize_and_measure(
-            sizes.where(F.col("count") > max(max_section_fixes, 2)).drop("count"), F.count("*")
-        )
-        if n_too_long == 0:
-            break
-        short.append(points.join(too_long, _SECTION, "left_anti"))
-        ends = (
-            points.join(too_long, _SECTION)
-            .groupBy(*_SECTION)
-            .agg(F.min("fix").alias("start"), F.max("fix").alias("end"))
-        )
-        points = _halve(points, materialize(ends), tolerance_degrees)
+    # A day has one fix per second at most, apart from those timed to a fraction of a second.
+    longest_possible = DAY + log.where(F.col("timestamp").contains(".")).count()
+    may_need_cuts = longest_possible > max_section_fixes
+    if may_need_cuts:
+        points = _cut_long_sections(points, tolerance_degrees, max_section_fixes)
 
     kept = (
-        union_all([*short, points])
-        .groupBy(*_SECTION)
+        points.groupBy(*_SECTION)
         .agg(F.sort_array(F.collect_list("fix")).alias("fixes"))
         .select("mmsi", F.inline(_kept_fixes(F.col("fixes"), tolerance_degrees)))
         .select("mmsi", F.timestamp_micros("micros").alias("fix_time"), "longitude", "latitude")
     )
-    # A fix at which a path was cut ends one section and starts the next.
-    return kept.distinct() if short else kept
+    return kept.distinct() if may_need_cuts else kept

@@ -45,7 +45,7 @@ def station_redundancy(log: DataFrame) -> DataFrame:
     """
     return (
         usable(log, "mmsi", "station", instant=fields.instant())
-        .groupBy("mmsi", "instant")
+        .groupBy("instant", "mmsi")
         .agg(F.collect_set("station").alias("heard_by"))
         .select(F.explode("heard_by").alias("station"), (F.size("heard_by") == 1).alias("alone"))
         .groupBy("station")

@@ -29,14 +29,14 @@ def vessel_stops(
     it began.
     """
 
-    def stays_still(earlier: Column, later: Column) -> Column:
+    def keeps_state(earlier: Column, later: Column) -> Column:
         gap = seconds_between(earlier["instant"], later["instant"])
-        fastest = F.greatest(earlier["speed"], later["speed"])
-        return (fastest < below_knots) & (gap <= max_gap_seconds)
+        was_still, is_still = (fix["speed"] < below_knots for fix in (earlier, later))
+        return (was_still == is_still) & (gap <= max_gap_seconds)
 
     first, last = F.col("first"), F.col("last")
     return (
-        runs(fixes_with_speed(log), "mmsi", continues=stays_still)
+        runs(fixes_with_speed(log), "mmsi", continues=keeps_state)
         .where(first["speed"] < below_knots)
         .where(seconds_between(first["instant"], last["instant"]) >= min_seconds)
         .select(

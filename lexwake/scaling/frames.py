@@ -16,7 +16,13 @@ def select_once(frame: DataFrame, *columns: Column | str) -> DataFrame:
     computing it until inside the loop of a later ``explode``. For parsed text either one
     multiplies the cost of a scan. Neither happens to the output of a generator.
     """
-    return frame.select(F.inline(F.array(F.struct(*columns))))
+    return frame.select(*columns).selectExpr("inline(array(struct(*)))")
+
+
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition by keys over all shuffle partitions, which Spark then does not merge when small."""
+    n_partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(n_partitions, *keys)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from lexwake.scaling.frames import select_once
+from lexwake.scaling.frames import select_once, spread
 from lexwake.scaling.scratch import materialize_and_measure
 
 BROADCAST_LIMIT_BYTES = 128 * 2**20
@@ -71,8 +71,8 @@ def _join_tiles(
     left: DataFrame, right: DataFrame, keys: Sequence[str], n_rows: Column, n_columns: Column
 ) -> DataFrame:
     row, column = _TILE
-    left = _in_tiles(left, row, n_rows, column, n_columns)
-    right = _in_tiles(right, column, n_columns, row, n_rows)
+    left = spread(_in_tiles(left, row, n_rows, column, n_columns), *keys, *_TILE)
+    right = spread(_in_tiles(right, column, n_columns, row, n_rows), *keys, *_TILE)
     return left.join(right.hint("merge"), [*keys, *_TILE]).drop(*_TILE)
 
 

@@ -12,7 +12,7 @@ kept. The parsers take *lines*, a DataFrame ``(file_name, line)``, in batch or a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexwake.functions import tokens
@@ -43,31 +43,29 @@ def _tokenized(lines: DataFrame) -> DataFrame:
     return select_once(lines.where(tokens.has_two_tokens(line)), tokens.tokens(line).alias("tokens"))
 
 
+def _token(index: int, name: str) -> Column:
+    return tokens.token_at(F.col("tokens"), index).alias(name)
+
+
 def _entries(lines: DataFrame) -> DataFrame:
-    return _tokenized(lines).select(
-        F.get("tokens", 0).alias("doc_id"),
-        F.explode(tokens.after_first(F.col("tokens"))).alias("entry"),
-    )
+    entry = F.explode(tokens.after_first(F.col("tokens"))).alias("entry")
+    return _tokenized(lines).select(_token(0, "doc_id"), entry)
 
 
 def doc_categories(lines: DataFrame) -> DataFrame:
     """``(category, doc_id)`` per assignment line; the relevance flag is ignored."""
-    return _tokenized(lines).select(
-        F.get("tokens", 0).alias("category"), F.get("tokens", 1).alias("doc_id")
-    )
+    return _tokenized(lines).select(_token(0, "category"), _token(1, "doc_id"))
 
 
 def term_stems(lines: DataFrame) -> DataFrame:
     """``(term_id, stem)`` per dictionary line."""
-    return _tokenized(lines).select(
-        F.get("tokens", 1).alias("term_id"), F.get("tokens", 0).alias("stem")
-    )
+    return _tokenized(lines).select(_token(1, "term_id"), _token(0, "stem"))
 
 
 def doc_vectors(lines: DataFrame) -> DataFrame:
     """``(doc_id, terms)`` per vector line: the compact form, for shuffling by document."""
     terms = F.transform(tokens.after_first(F.col("tokens")), tokens.term_id)
-    return select_once(_tokenized(lines), F.get("tokens", 0).alias("doc_id"), terms.alias("terms"))
+    return select_once(_tokenized(lines), _token(0, "doc_id"), terms.alias("terms"))
 
 
 def doc_terms(lines: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ join two.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -56,20 +58,39 @@ def _join_spans(spans: DataFrame, max_gap_seconds: int) -> DataFrame:
     )
 
 
+def _days_in_reach(store: TableStore, spans: DataFrame, max_gap_seconds: int) -> set[str]:
+    """The days on which the spans end, or a stored visit that they can change."""
+    days = set(VISITS.partitions_of(spans))
+    if not days:
+        return days
+    first_day = min(map(int, days)) - math.ceil(2 * max_gap_seconds / DAY)
+    others = [day for day in store.partitions(VISITS) if int(day) >= first_day and day not in days]
+    if len(others) <= len(days):
+        return days.union(others)
+
+    # One very old report must not have every later day rewritten, so look before taking them all.
+    reach = spans.groupBy("mmsi", "station").agg(
+        F.min("start_time").alias("earliest"), F.max("end_time").alias("latest")
+    )
+    affected = (
+        store.read(VISITS, others)
+        .join(reach, ["mmsi", "station"])
+        .where(seconds_between(F.col("end_time"), F.col("earliest")) <= max_gap_seconds)
+        .where(seconds_between(F.col("latest"), F.col("start_time")) <= max_gap_seconds)
+    )
+    return days.union(VISITS.partitions_of(affected))
+
+
 def maintain_visits(
     log: DataFrame, root: str, interval: str | None = None, max_gap_seconds: int = 30 * MINUTE
 ) -> StreamingQuery:
     """Keep in ``VISITS`` each run of a vessel's reports at a station without a longer gap."""
 
     def merge_batch(store: TableStore, reports: DataFrame) -> None:
-        earliest = reports.agg(F.min(F.unix_seconds("instant"))).first()[0]
-        if earliest is None:
-            return
-        # Visits that ended too long before the batch's earliest report cannot change.
-        first_day = (earliest - max_gap_seconds) // DAY
-        days = [day for day in store.partitions(VISITS) if int(day) >= first_day]
-        spans = store.read(VISITS, days).unionByName(_spans(reports, max_gap_seconds))
-        store.replace(VISITS, _join_spans(spans, max_gap_seconds), days)
+        spans = store.conform(VISITS, _spans(reports, max_gap_seconds))
+        days = _days_in_reach(store, spans, max_gap_seconds)
+        together = store.read(VISITS, days).unionByName(spans)
+        store.replace(VISITS, _join_spans(together, max_gap_seconds), days)
 
     reports = usable(log, "mmsi", "station", instant=fields.instant())
     return maintain(reports, root, merge_batch, interval)

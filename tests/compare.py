@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -61,7 +63,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def sql_rows(sql: str, data_dir: str) -> list[tuple]:
@@ -88,3 +90,10 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
             np.testing.assert_allclose(mine, theirs, rtol=1e-9, atol=1e-9, err_msg=name)
         else:
             assert mine == theirs, name
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan as text; after an action, with what adaptive execution made of it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
