@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import io
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -94,6 +92,4 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
 
 def final_plan(frame: DataFrame) -> str:
     """The physical plan as text; after an action, with what adaptive execution made of it."""
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain()
-    return printed.getvalue().split("== Initial Plan ==")[0]
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

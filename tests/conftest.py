@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from lexwake.session import build_session
+from lexwake.sources import filesystem
 from tests import samples
 
 
@@ -21,8 +22,10 @@ def spark() -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -49,6 +52,25 @@ def configured(spark):
     return change
 
 
+@pytest.fixture
+def failing_commit(monkeypatch):
+    """A context manager in which a job must stop at its first commit, before or after writing it."""
+    publish = filesystem.publish_text
+
+    @contextmanager
+    def stopping(after_writing: bool = False) -> Iterator[None]:
+        def stop(*arguments):
+            if after_writing:
+                publish(*arguments)
+            raise OSError("stopped for the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+            patch.setattr(filesystem, "publish_text", stop)
+            yield
+
+    return stopping
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

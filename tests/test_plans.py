@@ -1,29 +1,45 @@
-"""Every ready-made query against its SQL on dirty tables, and on empty ones."""
+"""Every ready-made query on dirty tables against its SQL, and on empty tables."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from lexwake.plans.catalog import QUERIES
 from tests.compare import assert_matches_sql, final_plan
 
+UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
 def sql_of(name):
     return getattr(inspect.getmodule(QUERIES[name]), f"{name.upper()}_SQL", None)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-def test_query_matches_its_sql(spark, dirty_dir, name):
-    result = QUERIES[name](spark, dirty_dir)
-    assert_matches_sql(result, sql_of(name), dirty_dir)
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in final_plan(result)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
+def check(spark, name, data_dir):
+    result = QUERIES[name](spark, data_dir)
     if sql_of(name):
-        assert_matches_sql(result, sql_of(name), empty_dir)
+        assert_matches_sql(result, sql_of(name), data_dir)
     else:
         assert result.isEmpty()
+    assert not [operator for operator in UNWANTED_OPERATORS if operator in final_plan(result)]
+
+
+@pytest.fixture(scope="module")
+def started(request, spark, dirty_dir, empty_dir):
+    """The selected cases, running side by side: a query on small tables leaves most cores idle."""
+    folders = {"dirty": dirty_dir, "empty": empty_dir}
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(check, spark, case["name"], folders[case["tables"]])
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [(name, "dirty") for name in QUERIES if sql_of(name)] + [(name, "empty") for name in QUERIES],
+)
+def test_query(started, name, tables):
+    started[name, tables].result()
