@@ -6,8 +6,9 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from operator import methodcaller
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lexwake.incremental import merged_log, station_day_counts, term_scores
 from lexwake.jobs import corpus as corpus_jobs
@@ -33,6 +34,20 @@ LIVE_VIEWS = {
     "visits": visits.maintain_visits,
 }
 
+STORED_RESULTS: dict[str, Callable[[TableStore], DataFrame]] = {
+    "merged-log": merged_log.read,
+    "station-day-counts": station_day_counts.read,
+    "term-scores": term_scores.read,
+    "streamed-log": methodcaller("read", log_ingest.REPORTS),
+    "pair-counts": methodcaller("read", cooccurrence.PAIR_COUNTS),
+    "position-counts": methodcaller("read", stations.POSITION_COUNTS),
+    "deviation-windows": methodcaller("read", stations.DEVIATION_WINDOWS),
+    "both-station-alerts": methodcaller("read", stations.ALERTS),
+    "latest-positions": methodcaller("read", fleet.LATEST_POSITIONS),
+    "status-counts": methodcaller("read", fleet.STATUS_COUNTS),
+    "visits": methodcaller("read", visits.VISITS),
+}
+
 ARGUMENTS = {
     "assignments": {"help": "text files of category assignments"},
     "vectors": {"help": "pattern that matches the term vector files"},
@@ -45,7 +60,8 @@ ARGUMENTS = {
     "rejects": {"help": "folder for the input that was set aside"},
     "store": {"help": "folder that keeps the job's tables between runs"},
     "query": {"choices": QUERIES, "metavar": "query", "help": "one of: %(choices)s"},
-    "view": {"choices": LIVE_VIEWS},
+    "view": {"choices": LIVE_VIEWS, "metavar": "view", "help": "one of: %(choices)s"},
+    "result": {"choices": STORED_RESULTS, "metavar": "result", "help": "one of: %(choices)s"},
     "--question": {"choices": vessel_report.questions(), "help": "answer only this one"},
     "--stations": {"nargs": 2, "default": DEFAULT_STATIONS, "metavar": "ID"},
     "--strict": {"action": "store_true", "help": "fail on one-token lines"},
@@ -156,6 +172,14 @@ def stream_corpus(spark: SparkSession, args: Namespace) -> None:
     query.awaitTermination()
 
 
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Write the present result of an incremental or streaming job as Parquet."""
+    store = TableStore(spark, args.store)
+    if store.is_new:
+        raise FileNotFoundError(f"nothing has been stored in {args.store}")
+    write_table(STORED_RESULTS[args.result](store), args.output)
+
+
 COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     score_corpus: "assignments vectors dictionary output --strict --rejects",
     report_vessels: "log output --stations --question",
@@ -171,6 +195,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     stream_deliveries: "deliveries store --interval --files-per-batch",
     stream_log: "view log store --interval --files-per-batch",
     stream_corpus: "assignments vectors store --interval --files-per-batch",
+    export: "result store output",
 }
 
 
@@ -194,7 +219,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logger.setLevel(logging.INFO)
     try:
         args.run(spark or build_session(f"lexwake {args.run.__name__}"), args)
-    except (FileExistsError, MissingColumnsError, corpus_jobs.MalformedLinesError) as error:
+    except (OSError, MissingColumnsError, corpus_jobs.MalformedLinesError) as error:
         logger.error("%s", error)
         return 1
     return 0

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexwake.scaling.joins import not_yet_stored
 from lexwake.scaling.scratch import materialize_and_measure
 from lexwake.sources.deliveries import delivered_reports
 from lexwake.sources.store import Table, TableStore
@@ -65,6 +66,17 @@ def take_deliveries(
     return [name for (name,) in old_and_new.select(F.explode("partitions")).distinct().collect()]
 
 
-def standing_rows(store: TableStore, received: Table, partitions: list[str]) -> DataFrame:
-    """The received rows, in some partitions, whose delivery has not been replaced."""
-    return store.read(received, partitions).join(store.read(LEDGER), "delivery_id", "left_semi")
+def standing_additions(
+    store: TableStore, received: Table, initial: Table, partitions: list[str]
+) -> DataFrame:
+    """The distinct rows of standing deliveries that ``initial`` lacks, in some partitions.
+
+    Each comes with the least ``delivery_id`` that holds it.
+    """
+    held, known = store.read(received, partitions), store.read(initial, partitions)
+    distinct = (
+        held.join(store.read(LEDGER), "delivery_id", "left_semi")
+        .groupBy(*known.columns)
+        .agg(F.min("delivery_id").alias("delivery_id"))
+    )
+    return not_yet_stored(distinct, held.count(), known, known.columns)

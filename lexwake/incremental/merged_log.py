@@ -8,11 +8,9 @@ that the log started with.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lexwake.functions import fields
-from lexwake.incremental.ledger import standing_rows, take_deliveries
-from lexwake.scaling.joins import without
+from lexwake.incremental.ledger import standing_additions, take_deliveries
 from lexwake.sources.log import LOG_COLUMNS, LOG_SCHEMA
 from lexwake.sources.store import Table, TableStore
 
@@ -39,14 +37,10 @@ def merge(store: TableStore, deliveries: DataFrame) -> None:
     with store.transaction():
         days = take_deliveries(store, deliveries, RECEIVED, _dated)
         if days:
-            distinct = (
-                standing_rows(store, RECEIVED, days)
-                .groupBy(*LOG_COLUMNS, "date")
-                .agg(F.min("delivery_id").alias("delivery_id"))
-            )
-            store.replace(MERGED, without(distinct, store.read(INITIAL, days), LOG_COLUMNS), days)
+            store.replace(MERGED, standing_additions(store, RECEIVED, INITIAL, days), days)
 
 
 def read(store: TableStore) -> DataFrame:
     """The log with ``delivery_id``: the least standing delivery, or null for an initial report."""
-    return store.read(INITIAL).unionByName(store.read(MERGED), allowMissingColumns=True).drop("date")
+    log = store.read(INITIAL).unionByName(store.read(MERGED), allowMissingColumns=True)
+    return log.drop("date")

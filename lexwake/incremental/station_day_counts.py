@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexwake.incremental.ledger import standing_rows, take_deliveries
+from lexwake.incremental.ledger import standing_additions, take_deliveries
 from lexwake.operators.vessels.reports import station_day_positions
-from lexwake.scaling.joins import without
 from lexwake.sources.store import Table, TableStore
 
 INITIAL = Table("initial", "station string, date date, tracked_position string", "date")
@@ -41,8 +40,7 @@ def update(store: TableStore, deliveries: DataFrame) -> None:
         )
         if not days:
             return
-        delivered = standing_rows(store, RECEIVED, days).drop("delivery_id").distinct()
-        added = _count(without(delivered, store.read(INITIAL, days), delivered.columns))
+        added = _count(standing_additions(store, RECEIVED, INITIAL, days))
         recounted = (
             store.read(COUNTS, days)
             .where(F.col("previous_count").isNotNull())

@@ -7,7 +7,6 @@ counts are bounded by the vocabulary and the categories, not by the size of the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lexwake.operators.corpus import counts
 from lexwake.operators.corpus.jaccard import with_jaccard_index

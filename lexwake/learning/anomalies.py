@@ -74,7 +74,8 @@ def learn_norms(observed: DataFrame) -> DataFrame:
 def score_vessel_days(observed: DataFrame, norms: DataFrame) -> DataFrame:
     """Per vessel-day the mean surprise of each trait, in bits, and their sum."""
     agreeing = F.greatest(F.col("votes") - F.col("own_votes"), F.lit(0.0))
-    share = (agreeing + FLEET_VOTES * F.col("fleet_share")) / (F.col("area_votes") - 1 + FLEET_VOTES)
+    other_vessels = F.col("area_votes") - 1
+    share = (agreeing + FLEET_VOTES * F.col("fleet_share")) / (other_vessels + FLEET_VOTES)
     n_reports = F.sum(F.when(F.col("trait") == TRAITS[0], F.col("n_reports")))
     means = [
         (F.sum(F.when(F.col("trait") == trait, F.col("bits"))) / n_reports).alias(f"{trait}_bits")

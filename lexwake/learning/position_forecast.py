@@ -7,8 +7,8 @@ so the model has no favourite direction.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +23,9 @@ from lexwake.sources.sinks import write_table
 
 MIN_GAP_SECONDS = MINUTE
 
+# Misses of about this size are the noise of the positions themselves.
+GOOD_ENOUGH_KM = 0.02
+
 # The guesses, with the weights of plain dead reckoning. Training learns corrections to these.
 DEAD_RECKONING = {
     "along_course": 1.0,
@@ -103,27 +106,28 @@ def train(cases: DataFrame) -> DataFrame:
     """The model ``(guess, weight)``; dead reckoning itself if there is nothing to learn from.
 
     A case counts less the worse dead reckoning did on it, so that sharp turns and stray positions
-    do not bend the forecast for an ordinary leg.
+    do not bend the forecast for an ordinary leg. One pass sums up the normal equations.
     """
     start, end = F.col("start"), F.col("end")
     per_axis = [
-        F.struct(
-            array_to_vector(F.col(axis)).alias("features"),
-            (km - _blend(F.col(axis), DEAD_RECKONING)).alias("label"),
-        )
+        F.struct(F.col(axis).alias("x"), (km - _blend(F.col(axis), DEAD_RECKONING)).alias("miss"))
         for axis, km in geo.offset_km(start, end).items()
     ]
-    examples = (
+    size = len(DEAD_RECKONING)
+    guesses = [f"x[{at}]" for at in range(size)]
+    products = [f"trust * {a} * {b}" for a in guesses for b in (*guesses, "miss")]
+    sums = (
         cases.where(speed_kmh(start, end) <= MAX_SPEED_KMH)
         .select(F.inline(F.array(*per_axis)))
-        .withColumn("trust", 1 / (F.abs("label") + 0.02))
+        .withColumn("trust", 1 / (F.abs("miss") + GOOD_ENOUGH_KM))
+        .selectExpr(*(f"coalesce(sum({product}), 0)" for product in products))
+        .first()
     )
-    weights = dict(DEAD_RECKONING)
-    if not examples.where(F.col("label") != 0).isEmpty():
-        regression = LinearRegression(fitIntercept=False, weightCol="trust", solver="normal")
-        for name, correction in zip(weights, regression.fit(examples).coefficients.tolist()):
-            weights[name] += correction
-    return cases.sparkSession.createDataFrame(list(weights.items()), "guess string, weight double")
+    equations = np.reshape(sums, (size, size + 1))
+    corrections = np.linalg.lstsq(equations[:, :size], equations[:, size], rcond=None)[0]
+    weights = corrections + list(DEAD_RECKONING.values())
+    model = pa.table({"guess": list(DEAD_RECKONING), "weight": weights})
+    return cases.sparkSession.createDataFrame(model).coalesce(1)
 
 
 def predict(model: DataFrame, cases: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Telling apart the vessels that report under one id at the same time.
 
-Such an id seems to jump back and forth. The positions of ids that jump are chained to whichever
-track could best have reached them: first within slices of time, in parallel, and then, on the two
-ends of each piece alone, from slice to slice.
+Such an id seems to jump back and forth. Its reports are cut into pieces at every jump, and each
+piece is chained to whichever track could best have reached it: first within slices of time, in
+parallel, and then from slice to slice. Chaining sees only the two ends of a piece.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from lexwake.functions import fields, geo
 from lexwake.functions.times import DAY, HOUR, MINUTE, period_index
 from lexwake.operators.vessels.reports import usable
 from lexwake.operators.vessels.tracks import MAX_GAP_SECONDS, MAX_SPEED_KMH
+from lexwake.scaling.frames import spread
 from lexwake.scaling.joins import broadcast_if_small
 from lexwake.scaling.scratch import materialize
 from lexwake.scaling.sequences import SLICE_SECONDS
@@ -64,19 +65,32 @@ def _blips(positions: DataFrame) -> DataFrame:
     )
 
 
-def _jumping_ids(blips: DataFrame, min_jumps: int) -> DataFrame:
-    """The ids with enough steps between successive blips that no vessel could make."""
-    in_order = Window.partitionBy("mmsi", "slice").orderBy("state")
-    now, before = ({key: F.col(name)[at] for at, key in enumerate(_STATE)} for name in "ab")
+def _cut_at_jumps(blips: DataFrame) -> DataFrame:
+    """Add ``piece``, an id shared by successive blips until one ``is_jump`` or comes late."""
+    in_order = Window.partitionBy("mmsi", "slice").orderBy("state", "cell")
+    now, before = (
+        {key: F.col(name)[at] for at, key in enumerate(_STATE)} for name in ("state", "before")
+    )
     km = F.sqrt(sum((now[axis] - before[axis]) ** 2 for axis in "xyz"))
-    reach_km = SLACK_KM + (now["seconds"] - before["seconds"]) / HOUR * MAX_SPEED_KMH
+    silence = now["seconds"] - before["seconds"]
+    reach_km = SLACK_KM + silence / HOUR * F.greatest(now["top_kmh"], before["top_kmh"])
+    opens_piece = F.coalesce(F.col("is_jump") | (silence > MAX_GAP_SECONDS), F.lit(True))
+    piece = F.last(F.when(opens_piece, F.xxhash64(*_BLIP)), ignorenulls=True)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        blips.select("mmsi", F.col("state").alias("a"), F.lag("state").over(in_order).alias("b"))
-        .where(km > reach_km)
-        .groupBy("mmsi")
-        .count()
-        .where(F.col("count") >= min_jumps)
-        .select("mmsi")
+        blips.withColumn("before", F.lag("state").over(in_order))
+        .withColumn("is_jump", km > reach_km)
+        .withColumn("piece", piece.over(so_far))
+        .drop("before")
+    )
+
+
+def _joined(parts: DataFrame, piece: str) -> DataFrame:
+    """``(mmsi, slice, piece, first, last, n_blips)`` for the parts with one id in a column."""
+    return parts.groupBy("mmsi", "slice", F.col(piece).alias("piece")).agg(
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.sum("n_blips").alias("n_blips"),
     )
 
 
@@ -109,7 +123,7 @@ def _chain(pieces: DataFrame, *keys: str) -> DataFrame:
         return group.assign(track=track)
 
     schema = StructType(list(pieces.schema)).add("track", "long")
-    return pieces.groupBy(*keys).applyInPandas(chain_group, schema)
+    return spread(pieces, *keys).groupBy(*keys).applyInPandas(chain_group, schema)
 
 
 def _vessels(chained: DataFrame, min_blips: int, min_overlap_seconds: int) -> DataFrame:
@@ -138,21 +152,17 @@ def separate_shared_ids(
     ``vessel_no`` counts from 1 in order of appearance. It is null for a stray position, one that
     belongs to no track of at least ``min_blips``.
     """
-    blips = materialize(_blips(_positions(log)))
-    suspect = blips.join(broadcast_if_small(_jumping_ids(blips, min_jumps)), "mmsi").select(
-        *_BLIP,
-        "slice",
-        F.xxhash64(*_BLIP).alias("piece"),
-        F.col("state").alias("first"),
-        F.col("state").alias("last"),
-        F.lit(1).alias("n_blips"),
-    )
-    in_slices = materialize(_chain(suspect, "mmsi", "slice")).withColumn("piece", F.col("track"))
-    pieces = in_slices.groupBy("mmsi", "piece").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.count("*").alias("n_blips")
-    )
-    vessels = materialize(_vessels(_chain(pieces, "mmsi"), min_blips, min_overlap_seconds))
-    numbered = in_slices.select(*_BLIP, "piece").join(vessels, ["mmsi", "piece"])
+    blips = materialize(_cut_at_jumps(_blips(_positions(log))))
+    jumping = blips.where("is_jump").groupBy("mmsi").count().where(F.col("count") >= min_jumps)
+    suspect = blips.join(broadcast_if_small(jumping), "mmsi", "left_semi")
+    as_parts = {"first": F.col("state"), "last": F.col("state"), "n_blips": F.lit(1)}
+    pieces = _joined(suspect.withColumns(as_parts), "piece")
+    in_slices = materialize(_chain(pieces, "mmsi", "slice"))
+    whole = _chain(_joined(in_slices, "track"), "mmsi")
+    vessels = materialize(_vessels(whole, min_blips, min_overlap_seconds))
+
+    owners = in_slices.join(vessels.withColumnRenamed("piece", "track"), ["mmsi", "track"])
+    numbered = suspect.join(owners, ["mmsi", "piece"]).select(*_BLIP, "vessel_no")
     return (
         _positions(log.join(vessels, "mmsi", "left_semi"))
         .drop("top_kmh")

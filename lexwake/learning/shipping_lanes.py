@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lexwake.functions import geo
 from lexwake.functions.times import DAY, HOUR, MINUTE, period_index, seconds_between
-from lexwake.operators.vessels.reports import fixes
+from lexwake.operators.vessels.reports import fixes_with_speed
 from lexwake.operators.vessels.stops import passages, vessel_stops
 from lexwake.operators.vessels.tracks import MAX_GAP_SECONDS, MAX_SPEED_KMH, speed_kmh
 from lexwake.scaling.joins import splittable
@@ -41,7 +41,7 @@ def _fix(instant: Column, place: Column) -> Column:
 def _voyage_fixes(log: DataFrame, min_km: float) -> DataFrame:
     """``(mmsi, departure, fix)`` from each voyage's first stop to its second, without strays."""
     origin, destination = F.col("origin"), F.col("destination")
-    voyages = materialize(
+    voyages = (
         passages(vessel_stops(log))
         .where(geo.distance_km(origin, destination) >= min_km)
         .select(
@@ -52,10 +52,10 @@ def _voyage_fixes(log: DataFrame, min_km: float) -> DataFrame:
         )
     )
     shapes = (
-        with_recent_previous(fixes(log), "mmsi", MAX_GAP_SECONDS)
+        with_recent_previous(fixes_with_speed(log), "mmsi", MAX_GAP_SECONDS)
         .where(speed_kmh(F.col("previous"), F.col("current")) <= MAX_SPEED_KMH)
         .groupBy("mmsi", period_index(F.col("current.instant"), SHAPE_SECONDS))
-        .agg(F.min("current").alias("fix"))
+        .agg(F.min("current").dropFields("speed").alias("fix"))
         .select("mmsi", "fix", period_index(F.col("fix.instant"), DAY).alias("day"))
     )
     days = F.sequence(*(period_index(F.col(f"{end}.instant"), DAY) for end in ("first", "last")))

@@ -81,12 +81,13 @@ def train(log: DataFrame, model_path: str, max_depth: int = 6) -> None:
 def predict(log: DataFrame, model_path: str) -> DataFrame:
     """The distinct reports with a vessel and a speed, with the stored model's verdict."""
     tree = DecisionTreeClassificationModel.load(f"{model_path}/tree")
-    usual_rest = log.sparkSession.read.parquet(f"{model_path}/map")
+    tree.setRawPredictionCol("").setProbabilityCol("")
+    scored = tree.transform(_with_features(_described(log.select(*LOG_COLUMNS).distinct())))
     by_motion = F.get(F.lit(CLASSES), F.col("prediction").cast("int"))
     verdict = F.coalesce(F.when(by_motion.isin(AT_REST), F.col("usual_rest")), by_motion)
     return (
-        tree.transform(_with_features(_described(log.select(*LOG_COLUMNS).distinct())))
-        .join(usual_rest, "cell", "left")
+        select_once(scored, *LOG_COLUMNS, "cell", "prediction")
+        .join(log.sparkSession.read.parquet(f"{model_path}/map"), "cell", "left")
         .select(*LOG_COLUMNS, verdict.alias("predicted_status"))
     )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
@@ -46,14 +47,21 @@ def train(
 
 
 def describe_topics(model: PipelineModel, term_stems: DataFrame, n_stems: int = 10) -> DataFrame:
-    """``(topic_id, leading_stems)``, likeliest first; a term without a stem shows its id."""
+    """``(topic_id, leading_stems)``; a term without a stem shows its id.
+
+    A term leads if it is likely in the topic and likelier there than in the others, so that words
+    common to all topics describe none.
+    """
     counter, allocation = model.stages
+    weights = allocation.topicsMatrix().toArray()
+    likelihood = weights / weights.sum(axis=0)
+    distinctiveness = likelihood * np.log(likelihood / likelihood.mean(axis=1, keepdims=True))
     vocabulary = counter.vocabulary
     leading = term_stems.sparkSession.createDataFrame(
         [
-            (topic.topic, rank, vocabulary[index])
-            for topic in allocation.describeTopics(n_stems).collect()
-            for rank, index in enumerate(topic.termIndices)
+            (topic_id, rank, vocabulary[index])
+            for topic_id, scores in enumerate(distinctiveness.T)
+            for rank, index in enumerate(np.argsort(-scores)[:n_stems])
         ],
         "topic_id int, rank int, term_id string",
     )

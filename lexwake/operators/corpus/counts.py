@@ -31,16 +31,16 @@ def category_totals(doc_categories: DataFrame) -> DataFrame:
     return doc_categories.groupBy("category").agg(F.count("*").alias("n_c"))
 
 
-def counted_assignments(doc_categories: DataFrame) -> DataFrame:
+def counted_assignments(doc_categories: DataFrame, copies: str | None = None) -> DataFrame:
     """``(doc_id, category, n_lines, is_first, is_wide)`` per distinct assignment.
 
-    Repeats become a count, so they cannot multiply the rows of a join. Exactly one assignment of
-    each document ``is_first``.
+    Repeats become a count, so they cannot multiply the rows of a join; ``copies`` names a column
+    that holds such counts already. Exactly one assignment of each document ``is_first``.
     """
     is_wide = F.size("assignments") > WIDE_DOCUMENT_CATEGORIES
     return (
         doc_categories.groupBy("doc_id", "category")
-        .agg(F.count("*").alias("n_lines"))
+        .agg((F.sum(copies) if copies else F.count("*")).alias("n_lines"))
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("doc_id", "category", "n_lines")).alias("assignments"))
         .select(F.posexplode("assignments").alias("at", "assignment"), is_wide.alias("is_wide"))

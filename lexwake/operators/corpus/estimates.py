@@ -107,7 +107,9 @@ def approx_similar_terms(
     n_a, n_b = (
         F.size(F.filter(f"docs_{side}", lambda doc: _is_sampled(doc, common_rate))) for side in "ab"
     )
-    estimate = jaccard(F.size(F.array_intersect("docs_a", "docs_b")), n_a, n_b)
+    n_both = F.size(F.array_intersect("docs_a", "docs_b"))
+    has_a_chance = n_both >= min_jaccard * F.least(F.size("docs_a"), F.size("docs_b"))
+    estimate = F.when(has_a_chance, jaccard(n_both, n_a, n_b))
     samples = terms.select("term_id", "rate", "docs")
     compared = candidates.join(samples.toDF("term_a", "rate_a", "docs_a"), "term_a").join(
         samples.toDF("term_b", "rate_b", "docs_b"), "term_b"

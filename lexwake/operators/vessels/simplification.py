@@ -27,15 +27,14 @@ _FIXES_TYPE = "array<struct<micros long, longitude double, latitude double>>"
 def _kept_fixes(sections: Column, tolerance: float) -> Column:
     """Simplify arrays of fixes. All sections of an Arrow batch are halved side by side."""
 
-    def offsets(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        along, outward = ends - starts, points - starts
-        length_squared = np.square(along).sum(axis=1)
-        share = (outward * along).sum(axis=1) / np.where(length_squared > 0, length_squared, 1)
-        return np.hypot(*(outward - share.clip(0, 1)[:, None] * along).T)
+    def offsets(outward: np.ndarray, along: np.ndarray) -> np.ndarray:
+        length_squared = along.real**2 + along.imag**2
+        share = (outward * along.conj()).real / np.where(length_squared > 0, length_squared, 1)
+        return np.abs(outward - share.clip(0, 1) * along)
 
     def simplify(batch: pa.Array) -> pa.Array:
         flat = batch.flatten()
-        points = np.column_stack([flat.field(name).to_numpy() for name in ("longitude", "latitude")])
+        points = flat.field("longitude").to_numpy() + 1j * flat.field("latitude").to_numpy()
         bounds = np.concatenate([[0], np.cumsum(batch.value_lengths().to_numpy())])
         first, last = bounds[:-1], bounds[1:] - 1
         keep = np.zeros(len(points), dtype=bool)
@@ -45,11 +44,12 @@ def _kept_fixes(sections: Column, tolerance: float) -> Column:
             first, last = first[has_inside], last[has_inside]
             sizes = last - first - 1
             begins = np.cumsum(sizes) - sizes
-            owner = np.repeat(np.arange(len(sizes)), sizes)
-            inside = np.arange(len(owner)) - begins[owner] + first[owner] + 1
-            offset = offsets(points[inside], points[first[owner]], points[last[owner]])
+            inside = np.arange(sizes.sum()) + np.repeat(first + 1 - begins, sizes)
+            outward = points[inside] - np.repeat(points[first], sizes)
+            offset = offsets(outward, np.repeat(points[last] - points[first], sizes))
             widest = np.maximum.reduceat(offset, begins)
-            contenders = np.where(offset >= widest[owner] - EQUAL_WITHIN, inside, len(points))
+            is_widest = offset >= np.repeat(widest - EQUAL_WITHIN, sizes)
+            contenders = np.where(is_widest, inside, len(points))
             bends = widest > tolerance + EQUAL_WITHIN
             pivots = np.minimum.reduceat(contenders, begins)[bends]
             keep[pivots] = True

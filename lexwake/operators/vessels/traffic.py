@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexwake.functions import fields, geo
@@ -26,29 +26,44 @@ def traffic_density_grid(log: DataFrame, cells_per_degree: int = 16) -> DataFram
     )
 
 
-def _distinct_at_every_level(reports: DataFrame, value: str, *totals: Column) -> DataFrame:
-    """``(station, date, n_distinct, *totals)`` for station-days, stations, days and everything."""
+def _positions_at_every_level(reports: DataFrame) -> DataFrame:
+    """``(station, date, n_positions)`` for station-days, stations, days and everything.
+
+    Nearly every report has a position of its own, so a cube would shuffle the log four times
+    over. Here it is shuffled once, by position, and each position then counts for every total
+    that it is part of. A position's set of station-days is no larger than the result.
+    """
+    no_station, no_date = (F.array(F.lit(None).cast(kind)) for kind in ("string", "date"))
+    stations, dates = F.array_distinct("seen.station"), F.array_distinct("seen.date")
+    # Zipping pads the shorter array with nulls.
+    subtotals = [
+        F.arrays_zip(*arrays).cast("array<struct<station string, date date>>")
+        for arrays in ((stations, no_date), (no_station, dates), (no_station, no_date))
+    ]
     return (
-        reports.groupBy("station", "date", value)
-        .count()
-        .cube("station", "date")
-        .agg(F.count_distinct(value).alias("n_distinct"), *totals)
+        reports.where(present("position"))
+        # This aggregate sorts by its keys, and a leading hash compares much faster than text.
+        .groupBy(F.xxhash64("position"), "position")
+        .agg(F.collect_set(F.struct("station", "date")).alias("seen"))
+        .select(F.inline(F.concat("seen", *subtotals)))
+        .groupBy("station", "date")
+        .agg(F.count("*").alias("n_positions"))
     )
 
 
 def traffic_rollup(log: DataFrame) -> DataFrame:
-    """``(level, station, date, n_reports, n_vessels, n_positions)`` with exact subtotals.
-
-    Vessels and positions are counted separately, each after merging repeats. Asking one cube for
-    both distinct counts would copy every report twelve times.
-    """
+    """``(level, station, date, n_reports, n_vessels, n_positions)`` with exact subtotals."""
     position = F.concat("longitude", F.lit(","), "latitude").alias("position")
     identified = log.where(present("station", "mmsi"))
     reports = select_once(
         identified, "station", "mmsi", fields.day().alias("date"), position
     ).where(present("date"))
-    vessels = _distinct_at_every_level(reports, "mmsi", F.sum("count").alias("n_reports"))
-    positions = _distinct_at_every_level(reports, "position")
+    vessels = (
+        reports.groupBy("station", "date", "mmsi")
+        .count()
+        .cube("station", "date")
+        .agg(F.sum("count").alias("n_reports"), F.count_distinct("mmsi").alias("n_vessels"))
+    )
     level = (
         F.when(present("station", "date"), "station_day")
         .when(present("station"), "station")
@@ -56,8 +71,8 @@ def traffic_rollup(log: DataFrame) -> DataFrame:
         .otherwise("total")
     )
     return (
-        vessels.withColumnRenamed("n_distinct", "n_vessels")
-        .unionByName(positions.withColumnRenamed("n_distinct", "n_positions"), True)
+        vessels.withColumn("n_positions", F.lit(0))
+        .unionByName(_positions_at_every_level(reports), allowMissingColumns=True)
         .groupBy(level.alias("level"), "station", "date")
         .agg(*(F.max(name).alias(name) for name in ("n_reports", "n_vessels", "n_positions")))
     )

@@ -70,7 +70,8 @@ samples AS (
     WHERE mmsi IS NOT NULL AND instant IS NOT NULL AND speed + lon + lat IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY mmsi, instant ORDER BY speed, lon, lat) = 1),
 flagged AS (
-    SELECT *, lag(speed) OVER w < 1 AND instant <= lag(instant) OVER w + INTERVAL 30 MINUTE AS joined
+    SELECT *,
+           lag(speed) OVER w < 1 AND instant <= lag(instant) OVER w + INTERVAL 30 MINUTE AS joined
     FROM samples WINDOW w AS (PARTITION BY mmsi ORDER BY instant)),
 numbered AS (
     SELECT *, count(*) FILTER (joined IS NOT TRUE) OVER (PARTITION BY mmsi ORDER BY instant) AS run

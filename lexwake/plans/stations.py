@@ -105,7 +105,8 @@ def station_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STATION_HANDOVERS_SQL = f"""WITH {_HEARD_SQL},
 signals AS (
-    SELECT mmsi, instant, min(station) AS station FROM heard WHERE instant IS NOT NULL GROUP BY ALL),
+    SELECT mmsi, instant, min(station) AS station
+    FROM heard WHERE instant IS NOT NULL GROUP BY ALL),
 steps AS (
     SELECT mmsi, lag(station) OVER w AS from_station, station AS to_station
     FROM signals WINDOW w AS (PARTITION BY mmsi ORDER BY instant)

@@ -11,11 +11,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexwake.scaling.frames import union_all
 from lexwake.scaling.joins import broadcast_if_small, splittable
 from lexwake.scaling.scratch import materialize, materialize_and_measure
 
-HOPS_PER_WRITE = 5
+ITERATIONS_PER_WRITE = 5
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -27,7 +26,7 @@ def both_ways(edges: DataFrame) -> DataFrame:
 def _contract_batches(edges: DataFrame) -> DataFrame:
     """Before any shuffle, replace each Arrow batch of edges by stars on its least nodes."""
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def to_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def least(parent: dict, node: object) -> object:
             while parent.setdefault(node, node) != node:
                 parent[node] = parent[parent[node]]
@@ -39,10 +38,11 @@ def _contract_batches(edges: DataFrame) -> DataFrame:
             for ends in zip(batch["src"].tolist(), batch["dst"].tolist()):
                 low, high = sorted(least(parent, end) for end in ends)
                 parent[high] = low
-            yield pd.DataFrame([(node, least(parent, node)) for node in parent], columns=list(batch))
+            stars = [(node, least(parent, node)) for node in parent]
+            yield pd.DataFrame(stars, columns=batch.columns)
 
     ends = edges.select("src", "dst")
-    return ends.mapInPandas(contract, ends.schema).where(F.col("src") != F.col("dst"))
+    return ends.mapInPandas(to_stars, ends.schema).where(F.col("src") != F.col("dst"))
 
 
 def _contract_stars(edges: DataFrame) -> DataFrame:
@@ -123,36 +123,33 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """
     edges = materialize(edges)
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
-    shares = broadcast_if_small(
-        edges.join(splittable(outgoing), "src").select(
-            F.col("src").alias("node"),
-            "dst",
-            (damping * F.col("weight") / F.col("outgoing")).alias("share"),
-        )
-    )
-
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    walk = nodes.withColumn("mass", F.lit(1.0))
-    written, unwritten = [walk.withColumn("hops", F.lit(0))], []
-    for hops in range(1, iterations + 1):
-        walk = (
-            walk.join(shares, "node")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))
-            .where(F.col("node").isNotNull())
-        )
-        unwritten.append(walk.withColumn("hops", F.lit(hops)))
-        if hops % HOPS_PER_WRITE == 0 or hops == iterations:
-            written.append(materialize(union_all(unwritten)))
-            walk, unwritten = written[-1].where(F.col("hops") == hops), []
+    moves = edges.join(splittable(outgoing), "src").select(
+        "src", F.lit(True), "dst", damping * F.col("weight") / F.col("outgoing"), F.lit(False)
+    )
+    # Only the newest walk moves on. Every walk also stays where it is and grows older.
+    stays = nodes.select("node", F.explode(F.lit([True, False])), "node", F.lit(1.0), F.lit(True))
+    steps = broadcast_if_small(
+        moves.union(stays).toDF("node", "is_newest", "dst", "share", "stays")
+    )
 
-    walks = union_all(written)
-    totals = defaultdict(float, walks.groupBy("hops").sum("mass").collect())
+    age = F.col("age")
+    next_age = F.when(F.col("stays"), age + 1).otherwise(0).alias("age")
+    next_mass = F.sum(F.col("mass") * F.col("share")).alias("mass")
+    walks = nodes.withColumns({"age": F.lit(0), "mass": F.lit(1.0)})
+    for iteration in range(1, iterations + 1):
+        stepped = walks.withColumn("is_newest", age == 0).join(steps, ["node", "is_newest"])
+        walks = stepped.groupBy(F.col("dst").alias("node"), next_age).agg(next_mass)
+        if iteration % ITERATIONS_PER_WRITE == 0 or iteration == iterations:
+            walks = materialize(walks)
+
+    hops = (iterations - age).alias("hops")
+    totals = defaultdict(float, walks.groupBy(hops).sum("mass").collect())
     weights: list[float] = []
     for _ in range(iterations + 1):
-        carried = sum(weight * totals[hops] for hops, weight in enumerate(weights, start=1))
+        carried = sum(weight * totals[length] for length, weight in enumerate(weights, start=1))
         weights.insert(0, (1 - carried) / max(totals[0], 1))
-    score = F.sum(F.col("mass") * F.get(F.lit(weights), "hops"))
+    score = F.sum(F.col("mass") * F.get(F.lit(weights), hops))
     return walks.groupBy("node").agg(score.alias("score"))
 
 
@@ -189,15 +186,10 @@ def shortest_distances(edges: DataFrame, origins: DataFrame) -> DataFrame:
     known, n_news = materialize_and_measure(start.withColumn("is_news", F.lit(True)), count_news)
     while n_news:
         active = known.where("is_news").select("region")
-        found = (
-            known.join(active, "region", "left_semi")
-            .select(*known.columns)
-            .groupBy("region")
-            .cogroup(
-                edges.join(active.toDF("src_region"), "src_region", "left_semi").groupBy("src_region")
-            )
-            .applyInPandas(search_region, schema)
-        )
+        nodes = known.join(active, "region", "left_semi").select(*known.columns)
+        links = edges.join(active.toDF("src_region"), "src_region", "left_semi")
+        by_region = nodes.groupBy("region").cogroup(links.groupBy("src_region"))
+        found = by_region.applyInPandas(search_region, schema)
         merged = (
             known.withColumn("is_news", F.lit(False))
             .unionByName(found)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -36,6 +36,11 @@ def _bytes_in_memory(value: Column, kind: DataType) -> Column:
     return F.coalesce(content, F.lit(0)) + _WORD_BYTES
 
 
+def _may_broadcast(spark: SparkSession, n_bytes: int) -> bool:
+    turned_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return n_bytes <= BROADCAST_LIMIT_BYTES and not turned_off
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Compute and store a join side, and mark it for broadcast only if it proves to be small.
 
@@ -45,10 +50,7 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """
     row_bytes = _bytes_in_memory(F.struct(*frame.columns), frame.schema)
     stored, n_bytes = materialize_and_measure(frame, F.sum(row_bytes))
-    turned_off = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    if turned_off or (n_bytes or 0) > BROADCAST_LIMIT_BYTES:
-        return stored.hint("merge")
-    return F.broadcast(stored)
+    return stored.hint("broadcast" if _may_broadcast(frame.sparkSession, n_bytes or 0) else "merge")
 
 
 def splittable(aggregated: DataFrame) -> DataFrame:
@@ -125,3 +127,17 @@ def without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFram
     unwanted = others.select(*(F.col(key).alias(f"other_{key}") for key in keys))
     same = [F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys]
     return rows.join(unwanted, same, "left_anti")
+
+
+def not_yet_stored(
+    rows: DataFrame, n_rows: int, stored: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """:func:`without`, for an increment of at most ``n_rows`` against a much larger table.
+
+    If the increment's key hashes are few enough to broadcast, they sift the stored rows during the
+    scan, and only the few that may be repeats are shuffled for the exact comparison.
+    """
+    if _may_broadcast(rows.sparkSession, 2 * _WORD_BYTES * n_rows):
+        hashes = F.broadcast(rows.select(F.xxhash64(*keys).alias("_hash")))
+        stored = stored.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+    return without(rows, stored, keys)

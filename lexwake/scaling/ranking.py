@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexwake.scaling.frames import select_once
+
 
 def top_per_group(
     frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int
@@ -41,11 +43,8 @@ def exact_median(frame: DataFrame, key: str, value: str, bin_width: float) -> Da
     Equal values are counted first. A histogram with bins of ``bin_width`` then shows which one or
     two bins hold the middle of each group, and only the values in those are put in order.
     """
-    counted = (
-        frame.groupBy(key, value)
-        .agg(F.count("*").alias("n_equal"))
-        .withColumn("bin", F.floor(F.col(value) / bin_width))
-    )
+    distinct = frame.groupBy(key, value).agg(F.count("*").alias("n_equal"))
+    counted = select_once(distinct, "*", F.floor(F.col(value) / bin_width).alias("bin"))
 
     def reaches_middle(through: Column, size: Column) -> Column:
         return (2 * through >= F.col("n")) & (2 * (through - size) <= F.col("n"))

@@ -24,8 +24,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark).rstrip('/')}/lexwake/{label}-{uuid.uuid4().hex}"
+    """An unused path in the application's own part of the shared folder."""
+    own = f"{shared_folder(spark).rstrip('/')}/lexwake-{spark.sparkContext.applicationId}"
+    return f"{own}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:

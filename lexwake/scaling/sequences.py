@@ -46,15 +46,27 @@ def with_recent_previous(
     )
 
 
-def with_previous(events: DataFrame, key: str, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
-    """``(key, previous, current)`` per event, however long ago the previous one was."""
+def _in_slices(events: DataFrame, key: str, slice_seconds: int) -> DataFrame:
+    """Each event as ``current``, with its ``number`` and the ``previous`` event in its slice."""
     in_slice = Window.partitionBy(key, "slice").orderBy("instant")
-    linked = events.withColumn("slice", period_index(F.col("instant"), slice_seconds)).select(
+    sliced = events.select(
         key,
-        F.lag(_event(events, key)).over(in_slice).alias("previous"),
+        "instant",
+        period_index(F.col("instant"), slice_seconds).alias("slice"),
         _event(events, key).alias("current"),
-        F.lead("instant").over(in_slice).isNull().alias("ends_slice"),
     )
+    return sliced.withColumns(
+        {
+            "number": F.row_number().over(in_slice),
+            "previous": F.lag("current").over(in_slice),
+            "ends_slice": F.lead("instant").over(in_slice).isNull(),
+        }
+    )
+
+
+def with_previous(events: DataFrame, key: str, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+    """``(key, previous, current)`` per event, however long ago the previous one was."""
+    linked = _in_slices(events, key, slice_seconds).select(key, "previous", "current", "ends_slice")
     starts_slice = F.col("previous").isNull()
     over_cut = F.lag("current").over(Window.partitionBy(key).orderBy("current.instant"))
     slice_starts = (
@@ -66,36 +78,45 @@ def with_previous(events: DataFrame, key: str, slice_seconds: int = SLICE_SECOND
     return linked.where(~starts_slice).drop("ends_slice").unionByName(slice_starts)
 
 
+def _if(joined: Column, step: Column) -> Column:
+    return F.when(joined, step).otherwise(0.0)
+
+
 def _pieces_of_runs(
     events: DataFrame, key: str, continues: Between, step: Between, slice_seconds: int
 ) -> DataFrame:
-    """The runs inside each slice. ``next_instant`` is null for the last one of a slice."""
+    """The runs inside each slice. ``next_instant`` is null for the last one of a slice.
+
+    Running totals are noted at each event that opens a piece or ends the slice. A piece is then
+    the difference between two such events, and nothing has to be sorted a second time.
+    """
     in_slice = Window.partitionBy(key, "slice").orderBy("instant")
-    previous, current = F.col("previous"), F.col("current")
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    previous, current, joined = F.col("previous"), F.col("current"), F.col("joined")
+
+    def ending(last: Column, number: Column, next_instant: Column) -> Column:
+        named = last.alias("last"), number.alias("number"), next_instant.alias("next_instant")
+        return F.struct(*named, "running")
+
+    ends_here = ending(current, F.col("number"), F.lit(None).cast("timestamp"))
+    ended_before = ending(previous, F.col("number") - 1, F.col("instant"))
+    next_ending = F.lead(F.when(joined, ends_here).otherwise(ended_before)).over(in_slice)
     return (
-        events.select(
-            key,
-            "instant",
-            period_index(F.col("instant"), slice_seconds).alias("slice"),
-            _event(events, key).alias("current"),
-        )
-        .withColumns(
-            {
-                "previous": F.lag(current).over(in_slice),
-                "next_instant": F.lead("instant").over(in_slice),
-            }
-        )
+        _in_slices(events, key, slice_seconds)
         .withColumn("joined", previous.isNotNull() & continues(previous, current))
-        .withColumn("step", F.when(F.col("joined"), step(previous, current)).otherwise(0.0))
-        .withColumn("piece", F.count_if(~F.col("joined")).over(so_far))
-        .groupBy(key, "slice", "piece")
-        .agg(
-            F.min(current).alias("first"),
-            F.max(current).alias("last"),
-            F.count("*").alias("n_events"),
-            F.sum("step").alias("total"),
-            F.max_by("next_instant", "instant").alias("next_instant"),
+        .withColumn("running", F.sum(_if(joined, step(previous, current))).over(so_far))
+        .where(~joined | F.col("ends_slice"))
+        .withColumn("end", F.coalesce(next_ending, ends_here))
+        .where(~joined)
+        .select(
+            key,
+            "slice",
+            previous.isNull().alias("starts_slice"),
+            current.alias("first"),
+            "end.last",
+            (F.col("end.number") - F.col("number") + 1).alias("n_events"),
+            (F.col("end.running") - F.col("running")).alias("total"),
+            "end.next_instant",
         )
     )
 
@@ -116,12 +137,12 @@ def runs(
 
     # Pieces that touch a cut, at most two per slice, meet the others of their key. The rest are
     # complete already and stay apart, slice by slice.
-    starts_slice = F.col("piece") == 1
+    starts_slice = F.col("starts_slice")
     complete = ~starts_slice & F.col("next_instant").isNotNull()
     along_cuts = Window.partitionBy(key, "apart").orderBy("start")
     so_far = along_cuts.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before, first = F.col("before"), F.col("first")
-    bridge = F.when(F.col("joined"), step(before, first)).otherwise(0.0)
+    bridge = _if(F.col("joined"), step(before, first))
     return (
         pieces.withColumns({"apart": F.when(complete, F.col("slice")), "start": first["instant"]})
         .withColumns(

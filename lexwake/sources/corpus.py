@@ -39,8 +39,8 @@ def one_token_lines(lines: DataFrame) -> DataFrame:
 
 
 def _tokenized(lines: DataFrame) -> DataFrame:
-    line = F.col("line")
-    return select_once(lines.where(tokens.has_two_tokens(line)), tokens.tokens(line).alias("tokens"))
+    long_enough = lines.where(tokens.has_two_tokens(F.col("line")))
+    return select_once(long_enough, tokens.tokens(F.col("line")).alias("tokens"))
 
 
 def _token(index: int, name: str) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexwake.sources import filesystem
+
 # A score line, with literal angle brackets and nothing escaped: <category>;<stem>;<score>
 _OPEN, _BETWEEN, _CLOSE = "<", ">;<", ">"
 
@@ -35,11 +37,20 @@ def write_score_lines(scores: DataFrame, path: str) -> DataFrame:
     return read_score_lines(scores.sparkSession, path)
 
 
+def _require_earlier_result(spark: SparkSession, path: str, partition_by: str | None) -> None:
+    """Refuse to replace anything but what a Spark job writes, so a mistyped path costs nothing."""
+    own = ("part-", "_", ".", *([f"{partition_by}="] if partition_by else []))
+    foreign = [name for name in filesystem.list_names(spark, path) if not name.startswith(own)]
+    if foreign:
+        raise FileExistsError(f"{path} is not an earlier result: it holds {foreign[0]}")
+
+
 def write_csv(result: DataFrame, path: str) -> DataFrame:
     """Write a result as CSV without a header, replacing an earlier one.
 
     Spaces at the ends of a value are kept, because ``"8006 "`` and ``"8006"`` are different ids.
     """
+    _require_earlier_result(result.sparkSession, path, None)
     result.write.csv(
         path, mode="overwrite", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
@@ -50,5 +61,7 @@ def write_table(
     rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: str | None = None
 ) -> DataFrame:
     """Write a Parquet table; mode ``overwrite`` replaces all of an earlier one."""
+    if mode == "overwrite":
+        _require_earlier_result(rows.sparkSession, path, partition_by)
     rows.write.option("partitionOverwriteMode", "static").parquet(path, mode, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

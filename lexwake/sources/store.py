@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lexwake.functions.times import DAY
 from lexwake.scaling.frames import empty_frame
-from lexwake.scaling.joins import without
+from lexwake.scaling.joins import not_yet_stored, without
 from lexwake.sources import filesystem
 
 # A partition that has been appended to this often is rewritten as one folder.
@@ -46,11 +46,13 @@ class Table:
         """The name of the partition that a row belongs to."""
         return F.coalesce(F.expr(self.partition_by or "null").cast("string"), F.lit(_UNNAMED))
 
+    def rows_per_partition(self, rows: DataFrame) -> dict[str, int]:
+        """How many of ``rows`` fall into each partition that gets any."""
+        return dict(rows.groupBy(self.partition()).count().collect())
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that ``rows`` fall into."""
-        if self.partition_by is None:
-            return [_UNNAMED]
-        return [name for (name,) in rows.select(self.partition()).distinct().collect()]
+        return list(self.rows_per_partition(rows)) if self.partition_by else [_UNNAMED]
 
 
 class TableStore:
@@ -87,6 +89,20 @@ class TableStore:
             return empty_frame(self.spark, table.schema)
         return self.spark.read.schema(table.schema).parquet(*paths)
 
+    def unused_folders(self, table: Table) -> list[str]:
+        """Folders that were replaced or never committed. The store itself deletes nothing.
+
+        They can go once no job is writing to the store or reading an earlier state of it.
+        """
+        in_use = {folder for folders in self._folders(table).values() for folder in folders}
+        written = (
+            f"{table.name}/{write}/{entry}"
+            for write in filesystem.list_names(self.spark, f"{self.root}/{table.name}")
+            for entry in filesystem.list_names(self.spark, f"{self.root}/{table.name}/{write}")
+            if entry.startswith(f"{_PART}=")
+        )
+        return [f"{self.root}/{folder}" for folder in written if folder not in in_use]
+
     @contextmanager
     def transaction(self, batch_id: int | None = None) -> Iterator[None]:
         """Commit the changes made inside the block when it ends, or drop them if it fails."""
@@ -113,8 +129,9 @@ class TableStore:
     def append_unseen(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add the distinct rows that a table lacks, looking only in the partitions they fall in."""
         rows = self.conform(table, rows)
-        seen = self.read(table, table.partitions_of(rows))
-        return self.append(table, without(rows.distinct(), seen, rows.columns))
+        touched = table.rows_per_partition(rows)
+        seen, n_rows = self.read(table, touched), sum(touched.values())
+        return self.append(table, not_yet_stored(rows.distinct(), n_rows, seen, rows.columns))
 
     def replace(
         self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lexwake.operators.corpus.counts import counted_assignments, tally
+from lexwake.scaling.frames import union_all
 from lexwake.sources.store import Table, TableStore
 from lexwake.streaming.runner import maintain
 
@@ -14,13 +16,11 @@ ASSIGNMENTS = Table("assignments", "doc_id string, category string, n_lines long
 PAIR_COUNTS = Table("pair_counts", "term_id string, category string, n_tc long")
 
 
-def _summed(assignments: DataFrame) -> DataFrame:
-    return assignments.groupBy("doc_id", "category").agg(F.sum("n_lines").alias("n_lines"))
-
-
-def _pairs(vectors: DataFrame, assignments: DataFrame) -> DataFrame:
-    return vectors.join(assignments, "doc_id").select(
-        F.explode("terms").alias("term_id"), "category", F.col("n_lines").alias("n_tc")
+def _kept_apart(*sides: DataFrame) -> DataFrame:
+    """The rows of several sides, with document ids that match only within the same side."""
+    return union_all(
+        rows.withColumn("doc_id", F.concat(F.lit(f"{side} "), "doc_id"))
+        for side, rows in enumerate(sides)
     )
 
 
@@ -31,11 +31,13 @@ def _count_new_pairs(store: TableStore, batch: DataFrame) -> None:
     earlier_vectors = store.read(VECTORS).where(in_range)
 
     is_vector = F.col("terms").isNotNull()
-    new_vectors = store.append(VECTORS, batch.where(is_vector).select("doc_id", "terms"))
-    new_assignments = store.append(ASSIGNMENTS, _summed(batch.where(~is_vector)))
-    all_assignments = _summed(store.read(ASSIGNMENTS).where(in_range))
+    labels = batch.where(~is_vector).groupBy("doc_id", "category")
+    new_assignments = store.append(ASSIGNMENTS, labels.agg(F.count("*").alias("n_lines")))
+    new_vectors = store.append(VECTORS, batch.where(is_vector).drop("category"))
 
-    added = _pairs(new_vectors, all_assignments).union(_pairs(earlier_vectors, new_assignments))
+    vectors = _kept_apart(new_vectors, earlier_vectors.join(new_assignments, "doc_id", "left_semi"))
+    assignments = _kept_apart(store.read(ASSIGNMENTS).where(in_range), new_assignments)
+    added = tally(vectors, counted_assignments(assignments, copies="n_lines")).drop("n_tokens")
     store.add_counts(PAIR_COUNTS, added, ["term_id", "category"])
 
 
@@ -47,6 +49,5 @@ def maintain_pair_counts(
     A document's vector and its assignments may arrive in either order and with any delay, so both
     sides are kept, as tables rather than in the memory of the executors.
     """
-    assignments = doc_categories.withColumn("n_lines", F.lit(1))
-    arrivals = vectors.unionByName(assignments, allowMissingColumns=True)
+    arrivals = vectors.unionByName(doc_categories, allowMissingColumns=True)
     return maintain(arrivals, root, _count_new_pairs, interval)

@@ -56,7 +56,7 @@ def keyword_rule(members: set, holders: dict[str, set], max_terms: int = 5) -> l
     """``(step, term, score)`` for each step of the greedy rule of one category."""
     matched, score, steps = set(), 0.0, []
     while len(steps) < max_terms:
-        loss, term = min((-jaccard(matched | docs, members), term) for term, docs in holders.items())
+        loss, term = min((-jaccard(matched | holders[term], members), term) for term in holders)
         if -loss <= score:
             break
         matched, score = matched | holders[term], -loss

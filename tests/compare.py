@@ -71,7 +71,7 @@ def sql_rows(sql: str, data_dir: str) -> list[tuple]:
 
 def _in_order(table: pa.Table) -> pa.Table:
     """A table sorted by its exact columns first, and with instants as naive UTC times."""
-    naive = [pa.field(f.name, pa.timestamp("us")) if is_timestamp(f.type) else f for f in table.schema]
+    naive = [f.with_type(pa.timestamp("us")) if is_timestamp(f.type) else f for f in table.schema]
     order = ", ".join(f'"{f.name}"' for f in sorted(naive, key=lambda f: is_floating(f.type)))
     with duckdb.connect() as connection:
         return connection.from_arrow(table.cast(pa.schema(naive))).order(order).to_arrow_table()

@@ -54,7 +54,7 @@ def configured(spark):
 
 @pytest.fixture
 def failing_commit(monkeypatch):
-    """A context manager in which a job must stop at its first commit, before or after writing it."""
+    """A context manager that stops a job at its first commit, before or after writing it."""
     publish = filesystem.publish_text
 
     @contextmanager

@@ -124,7 +124,8 @@ def _odd_reports() -> list[tuple]:
         for index, text in enumerate(junk)
         for name in LOG_COLUMNS[3:]
     ]
-    rows += [report(1, station="8006 ", mmsi=mmsi, status=mmsi) for mmsi in ("é", "\U0001f6a2", "～")]
+    beyond_ascii = ["é", "\U0001f6a2", "\uff5e"]
+    rows += [report(1, station="8006 ", mmsi=text, status=text) for text in beyond_ascii]
     # Neighbours across the date line and across the pole.
     places = [(179.9990, 10), (-179.9990, 10), (0, 89.999), (180, 89.999)]
     rows += [report(mmsi=f"far{i}", longitude=x, latitude=y) for i, (x, y) in enumerate(places)]
@@ -157,7 +158,7 @@ def odd_rows() -> dict[str, list[tuple]]:
         + ["A 7 1"] * 150,
         "vector_lines": ["", "8", " 7  a:1 a:2 :0.5 b c:x d:-1 e:1e-3 f:inf g:1:2\t", "07 a:0"]
         + [f"wide a:0.{i} w{i % 3}:1" for i in range(1, 50)],
-        "stem_lines": ["", "lonely", "semi;colon a", "no break a 1", "x>;<y b", "x>;<y c"],
+        "stem_lines": ["", "lonely", "semi;colon a", "no\u00a0break a 1", "x>;<y b", "x>;<y c"],
     }
     tables = {name: [("odd", line) for line in rows] for name, rows in lines.items()}
     return tables | {"positions": _odd_reports(), "log_files": _odd_deliveries()}

@@ -68,12 +68,15 @@ def test_instant(spark, either_ansi_mode):
 
 
 def test_utc_day_follows_the_instant(spark):
-    cases = {"2024-03-01T01:00:00+02:00": date(2024, 2, 29), "1969-12-31 23:59:59.5": date(1969, 12, 31)}
+    cases = {
+        "2024-03-01T01:00:00+02:00": date(2024, 2, 29),
+        "1969-12-31 23:59:59.5": date(1969, 12, 31),
+    }
     assert_maps(spark, lambda text: times.utc_day(times.instant(text)), cases)
 
 
 def test_tokens_split_at_ascii_white_space_only(spark):
-    assert_maps(spark, tokens.tokens, {"": [], " a\t\x0bb  ": ["a", "b"], "a b": ["a b"]})
+    assert_maps(spark, tokens.tokens, {"": [], " a\t\x0bb  ": ["a", "b"], "a\u00a0b": ["a\u00a0b"]})
 
 
 def test_entries(spark, either_ansi_mode):
@@ -98,7 +101,7 @@ def test_distance(spark):
 
 def test_cell_ids_round_trip_and_sort_like_their_indexes(spark):
     cells = [(x, y) for x in (-23040, -1, 0, 5) for y in (-11520, -1, 0, 11520)]
-    ids = frame(spark, cells, "x int, y int").select(geo.cell_id(F.col("x"), F.col("y")).alias("id"))
+    ids = frame(spark, cells, "x int, y int").withColumn("id", geo.cell_id(F.col("x"), F.col("y")))
     assert ids.orderBy("id").select(*geo.cell_indexes(F.col("id"))).collect() == cells
 
 

@@ -9,15 +9,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lexwake.learning import anomalies, behaviour_clusters, document_clusters, position_forecast
+from lexwake.learning import anomalies, behaviour_clusters, position_forecast
 from lexwake.learning.category_classifier import classify_held_out_documents
+from lexwake.learning.document_clusters import cluster_documents
 from lexwake.learning.evaluation import is_held_out
 from lexwake.learning.shared_ids import separate_shared_ids
 from lexwake.learning.shipping_lanes import shipping_lanes
 from lexwake.learning.status_classifier import CLASSES, classify_held_out_reports
 from lexwake.learning.topic_model import model_topics
 from lexwake.plans.inputs import CORPUS_SQL, LEGS_SQL, Corpus, log
-from lexwake.sources import corpus as corpus_source
+from lexwake.sources.corpus import weighted_doc_terms
 from tests import brute_force
 from tests.compare import assert_rows, rows_of, sql_rows
 from tests.samples import at, frame, lines_frame, log_frame, postings_frame, report
@@ -49,18 +50,19 @@ def test_categories_of_documents_whose_labels_it_never_saw(spark, medium_dir, tm
 
 def test_document_clusters_agree_with_the_categories(spark, medium_dir, tmp_path):
     corpus = Corpus(spark, medium_dir)
-    odd = corpus_source.weighted_doc_terms(lines_frame(spark, ["bare 1 2:x", "huge 1:1e308 2:1e308"]))
-    terms = corpus.weighted_terms.union(odd)
-    clusters = dict(rows_of(document_clusters.cluster_documents(terms, corpus.categories, str(tmp_path))))
+    odd_lines = lines_frame(spark, ["unweighted 1 2:x", "huge 1:1e308 2:1e308"])
+    terms = corpus.weighted_terms.union(weighted_doc_terms(odd_lines))
+    clusters = dict(rows_of(cluster_documents(terms, corpus.categories, str(tmp_path))))
     assert len(clusters) == terms.select("doc_id").distinct().count()
     assert len(set(clusters.values())) >= 10
 
-    labels = [row for row in sql_rows(f"WITH {CORPUS_SQL} FROM labels", medium_dir) if row[1] in clusters]
+    labels = sql_rows(f"WITH {CORPUS_SQL} FROM labels", medium_dir)
+    labels = [(category, doc) for category, doc in labels if doc in clusters]
 
     def shared(cluster_of):
         sizes = Counter(map(cluster_of, {doc for _, doc in labels}))
         together = Counter((cluster_of(doc), category) for category, doc in labels)
-        pairs = (n * (n - 1) / (sizes[cluster] - 1) for (cluster, _), n in together.items() if n > 1)
+        pairs = (n * (n - 1) / (sizes[key] - 1) for (key, _), n in together.items() if n > 1)
         return sum(pairs) / sizes.total()
 
     expected = shared(clusters.get), shared(lambda doc: 0)
@@ -143,7 +145,7 @@ def test_a_forecast_does_not_look_at_the_report_it_predicts(spark, tmp_path):
 
 def test_an_odd_vessel_stands_out_however_often_it_reports(spark, tmp_path):
     reports = [report(minute, mmsi=vessel) for vessel in range(20) for minute in range(3)]
-    reports += [report(minute, mmsi="against the flow", courseoverground=270) for minute in range(900)]
+    reports += [report(n, mmsi="against the flow", courseoverground=270) for n in range(900)]
     reports += [report(mmsi="racing", speedoverground=40), report(mmsi="nowhere", latitude=None)]
     scores = anomalies.route_anomaly_scores(log_frame(spark, reports), str(tmp_path)).collect()
     assert len(scores) == 23
@@ -190,5 +192,6 @@ def test_vessels_under_one_id_are_told_apart(spark):
         *sailing("handed on", 1, -37.0, range(0, 60, 2)),
         *sailing("handed on", 2, -30.0, range(61, 120, 2)),
     ]
-    reports = [report(mmsi=m, timestamp=t, longitude=x, latitude=y) for m, _, t, x, y in shared + others]
+    fixes = shared + others
+    reports = [report(mmsi=m, timestamp=t, longitude=x, latitude=y) for m, _, t, x, y in fixes]
     assert_rows(separate_shared_ids(log_frame(spark, reports * 2)), shared)

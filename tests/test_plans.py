@@ -28,12 +28,10 @@ def check(spark, name, data_dir):
 def started(request, spark, dirty_dir, empty_dir):
     """The selected cases, running side by side: a query on small tables leaves most cores idle."""
     folders = {"dirty": dirty_dir, "empty": empty_dir}
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in items]
     pool = ThreadPoolExecutor(4)
-    yield {
-        (case["name"], case["tables"]): pool.submit(check, spark, case["name"], folders[case["tables"]])
-        for case in cases
-    }
+    yield {(name, kind): pool.submit(check, spark, name, folders[kind]) for name, kind in cases}
     pool.shutdown(cancel_futures=True)
 
 

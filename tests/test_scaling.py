@@ -46,10 +46,10 @@ def test_dense_matrix_has_every_cell_once(spark):
 
 def test_exact_median(spark):
     rng = random.Random(2)
-    groups = {n: [rng.choice([0.0, 1.0, rng.uniform(0, 3)]) for _ in range(n)] for n in range(1, 40)}
+    groups = {n: [rng.choice([0.0, 1.0, rng.random()]) for _ in range(n)] for n in range(1, 40)}
     values = frame(spark, [(n, v) for n, vs in groups.items() for v in vs], "key int, value double")
     expected = [(n, n, statistics.median(vs)) for n, vs in groups.items()]
-    assert_rows(ranking.exact_median(values, "key", "value", bin_width=0.5), expected)
+    assert_rows(ranking.exact_median(values, "key", "value", bin_width=0.2), expected)
 
 
 @pytest.fixture(scope="module")

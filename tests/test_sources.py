@@ -60,7 +60,7 @@ def test_deliveries_read_back_what_a_csv_writer_wrote(spark):
 
 
 def test_files_in_a_folder_become_deliveries(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("﻿" + csv_text([report()]))
+    (tmp_path / "a.csv").write_text("\ufeff" + csv_text([report()]))
     os.utime(tmp_path / "a.csv", (86400, 86400))
     found = deliveries.read_deliveries(spark, str(tmp_path))
     assert_rows(found.select("file_name", "delivered_at"), [("a.csv", datetime(1970, 1, 2))])
@@ -83,3 +83,11 @@ def test_csv_result_replaces_an_earlier_one_and_reads_back_exactly(spark, tmp_pa
     assert lines_in(tmp_path / "out") == ["old,2024-01-02,1.0"]
     rows = [(" 8006 ", None, math.nan), ('#a,"b"\\', None, None), ("two\nlines", None, 0.1)]
     assert_rows(sinks.write_csv(frame(spark, rows, schema), path), rows)
+
+
+def test_only_an_earlier_result_is_replaced(spark, tmp_path):
+    (tmp_path / "thesis.txt").write_text("precious")
+    for path in (tmp_path, tmp_path / "thesis.txt"):
+        with pytest.raises(FileExistsError, match="not an earlier result"):
+            sinks.write_csv(spark.range(1), str(path))
+    assert (tmp_path / "thesis.txt").read_text() == "precious"

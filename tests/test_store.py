@@ -2,6 +2,7 @@ from datetime import date
 
 import pytest
 
+from lexwake.scaling import joins
 from lexwake.sources import store as store_module
 from lexwake.sources.store import Table, TableStore
 from tests.compare import assert_rows
@@ -47,13 +48,24 @@ def test_upsert_matches_null_keys_and_leaves_other_partitions_alone(store, rows)
     assert store.read(COUNTS, [str(TUESDAY)]).inputFiles() == untouched
 
 
+def test_replaced_folders_are_listed_as_unused(store, rows):
+    earlier = store.read(COUNTS)
+    with store.transaction():
+        store.replace(COUNTS, rows(), [str(MONDAY)])
+    (unused,) = store.unused_folders(COUNTS)
+    assert unused.endswith(str(MONDAY))
+    assert_rows(earlier, FIRST_ROWS)
+
+
 def test_counts_go_up_and_down_and_vanish_at_zero(store, rows):
     with store.transaction():
         store.add_counts(COUNTS, rows(("a", MONDAY, -1), (None, None, 1)), ["key", "day"])
     assert_rows(store.read(COUNTS), [("b", TUESDAY, 2), (None, None, 4)])
 
 
-def test_only_unseen_rows_are_appended(store, rows):
+@pytest.mark.parametrize("broadcast_limit", [0, 10**6])
+def test_only_unseen_rows_are_appended(store, rows, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     new = ("a", MONDAY, 2)
     with store.transaction():
         assert_rows(store.append_unseen(COUNTS, rows(*FIRST_ROWS, new, new)), [new])

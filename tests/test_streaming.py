@@ -18,6 +18,7 @@ TODAY = date(2024, 3, 9)
 def follow(spark, tmp_path, failing_commit):
     """Run a command once per ``(files, expected rows)`` step, and check a table after each.
 
+    ``files`` is a text per folder, or just the reports of one CSV file for the folder ``in``.
     The first run stops right after its batch is stored and before Spark notes that, so the next run
     is offered that batch again.
     """
@@ -25,7 +26,8 @@ def follow(spark, tmp_path, failing_commit):
     def run(command, table, *steps):
         arguments = [*command.format(tmp_path).split(), f"{tmp_path}/store"]
         for number, (files, expected) in enumerate(steps):
-            for folder, text in (files if isinstance(files, dict) else {"in": csv_text(files)}).items():
+            texts = files if isinstance(files, dict) else {"in": csv_text(files)}
+            for folder, text in texts.items():
                 (tmp_path / folder).mkdir(exist_ok=True)
                 (tmp_path / folder / f"{number}.txt").write_text(text)
             if number == 0:
@@ -73,14 +75,12 @@ def test_an_alert_is_raised_once_in_the_batch_that_completes_it(follow):
 
 def test_late_reports_update_their_windows(follow):
     early = [("8006", at(minute), 1, None) for minute in (-45, -30, -15, 0)]
+    shared = [("8006", at(minute), 2, 10.0) for minute in (-45, -30, -15)]
     follow(
         "stream-log deviation-windows {}/in",
         stations.DEVIATION_WINDOWS,
         ([report(0, heading=None)], early),
-        (
-            [report(-1, heading=100)],
-            [("8006", at(-60), 1, 10.0), *((*window[:2], 2, 10.0) for window in early[:3]), early[3]],
-        ),
+        ([report(-1, heading=100)], [("8006", at(-60), 1, 10.0), *shared, early[-1]]),
     )
 
 

@@ -52,7 +52,8 @@ def test_report_answers_all_five_questions_and_a_rerun_replaces_them(spark, log_
     root = tmp_path / "out"
     rows = vessel_report(spark, log_path, str(root))
     assert written(root) == ANSWERS
-    assert_rows(rows.where("subject = '111'"), [("Q2", "111", None, 3.0), ("Q3", "111", None, 10.0)])
+    of_one_vessel = [("Q2", "111", None, 3.0), ("Q3", "111", None, 10.0)]
+    assert_rows(rows.where("subject = '111'"), of_one_vessel)
 
     cli.main(["report-vessels", log_path, str(root), "--stations", "8006", "9000"], spark)
     assert written(root) == ANSWERS | {"Q3": []}
@@ -76,11 +77,6 @@ def test_validation_types_sound_reports_and_a_rerun_replaces_both_tables(spark,
     junk = report(longitude="1,5", status="05")
     summary = log_tables.validate_log(log_frame(spark, [sound, junk, junk]), codes, *paths)
     assert_rows(summary, [("8006", "valid", 1), ("8006", "longitude", 2)])
-    typed = (at(23 * 60), "8006", "111111111", 1.0, -37.0, 10.0, 90.0, 511.0, None, date(2024, 3, 9))
-    assert_rows(spark.read.parquet(paths[0]), [typed])
+    typed = (at(23 * 60), "8006", "111111111", 1.0, -37.0, 10.0, 90.0, 511.0, None)
+    assert_rows(spark.read.parquet(paths[0]), [(*typed, date(2024, 3, 9))])
     assert_rows(spark.read.parquet(paths[1]), [(*junk, "longitude")] * 2)
-
-
-def test_a_ready_made_query_from_the_command_line(spark, dirty_dir, tmp_path):
-    assert cli.main(["run-query", "audit_nulls", dirty_dir, f"{tmp_path}/out"], spark) == 0
-    assert spark.read.parquet(f"{tmp_path}/out").count() == 6

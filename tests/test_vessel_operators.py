@@ -3,8 +3,6 @@ import math
 import random
 from collections import Counter
 
-import pytest
-
 from lexwake.operators.vessels import sea_graph, stops, tracks, two_stations
 from lexwake.operators.vessels.encounters import vessel_encounters
 from lexwake.operators.vessels.positions import most_tracked_vessels
