@@ -1,8 +1,11 @@
-"""Typed views of the text columns of a position log. Each is null where the text is unusable."""
+"""Typed views of the text columns of a position log. Each is null where the text is unusable.
+
+The parsers are cached because building one takes hundreds of calls into the JVM.
+"""
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column
@@ -32,11 +35,13 @@ def present(*names: str) -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in names))
 
 
+@cache
 def day() -> Column:
     """The date as the report writes it."""
     return times.written_day(F.col("timestamp"))
 
 
+@cache
 def instant() -> Column:
     """The moment at which the position was taken."""
     return times.instant(F.col("timestamp"))
@@ -47,26 +52,31 @@ def position_text() -> Column:
     return F.concat_ws(",", "longitude", "latitude")
 
 
+@cache
 def longitude() -> Column:
     """Degrees east."""
     return within(number(F.col("longitude")), -180, 180)
 
 
+@cache
 def latitude() -> Column:
     """Degrees north."""
     return within(number(F.col("latitude")), -90, 90)
 
 
+@cache
 def speed() -> Column:
     """Speed over ground in knots."""
     return up_to(number(F.col("speedoverground")), SPEED_NOT_AVAILABLE)
 
 
+@cache
 def course() -> Column:
     """Direction of travel in degrees."""
     return up_to(number(F.col("courseoverground")), 360)
 
 
+@cache
 def heading() -> Column:
     """Direction of the bow in degrees."""
     return up_to(number(F.col("heading")), 360)

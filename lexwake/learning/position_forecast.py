@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexwake.functions import fields, geo
-from lexwake.functions.times import HOUR, MINUTE, seconds_between
+from lexwake.functions.times import HOUR, MINUTE
 from lexwake.learning.evaluation import is_held_out, report
 from lexwake.operators.vessels.reports import least_per_instant
-from lexwake.operators.vessels.tracks import MAX_GAP_SECONDS, MAX_SPEED_KMH, speed_kmh
+from lexwake.operators.vessels.tracks import MAX_GAP_SECONDS, MAX_SPEED_KMH, leg_kmh
 from lexwake.scaling.scratch import materialize
-from lexwake.scaling.sequences import with_recent_previous
+from lexwake.scaling.sequences import gap_seconds, with_recent_previous
 from lexwake.sources.sinks import write_table
 
 MIN_GAP_SECONDS = MINUTE
@@ -60,7 +60,7 @@ def _guesses(start: Column, hours: Column, axis: str) -> Column:
 
 
 def forecast_cases(log: DataFrame) -> DataFrame:
-    """``(mmsi, start, end, east, north)`` per leg of 1 to 30 minutes.
+    """``(mmsi, start, end, is_plausible, east, north)`` per leg of 1 to 30 minutes.
 
     ``east`` and ``north`` hold the guesses. They use the time of ``end`` and nothing else of it.
     """
@@ -73,8 +73,7 @@ def forecast_cases(log: DataFrame) -> DataFrame:
         log, longitude=fields.longitude(), latitude=fields.latitude(), motion=motion
     )
     earlier, later = F.col("previous"), F.col("current")
-    seconds = seconds_between(earlier["instant"], later["instant"])
-    is_plausible = speed_kmh(earlier, later) <= MAX_SPEED_KMH
+    seconds, is_plausible = gap_seconds(), leg_kmh() <= MAX_SPEED_KMH
     velocity = [
         F.when(is_plausible, km / seconds * HOUR).alias(f"{axis}_kmh")
         for axis, km in geo.offset_km(earlier, later).items()
@@ -93,6 +92,7 @@ def forecast_cases(log: DataFrame) -> DataFrame:
             "mmsi",
             bare(earlier).alias("start"),
             bare(later).alias("end"),
+            is_plausible.alias("is_plausible"),
             *(_guesses(earlier, seconds / HOUR, axis).alias(axis) for axis in _AXES),
         )
     )
@@ -117,7 +117,7 @@ def train(cases: DataFrame) -> DataFrame:
     guesses = [f"x[{at}]" for at in range(size)]
     products = [f"trust * {a} * {b}" for a in guesses for b in (*guesses, "miss")]
     sums = (
-        cases.where(speed_kmh(start, end) <= MAX_SPEED_KMH)
+        cases.where("is_plausible")
         .select(F.inline(F.array(*per_axis)))
         .withColumn("trust", 1 / (F.abs("miss") + GOOD_ENOUGH_KM))
         .selectExpr(*(f"coalesce(sum({product}), 0)" for product in products))

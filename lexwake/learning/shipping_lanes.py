@@ -16,7 +16,7 @@ from lexwake.functions import geo
 from lexwake.functions.times import DAY, HOUR, MINUTE, period_index, seconds_between
 from lexwake.operators.vessels.reports import fixes_with_speed
 from lexwake.operators.vessels.stops import passages, vessel_stops
-from lexwake.operators.vessels.tracks import MAX_GAP_SECONDS, MAX_SPEED_KMH, speed_kmh
+from lexwake.operators.vessels.tracks import MAX_GAP_SECONDS, MAX_SPEED_KMH, leg_kmh
 from lexwake.scaling.joins import splittable
 from lexwake.scaling.scratch import materialize
 from lexwake.scaling.sequences import with_recent_previous
@@ -53,7 +53,7 @@ def _voyage_fixes(log: DataFrame, min_km: float) -> DataFrame:
     )
     shapes = (
         with_recent_previous(fixes_with_speed(log), "mmsi", MAX_GAP_SECONDS)
-        .where(speed_kmh(F.col("previous"), F.col("current")) <= MAX_SPEED_KMH)
+        .where(leg_kmh() <= MAX_SPEED_KMH)
         .groupBy("mmsi", period_index(F.col("current.instant"), SHAPE_SECONDS))
         .agg(F.min("current").dropFields("speed").alias("fix"))
         .select("mmsi", "fix", period_index(F.col("fix.instant"), DAY).alias("day"))

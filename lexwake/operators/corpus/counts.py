@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexwake.scaling.frames import select_once
+from lexwake.scaling.scratch import materialize
 
 # A document with more categories than this is *wide*. Its terms are counted before they are
 # multiplied by its categories, in case it has a great many lines as well.
@@ -37,14 +37,17 @@ def counted_assignments(doc_categories: DataFrame, copies: str | None = None) ->
     Repeats become a count, so they cannot multiply the rows of a join; ``copies`` names a column
     that holds such counts already. Exactly one assignment of each document ``is_first``.
     """
-    is_wide = F.size("assignments") > WIDE_DOCUMENT_CATEGORIES
+    document = Window.partitionBy("doc_id").orderBy("category")
+    whole = document.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         doc_categories.groupBy("doc_id", "category")
         .agg((F.sum(copies) if copies else F.count("*")).alias("n_lines"))
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("doc_id", "category", "n_lines")).alias("assignments"))
-        .select(F.posexplode("assignments").alias("at", "assignment"), is_wide.alias("is_wide"))
-        .select("assignment.*", (F.col("at") == 0).alias("is_first"), "is_wide")
+        .withColumns(
+            {
+                "is_first": F.row_number().over(document) == 1,
+                "is_wide": F.count("*").over(whole) > WIDE_DOCUMENT_CATEGORIES,
+            }
+        )
     )
 
 
@@ -59,43 +62,60 @@ def _summed(tallies: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def tally(vectors: DataFrame, assignments: DataFrame) -> DataFrame:
-    """``(term_id, category, n_tc, n_tokens)`` from vectors and :func:`counted_assignments`.
-
-    ``n_tc`` is the co-occurrence count. ``n_tokens`` books each occurrence of a term under just
-    one category, null for unlabelled documents, so that one pass gives the term totals as well.
-    Both add up across parts of a corpus. Vectors are joined whole and only then taken apart, so
-    nothing is shuffled per occurrence. The result is partitioned by term.
-    """
-    is_wide, is_first = F.col("is_wide"), F.col("is_first")
-    # In the first count a wide document has a single label, its own id.
-    labels = assignments.where(~is_wide | is_first).select(
-        "doc_id",
-        "is_first",
-        "is_wide",
-        F.when(is_wide, F.col("doc_id")).otherwise(F.col("category")).alias("label"),
-        F.when(is_wide, 1).otherwise(F.col("n_lines")).alias("n_lines"),
-    )
+def _tally_by(vectors: DataFrame, labels: DataFrame, *keys: str) -> DataFrame:
+    """Vectors are joined whole and only then taken apart, so nothing is shuffled per occurrence."""
     occurrences = vectors.join(labels, "doc_id", "left").select(
         F.explode("terms").alias("term_id"),
-        "label",
-        F.coalesce(is_wide, F.lit(False)).alias("is_wide"),
+        *keys,
         F.coalesce("n_lines", F.lit(0)).alias("n_tc"),
-        F.coalesce(is_first, F.lit(True)).cast("long").alias("n_tokens"),
+        F.coalesce("is_first", F.lit(True)).cast("long").alias("n_tokens"),
+    )
+    return _summed(occurrences, *keys)
+
+
+def _tally_with_wide_documents(vectors: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Count a wide document under a single label, its own id, and multiply afterwards."""
+    is_wide, is_first = F.col("is_wide"), F.col("is_first")
+    labels = assignments.where(~is_wide | is_first).withColumns(
+        {
+            "category": F.when(~is_wide, F.col("category")),
+            "wide_doc": F.when(is_wide, F.col("doc_id")),
+            "n_lines": F.when(is_wide, 1).otherwise(F.col("n_lines")),
+        }
     )
-    # Without select_once the two filters would each sink below a count of their own.
-    by_label = select_once(_summed(occurrences, "label", "is_wide"), "*")
-
-    of_wide = by_label.where(is_wide).withColumnRenamed("label", "doc_id")
-    multiplied = of_wide.join(assignments.where(is_wide), "doc_id").select(
-        "term_id",
-        "category",
-        (F.col("n_tc") * F.col("n_lines")).alias("n_tc"),
-        (F.col("n_tokens") * is_first.cast("long")).alias("n_tokens"),
+    counted = materialize(_tally_by(vectors, labels, "category", "wide_doc"))
+    multiplied = (
+        counted.drop("category")
+        .join(assignments.where(is_wide), F.col("wide_doc") == F.col("doc_id"))
+        .select(
+            "term_id",
+            "category",
+            (F.col("n_tc") * F.col("n_lines")).alias("n_tc"),
+            (F.col("n_tokens") * is_first.cast("long")).alias("n_tokens"),
+        )
     )
-    of_others = by_label.where(~is_wide).drop("is_wide").withColumnRenamed("label", "category")
-    together = of_others.unionByName(_summed(multiplied, "category"))
-    return _summed(together.repartition("term_id"), "category")
+    others = counted.where(F.col("wide_doc").isNull()).drop("wide_doc")
+    return _summed(others.unionByName(multiplied), "category")
+
+
+def tally(vectors: DataFrame, assignments: DataFrame) -> DataFrame:
+    """``(term_id, category, n_tc, n_tokens)`` from vectors and stored :func:`counted_assignments`.
+
+    ``n_tc`` is the co-occurrence count. ``n_tokens`` books each occurrence of a term under just
+    one category, null for unlabelled documents, so that one pass gives the term totals as well.
+    Both add up across parts of a corpus.
+    """
+    if assignments.where("is_wide").isEmpty():
+        return _tally_by(vectors, assignments, "category")
+    return _tally_with_wide_documents(vectors, assignments)
+
+
+def tallies_and_totals(
+    vectors: DataFrame, doc_categories: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """A corpus's :func:`tally` and :func:`category_totals`, from one pass over each input."""
+    assignments = materialize(counted_assignments(doc_categories))
+    return tally(vectors, assignments), assignment_totals(assignments)
 
 
 def with_totals(tallies: DataFrame, totals: DataFrame) -> DataFrame:
@@ -112,11 +132,10 @@ def pair_counts(vectors: DataFrame, doc_categories: DataFrame) -> DataFrame:
 
     ``n_t`` and ``n_c`` cover their whole input, including documents that the other one lacks.
     """
-    assignments = counted_assignments(doc_categories)
-    return with_totals(tally(vectors, assignments), assignment_totals(assignments))
+    return with_totals(*tallies_and_totals(vectors, doc_categories))
 
 
 def cooccurrence(vectors: DataFrame, doc_categories: DataFrame) -> DataFrame:
     """``(term_id, category, n_tc)``: over all documents, occurrences times assignments."""
-    tallies = tally(vectors, counted_assignments(doc_categories))
+    tallies, _ = tallies_and_totals(vectors, doc_categories)
     return tallies.where(F.col("category").isNotNull()).drop("n_tokens")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexwake.operators.corpus.counts import counted_assignments, tally
+from lexwake.operators.corpus.counts import tallies_and_totals
 
 
 def _compare(left: DataFrame, right: DataFrame, key: str) -> Column:
@@ -24,9 +24,9 @@ def coverage_audit(
     vectors: DataFrame, doc_categories: DataFrame, term_stems: DataFrame
 ) -> DataFrame:
     """One row of distinct counts that shows what the scores leave out without saying so."""
+    tallies, categories = tallies_and_totals(vectors, doc_categories)
     per_term = (
-        tally(vectors, counted_assignments(doc_categories))
-        .select("term_id", "category", F.lit(True).alias("in_vectors"))
+        tallies.select("term_id", "category", F.lit(True).alias("in_vectors"))
         .unionByName(term_stems, allowMissingColumns=True)
         .groupBy("term_id")
         .agg(
@@ -43,7 +43,7 @@ def coverage_audit(
         F.count_if(~used).alias("unused_terms"),
     ).withColumns(
         {
-            "n_categories": doc_categories.agg(F.count_distinct("category")).scalar(),
+            "n_categories": categories.agg(F.count("*")).scalar(),
             "docs": _compare(vectors, doc_categories, "doc_id"),
         }
     )

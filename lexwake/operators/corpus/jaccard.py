@@ -48,10 +48,10 @@ def term_category_jaccard(
 
 def full_grid(vectors: DataFrame, doc_categories: DataFrame) -> DataFrame:
     """Counts and score of every term against every category, with zeros where they never meet."""
-    tallies = materialize(counts.tally(vectors, counts.counted_assignments(doc_categories)))
+    tallies, categories = map(materialize, counts.tallies_and_totals(vectors, doc_categories))
     terms = tallies.groupBy("term_id").agg(F.sum("n_tokens").alias("n_t"))
     cells = (
-        dense_matrix(terms, materialize(counts.category_totals(doc_categories)))
+        dense_matrix(terms, categories)
         .join(tallies, ["term_id", "category"], "left")
         .select("term_id", "category", "n_t", "n_c", F.coalesce("n_tc", F.lit(0)).alias("n_tc"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lexwake.functions import geo
 from lexwake.operators.vessels.reports import fixes
-from lexwake.operators.vessels.tracks import MAX_GAP_SECONDS, MAX_SPEED_KMH, speed_kmh
+from lexwake.operators.vessels.tracks import MAX_GAP_SECONDS, MAX_SPEED_KMH, leg_kmh
 from lexwake.scaling import graphs
 from lexwake.scaling.scratch import materialize
 from lexwake.scaling.sequences import with_recent_previous
@@ -22,9 +22,8 @@ def arrivals(log: DataFrame, cells_per_degree: int) -> DataFrame:
     A move is a plausible leg between two different cells. The fixes that end no move are counted
     under a null ``src``.
     """
-    earlier, later = F.col("previous"), F.col("current")
-    src, dst = geo.cell_of(earlier, cells_per_degree), geo.cell_of(later, cells_per_degree)
-    is_move = (src != dst) & (speed_kmh(earlier, later) <= MAX_SPEED_KMH)
+    src, dst = (geo.cell_of(F.col(fix), cells_per_degree) for fix in ("previous", "current"))
+    is_move = (src != dst) & (leg_kmh() <= MAX_SPEED_KMH)
     return (
         with_recent_previous(fixes(log), "mmsi", MAX_GAP_SECONDS)
         .groupBy(F.when(is_move, src).alias("src"), dst.alias("dst"))

@@ -55,11 +55,8 @@ def status_spells(log: DataFrame) -> DataFrame:
 
     A status holds through any silence, until another one is reported.
     """
-    spells = runs(
-        least_per_instant(log, status=F.col("status")),
-        "mmsi",
-        continues=lambda previous, current: previous["status"] == current["status"],
-    )
+    declared = least_per_instant(log, status=F.col("status"))
+    spells = runs(declared, "mmsi", continues=F.col("previous.status") == F.col("current.status"))
     return spells.select(
         "mmsi",
         F.col("first.instant").alias("valid_from"),

@@ -11,7 +11,7 @@ from lexwake.operators.vessels.reports import fixes_with_speed, usable
 from lexwake.operators.vessels.tracks import MAX_GAP_SECONDS
 from lexwake.scaling.graphs import connected_components, with_component_size
 from lexwake.scaling.scratch import materialize
-from lexwake.scaling.sequences import runs
+from lexwake.scaling.sequences import gap_seconds, runs
 
 # Half of a cell's eight neighbours; the other half reach the cell from their side.
 _NEIGHBOUR_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
@@ -28,12 +28,8 @@ def vessel_stops(
     A stop is an unbroken run of slow reports, whatever status they declare. It is placed where
     it began.
     """
-
-    def keeps_state(earlier: Column, later: Column) -> Column:
-        gap = seconds_between(earlier["instant"], later["instant"])
-        was_still, is_still = (fix["speed"] < below_knots for fix in (earlier, later))
-        return (was_still == is_still) & (gap <= max_gap_seconds)
-
+    was_still, is_still = (F.col(f"{fix}.speed") < below_knots for fix in ("previous", "current"))
+    keeps_state = (was_still == is_still) & (gap_seconds() <= max_gap_seconds)
     first, last = F.col("first"), F.col("last")
     return (
         runs(fixes_with_speed(log), "mmsi", continues=keeps_state)

@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from lexwake.functions.geo import distance_km
 from lexwake.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, period_index, seconds_between
 from lexwake.operators.vessels.reports import fixes
-from lexwake.scaling.sequences import runs, with_previous, with_recent_previous
+from lexwake.scaling.sequences import gap_seconds, runs, with_previous, with_recent_previous
 
 MAX_GAP_SECONDS = 30 * MINUTE
 MAX_SPEED_KMH = 120.0
 
 
-def speed_kmh(earlier: Column, later: Column) -> Column:
-    """The speed that it takes to get from one fix to another."""
-    hours = seconds_between(earlier["instant"], later["instant"]) / HOUR
-    return F.try_divide(distance_km(earlier, later), hours)
+def leg_km() -> Column:
+    """The length of the leg from the ``previous`` fix to the ``current`` one."""
+    return distance_km(F.col("previous"), F.col("current"))
+
+
+def leg_kmh() -> Column:
+    """The speed that the leg implies."""
+    return F.try_divide(leg_km(), gap_seconds() / HOUR)
 
 
 def vessel_tracks(
@@ -27,12 +31,8 @@ def vessel_tracks(
 
     A longer silence or an impossibly fast leg starts a new track.
     """
-
-    def is_plausible(earlier: Column, later: Column) -> Column:
-        gap = seconds_between(earlier["instant"], later["instant"])
-        return (gap <= max_gap_seconds) & (speed_kmh(earlier, later) <= max_speed_kmh)
-
-    return runs(fixes(log), "mmsi", continues=is_plausible, step=distance_km).select(
+    is_plausible = (gap_seconds() <= max_gap_seconds) & (leg_kmh() <= max_speed_kmh)
+    return runs(fixes(log), "mmsi", continues=is_plausible, step=leg_km()).select(
         "mmsi",
         F.col("first.instant").alias("start_time"),
         F.col("last.instant").alias("end_time"),
@@ -45,17 +45,15 @@ def position_jumps(
     log: DataFrame, min_distance_km: float = 1.0, max_speed_kmh: float = MAX_SPEED_KMH
 ) -> DataFrame:
     """``(mmsi, from_time, to_time, distance_km, speed_kmh)`` per leg that no vessel could sail."""
-    earlier, later = F.col("previous"), F.col("current")
     legs = with_previous(fixes(log), "mmsi").select(
         "mmsi",
-        earlier["instant"].alias("from_time"),
-        later["instant"].alias("to_time"),
-        distance_km(earlier, later).alias("distance_km"),
-        speed_kmh(earlier, later).alias("speed_kmh"),
-    )
-    return legs.where(F.col("distance_km") > min_distance_km).where(
-        F.col("speed_kmh") > max_speed_kmh
+        F.col("previous.instant").alias("from_time"),
+        F.col("current.instant").alias("to_time"),
+        leg_km().alias("distance_km"),
+        leg_kmh().alias("speed_kmh"),
     )
+    too_fast = F.col("speed_kmh") > max_speed_kmh
+    return legs.where(too_fast & (F.col("distance_km") > min_distance_km))
 
 
 def resample_tracks(
@@ -74,8 +72,7 @@ def resample_tracks(
     mark_time = F.timestamp_micros(F.col("mark") * (step_seconds * MICROS_PER_SECOND))
 
     interpolated = mark_time != later["instant"]
-    elapsed = seconds_between(earlier["instant"], mark_time)
-    progress = elapsed / seconds_between(earlier["instant"], later["instant"])
+    progress = seconds_between(earlier["instant"], mark_time) / gap_seconds()
 
     def coordinate(name: str) -> Column:
         between = earlier[name] + (later[name] - earlier[name]) * progress

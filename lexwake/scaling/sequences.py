@@ -4,26 +4,37 @@ Each history is cut into slices of time, which are sorted independently. Only th
 last item of every slice meet again, to join up what the cuts divided.
 
 *Events* are a DataFrame with a key column and a timestamp column ``instant`` that is unique per
-key. An event's own values are handed around as a struct of all its columns but the key.
+key. An event is handed around as a struct of all its columns but the key, and two successive
+events as the columns ``previous`` and ``current``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lexwake.functions.times import HOUR, period_index, seconds_between
 
 SLICE_SECONDS = 6 * HOUR
 
-Between = Callable[[Column, Column], Column]
 
+def gap_seconds() -> Column:
+    """The time from the ``previous`` event to the ``current`` one."""
+    return seconds_between(F.col("previous.instant"), F.col("current.instant"))
+
+
+def _as_structs(events: DataFrame, key: str) -> DataFrame:
+    """``(key, instant, current)``. The instant leads the struct, so structs compare by time."""
+    values = [name for name in events.columns if name not in (key, "instant")]
+    return events.select(key, "instant", F.struct("instant", *values).alias("current"))
+
+
+def _in_time_order(*keys: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("instant")
 
-def _event(events: DataFrame, key: str) -> Column:
-    """The struct of an event. Its instant comes first, so structs compare in time order."""
-    return F.struct("instant", *(name for name in events.columns if name not in (key, "instant")))
+
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def with_recent_previous(
@@ -33,90 +44,79 @@ def with_recent_previous(
 
     An event near the end of its slice is also sent to the next one, so one shuffle is enough.
     """
-    own_slice = period_index(F.col("current.instant"), slice_seconds)
-    last_slice = F.floor((F.unix_seconds("current.instant") + max_gap_seconds) / slice_seconds)
-    in_slice = Window.partitionBy(key, "slice").orderBy("current.instant")
-    gap = seconds_between(F.col("previous.instant"), F.col("current.instant"))
+    own_slice = period_index(F.col("instant"), slice_seconds)
+    last_slice = F.floor((F.unix_seconds("instant") + max_gap_seconds) / slice_seconds)
+    recent = F.when(gap_seconds() <= max_gap_seconds, F.col("previous"))
     return (
-        events.select(key, _event(events, key).alias("current"))
+        _as_structs(events, key)
         .withColumn("slice", F.explode(F.sequence(own_slice, last_slice)))
-        .withColumn("previous", F.lag("current").over(in_slice))
+        .withColumn("previous", F.lag("current").over(_in_time_order(key, "slice")))
         .where(F.col("slice") == own_slice)
-        .select(key, F.when(gap <= max_gap_seconds, F.col("previous")).alias("previous"), "current")
+        .select(key, recent.alias("previous"), "current")
     )
 
 
 def _in_slices(events: DataFrame, key: str, slice_seconds: int) -> DataFrame:
-    """Each event as ``current``, with its ``number`` and the ``previous`` event in its slice."""
-    in_slice = Window.partitionBy(key, "slice").orderBy("instant")
-    sliced = events.select(
-        key,
-        "instant",
-        period_index(F.col("instant"), slice_seconds).alias("slice"),
-        _event(events, key).alias("current"),
-    )
-    return sliced.withColumns(
-        {
-            "number": F.row_number().over(in_slice),
-            "previous": F.lag("current").over(in_slice),
-            "ends_slice": F.lead("instant").over(in_slice).isNull(),
-        }
+    """Each event with its ``number`` and ``previous`` event in its slice, and if it is the last."""
+    in_slice = _in_time_order(key, "slice")
+    return (
+        _as_structs(events, key)
+        .withColumn("slice", period_index(F.col("instant"), slice_seconds))
+        .withColumns(
+            {
+                "number": F.row_number().over(in_slice),
+                "previous": F.lag("current").over(in_slice),
+                "ends_slice": F.lead("instant").over(in_slice).isNull(),
+            }
+        )
     )
 
 
 def with_previous(events: DataFrame, key: str, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """``(key, previous, current)`` per event, however long ago the previous one was."""
-    linked = _in_slices(events, key, slice_seconds).select(key, "previous", "current", "ends_slice")
+    linked = _in_slices(events, key, slice_seconds)
     starts_slice = F.col("previous").isNull()
-    over_cut = F.lag("current").over(Window.partitionBy(key).orderBy("current.instant"))
-    slice_starts = (
+    over_cuts = (
         linked.where(starts_slice | F.col("ends_slice"))
-        .withColumn("before_cut", over_cut)
+        .withColumn("before_cut", F.lag("current").over(_in_time_order(key)))
         .where(starts_slice)
-        .select(key, F.col("before_cut").alias("previous"), "current")
+        .select(key, "before_cut", "current")
     )
-    return linked.where(~starts_slice).drop("ends_slice").unionByName(slice_starts)
-
+    return linked.where(~starts_slice).select(key, "previous", "current").union(over_cuts)
 
-def _if(joined: Column, step: Column) -> Column:
-    return F.when(joined, step).otherwise(0.0)
 
-
-def _pieces_of_runs(
-    events: DataFrame, key: str, continues: Between, step: Between, slice_seconds: int
-) -> DataFrame:
-    """The runs inside each slice. ``next_instant`` is null for the last one of a slice.
+def _pieces(sliced: DataFrame, key: str, joined: Column, step: Column) -> DataFrame:
+    """The runs inside each slice, each as the row of its first event with its totals added.
 
     Running totals are noted at each event that opens a piece or ends the slice. A piece is then
     the difference between two such events, and nothing has to be sorted a second time.
     """
-    in_slice = Window.partitionBy(key, "slice").orderBy("instant")
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    previous, current, joined = F.col("previous"), F.col("current"), F.col("joined")
+    in_slice = _in_time_order(key, "slice")
 
-    def ending(last: Column, number: Column, next_instant: Column) -> Column:
-        named = last.alias("last"), number.alias("number"), next_instant.alias("next_instant")
-        return F.struct(*named, "running")
+    def ending(last: str, number: Column, next_instant: Column) -> Column:
+        named = number.alias("number"), next_instant.alias("next_instant")
+        return F.struct(F.col(last).alias("last"), *named, "running")
 
-    ends_here = ending(current, F.col("number"), F.lit(None).cast("timestamp"))
-    ended_before = ending(previous, F.col("number") - 1, F.col("instant"))
-    next_ending = F.lead(F.when(joined, ends_here).otherwise(ended_before)).over(in_slice)
+    opens = ~F.col("joined")
+    ends_here = ending("current", F.col("number"), F.lit(None).cast("timestamp"))
+    ended_before = ending("previous", F.col("number") - 1, F.col("instant"))
+    next_ending = F.lead(F.when(opens, ended_before).otherwise(ends_here)).over(in_slice)
     return (
-        _in_slices(events, key, slice_seconds)
-        .withColumn("joined", previous.isNotNull() & continues(previous, current))
-        .withColumn("running", F.sum(_if(joined, step(previous, current))).over(so_far))
-        .where(~joined | F.col("ends_slice"))
+        sliced.withColumn("joined", joined)
+        .withColumn("running", F.sum(step).over(_so_far(in_slice)))
+        .where(opens | F.col("ends_slice"))
         .withColumn("end", F.coalesce(next_ending, ends_here))
-        .where(~joined)
+        .where(opens)
         .select(
             key,
             "slice",
-            previous.isNull().alias("starts_slice"),
-            current.alias("first"),
+            "instant",
+            "current",
             "end.last",
+            "end.next_instant",
+            (F.col("number") == 1).alias("starts_slice"),
             (F.col("end.number") - F.col("number") + 1).alias("n_events"),
             (F.col("end.running") - F.col("running")).alias("total"),
-            "end.next_instant",
         )
     )
 
@@ -124,42 +124,40 @@ def _pieces_of_runs(
 def runs(
     events: DataFrame,
     key: str,
-    continues: Between,
-    step: Between = lambda previous, current: F.lit(0.0),
+    continues: Column,
+    step: Column | float = 0.0,
     slice_seconds: int = SLICE_SECONDS,
 ) -> DataFrame:
-    """Maximal runs of successive events for which ``continues(previous, current)`` holds.
+    """Maximal runs of successive events; both expressions are of ``previous`` and ``current``.
 
     Returns ``(key, first, last, n_events, total, next_instant)``: the run's first and last event,
-    the sum of ``step(previous, current)`` inside it, and when the key's next run starts.
+    the sum of ``step`` inside it, and when the key's next run starts.
     """
-    pieces = _pieces_of_runs(events, key, continues, step, slice_seconds)
+    joined = F.col("previous").isNotNull() & continues
+    step_in_run = F.when(F.col("joined"), step).otherwise(0.0)
+    pieces = _pieces(_in_slices(events, key, slice_seconds), key, joined, step_in_run)
 
     # Pieces that touch a cut, at most two per slice, meet the others of their key. The rest are
     # complete already and stay apart, slice by slice.
-    starts_slice = F.col("starts_slice")
-    complete = ~starts_slice & F.col("next_instant").isNotNull()
-    along_cuts = Window.partitionBy(key, "apart").orderBy("start")
-    so_far = along_cuts.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before, first = F.col("before"), F.col("first")
-    bridge = _if(F.col("joined"), step(before, first))
+    complete = ~F.col("starts_slice") & F.col("next_instant").isNotNull()
+    along_cuts = _in_time_order(key, "apart")
     return (
-        pieces.withColumns({"apart": F.when(complete, F.col("slice")), "start": first["instant"]})
+        pieces.withColumn("apart", F.when(complete, F.col("slice")))
         .withColumns(
             {
-                "before": F.lag("last").over(along_cuts),
-                "next_instant": F.coalesce("next_instant", F.lead("start").over(along_cuts)),
+                "previous": F.lag("last").over(along_cuts),
+                "next_instant": F.coalesce("next_instant", F.lead("instant").over(along_cuts)),
             }
         )
-        .withColumn("joined", starts_slice & before.isNotNull() & continues(before, first))
-        .withColumn("run", F.count_if(~F.col("joined")).over(so_far))
+        .withColumn("joined", F.col("starts_slice") & joined)
+        .withColumn("run", F.count_if(~F.col("joined")).over(_so_far(along_cuts)))
         .groupBy(key, "apart", "run")
         .agg(
-            F.min("first").alias("first"),
+            F.min("current").alias("first"),
             F.max("last").alias("last"),
             F.sum("n_events").alias("n_events"),
-            F.sum(F.col("total") + bridge).alias("total"),
-            F.max_by("next_instant", "start").alias("next_instant"),
+            F.sum(F.col("total") + step_in_run).alias("total"),
+            F.max_by("next_instant", "instant").alias("next_instant"),
         )
         .drop("apart", "run")
     )

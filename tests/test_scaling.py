@@ -94,8 +94,8 @@ def test_runs_do_not_depend_on_the_slices(events, histories, slice_seconds):
     found = sequences.runs(
         events,
         "key",
-        continues=lambda a, b: a["value"] == b["value"],
-        step=lambda a, b: b["minute"] - a["minute"],
+        continues=F.expr("previous.value = current.value"),
+        step=F.expr("current.minute - previous.minute"),
         slice_seconds=slice_seconds,
     )
     assert_rows(found.select("key", "first.instant", "n_events", "total", "next_instant"), expected)
