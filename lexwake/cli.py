@@ -8,6 +8,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from operator import methodcaller
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lexwake.incremental import merged_log, station_day_counts, term_scores
@@ -25,6 +26,9 @@ from lexwake.streaming import cooccurrence, fleet, inputs, log_ingest, stations,
 
 logger = logging.getLogger("lexwake")
 
+# Mistakes in paths or input, which need a message and no traceback.
+USAGE_ERRORS = (OSError, AnalysisException, MissingColumnsError, corpus_jobs.MalformedLinesError)
+
 LIVE_VIEWS = {
     "position-counts": stations.maintain_position_counts,
     "deviation-windows": stations.maintain_deviation_windows,
@@ -159,7 +163,8 @@ def stream_deliveries(spark: SparkSession, args: Namespace) -> None:
 def stream_log(spark: SparkSession, args: Namespace) -> None:
     """Keep a live view of a folder of arriving CSV logs."""
     stream = inputs.log_stream(spark, args.log, "csv", args.files_per_batch)
-    LIVE_VIEWS[args.view](stream, args.store, args.interval).awaitTermination()
+    options = {"stations": tuple(args.stations)} if args.view == "both-station-alerts" else {}
+    LIVE_VIEWS[args.view](stream, args.store, args.interval, **options).awaitTermination()
 
 
 def stream_corpus(spark: SparkSession, args: Namespace) -> None:
@@ -193,7 +198,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     update_counts: "deliveries store --initial-log",
     update_scores: "assignments vectors store",
     stream_deliveries: "deliveries store --interval --files-per-batch",
-    stream_log: "view log store --interval --files-per-batch",
+    stream_log: "view log store --interval --files-per-batch --stations",
     stream_corpus: "assignments vectors store --interval --files-per-batch",
     export: "result store output",
 }
@@ -219,7 +224,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logger.setLevel(logging.INFO)
     try:
         args.run(spark or build_session(f"lexwake {args.run.__name__}"), args)
-    except (OSError, MissingColumnsError, corpus_jobs.MalformedLinesError) as error:
+    except USAGE_ERRORS as error:
         logger.error("%s", error)
         return 1
     return 0

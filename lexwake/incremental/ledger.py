@@ -45,14 +45,17 @@ def take_deliveries(
     Returns the partitions of that table in which rows arrived or lost their standing.
     """
     is_fresh = ~F.col("is_taken")
-    versions, n_fresh = materialize_and_measure(
-        _latest_versions(store.read(LEDGER), deliveries), F.count(F.when(is_fresh, 1))
+    least_fresh_id = F.min(F.when(is_fresh, F.col("delivery_id")))
+    versions, least_id = materialize_and_measure(
+        _latest_versions(store.read(LEDGER), deliveries), least_fresh_id
     )
-    if n_fresh == 0:
+    if least_id is None:
         return []
 
     fresh = versions.where(is_fresh)
-    reports = delivered_reports(deliveries.join(fresh, "delivery_id", "left_semi"))
+    # Where ids rise over time, this filter keeps the content of old deliveries from being read.
+    recent = deliveries.where(F.col("delivery_id") >= least_id)
+    reports = delivered_reports(recent.join(fresh, "delivery_id", "left_semi"))
     arrived = store.append(received, to_rows(reports).distinct())
     reached = arrived.groupBy("delivery_id").agg(
         F.collect_set(received.partition()).alias("partitions")

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,7 +82,14 @@ def vessel_report(
     all five. Returns the written rows as ``(question, subject, date, value)``.
     """
     log = materialize(read_log(spark, log_path))
-    return union_all(
-        _in_common_form(name, write_csv(question.answer(log), f"{output_root}/{name}"))
-        for name, question in questions(stations).items()
-    )
+
+    def answer(name: str, question: Question) -> DataFrame:
+        return _in_common_form(name, write_csv(question.answer(log), f"{output_root}/{name}"))
+
+    # Side by side, the small last stages of one question do not leave the cluster idle.
+    with ThreadPoolExecutor() as pool:
+        answers = [
+            pool.submit(inheritable_thread_target(spark)(answer), name, question)
+            for name, question in questions(stations).items()
+        ]
+    return union_all(written.result() for written in answers)

@@ -94,6 +94,13 @@ def _joined(parts: DataFrame, piece: str) -> DataFrame:
     )
 
 
+def _may_continue(tracks: DataFrame) -> DataFrame:
+    """The tracks of slices that are firm or touch a cut. The rest are strays for good."""
+    start, end = (F.col(name)[0] - F.col("slice") * SLICE_SECONDS for name in ("first", "last"))
+    touches_cut = (start <= MAX_GAP_SECONDS) | (end >= SLICE_SECONDS - MAX_GAP_SECONDS)
+    return tracks.where(touches_cut | (F.col("n_blips") >= MIN_FIRM_BLIPS))
+
+
 def _chain(pieces: DataFrame, *keys: str) -> DataFrame:
     """Add ``track``, the id of its first piece, to rows ``(piece, first, last, n_blips)``."""
 
@@ -158,7 +165,8 @@ def separate_shared_ids(
     as_parts = {"first": F.col("state"), "last": F.col("state"), "n_blips": F.lit(1)}
     pieces = _joined(suspect.withColumns(as_parts), "piece")
     in_slices = materialize(_chain(pieces, "mmsi", "slice"))
-    whole = _chain(_joined(in_slices, "track"), "mmsi")
+    # What is left of an id is about one row per real vessel and slice, however often it reports.
+    whole = _chain(_may_continue(_joined(in_slices, "track")), "mmsi")
     vessels = materialize(_vessels(whole, min_blips, min_overlap_seconds))
 
     owners = in_slices.join(vessels.withColumnRenamed("piece", "track"), ["mmsi", "track"])

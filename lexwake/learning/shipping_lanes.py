@@ -140,64 +140,65 @@ def _assign_lanes(routes: DataFrame, cells_per_degree: int) -> DataFrame:
     return placed.join(_peaks(placed, ends).withColumnRenamed("peak", "way"), [*ends, "cell"])
 
 
-def _centre_lines(waypoints: DataFrame) -> DataFrame:
+def _waypoints(voyages: DataFrame) -> DataFrame:
+    return voyages.select("*", F.posexplode("route").alias("mark", "waypoint"))
+
+
+def _centre_lines(voyages: DataFrame, cells_per_degree: int) -> DataFrame:
     """Per lane the median of each waypoint. Longitudes are taken relative to the lane's middle."""
-    middle = F.col("middle")
+    middle = geo.cell_centre(F.col("way"), cells_per_degree)["longitude"]
     relative = geo.wrapped_longitude(F.col("waypoint.longitude") - middle)
     centre = geo.point(
-        geo.wrapped_longitude(F.percentile_approx(relative, 0.5) + F.max(middle)),
+        geo.wrapped_longitude(F.percentile_approx(relative, 0.5) + middle),
         F.percentile_approx("waypoint.latitude", 0.5),
     )
     in_order = F.sort_array(F.collect_list(F.struct("mark", "centre")))
     return (
-        waypoints.groupBy(*_LANE, "mark")
+        _waypoints(voyages)
+        .groupBy(*_LANE, "mark")
         .agg(centre.alias("centre"))
         .groupBy(*_LANE)
         .agg(in_order["centre"].alias("centre_line"))
     )
 
 
-def shipping_lanes(log: DataFrame, min_voyages: int = 3, cells_per_degree: int = 16) -> DataFrame:
-    """One row per lane: its ``centre_line`` of points, length, width and traffic.
-
-    ``width_km`` is the band around the centre line that holds nine in ten waypoints.
-    ``n_outbound`` counts the voyages that sail in the direction of the centre line.
-    """
-    voyages = materialize(_assign_lanes(materialize(voyage_routes(log)), cells_per_degree))
-    waypoints = voyages.select(
-        "*",
-        geo.cell_centre(F.col("way"), cells_per_degree)["longitude"].alias("middle"),
-        F.posexplode("route").alias("mark", "waypoint"),
-    ).drop("route")
-    lines = _centre_lines(waypoints)
-
-    line, mark = F.col("centre_line"), F.col("mark")
-    segment = F.least(mark, F.lit(N_SEGMENTS - 1))
+def _shapes(voyages: DataFrame, centre_lines: DataFrame) -> DataFrame:
+    """Per lane its ``centre_line``, ``width_km`` and ``length_km``."""
+    line, segment = F.col("centre_line"), F.least("mark", F.lit(N_SEGMENTS - 1))
     aside = geo.cross_track_km(F.col("waypoint"), line[segment], line[segment + 1])
-    traffic = (
-        voyages.join(splittable(lines), _LANE)
-        .select("*", F.posexplode("route").alias("mark", "waypoint"))
-        .groupBy(*_LANE)
-        .agg((2 * F.percentile_approx(aside, 0.9)).alias("width_km"))
-        .join(
-            voyages.groupBy(*_LANE).agg(
-                F.count("*").alias("n_voyages"),
-                F.count_if("outbound").alias("n_outbound"),
-                F.count_distinct("mmsi").alias("n_vessels"),
-                F.avg("hours").alias("avg_hours"),
-            ),
-            _LANE,
-        )
-    )
     length_km = F.aggregate(
         F.sequence(F.lit(1), F.lit(N_SEGMENTS)),
         F.lit(0.0),
         lambda total, at: total + geo.distance_km(line[at - 1], line[at]),
     )
+    return (
+        _waypoints(voyages.join(splittable(centre_lines), _LANE))
+        .groupBy(*_LANE)
+        .agg(
+            F.any_value(line).alias("centre_line"),
+            (2 * F.percentile_approx(aside, 0.9)).alias("width_km"),
+        )
+        .withColumn("length_km", length_km)
+    )
+
+
+def shipping_lanes(log: DataFrame, min_voyages: int = 3, cells_per_degree: int = 16) -> DataFrame:
+    """One row per lane: ``lane_id``, a ``centre_line`` of points, its size and its traffic.
+
+    ``width_km`` is the band around the centre line that holds nine in ten waypoints.
+    ``n_outbound`` counts those of the ``n_voyages`` that sail in the direction of the centre line.
+    """
+    voyages = materialize(_assign_lanes(materialize(voyage_routes(log)), cells_per_degree))
+    traffic = voyages.groupBy(*_LANE).agg(
+        F.count("*").alias("n_voyages"),
+        F.count_if("outbound").alias("n_outbound"),
+        F.count_distinct("mmsi").alias("n_vessels"),
+        F.avg("hours").alias("avg_hours"),
+    )
     names = [F.concat_ws(",", *geo.cell_indexes(F.col(key))) for key in _LANE]
     return (
-        lines.join(traffic.where(F.col("n_voyages") >= min_voyages), _LANE)
+        _shapes(voyages, _centre_lines(voyages, cells_per_degree))
+        .join(traffic.where(F.col("n_voyages") >= min_voyages), _LANE)
         .select(F.format_string("%s to %s via %s", *names).alias("lane_id"), "*")
-        .withColumn("length_km", length_km)
         .drop(*_LANE)
     )

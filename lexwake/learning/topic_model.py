@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
@@ -20,8 +21,11 @@ from lexwake.sources.sinks import write_table
 # whole corpus or more.
 MIN_BATCH_DOCS = 1000
 
-# A term in fewer documents says nothing about any topic.
+# A term tells no topic from another if it is rarer than this, or if it is in more documents than
+# several topics of average size have together.
 MIN_TERM_DOCS = 3
+MIN_TERM_SHARE = 0.001
+MAX_TOPICS_PER_TERM = 3
 
 _RESULT_SCHEMA = "doc_id string, topic_id int, share double, leading_stems array<string>"
 
@@ -30,10 +34,12 @@ def train(
     documents: DataFrame, n_docs: int, n_topics: int, iterations: int, seed: int
 ) -> PipelineModel:
     """Vocabulary and topics from ``(doc_id, terms)``. A term counts once, whatever its weight."""
-    vocabulary = CountVectorizer(inputCol="terms", outputCol="features", minDF=MIN_TERM_DOCS)
-    counter = vocabulary.fit(documents)
+    vocabulary = CountVectorizer(inputCol="terms", outputCol="features")
+    least = max(MIN_TERM_DOCS, MIN_TERM_SHARE * n_docs)
+    most = max(least, MAX_TOPICS_PER_TERM * n_docs / n_topics)
+    counter = vocabulary.copy().setMinDF(least).setMaxDF(most).fit(documents)
     if not counter.vocabulary:
-        counter = vocabulary.setMinDF(1).fit(documents)
+        counter = vocabulary.fit(documents)
     allocation = LDA(
         k=n_topics,
         maxIter=iterations,
@@ -57,13 +63,13 @@ def describe_topics(model: PipelineModel, term_stems: DataFrame, n_stems: int =
     likelihood = weights / weights.sum(axis=0)
     distinctiveness = likelihood * np.log(likelihood / likelihood.mean(axis=1, keepdims=True))
     vocabulary = counter.vocabulary
+    ranked = [
+        {"topic_id": topic_id, "rank": rank, "term_id": vocabulary[index]}
+        for topic_id, scores in enumerate(distinctiveness.T)
+        for rank, index in enumerate(np.argsort(-scores)[:n_stems])
+    ]
     leading = term_stems.sparkSession.createDataFrame(
-        [
-            (topic_id, rank, vocabulary[index])
-            for topic_id, scores in enumerate(distinctiveness.T)
-            for rank, index in enumerate(np.argsort(-scores)[:n_stems])
-        ],
-        "topic_id int, rank int, term_id string",
+        pa.Table.from_pylist(ranked), "topic_id int, rank int, term_id string"
     )
     entry = F.struct("rank", F.coalesce("stem", "term_id").alias("stem"))
     return (

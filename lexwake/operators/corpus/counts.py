@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexwake.scaling.joins import tiled_join
 from lexwake.scaling.scratch import materialize
 
 # A document with more categories than this is *wide*. Its terms are counted before they are
 # multiplied by its categories, in case it has a great many lines as well.
 WIDE_DOCUMENT_CATEGORIES = 24
 
+# How many terms of a wide document one task multiplies at a time.
+WIDE_TILE_TERMS = 4096
+
 
 def docs_per_category(doc_categories: DataFrame) -> DataFrame:
     """``(category, n_c, n_docs)``: each category's assignments and distinct documents."""
@@ -84,15 +88,13 @@ def _tally_with_wide_documents(vectors: DataFrame, assignments: DataFrame) -> Da
         }
     )
     counted = materialize(_tally_by(vectors, labels, "category", "wide_doc"))
-    multiplied = (
-        counted.drop("category")
-        .join(assignments.where(is_wide), F.col("wide_doc") == F.col("doc_id"))
-        .select(
-            "term_id",
-            "category",
-            (F.col("n_tc") * F.col("n_lines")).alias("n_tc"),
-            (F.col("n_tokens") * is_first.cast("long")).alias("n_tokens"),
-        )
+    wide_labels = assignments.where(is_wide).withColumnRenamed("doc_id", "wide_doc")
+    wide_terms = counted.where(F.col("wide_doc").isNotNull()).drop("category")
+    multiplied = tiled_join(wide_labels, wide_terms, ["wide_doc"], WIDE_TILE_TERMS).select(
+        "term_id",
+        "category",
+        (F.col("n_tc") * F.col("n_lines")).alias("n_tc"),
+        (F.col("n_tokens") * is_first.cast("long")).alias("n_tokens"),
     )
     others = counted.where(F.col("wide_doc").isNull()).drop("wide_doc")
     return _summed(others.unionByName(multiplied), "category")

@@ -105,13 +105,21 @@ def suggest_categories(doc_terms: DataFrame, doc_categories: DataFrame, k: int =
     A category's score is the sum of its Jaccard indexes with the document's distinct terms.
     """
     documents = materialize(term_sets(doc_terms))
-    scores = set_scores(documents, doc_categories).select("term_id", "category", "jaccard_index")
+    # As two arrays per term the scores are compact enough to broadcast, and then a document's sums
+    # are complete before any shuffle.
+    votes = (
+        set_scores(documents, doc_categories)
+        .groupBy("term_id")
+        .agg(F.collect_list(F.struct("category", "jaccard_index")).alias("votes"))
+        .select("term_id", F.col("votes.category").alias("categories"), "votes.jaccard_index")
+    )
     sums = (
         documents.join(doc_categories.select("doc_id").distinct(), "doc_id", "left_anti")
         .select("doc_id", F.explode("terms").alias("term_id"))
-        .join(broadcast_if_small(scores), "term_id")
+        .join(broadcast_if_small(votes), "term_id")
+        .select("doc_id", "jaccard_index", F.posexplode("categories").alias("at", "category"))
         .groupBy("doc_id", "category")
-        .agg(F.sum("jaccard_index").alias("score"))
+        .agg(F.sum(F.get("jaccard_index", "at")).alias("score"))
     )
     best_first = [F.round("score", TIE_DECIMALS).desc(), "category"]
     best = top_per_group(sums, ["doc_id"], best_first, k)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,15 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(n_partitions, *keys)
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a DataFrame on the executors for one block; what a lost executor held is recomputed."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several DataFrames with the same column names."""
     return reduce(lambda done, more: done.unionByName(more), frames)

@@ -114,42 +114,47 @@ def roots_and_depths(forest: DataFrame) -> DataFrame:
             return climbed
 
 
-def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """``(node, score)`` after a fixed number of iterations over edges ``(src, dst, weight)``.
-
-    What the edges do not carry, by damping or at a dead end, is shared equally by all nodes. So
-    the scores are a weighted sum of walks of every length from a uniform start. The walks need no
-    total over the graph in between; their weights follow at the end, from scores summing to 1.
-    """
-    edges = materialize(edges)
+def _walks(edges: DataFrame, max_hops: int, damping: float) -> DataFrame:
+    """``(node, hops, mass)``: where a mass of 1 on every node has got to after so many hops."""
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    moves = edges.join(splittable(outgoing), "src").select(
-        "src", F.lit(True), "dst", damping * F.col("weight") / F.col("outgoing"), F.lit(False)
-    )
     # Only the newest walk moves on. Every walk also stays where it is and grows older.
-    stays = nodes.select("node", F.explode(F.lit([True, False])), "node", F.lit(1.0), F.lit(True))
-    steps = broadcast_if_small(
-        moves.union(stays).toDF("node", "is_newest", "dst", "share", "stays")
+    moves = edges.join(splittable(outgoing), "src").select(
+        F.col("src").alias("node"),
+        F.lit(True).alias("is_newest"),
+        "dst",
+        (damping * F.col("weight") / F.col("outgoing")).alias("share"),
     )
+    stays = nodes.withColumn("is_newest", F.explode(F.lit([True, False])))
+    steps = broadcast_if_small(moves.unionByName(stays, allowMissingColumns=True))
 
     age = F.col("age")
-    next_age = F.when(F.col("stays"), age + 1).otherwise(0).alias("age")
-    next_mass = F.sum(F.col("mass") * F.col("share")).alias("mass")
+    next_node = F.coalesce("dst", "node").alias("node")
+    next_age = F.when(F.col("dst").isNull(), age + 1).otherwise(0).alias("age")
+    next_mass = F.sum(F.col("mass") * F.coalesce("share", F.lit(1.0))).alias("mass")
     walks = nodes.withColumns({"age": F.lit(0), "mass": F.lit(1.0)})
-    for iteration in range(1, iterations + 1):
+    for hops in range(1, max_hops + 1):
         stepped = walks.withColumn("is_newest", age == 0).join(steps, ["node", "is_newest"])
-        walks = stepped.groupBy(F.col("dst").alias("node"), next_age).agg(next_mass)
-        if iteration % ITERATIONS_PER_WRITE == 0 or iteration == iterations:
+        walks = stepped.groupBy(next_node, next_age).agg(next_mass)
+        if hops % ITERATIONS_PER_WRITE == 0 or hops == max_hops:
             walks = materialize(walks)
+    return walks.select("node", (max_hops - age).alias("hops"), "mass")
+
+
+def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """``(node, score)`` after a fixed number of iterations over edges ``(src, dst, weight)``.
 
-    hops = (iterations - age).alias("hops")
-    totals = defaultdict(float, walks.groupBy(hops).sum("mass").collect())
+    What the edges do not carry, by damping or at a dead end, is shared equally by all nodes. So
+    the scores are a weighted sum of walks of every length from a uniform start. The walks need no
+    total over the graph in between; their weights follow at the end, from scores summing to 1.
+    """
+    walks = _walks(materialize(edges), iterations, damping)
+    totals = defaultdict(float, walks.groupBy("hops").sum("mass").collect())
     weights: list[float] = []
     for _ in range(iterations + 1):
-        carried = sum(weight * totals[length] for length, weight in enumerate(weights, start=1))
+        carried = sum(weight * totals[hops] for hops, weight in enumerate(weights, start=1))
         weights.insert(0, (1 - carried) / max(totals[0], 1))
-    score = F.sum(F.col("mass") * F.get(F.lit(weights), hops))
+    score = F.sum(F.col("mass") * F.get(F.lit(weights), "hops"))
     return walks.groupBy("node").agg(score.alias("score"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from lexwake.scaling.frames import select_once, spread
 from lexwake.scaling.scratch import materialize_and_measure
 
-BROADCAST_LIMIT_BYTES = 128 * 2**20
+BROADCAST_LIMIT_BYTES = 256 * 2**20
 TILE_ROWS = 1024
 
 _WORD_BYTES = 8

@@ -25,14 +25,19 @@ def top_per_group(
 def rank_by_count(frame: DataFrame, count: str) -> DataFrame:
     """Add ``rank``: 1 plus the number of rows with a strictly greater value of ``count``.
 
-    Only the different counts are put in order, not the rows. Counts that sum to ``n`` take at
-    most ``sqrt(2n)`` different values: under 1.5 million for a trillion.
+    Only the different counts are put in order, not the rows, and each order of magnitude on its
+    own. One extra row at the head of each magnitude stands for all the greater ones.
     """
-    greater = Window.orderBy(F.desc(count)).rowsBetween(Window.unboundedPreceding, -1)
+    magnitude = F.floor(F.log2(F.col(count) + 1))
+    in_order = Window.partitionBy("magnitude").orderBy(F.desc_nulls_first(count))
+    n_greater = F.sum("n_rows").over(in_order) - F.col("n_rows")
     ranks = (
         frame.groupBy(count)
-        .agg(F.count("*").alias("n_tied"))
-        .select(count, (F.coalesce(F.sum("n_tied").over(greater), F.lit(0)) + 1).alias("rank"))
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("magnitude", F.explode(F.sequence(F.lit(0), magnitude)))
+        .groupBy("magnitude", F.when(F.col("magnitude") == magnitude, F.col(count)).alias(count))
+        .agg(F.sum("n_rows").alias("n_rows"))
+        .select(count, (n_greater + 1).alias("rank"))
     )
     return frame.join(ranks, count, "left").select(*frame.columns, "rank")
 

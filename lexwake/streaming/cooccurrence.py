@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lexwake.operators.corpus.counts import counted_assignments, tally
-from lexwake.scaling.frames import union_all
-from lexwake.scaling.scratch import materialize
+from lexwake.scaling.frames import cached, union_all
+from lexwake.scaling.joins import splittable
 from lexwake.sources.store import Table, TableStore
 from lexwake.streaming.runner import maintain
 
@@ -38,8 +38,9 @@ def _count_new_pairs(store: TableStore, batch: DataFrame) -> None:
 
     vectors = _kept_apart(new_vectors, earlier_vectors.join(new_assignments, "doc_id", "left_semi"))
     assignments = _kept_apart(store.read(ASSIGNMENTS).where(in_range), new_assignments)
-    added = tally(vectors, materialize(counted_assignments(assignments, copies="n_lines")))
-    store.add_counts(PAIR_COUNTS, added.drop("n_tokens"), ["term_id", "category"])
+    with cached(counted_assignments(assignments, copies="n_lines")) as counted:
+        added = tally(vectors, splittable(counted)).drop("n_tokens")
+        store.add_counts(PAIR_COUNTS, added, ["term_id", "category"])
 
 
 def maintain_pair_counts(

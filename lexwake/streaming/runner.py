@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from lexwake.scaling.frames import cached
 from lexwake.sources.store import TableStore
 
 
@@ -28,12 +29,8 @@ def maintain(
             # Spark's state store moves on only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        batch.persist()
-        try:
-            with store.transaction(batch_id):
-                apply(store, batch)
-        finally:
-            batch.unpersist()
+        with cached(batch), store.transaction(batch_id):
+            apply(store, batch)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

@@ -55,6 +55,7 @@ def test_report_answers_all_five_questions_and_a_rerun_replaces_them(spark, log_
     of_one_vessel = [("Q2", "111", None, 3.0), ("Q3", "111", None, 10.0)]
     assert_rows(rows.where("subject = '111'"), of_one_vessel)
 
+    (root / "Q4" / "_temporary").mkdir()
     cli.main(["report-vessels", log_path, str(root), "--stations", "8006", "9000"], spark)
     assert written(root) == ANSWERS | {"Q3": []}
 
