@@ -15,11 +15,11 @@ from tests import samples
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A local session in an awkward time zone, so that no result can lean on UTC."""
+    """A local session that retries failed tasks, in a time zone that shows any reliance on UTC."""
     session = build_session(
         "lexwake tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
             "spark.sql.artifact.isolation.enabled": "false",

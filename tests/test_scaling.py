@@ -4,6 +4,7 @@ import statistics
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from lexwake.scaling import graphs, joins, ranking, scratch, sequences
@@ -17,6 +18,18 @@ def test_scratch_tables_go_to_the_checkpoint_folder(spark):
     assert scratch.shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_task_that_fails_halfway_is_neither_stored_nor_measured_twice(spark):
+    def failing_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost for the test")
+
+    unreliable = spark.range(0, 100, numPartitions=2).mapInArrow(failing_at_first, "id long")
+    stored, n_rows = scratch.materialize_and_measure(unreliable, F.count("*"))
+    assert n_rows == 100
+    assert_rows(stored, zip(range(100)))
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -44,6 +57,12 @@ def test_dense_matrix_has_every_cell_once(spark):
     assert_rows(cells, itertools.product(range(13), range(7)))
 
 
+def test_ranks_carry_across_orders_of_magnitude(spark):
+    counts = [0, 1, 1, 2, 3, 7, 7, 8, 1000, 2**40, 2**40]
+    ranked = ranking.rank_by_count(frame(spark, zip(counts), "n long"), "n")
+    assert_rows(ranked, [(n, 1 + sum(other > n for other in counts)) for n in counts])
+
+
 def test_exact_median(spark):
     rng = random.Random(2)
     groups = {n: [rng.choice([0.0, 1.0, rng.random()]) for _ in range(n)] for n in range(1, 40)}
