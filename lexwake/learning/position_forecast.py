@@ -48,15 +48,15 @@ def _guesses(start: Column, hours: Column, axis: str) -> Column:
     by_heading = run * component(F.radians(motion["heading"]))
     by_last_leg = start[f"{axis}_kmh"] * hours
     under_way = F.when(motion["speed"] >= 1, by_course)
-    guesses = [
-        under_way,
-        under_way * hours,
-        F.when(motion["speed"] < 1, by_course),
-        by_heading - under_way,
-        by_last_leg - under_way,
-        F.when(by_course.isNull(), by_last_leg),
-    ]
-    return F.array(*(F.coalesce(guess, F.lit(0.0)) for guess in guesses))
+    guesses = {
+        "along_course": under_way,
+        "along_course_per_hour_ahead": under_way * hours,
+        "along_course_when_still": F.when(motion["speed"] < 1, by_course),
+        "towards_heading": by_heading - under_way,
+        "towards_last_leg": by_last_leg - under_way,
+        "last_leg_without_course": F.when(by_course.isNull(), by_last_leg),
+    }
+    return F.array(*(F.coalesce(guesses[name], F.lit(0.0)) for name in DEAD_RECKONING))
 
 
 def forecast_cases(log: DataFrame) -> DataFrame:

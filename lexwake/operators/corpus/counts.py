@@ -121,7 +121,10 @@ def tallies_and_totals(
 
 
 def with_totals(tallies: DataFrame, totals: DataFrame) -> DataFrame:
-    """``(term_id, category, n_t, n_c, n_tc)`` from :func:`tally` and :func:`category_totals`."""
+    """``(term_id, category, n_t, n_c, n_tc)`` from :func:`tally` and :func:`category_totals`.
+
+    The window sees one row per category, however frequent the term is.
+    """
     return (
         tallies.withColumn("n_t", F.sum("n_tokens").over(Window.partitionBy("term_id")))
         .join(totals, "category")
