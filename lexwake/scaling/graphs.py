@@ -5,7 +5,6 @@ from __future__ import annotations
 import heapq
 import math
 from collections import defaultdict
-from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -23,28 +22,6 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(F.struct("src", "dst"), reverse)))
 
 
-def _contract_batches(edges: DataFrame) -> DataFrame:
-    """Before any shuffle, replace each Arrow batch of edges by stars on its least nodes."""
-
-    def to_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def least(parent: dict, node: object) -> object:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            parent: dict = {}
-            for ends in zip(batch["src"].tolist(), batch["dst"].tolist()):
-                low, high = sorted(least(parent, end) for end in ends)
-                parent[high] = low
-            stars = [(node, least(parent, node)) for node in parent]
-            yield pd.DataFrame(stars, columns=batch.columns)
-
-    ends = edges.select("src", "dst")
-    return ends.mapInPandas(to_stars, ends.schema).where(F.col("src") != F.col("dst"))
-
-
 def _contract_stars(edges: DataFrame) -> DataFrame:
     """One large-star and one small-star step on edges that point to the smaller node."""
 
@@ -73,18 +50,23 @@ def _are_stars(edges: DataFrame) -> bool:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for each node linked to another; a component is its least node.
+def component_stars(edges: DataFrame) -> DataFrame:
+    """``(src, dst)``: each node that is not the least of its component, and that least node.
 
-    Uses the alternating star contraction of Kiveris et al., "Connected Components in MapReduce
-    and Beyond" (2014), so a chain of length ``n`` takes about ``log n`` iterations.
+    Uses the alternating large-star and small-star steps of Kiveris et al., "Connected Components in
+    MapReduce and Beyond" (2014), so a chain of length ``n`` takes about ``log n`` iterations.
     """
-    stars = materialize(_contract_batches(edges))
+    downward = edges.select(F.greatest("src", "dst"), F.least("src", "dst")).toDF("src", "dst")
+    stars = materialize(downward.where(F.col("src") != F.col("dst")).distinct())
     while not _are_stars(stars):
         stars = materialize(_contract_stars(stars))
-    return stars.select(
-        F.explode(F.array("src", "dst")).alias("node"), F.col("dst").alias("component")
-    ).distinct()
+    return stars
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for each node linked to another; a component is its least node."""
+    node = F.explode(F.array("src", "dst")).alias("node")
+    return component_stars(edges).select(node, F.col("dst").alias("component")).distinct()
 
 
 def with_component_size(members: DataFrame) -> DataFrame:
