@@ -14,9 +14,11 @@ BATCH_BYTES = 2 * 2**20
 def bounded(
     batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about ``max_bytes`` in ``column``. No row is cut."""
+    """The same rows in batches of about ``max_bytes`` bytes or items in ``column``, none cut."""
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
+        is_list = pa.types.is_list(batch[column].type)
+        lengths = (pc.list_value_length if is_list else pc.binary_length)(batch[column])
+        sizes = lengths.fill_null(0).to_numpy()
         for start, end in zip(*equal_runs(np.cumsum(sizes) // max_bytes)):
             yield batch.slice(start, end - start)
 

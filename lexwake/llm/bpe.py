@@ -1,86 +1,65 @@
-"""Byte-pair encoding and decoding of documents, as maps over Arrow batches with no shuffle."""
+"""Byte-pair encoding and decoding of documents, as maps over Arrow batches with no shuffle.
+
+Each row is treated on its own, repeated or not, and keeps its other columns. Input columns with
+the name of a result are replaced. The merging itself is in :mod:`lexwake.llm.bpe_merges`.
+"""
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from lexwake.llm.batches import bounded
-from lexwake.llm.documents import columns_except
 from lexwake.llm.encoders import RankArrayEncoder, ship_encoder
 
+_TOKEN_IDS = StructField("token_ids", ArrayType(IntegerType()))
+_DECODED = StructField("decoded", StringType())
+
 
-def _with_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
-    return frame.select(*columns_except(frame, [name]), value.alias(name))
+def _derive(
+    frame: DataFrame,
+    tokenizer_path: str,
+    source: str,
+    added: list[StructField],
+    compute: Callable[[RankArrayEncoder, pa.Array], list[pa.Array]],
+) -> DataFrame:
+    codec = ship_encoder(frame.sparkSession, tokenizer_path, RankArrayEncoder)
+    frame = frame.drop(*(field.name for field in added))
+    schema = StructType([*frame.schema, *added])
+    plain_names = [f"c{at}" for at in range(len(frame.columns))]
+    source = plain_names[frame.columns.index(source)]
 
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, source):
+            yield pa.record_batch([*batch.columns, *compute(codec(), batch[source])], schema.names)
 
-def _codec(frame: DataFrame, tokenizer_path: str) -> Callable[[], RankArrayEncoder]:
-    return ship_encoder(frame.sparkSession, tokenizer_path, RankArrayEncoder)
+    return frame.toDF(*plain_names).mapInArrow(extend, schema)
 
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``token_ids``, the ids that the ``tokenizers`` library would give the whole ``text``.
 
     Nothing is truncated, padded or put around a text; a special token written in it gets its own
-    id. A null or empty text gives no ids. Each row is encoded on its own, repeated or not, and an
-    input column called ``token_ids`` is replaced.
+    id. A null or empty text gives no ids.
     """
-    codec = _codec(docs, tokenizer_path)
-
-    @F.arrow_udf("array<int>")
-    def to_ids(texts: pa.Array) -> pa.Array:
-        parts = bounded([pa.record_batch({"text": texts})], "text")
-        return pa.concat_arrays([codec().encode(part["text"]) for part in parts])
-
-    return _with_column(docs, "token_ids", to_ids("text"))
+    return _derive(docs, tokenizer_path, "text", [_TOKEN_IDS], lambda codec, x: [codec.encode(x)])
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``decoded``, the text of ``token_ids``; see :meth:`RankArrayEncoder.decode`."""
-    codec = _codec(encoded, tokenizer_path)
-
-    @F.arrow_udf("string")
-    def to_text(id_lists: pa.Array) -> pa.Array:
-        return codec().decode(id_lists)
+    return _derive(
+        encoded, tokenizer_path, "token_ids", [_DECODED], lambda codec, x: [codec.decode(x)]
+    )
 
-    return _with_column(encoded, "decoded", to_text("token_ids"))
 
+def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one pass."""
 
-def _sha256(texts: pa.Array) -> pa.Array:
-    return pa.array([hashlib.sha256(text.as_buffer()).hexdigest() for text in texts], pa.string())
+    def there_and_back(codec: RankArrayEncoder, texts: pa.Array) -> list[pa.Array]:
+        id_lists = codec.encode(texts)
+        return [id_lists, codec.decode(id_lists)]
 
-
-def _as_decimals(id_lists: pa.ListArray) -> pa.Array:
-    numerals = pa.array(np.arange(id_lists.values.to_numpy().max(initial=0) + 1)).cast(pa.string())
-    spelled = pa.ListArray.from_arrays(id_lists.offsets, numerals.take(id_lists.values))
-    return pc.binary_join(spelled, " ")
-
-
-def round_trip_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``(doc_id, n_tokens, ids_sha256, decoded_sha256)``, to compare two tokenizations cheaply.
-
-    Each row is encoded and decoded as by :func:`encode` and :func:`decode`, but in one pass, so
-    that only the digests leave the task. The ids are hashed as decimals joined by spaces.
-    """
-    codec = _codec(docs, tokenizer_path)
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text"):
-            id_lists = codec().encode(batch["text"])
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_tokens": id_lists.value_lengths().cast(pa.int64()),
-                    "ids_sha256": _sha256(_as_decimals(id_lists)),
-                    "decoded_sha256": _sha256(codec().decode(id_lists)),
-                }
-            )
-
-    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(digest, schema)
+    return _derive(docs, tokenizer_path, "text", [_TOKEN_IDS, _DECODED], there_and_back)

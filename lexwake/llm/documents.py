@@ -8,7 +8,7 @@ columns of the same name; all other columns pass through untouched, whatever the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,11 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once even if a loop inside ``use`` needs it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def row_key(prefix: str = "") -> list[Column]:
     """The two ``ROW_KEY`` columns of a document."""
     return [

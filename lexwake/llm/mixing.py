@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexwake.llm.documents import ROW_KEY, WORD, attach, join_on, row_key, whole_text
+from lexwake.llm.documents import ROW_KEY, WORD, join_on, row_key, whole_text
 from lexwake.llm.steps import running_total, store, store_and_measure
 
 _ENTRY = ("source", *ROW_KEY)
@@ -96,10 +96,13 @@ def plan_mix(
     )
 
 
-def apply_mix(docs: DataFrame, plan: DataFrame, position: str = "position") -> DataFrame:
-    """The documents, each as often as ``plan`` takes it, with its ``position`` in the mix.
+def apply_mix(docs: DataFrame, plan: DataFrame, position: str | None = None) -> DataFrame:
+    """The rows of ``docs``, each as often as ``plan`` takes it.
 
-    Sort by that column for the order of training.
+    ``position`` names a column to add, by which to sort the rows for the order of training.
     """
-    positions = plan.select(*_ENTRY, F.col("positions").alias(position))
-    return attach(docs, positions, also_on=["source"]).withColumn(position, F.explode(position))
+    rows = docs.select("source", *row_key(), F.struct("*").alias("row"))
+    taken = join_on(rows, store(plan.select(*_ENTRY, "positions")), _ENTRY)
+    taken = taken.withColumn("position", F.explode("positions"))
+    row = F.col("row").withField(position, F.col("position")) if position else F.col("row")
+    return taken.select(row.alias("row")).select("row.*")

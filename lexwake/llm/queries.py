@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexwake.llm import bpe, max_score, mixing, token_files, vp_tree
+from lexwake.llm import (
+    bpe,
+    kneser_ney,
+    line_dedup,
+    max_score,
+    mixing,
+    near_dedup,
+    quality,
+    suffix_dedup,
+    token_files,
+    vp_tree,
+)
+from lexwake.llm.documents import whole_text
+from lexwake.llm.shingles import MinHash
 from lexwake.scaling.scratch import scratch_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -28,6 +41,11 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def trusted_model(docs: DataFrame, labels: DataFrame) -> kneser_ney.LanguageModel:
+    """A language model of all documents that are labelled good and not toxic."""
+    return kneser_ney.train(quality.trusted_documents(docs, labels))
+
+
 def planned_mix(docs: DataFrame) -> DataFrame:
     """Sources weighing 3, 1, 2 in turn share 150% of all words, none taken more than twice."""
     weights = mixing.cyclic_weights(docs, (3, 1, 2))
@@ -36,7 +54,14 @@ def planned_mix(docs: DataFrame) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
-    return bpe.round_trip_digests(read_table(spark, data_dir, "documents"), tokenizer_path())
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    as_decimals = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return bpe.round_trip(docs, tokenizer_path()).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(as_decimals, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def token_file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +71,19 @@ def token_file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.read_checksums(spark, path)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 400-byte strings that recur, and a digest of the rest."""
+    cleaned = suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=400)
+    n_bytes = F.octet_length(whole_text()).cast("long")
+    return cleaned.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every 20th embedding, the 20 others with the greatest quantized inner product."""
     vectors = max_score.quantize(read_table(spark, data_dir, "embeddings"), scale=64)
@@ -71,12 +109,33 @@ FROM scores QUALIFY rank <= 20
 """
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked by sharing 80% of their two-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    groups = near_dedup.near_duplicate_groups(docs, MinHash(shingle_words=2))
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    return groups.select("doc_id", "n_shingles", "component_id", kept)
+
+
 def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every 50th embedding, the 5 nearest others found by cosine."""
     embeddings = read_table(spark, data_dir, "embeddings")
     return vp_tree.nearest_neighbours(embeddings.where(F.col("vec_id") % 50 == 0), embeddings, k=5)
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity, its language's threshold, and whether it is kept."""
+    docs = read_table(spark, data_dir, "documents")
+    model = trusted_model(docs, read_table(spark, data_dir, "labels"))
+    return quality.judge_quality(docs, model).drop("text_hash")
+
+
+def without_template_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without its boilerplate lines, and how many those were."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_template_lines(docs)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the mix takes of each document, beside its source's size and target."""
     plan = planned_mix(read_table(spark, data_dir, "documents"))

@@ -38,11 +38,6 @@ def store_and_measure(frame: DataFrame, measure: Column) -> tuple[DataFrame, Any
         return materialize_and_measure(frame, measure)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks the session gives a large shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def running_total(
     frame: DataFrame, order: Sequence[str], value: str, name: str, within: Sequence[str] = ()
 ) -> DataFrame:
