@@ -91,7 +91,8 @@ def _merge_sort(text: HashedText, starts: np.ndarray, groups: np.ndarray) -> np.
         for step in [*(1 << bit for bit in reversed(range(level))), 1]:
             place += step * text.in_order(starts[place + step - 1], moving)
         merged = np.full(len(starts), -1)
-        merged[place + in_run] = moving
+        # The places only ever rise, unless a collision made the comparisons contradict each other.
+        merged[np.maximum.accumulate(place) + in_run] = moving
         merged[merged < 0] = starts[~is_right]
         starts = merged
     return starts
