@@ -6,7 +6,6 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from operator import methodcaller
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -42,14 +41,14 @@ STORED_RESULTS: dict[str, Callable[[TableStore], DataFrame]] = {
     "merged-log": merged_log.read,
     "station-day-counts": station_day_counts.read,
     "term-scores": term_scores.read,
-    "streamed-log": methodcaller("read", log_ingest.REPORTS),
-    "pair-counts": methodcaller("read", cooccurrence.PAIR_COUNTS),
-    "position-counts": methodcaller("read", stations.POSITION_COUNTS),
-    "deviation-windows": methodcaller("read", stations.DEVIATION_WINDOWS),
-    "both-station-alerts": methodcaller("read", stations.ALERTS),
-    "latest-positions": methodcaller("read", fleet.LATEST_POSITIONS),
-    "status-counts": methodcaller("read", fleet.STATUS_COUNTS),
-    "visits": methodcaller("read", visits.VISITS),
+    "streamed-log": log_ingest.REPORTS.read,
+    "pair-counts": cooccurrence.PAIR_COUNTS.read,
+    "position-counts": stations.POSITION_COUNTS.read,
+    "deviation-windows": stations.DEVIATION_WINDOWS.read,
+    "both-station-alerts": stations.ALERTS.read,
+    "latest-positions": fleet.LATEST_POSITIONS.read,
+    "status-counts": fleet.STATUS_COUNTS.read,
+    "visits": visits.VISITS.read,
 }
 
 ARGUMENTS = {
@@ -70,7 +69,7 @@ ARGUMENTS = {
     "--stations": {"nargs": 2, "default": DEFAULT_STATIONS, "metavar": "ID"},
     "--strict": {"action": "store_true", "help": "fail on one-token lines"},
     "--rejects": {"help": "folder for one-token lines"},
-    "--initial-log": {"help": "CSV log that a new store starts from"},
+    "--initial-log": {"help": "CSV log that the deliveries add to; a store takes one, in any run"},
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
     "--files-per-batch": {"type": int, "metavar": "N"},
 }
@@ -131,19 +130,24 @@ def validate_log(spark: SparkSession, args: Namespace) -> None:
     verdicts.groupBy("verdict").sum("n_reports").orderBy("verdict").show()
 
 
+def _load_initial_log(
+    store: TableStore, path: str | None, start: Callable[[TableStore, DataFrame], bool]
+) -> None:
+    if path and not start(store, read_log(store.spark, path)):
+        logger.warning("%s has an initial log already, so %s was not read", store.root, path)
+
+
 def merge_deliveries(spark: SparkSession, args: Namespace) -> None:
     """Merge delivered files into a stored log without duplicates."""
     store = TableStore(spark, args.store)
-    if args.initial_log:
-        merged_log.start(store, read_log(spark, args.initial_log))
+    _load_initial_log(store, args.initial_log, merged_log.start)
     merged_log.merge(store, read_deliveries(spark, args.deliveries))
 
 
 def update_counts(spark: SparkSession, args: Namespace) -> None:
     """Bring the stored positions per station and day up to date with delivered files."""
     store = TableStore(spark, args.store)
-    if args.initial_log:
-        station_day_counts.start(store, read_log(spark, args.initial_log))
+    _load_initial_log(store, args.initial_log, station_day_counts.start)
     station_day_counts.update(store, read_deliveries(spark, args.deliveries))
 
 

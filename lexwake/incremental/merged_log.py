@@ -25,19 +25,25 @@ def _dated(reports: DataFrame) -> DataFrame:
     return reports.withColumn("date", fields.day())
 
 
-def start(store: TableStore, log: DataFrame) -> None:
-    """Store the distinct reports of a log, unless the store has been started already."""
-    if store.is_new:
-        with store.transaction():
-            store.append(INITIAL, _dated(log.select(*LOG_COLUMNS).distinct()))
+def _remerge(store: TableStore, days: list[str]) -> None:
+    if days:
+        store.replace(MERGED, standing_additions(store, RECEIVED, INITIAL, days), days)
+
+
+def start(store: TableStore, log: DataFrame) -> bool:
+    """Store the distinct reports of a log, even after deliveries; false if there is one already."""
+    if store.partitions(INITIAL):
+        return False
+    with store.transaction():
+        store.append(INITIAL, _dated(log.select(*LOG_COLUMNS).distinct()))
+        _remerge(store, store.partitions(MERGED))
+    return True
 
 
 def merge(store: TableStore, deliveries: DataFrame) -> None:
     """Merge deliveries into the log, in any order; one that is known or outdated is ignored."""
     with store.transaction():
-        days = take_deliveries(store, deliveries, RECEIVED, _dated)
-        if days:
-            store.replace(MERGED, standing_additions(store, RECEIVED, INITIAL, days), days)
+        _remerge(store, take_deliveries(store, deliveries, RECEIVED, _dated))
 
 
 def read(store: TableStore) -> DataFrame:

@@ -24,12 +24,30 @@ def _count(positions: DataFrame) -> DataFrame:
     return positions.groupBy("station", "date").agg(F.count("*").alias("unique_tracked_pos"))
 
 
-def start(store: TableStore, log: DataFrame) -> None:
-    """Store the counts of a log, unless the store has been started already."""
-    if store.is_new:
-        with store.transaction():
-            counts = _count(store.append(INITIAL, station_day_positions(log).distinct()))
-            store.append(COUNTS, counts.withColumn("previous_count", F.col("unique_tracked_pos")))
+def _recount(store: TableStore, days: list[str]) -> None:
+    if not days:
+        return
+    added = _count(standing_additions(store, RECEIVED, INITIAL, days))
+    recounted = (
+        store.read(COUNTS, days)
+        .where(F.col("previous_count").isNotNull())
+        .withColumn("unique_tracked_pos", F.col("previous_count"))
+        .unionByName(added, allowMissingColumns=True)
+        .groupBy("station", "date")
+        .agg(*(F.sum(name).alias(name) for name in ("previous_count", "unique_tracked_pos")))
+    )
+    store.replace(COUNTS, recounted, days)
+
+
+def start(store: TableStore, log: DataFrame) -> bool:
+    """Store the counts of a log, even after deliveries; false if there is one already."""
+    if store.partitions(INITIAL):
+        return False
+    with store.transaction():
+        counts = _count(store.append(INITIAL, station_day_positions(log).distinct()))
+        store.append(COUNTS, counts.withColumn("previous_count", F.col("unique_tracked_pos")))
+        _recount(store, store.partitions(RECEIVED))
+    return True
 
 
 def update(store: TableStore, deliveries: DataFrame) -> None:
@@ -38,18 +56,7 @@ def update(store: TableStore, deliveries: DataFrame) -> None:
         days = take_deliveries(
             store, deliveries, RECEIVED, lambda log: station_day_positions(log, "delivery_id")
         )
-        if not days:
-            return
-        added = _count(standing_additions(store, RECEIVED, INITIAL, days))
-        recounted = (
-            store.read(COUNTS, days)
-            .where(F.col("previous_count").isNotNull())
-            .withColumn("unique_tracked_pos", F.col("previous_count"))
-            .unionByName(added, allowMissingColumns=True)
-            .groupBy("station", "date")
-            .agg(*(F.sum(name).alias(name) for name in ("previous_count", "unique_tracked_pos")))
-        )
-        store.replace(COUNTS, recounted, days)
+        _recount(store, days)
 
 
 def read(store: TableStore) -> DataFrame:

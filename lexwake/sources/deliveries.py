@@ -22,11 +22,14 @@ _BYTE_ORDER_MARK = "\ufeff"
 
 
 def as_deliveries(files: DataFrame) -> DataFrame:
-    """Deliveries from the rows of Spark's ``binaryFile`` source, in batch or as a stream."""
+    """Deliveries from the rows of Spark's ``binaryFile`` source, in batch or as a stream.
+
+    The name is the whole path, so a file replaces only one that lay in the very same place.
+    """
     arrival = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime"))
     return files.select(
         F.xxhash64("path", "modificationTime", "length").alias("delivery_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("path").alias("file_name"),
         arrival.alias("delivered_at"),
         F.col("content").cast("string"),
     )

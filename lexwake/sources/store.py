@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lexwake.functions.times import DAY
 from lexwake.scaling.frames import empty_frame
-from lexwake.scaling.joins import not_yet_stored, without
+from lexwake.scaling.joins import without
 from lexwake.sources import filesystem
 
 # A partition that has been appended to this often is rewritten as one folder.
@@ -36,7 +36,7 @@ def utc_day_number(column: str) -> str:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. ``partition_by`` is a SQL expression that gives a date or a small number."""
+    """A stored table. ``partition_by`` is a SQL expression that gives a date or a short code."""
 
     name: str
     schema: str
@@ -46,13 +46,15 @@ class Table:
         """The name of the partition that a row belongs to."""
         return F.coalesce(F.expr(self.partition_by or "null").cast("string"), F.lit(_UNNAMED))
 
-    def rows_per_partition(self, rows: DataFrame) -> dict[str, int]:
-        """How many of ``rows`` fall into each partition that gets any."""
-        return dict(rows.groupBy(self.partition()).count().collect())
-
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that ``rows`` fall into."""
-        return list(self.rows_per_partition(rows)) if self.partition_by else [_UNNAMED]
+        if not self.partition_by:
+            return [_UNNAMED]
+        return [name for (name,) in rows.select(self.partition()).distinct().collect()]
+
+    def read(self, store: TableStore) -> DataFrame:
+        """All its rows in a store."""
+        return store.read(self)
 
 
 class TableStore:
@@ -67,10 +69,15 @@ class TableStore:
         if latest:
             self._state = json.loads(filesystem.read_text(spark, f"{self.root}/commits/{latest}"))
 
+    @property
+    def n_commits(self) -> int:
+        """How many transactions have been committed."""
+        return self._state["number"]
+
     @property
     def is_new(self) -> bool:
         """Whether nothing has been committed yet."""
-        return self._state["number"] == 0
+        return self.n_commits == 0
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the micro-batch of a stream is already part of the tables."""
@@ -118,21 +125,16 @@ class TableStore:
             self._state = before
             raise
 
+    def fragmented(self, table: Table, n_folders: int) -> list[str]:
+        """The partitions that have been appended to at least this often."""
+        return [name for name, held in self._folders(table).items() if len(held) >= n_folders]
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as stored."""
-        folders = self._folders(table)
-        fragmented = [name for name in folders if len(folders[name]) >= MAX_FOLDERS_PER_PARTITION]
-        if fragmented:
+        if fragmented := self.fragmented(table, MAX_FOLDERS_PER_PARTITION):
             self.replace(table, self.read(table, fragmented), fragmented)
         return self.replace(table, rows, [])
 
-    def append_unseen(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add the distinct rows that a table lacks, looking only in the partitions they fall in."""
-        rows = self.conform(table, rows)
-        touched = table.rows_per_partition(rows)
-        seen, n_rows = self.read(table, touched), sum(touched.values())
-        return self.append(table, not_yet_stored(rows.distinct(), n_rows, seen, rows.columns))
-
     def replace(
         self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None
     ) -> DataFrame:

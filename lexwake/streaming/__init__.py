@@ -4,7 +4,7 @@ Each ``maintain_*`` function takes a stream and a root folder, and returns the r
 no ``interval`` the query works through what has arrived and stops; with one, such as
 ``"1 minute"``, it keeps going. Started again on the same root, it resumes where it left off.
 
-Reports may arrive with any delay, so no job has a watermark. Compact state, such as a row per
-vessel, lives in Spark's state store. State that grows like the log itself lives in tables by day,
-of which a batch reads only the days that it touches.
+Reports may arrive with any delay, so no job has a watermark and no file is too old. What has been
+seen before is looked up in Spark's keyed state, and tables whose rows change are kept as
+changelogs, so that a batch writes in proportion to itself and not to the history.
 """

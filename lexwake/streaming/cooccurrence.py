@@ -12,8 +12,12 @@ from lexwake.scaling.joins import splittable
 from lexwake.sources.store import Table, TableStore
 from lexwake.streaming.runner import maintain
 
-VECTORS = Table("vectors", "doc_id string, terms array<string>")
-ASSIGNMENTS = Table("assignments", "doc_id string, category string, n_lines long")
+# Ids that arrive together tend to lie together. A range is the ids that differ only in their last
+# four characters, and the ranges are dealt over a bounded number of partitions.
+_ID_RANGE = "pmod(hash(length(doc_id), left(doc_id, length(doc_id) - 4)), 1024)"
+
+VECTORS = Table("vectors", "doc_id string, terms array<string>", _ID_RANGE)
+ASSIGNMENTS = Table("assignments", "doc_id string, category string, n_lines long", _ID_RANGE)
 PAIR_COUNTS = Table("pair_counts", "term_id string, category string, n_tc long")
 
 
@@ -27,9 +31,8 @@ def _kept_apart(*sides: DataFrame) -> DataFrame:
 
 def _count_new_pairs(store: TableStore, batch: DataFrame) -> None:
     """Add new vectors against all assignments, and earlier vectors against new assignments."""
-    # Ids that arrive together tend to lie together, which lets Parquet skip most stored files.
-    in_range = F.col("doc_id").between(*batch.agg(F.min("doc_id"), F.max("doc_id")).first())
-    earlier_vectors = store.read(VECTORS).where(in_range)
+    id_ranges = VECTORS.partitions_of(batch)
+    earlier_vectors = store.read(VECTORS, id_ranges)
 
     is_vector = F.col("terms").isNotNull()
     labels = batch.where(~is_vector).groupBy("doc_id", "category")
@@ -37,7 +40,8 @@ def _count_new_pairs(store: TableStore, batch: DataFrame) -> None:
     new_vectors = store.append(VECTORS, batch.where(is_vector).drop("category"))
 
     vectors = _kept_apart(new_vectors, earlier_vectors.join(new_assignments, "doc_id", "left_semi"))
-    assignments = _kept_apart(store.read(ASSIGNMENTS).where(in_range), new_assignments)
+    of_new_vectors = store.read(ASSIGNMENTS, id_ranges).join(new_vectors, "doc_id", "left_semi")
+    assignments = _kept_apart(of_new_vectors, new_assignments)
     with cached(counted_assignments(assignments, copies="n_lines")) as counted:
         added = tally(vectors, splittable(counted)).drop("n_tokens")
         store.add_counts(PAIR_COUNTS, added, ["term_id", "category"])

@@ -8,17 +8,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lexwake.functions import fields
 from lexwake.operators.vessels.reports import usable
+from lexwake.scaling.frames import cached
 from lexwake.sources.store import Table, TableStore
+from lexwake.streaming.changelog import Changelog
 from lexwake.streaming.runner import maintain
 
-_VESSEL_BUCKET = "pmod(hash(mmsi), 8)"
+_VESSEL_BUCKET = "pmod(hash(mmsi), 16)"
 
-LATEST_POSITIONS = Table(
+LATEST_POSITIONS = Changelog(
     "latest_positions",
     "mmsi string, first_time timestamp, last_time timestamp, longitude double, latitude double",
+    ["mmsi"],
     _VESSEL_BUCKET,
 )
-VESSEL_STATUSES = Table("vessel_statuses", "mmsi string, status string", _VESSEL_BUCKET)
+VESSEL_STATUSES = Changelog(
+    "vessel_statuses", "mmsi string, current struct<age long, status string>", ["mmsi"], _VESSEL_BUCKET
+)
 STATUS_COUNTS = Table("status_counts", "status string, n_vessels long")
 
 
@@ -33,7 +38,7 @@ def maintain_latest_positions(
     """Keep each vessel's first and last fix time and last position in ``LATEST_POSITIONS``."""
 
     def store_vessels(store: TableStore, changed: DataFrame) -> None:
-        store.upsert(LATEST_POSITIONS, changed, ["mmsi"])
+        LATEST_POSITIONS.write(store, changed)
 
     located = usable(
         log,
@@ -57,19 +62,20 @@ def maintain_latest_positions(
 def maintain_status_counts(
     log: DataFrame, root: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep in ``STATUS_COUNTS`` how many vessels last reported each status."""
+    """Keep in ``STATUS_COUNTS`` how many vessels last reported each status.
 
-    def move_vessels(store: TableStore, changed: DataFrame) -> None:
-        left = store.read(VESSEL_STATUSES).join(changed, "mmsi", "left_semi")
-        moves = left.select("status", F.lit(-1).alias("n_vessels")).unionByName(
-            changed.select("status", F.lit(1).alias("n_vessels"))
-        )
-        store.upsert(VESSEL_STATUSES, changed, ["mmsi"])
-        store.add_counts(STATUS_COUNTS, moves, ["status"])
+    ``VESSEL_STATUSES`` is the only state. It tells which count a vessel leaves.
+    """
 
-    statuses = (
-        usable(log, "mmsi", "status", instant=fields.instant())
-        .groupBy("mmsi")
-        .agg(_latest("status")["status"].alias("status"))
-    )
-    return maintain(statuses, root, move_vessels, interval)
+    def move_vessels(store: TableStore, reports: DataFrame) -> None:
+        heard = reports.groupBy("mmsi").agg(_latest("status").alias("current"))
+        buckets = VESSEL_STATUSES.table.partitions_of(reports)
+        known = VESSEL_STATUSES.read(store, buckets, heard.select("mmsi")).toDF("mmsi", "former")
+        is_news = F.col("former").isNull() | (F.col("current") < F.col("former"))
+        with cached(known.join(heard, "mmsi", "right").where(is_news)) as changed:
+            moves = changed.selectExpr("stack(2, current.status, 1, former.status, -1)")
+            store.add_counts(STATUS_COUNTS, moves.toDF("status", "n_vessels").dropna(), ["status"])
+            VESSEL_STATUSES.write(store, changed.drop("former"))
+
+    reports = usable(log, "mmsi", "status", instant=fields.instant())
+    return maintain(reports, root, move_vessels, interval)

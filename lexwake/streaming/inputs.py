@@ -1,4 +1,8 @@
-"""Folders of arriving files as streams."""
+"""Folders of arriving files as streams.
+
+A file is read once, whatever its age, so it must be complete when it appears and every delivery
+needs a path of its own. A stream refuses to go on if a file has changed since.
+"""
 
 from __future__ import annotations
 
@@ -11,9 +15,12 @@ from lexwake.sources.log import LOG_SCHEMA
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
+# Spark would skip files a week older than the newest one, as after a backfill that keeps times.
+_ANY_AGE = "36500000d"
+
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 

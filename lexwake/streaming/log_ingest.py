@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lexwake.functions import fields
 from lexwake.sources.deliveries import delivered_reports
-from lexwake.sources.log import LOG_SCHEMA
+from lexwake.sources.log import LOG_COLUMNS, LOG_SCHEMA
 from lexwake.sources.store import Table, TableStore
 from lexwake.streaming.runner import maintain
 
@@ -15,10 +16,16 @@ REPORTS = Table("reports", f"{LOG_SCHEMA}, date date", "date")
 
 
 def maintain_log(deliveries: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
-    """Store each distinct report in ``REPORTS`` once, however far apart its copies arrive."""
+    """Store each distinct report in ``REPORTS`` once, however far apart its copies arrive.
 
-    def store_unseen(store: TableStore, batch: DataFrame) -> None:
-        store.append_unseen(REPORTS, batch)
+    The stream's state holds a SHA-256 of each report, so a batch never reads the table.
+    """
 
-    reports = delivered_reports(deliveries).drop("delivery_id").withColumn("date", fields.day())
-    return maintain(reports, root, store_unseen, interval)
+    def store_unseen(store: TableStore, unseen: DataFrame) -> None:
+        store.append(REPORTS, unseen)
+
+    digest = F.unhex(F.sha2(F.to_json(F.array(*LOG_COLUMNS)), 256))
+    reports = delivered_reports(deliveries).withColumn("digest", digest)
+    first_copies = reports.dropDuplicates(["digest"])
+    dated = first_copies.select(*LOG_COLUMNS, fields.day().alias("date"))
+    return maintain(dated, root, store_unseen, interval)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lexwake.scaling.frames import cached
 from lexwake.sources.store import TableStore
+from lexwake.streaming.changed_files import refuse_changed_files
 
 
 def maintain(
@@ -21,10 +22,15 @@ def maintain(
 
     The batch's number is committed together with its changes. If the query stops between that
     commit and Spark's own, Spark offers the batch again, and it is recognised and not reapplied.
+    Files already taken are checked for changes at the start and, with an ``interval``, in each batch.
     """
     store = TableStore(stream.sparkSession, root)
+    checkpoint = f"{store.root}/checkpoint"
+    refuse_changed_files(store.spark, checkpoint)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
+        if interval:
+            refuse_changed_files(store.spark, checkpoint)
         if store.has_batch(batch_id):
             # Spark's state store moves on only if the batch is computed.
             batch.write.format("noop").mode("append").save()
@@ -36,7 +42,7 @@ def maintain(
     return (
         stream.writeStream.outputMode("update")
         .foreachBatch(apply_once)
-        .option("checkpointLocation", f"{store.root}/checkpoint")
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )

@@ -13,7 +13,6 @@ from lexwake.operators.vessels.two_stations import DEFAULT_STATIONS, Stations, s
 from lexwake.sources.store import Table, TableStore, utc_day_number
 from lexwake.streaming.runner import maintain
 
-POSITIONS_SEEN = Table("positions", "station string, date date, tracked_position string", "date")
 POSITION_COUNTS = Table(
     "counts", "station string, date date, unique_tracked_pos long", "trunc(date, 'month')"
 )
@@ -22,20 +21,22 @@ DEVIATION_WINDOWS = Table(
     "station string, window_start timestamp, n_reports long, avg_deviation double",
     utc_day_number("window_start"),
 )
-ALERTS = Table("alerts", "mmsi string, date date")
+ALERTS = Table("alerts", "mmsi string, date date", "trunc(date, 'month')")
 
 
 def maintain_position_counts(
     log: DataFrame, root: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the exact number of distinct positions per station and day in ``POSITION_COUNTS``."""
+    """Keep the exact number of distinct positions per station and day in ``POSITION_COUNTS``.
 
-    def count_unseen(store: TableStore, batch: DataFrame) -> None:
-        unseen = store.append_unseen(POSITIONS_SEEN, batch)
+    The positions seen are the stream's state, in which a batch looks up only its own.
+    """
+
+    def count_unseen(store: TableStore, unseen: DataFrame) -> None:
         ones = unseen.select("station", "date", F.lit(1).alias("unique_tracked_pos"))
         store.add_counts(POSITION_COUNTS, ones, ["station", "date"])
 
-    return maintain(station_day_positions(log), root, count_unseen, interval)
+    return maintain(station_day_positions(log).dropDuplicates(), root, count_unseen, interval)
 
 
 def maintain_deviation_windows(

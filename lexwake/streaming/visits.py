@@ -16,13 +16,17 @@ from pyspark.sql.streaming import StreamingQuery
 from lexwake.functions import fields
 from lexwake.functions.times import DAY, MINUTE, period_index, seconds_between
 from lexwake.operators.vessels.reports import usable
-from lexwake.sources.store import Table, TableStore, utc_day_number
+from lexwake.scaling.frames import cached
+from lexwake.sources.store import TableStore, utc_day_number
+from lexwake.streaming.changelog import Changelog
 from lexwake.streaming.runner import maintain
 
-VISITS = Table(
+# Partitioned by a bucket of vessels and the day on which a visit ends.
+VISITS = Changelog(
     "visits",
     "mmsi string, station string, start_time timestamp, end_time timestamp, n_reports long",
-    utc_day_number("end_time"),
+    ["mmsi", "station", "end_time"],
+    f"concat(pmod(hash(mmsi), 8), '_', {utc_day_number('end_time')})",
 )
 
 
@@ -58,27 +62,34 @@ def _join_spans(spans: DataFrame, max_gap_seconds: int) -> DataFrame:
     )
 
 
-def _days_in_reach(store: TableStore, spans: DataFrame, max_gap_seconds: int) -> set[str]:
-    """The days on which the spans end, or a stored visit that they can change."""
-    days = set(VISITS.partitions_of(spans))
-    if not days:
-        return days
-    first_day = min(map(int, days)) - math.ceil(2 * max_gap_seconds / DAY)
-    others = [day for day in store.partitions(VISITS) if int(day) >= first_day and day not in days]
-    if len(others) <= len(days):
-        return days.union(others)
+def _partitions_in_reach(store: TableStore, spans: DataFrame, max_gap_seconds: int) -> list[str]:
+    """In each bucket of the spans, the days that are not too early for a visit to reach them."""
 
-    # One very old report must not have every later day rewritten, so look before taking them all.
+    def bucket_and_day(partition: str) -> tuple[int, ...]:
+        return tuple(map(int, partition.split("_")))
+
+    first_days = dict(sorted(map(bucket_and_day, VISITS.table.partitions_of(spans)), reverse=True))
+    days_back = math.ceil(2 * max_gap_seconds / DAY)
+    return [
+        f"{bucket}_{day}"
+        for bucket, day in map(bucket_and_day, store.partitions(VISITS.table))
+        if day >= first_days.get(bucket, math.inf) - days_back
+    ]
+
+
+def _affected_visits(store: TableStore, spans: DataFrame, max_gap_seconds: int) -> DataFrame:
+    """The stored visits of the spans' own vessels and stations that the spans may change."""
     reach = spans.groupBy("mmsi", "station").agg(
         F.min("start_time").alias("earliest"), F.max("end_time").alias("latest")
     )
-    affected = (
-        store.read(VISITS, others)
+    partitions = _partitions_in_reach(store, spans, max_gap_seconds)
+    return (
+        VISITS.read(store, partitions, among=reach.select("mmsi", "station"))
         .join(reach, ["mmsi", "station"])
         .where(seconds_between(F.col("end_time"), F.col("earliest")) <= max_gap_seconds)
         .where(seconds_between(F.col("latest"), F.col("start_time")) <= max_gap_seconds)
+        .drop("earliest", "latest")
     )
-    return days.union(VISITS.partitions_of(affected))
 
 
 def maintain_visits(
@@ -87,10 +98,10 @@ def maintain_visits(
     """Keep in ``VISITS`` each run of a vessel's reports at a station without a longer gap."""
 
     def merge_batch(store: TableStore, reports: DataFrame) -> None:
-        spans = store.conform(VISITS, _spans(reports, max_gap_seconds))
-        days = _days_in_reach(store, spans, max_gap_seconds)
-        together = store.read(VISITS, days).unionByName(spans)
-        store.replace(VISITS, _join_spans(together, max_gap_seconds), days)
+        spans = _spans(reports, max_gap_seconds)
+        with cached(_affected_visits(store, spans, max_gap_seconds)) as affected:
+            joined = _join_spans(affected.unionByName(spans), max_gap_seconds)
+            VISITS.write(store, joined, removed=affected)
 
     reports = usable(log, "mmsi", "station", instant=fields.instant())
     return maintain(reports, root, merge_batch, interval)

@@ -32,3 +32,28 @@ def test_a_file_corrected_in_place_is_merged_again(spark, run, tmp_path):
         assert run("merge-deliveries {0}/in {0}/store") == 0
     assert run("export merged-log {0}/store {0}/out") == 0
     assert_rows(spark.read.parquet(f"{tmp_path}/out").drop("delivery_id"), [report(3)])
+
+
+def test_files_of_one_name_in_two_folders_both_stand(spark, run, tmp_path):
+    for number in (1, 2):
+        (tmp_path / f"s{number}").mkdir()
+        (tmp_path / f"s{number}" / "log.csv").write_text(csv_text([report(number)]))
+    assert run("merge-deliveries {0}/s?/log.csv {0}/store") == 0
+    assert run("export merged-log {0}/store {0}/out") == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/out").drop("delivery_id"), [report(1), report(2)])
+
+
+@pytest.mark.parametrize(
+    ("command", "result", "totals"),
+    [
+        ("merge-deliveries", "merged-log", ["count_if(delivery_id IS NULL)", "count(*)"]),
+        ("update-counts", "station-day-counts", ["sum(previous_count)", "sum(unique_tracked_pos)"]),
+    ],
+)
+def test_an_initial_log_may_come_after_deliveries(spark, run, tmp_path, command, result, totals):
+    (tmp_path / "late.csv").write_text(csv_text(report(longitude=x) for x in (1, 2)))
+    (tmp_path / "log.csv").write_text(csv_text(report(longitude=x) for x in (2, 3)))
+    assert run(f"{command} {{0}}/late.csv {{0}}/store") == 0
+    assert run(f"{command} {{0}}/late.csv {{0}}/store --initial-log {{0}}/log.csv") == 0
+    assert run(f"export {result} {{0}}/store {{0}}/out") == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/out").selectExpr(*totals), [(2, 3)])

@@ -64,11 +64,11 @@ def test_counts_go_up_and_down_and_vanish_at_zero(store, rows):
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 10**6])
-def test_only_unseen_rows_are_appended(store, rows, monkeypatch, broadcast_limit):
+def test_only_unseen_rows_are_new(store, rows, monkeypatch, broadcast_limit):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     new = ("a", MONDAY, 2)
-    with store.transaction():
-        assert_rows(store.append_unseen(COUNTS, rows(*FIRST_ROWS, new, new)), [new])
+    offered = rows(*FIRST_ROWS, new)
+    assert_rows(joins.not_yet_stored(offered, 4, store.read(COUNTS), offered.columns), [new])
 
 
 def test_a_fragmented_partition_is_rewritten(store, rows, monkeypatch):

@@ -1,14 +1,17 @@
 """Each stream over two arrivals, with a stop at the worst moment in between."""
 
+import os
+import threading
+import time
 from datetime import date
 
 import pytest
 
 from lexwake import cli
 from lexwake.sources.store import TableStore
-from lexwake.streaming import cooccurrence, fleet, log_ingest, stations, visits
+from lexwake.streaming import changelog, cooccurrence, fleet, log_ingest, stations, visits
 from tests.compare import assert_rows
-from tests.samples import at, csv_text, report
+from tests.samples import at, csv_text, frame, report
 
 DAY = 24 * 60
 TODAY = date(2024, 3, 9)
@@ -20,7 +23,7 @@ def follow(spark, tmp_path, failing_commit):
 
     ``files`` is a text per folder, or just the reports of one CSV file for the folder ``in``.
     The first run stops right after its batch is stored and before Spark notes that, so the next run
-    is offered that batch again.
+    is offered that batch again. Each step's files look a month older than those before them.
     """
 
     def run(command, table, *steps):
@@ -30,12 +33,14 @@ def follow(spark, tmp_path, failing_commit):
             for folder, text in texts.items():
                 (tmp_path / folder).mkdir(exist_ok=True)
                 (tmp_path / folder / f"{number}.txt").write_text(text)
+                modified = time.time() - number * 30 * DAY * 60
+                os.utime(tmp_path / folder / f"{number}.txt", (modified, modified))
             if number == 0:
                 with failing_commit(after_writing=True):
                     cli.main(arguments, spark)
             else:
                 cli.main(arguments, spark)
-            assert_rows(TableStore(spark, f"{tmp_path}/store").read(table), expected)
+            assert_rows(table.read(TableStore(spark, f"{tmp_path}/store")), expected)
 
     return run
 
@@ -134,3 +139,99 @@ def test_vectors_and_assignments_meet_in_either_order(follow):
             [("x", "A", 4), ("y", "A", 2), ("z", "B", 1)],
         ),
     )
+
+
+def test_a_file_completed_in_place_is_refused_until_it_is_renamed(spark, tmp_path, caplog):
+    (tmp_path / "in box").mkdir()
+    feed, store = tmp_path / "in box" / "100% é.csv", f"{tmp_path}/store"
+    arguments = ["stream-deliveries", str(feed.parent), store]
+    feed.write_text(csv_text([report(0)]))
+    assert cli.main(arguments, spark) == 0
+    feed.write_text(csv_text([report(0), report(1)]))
+    assert cli.main(arguments, spark) == 1
+    assert "has changed" in caplog.text
+    feed.rename(feed.with_name("completed.csv"))
+    assert cli.main(arguments, spark) == 0
+    assert TableStore(spark, store).read(log_ingest.REPORTS).count() == 2
+
+
+@pytest.fixture
+def second_batch(monkeypatch):
+    """How many stored rows the second transaction ``read`` and ``wrote``, by table."""
+    totals = {"read": {}, "wrote": {}}
+
+    def counting(method, counts):
+        def counted(store, table, *arguments):
+            rows = method(store, table, *arguments)
+            if store.n_commits == 1 and threading.current_thread() is not threading.main_thread():
+                counts[table.name] = counts.get(table.name, 0) + rows.count()
+            return rows
+
+        return counted
+
+    monkeypatch.setattr(TableStore, "read", counting(TableStore.read, totals["read"]))
+    monkeypatch.setattr(TableStore, "replace", counting(TableStore.replace, totals["wrote"]))
+    return totals
+
+
+def test_one_vessel_neither_scans_nor_rewrites_a_day_of_visits(follow, second_batch):
+    fleet_visits = [(str(mmsi), "8006", at(0), at(0), 1) for mmsi in range(400)]
+    follow(
+        "stream-log visits {}/in",
+        visits.VISITS,
+        ([report(mmsi=mmsi) for mmsi in range(400)], fleet_visits),
+        ([report(5, mmsi=0)], [("0", "8006", at(0), at(5), 2), *fleet_visits[1:]]),
+    )
+    assert second_batch["read"]["visits"] < 100
+    assert second_batch["wrote"] == {"visits": 2}
+
+
+def test_a_hundred_vessels_do_not_rewrite_the_fleet(follow, second_batch):
+    def positions(n_moved):
+        return [(str(n), at(0), at(5 if n < n_moved else 0), 1.0, -37.0) for n in range(1000)]
+
+    follow(
+        "stream-log latest-positions {}/in",
+        fleet.LATEST_POSITIONS,
+        ([report(0, mmsi=mmsi) for mmsi in range(1000)], positions(0)),
+        ([report(5, mmsi=mmsi) for mmsi in range(100)], positions(100)),
+    )
+    assert second_batch == {"read": {}, "wrote": {"latest_positions": 100}}
+
+
+def test_ingesting_reads_no_stored_report(follow, second_batch):
+    stored = [(*report(minute), TODAY) for minute in range(50)]
+    follow(
+        "stream-deliveries {}/in",
+        log_ingest.REPORTS,
+        ([report(minute) for minute in range(49)], stored[:49]),
+        ([report(48), report(49)], stored),
+    )
+    assert second_batch == {"read": {}, "wrote": {"reports": 1}}
+
+
+def test_ids_of_mixed_length_read_only_their_own_ranges(follow, second_batch):
+    ids = [997, 1000, *range(10_001, 300_000, 5_000)]
+    first = {
+        "labels": "\n".join(f"A {doc} 1" for doc in ids),
+        "vectors": "\n".join(f"{doc} x:1" for doc in ids),
+    }
+    counts = [("x", "A", len(ids)), ("x", "B", 1), ("y", "A", 1)]
+    follow(
+        "stream-corpus {0}/labels {0}/vectors",
+        cooccurrence.PAIR_COUNTS,
+        (first, counts[:1]),
+        ({"labels": "B 997 1", "vectors": "1000 y:1"}, counts),
+    )
+    assert (second_batch["read"]["vectors"], second_batch["read"]["assignments"]) == (2, 3)
+
+
+def test_compacting_a_changelog_drops_only_outdated_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changelog, "CHANGES_PER_COMPACTION", 2)
+    schema, store = "key int, value int", TableStore(spark, str(tmp_path))
+    log = changelog.Changelog("log", schema, ["key"], "key div 10")
+    for rows, removed in [([(1, 9), (2, 9)], []), ([(1, 5)], [(1, 9), (2, 9)]), ([(3, 1)], [])]:
+        with store.transaction():
+            log.write(store, frame(spark, rows, schema), frame(spark, removed, schema))
+    assert_rows(log.read(store), [(1, 5), (3, 1)])
+    assert store.read(log.table).count() == 2
