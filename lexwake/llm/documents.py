@@ -17,9 +17,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 ROW_KEY = ("doc_id", "text_hash")
 
 
-def whole_text(text: str = "text") -> Column:
+def whole_text() -> Column:
     """The text, empty where it is null."""
-    return F.coalesce(F.col(text), F.lit(""))
+    return F.coalesce("text", F.lit(""))
 
 
 def words(text: Column) -> Column:
@@ -32,12 +32,10 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def row_key(prefix: str = "") -> list[Column]:
+def row_key() -> list[Column]:
     """The two ``ROW_KEY`` columns of a document."""
-    return [
-        F.col(f"{prefix}doc_id").cast("long").alias("doc_id"),
-        F.xxhash64(whole_text(f"{prefix}text")).alias("text_hash"),
-    ]
+    doc_id, text_hash = F.col("doc_id").cast("long"), F.xxhash64(whole_text())
+    return [doc_id.alias("doc_id"), text_hash.alias("text_hash")]
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -45,30 +43,21 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*row_key(), whole_text().alias("text"))
 
 
-def columns_except(frame: DataFrame, names: Sequence[str], prefix: str = "") -> list[Column]:
-    """The columns of ``frame`` that are not among ``names``, in any case."""
-    taken = {name.lower() for name in names}
-    quoted = (name.replace("`", "``") for name in frame.columns if name.lower() not in taken)
-    return [F.col(f"{prefix}`{name}`") for name in quoted]
+def wrapped(docs: DataFrame, *also: str) -> DataFrame:
+    """The ``ROW_KEY``, some columns, and the whole ``row`` as a struct, whose names cannot clash."""
+    return docs.select(*row_key(), *also, F.struct("*").alias("row"))
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Like ``left.join(right, keys, how)``, but null equals null."""
-    same = [F.col(f"l.{key}").eqNullSafe(F.col(f"r.{key}")) for key in keys]
+def unwrapped(frame: DataFrame, **results: Column) -> DataFrame:
+    """The columns of ``row`` again, with some results added or put in their place."""
+    row = F.col("row")
+    for name, value in results.items():
+        row = row.withField(name, value)
+    return frame.select(F.inline(F.array(row)))
+
+
+def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like ``left.join(right, on, how)``, but null equals null."""
+    same = [F.col(f"l.{key}").eqNullSafe(F.col(f"r.{key}")) for key in on]
     joined = left.alias("l").join(right.alias("r"), same, how)
-    return joined.select("l.*", *columns_except(right, keys, "r."))
-
-
-def attach(docs: DataFrame, facts: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
-    """Give each document the other columns of the one row of ``facts`` with its ``ROW_KEY``.
-
-    They are null where there is no such row.
-    """
-    keys = [*ROW_KEY, *also_on]
-    own = [*row_key("docs."), *(F.col(f"docs.{name}") for name in also_on)]
-    same = [value.eqNullSafe(F.col(f"facts.{key}")) for key, value in zip(keys, own)]
-    added = [name for name in facts.columns if name not in keys]
-    joined = docs.alias("docs").join(facts.alias("facts"), same, "left")
-    return joined.select(
-        *columns_except(docs, added, "docs."), *(f"facts.{name}" for name in added)
-    )
+    return joined.select("l.*", *(f"r.{name}" for name in right.columns if name not in on))

@@ -14,7 +14,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexwake.llm.documents import ROW_KEY, attach, bind, row_key, whole_text, words
+from lexwake.llm.documents import (
+    ROW_KEY,
+    bind,
+    join_on,
+    row_key,
+    unwrapped,
+    whole_text,
+    words,
+    wrapped,
+)
 from lexwake.llm.steps import store
 from lexwake.scaling.frames import select_once
 from lexwake.scaling.joins import splittable
@@ -119,8 +128,10 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
     return found.select(*ROW_KEY, "line_number", "template", "n_documents")
 
 
-def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
-    """Remove all :func:`recurring_lines` from ``text``, and add ``n_dropped``, their number.
+def drop_template_lines(
+    docs: DataFrame, tree: TemplateTree = TemplateTree(), count: str | None = None
+) -> DataFrame:
+    """Remove all :func:`recurring_lines` from ``text``; ``count`` names a column for their number.
 
     Lines end at a line feed. Blank lines always stay, and a line of nothing but numbers or links is
     taken literally. Copies of a whole text count as one document, so they are left for document
@@ -131,17 +142,12 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     """
 
     def remaining(lines: Column) -> Column:
-        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
-    # The list of dropped lines goes by the name of its length, so it clashes with no other column.
-    dropped = F.col("n_dropped")
-    numbers = F.collect_set("line_number").alias("n_dropped")
-    marked = attach(docs, store(recurring_lines(docs, tree).groupBy(*ROW_KEY).agg(numbers)))
-    cleaned = bind(_lines_of(F.col("text")), remaining)
-    return marked.withColumns(
-        {
-            "text": F.when(dropped.isNull(), F.col("text")).otherwise(cleaned),
-            "n_dropped": F.coalesce(F.array_size(dropped), F.lit(0)),
-        }
-    )
+    dropped = recurring_lines(docs, tree).groupBy(*ROW_KEY)
+    dropped = store(dropped.agg(F.collect_set("line_number").alias("dropped")))
+    text, n_dropped = F.col("row.text"), F.coalesce(F.array_size("dropped"), F.lit(0))
+    cleaned = F.when(n_dropped == 0, text).otherwise(bind(_lines_of(text), remaining))
+    marked = join_on(wrapped(docs), dropped, ROW_KEY, "left")
+    return unwrapped(marked, text=cleaned, **({count: n_dropped} if count else {}))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexwake.llm.documents import ROW_KEY, WORD, join_on, row_key, whole_text
+from lexwake.llm.documents import ROW_KEY, WORD, join_on, row_key, unwrapped, whole_text, wrapped
 from lexwake.llm.steps import running_total, store, store_and_measure
 
 _ENTRY = ("source", *ROW_KEY)
@@ -101,8 +101,6 @@ def apply_mix(docs: DataFrame, plan: DataFrame, position: str | None = None) ->
 
     ``position`` names a column to add, by which to sort the rows for the order of training.
     """
-    rows = docs.select("source", *row_key(), F.struct("*").alias("row"))
-    taken = join_on(rows, store(plan.select(*_ENTRY, "positions")), _ENTRY)
-    taken = taken.withColumn("position", F.explode("positions"))
-    row = F.col("row").withField(position, F.col("position")) if position else F.col("row")
-    return taken.select(row.alias("row")).select("row.*")
+    taken = join_on(wrapped(docs, "source"), store(plan.select(*_ENTRY, "positions")), _ENTRY)
+    added = {position: F.col("position")} if position else {}
+    return unwrapped(taken.withColumn("position", F.explode("positions")), **added)

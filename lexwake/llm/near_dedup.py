@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexwake.llm.batches import as_bytes, bounded, equal_runs, from_bytes, whole_groups
-from lexwake.llm.documents import ROW_KEY, join_on, keyed_texts, row_key
+from lexwake.llm.documents import ROW_KEY, join_on, keyed_texts, unwrapped, wrapped
 from lexwake.llm.shingles import MinHash, ShingleSets
 from lexwake.llm.steps import store
 from lexwake.scaling.frames import spread
@@ -209,6 +209,6 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """Keep the first document of each of the :func:`near_duplicate_groups`, and it only once."""
     firsts = near_duplicate_groups(docs, minhash).where("is_first").groupBy(*ROW_KEY).count()
-    kept = join_on(docs.select(*row_key(), F.struct("*").alias("row")), store(firsts), ROW_KEY)
+    kept = join_on(wrapped(docs), store(firsts), ROW_KEY)
     repeated = kept.where(F.col("count") > 1).dropDuplicates(list(ROW_KEY))
-    return kept.where(F.col("count") == 1).unionByName(repeated).select("row.*")
+    return unwrapped(kept.where(F.col("count") == 1).unionByName(repeated))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexwake.llm.documents import ROW_KEY, join_on, row_key
+from lexwake.llm.documents import ROW_KEY, join_on, row_key, unwrapped, wrapped
 from lexwake.llm.kneser_ney import LanguageModel
 from lexwake.llm.perplexity import perplexities
 from lexwake.llm.steps import store
@@ -60,5 +60,4 @@ def filter_quality(
     """The rows of ``docs`` that :func:`judge_quality` keeps, unchanged."""
     keys = [*ROW_KEY, "lang"]
     kept = judge_quality(docs, model, keep_quantile).where("kept").select(*keys).distinct()
-    rows = docs.select(*row_key(), "lang", F.struct("*").alias("row"))
-    return join_on(rows, kept, keys).select("row.*")
+    return unwrapped(join_on(wrapped(docs, "lang"), kept, keys))

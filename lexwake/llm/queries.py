@@ -133,7 +133,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_template_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without its boilerplate lines, and how many those were."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return line_dedup.drop_template_lines(docs)
+    return line_dedup.drop_template_lines(docs, count="n_dropped")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexwake.llm.batches import as_bytes, bounded, equal_runs, ranges, whole_groups
-from lexwake.llm.documents import ROW_KEY, attach, bind, join_on, row_key, whole_text
+from lexwake.llm.documents import ROW_KEY, bind, join_on, row_key, unwrapped, whole_text, wrapped
 from lexwake.llm.steps import store, store_and_measure
 from lexwake.llm.suffix_sort import HashedText, suffix_array
 from lexwake.scaling.frames import spread
@@ -222,10 +222,11 @@ def remove_repeats(
             piece = F.substring(content, (start + 1).cast("int"), (end - start).cast("int"))
             return piece.cast("string")
 
-        starts = F.array_prepend(F.col("spans.end"), 0)
-        ends = F.array_append(F.col("spans.start"), F.length(content))
+        starts = F.array_prepend(spans["end"], 0)
+        ends = F.array_append(spans["start"], F.length(content))
         return F.array_join(F.zip_with(starts, ends, gap), "").cast("binary")
 
-    marked = attach(docs, repeated_spans(docs, min_bytes, bucket_windows))
-    marked = marked.withColumn("spans", F.coalesce("spans", F.array()))
-    return marked.withColumn("kept", bind(whole_text().cast("binary"), between_spans))
+    spans, text = F.coalesce("spans", F.array()), F.coalesce("row.text", F.lit(""))
+    found = repeated_spans(docs, min_bytes, bucket_windows)
+    marked = join_on(wrapped(docs), found, ROW_KEY, "left")
+    return unwrapped(marked, spans=spans, kept=bind(text.cast("binary"), between_spans))

@@ -1,7 +1,8 @@
-"""The deduplication operators by their definitions, in plain Python."""
+"""Deduplication and search by their definitions, in plain Python."""
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from itertools import combinations
@@ -44,3 +45,20 @@ def near_duplicate_groups(rows: list[tuple], width: int) -> list[tuple]:
         return min((doc_id for doc_id in ids if doc_id is not None), default=None)
 
     return [(row[0], len(own), least_id(group)) for row, own, group in zip(rows, sets, groups)]
+
+
+def ranked(vectors: dict, query_ids, score, k):
+    """``(query_id, rank, vec_id, score)`` of each query's ``k`` best other vectors."""
+    found = []
+    for query in sorted(set(query_ids) & set(vectors)):
+        scores = sorted((-score(vectors[query], x), i) for i, x in vectors.items() if i != query)
+        found += [(query, rank, i, -x) for rank, (x, i) in enumerate(scores[:k], 1)]
+    return found
+
+
+def inner_product(a: dict, b: dict) -> int:
+    return sum(weight * b.get(term, 0) for term, weight in a.items())
+
+
+def cosine(a, b) -> float:
+    return math.fsum(x * y for x, y in zip(a, b)) / (math.hypot(*a) * math.hypot(*b))

@@ -46,7 +46,7 @@ def test_only_lines_of_enough_different_texts_go(spark):
     ]
     unchanged = numbered([*ODD_TEXTS, *5 * ["copies of a text"], 5 * "again and again\n"], 10)
     rows = changed + [(doc_id, text, text) for doc_id, text in unchanged]
-    cleaned = drop_template_lines(documents(spark, [row[:2] for row in rows]), TREE)
+    cleaned = drop_template_lines(documents(spark, [row[:2] for row in rows]), TREE, "n_dropped")
     expected = [(i, after, (before or "").count("All rights"), "mine") for i, before, after in rows]
     assert tuples(cleaned, "doc_id", "text", "n_dropped", "lines") == sorted(expected, key=repr)
 

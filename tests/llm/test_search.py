@@ -9,28 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexwake.llm import max_score, vp_tree
+from tests.llm.brute_force import cosine, inner_product, ranked
 from tests.llm.corpora import numbered
 
 SPARSE = "vec_id long, vector array<struct<term:long,weight:long>>"
 UNUSABLE = [None, [1.0, None], [math.nan, 1.0], [1.0, math.inf], [-math.inf, 1.0]]
 
 
-def ranked(vectors: dict, query_ids, score, k):
-    found = []
-    for query in sorted(set(query_ids) & set(vectors)):
-        scores = sorted((-score(vectors[query], x), i) for i, x in vectors.items() if i != query)
-        found += [(query, rank, i, -x) for rank, (x, i) in enumerate(scores[:k], 1)]
-    return found
-
-
-def inner_product(a: dict, b: dict) -> int:
-    return sum(weight * b.get(term, 0) for term, weight in a.items())
-
-
-def cosine(a, b) -> float:
-    return math.fsum(x * y for x, y in zip(a, b)) / (math.hypot(*a) * math.hypot(*b))
-
-
 def embeddings(spark, rows):
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>").coalesce(2)
     return frame.withColumns({name: F.lit(0) for name in ("vector", "shard", "block", "score")})
