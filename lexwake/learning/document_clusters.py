@@ -4,31 +4,43 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lexwake.learning.evaluation import report
 from lexwake.operators.corpus.documents import category_sets
 from lexwake.scaling.frames import empty_frame
+from lexwake.scaling.joins import broadcast_if_small
 from lexwake.scaling.scratch import scratch_path
 from lexwake.sources.sinks import write_table
 
-# Terms are hashed into this many dimensions, so the centres have one size for any vocabulary.
-N_DIMENSIONS = 2**15
-
 # The least that a term counts for, against the heaviest one of its document. It is also what a
 # term without a usable weight counts for.
 LEAST_WEIGHT = 1e-3
 
 _EVERYTHING = -1
+_TERM_BUCKETS = 1024
+
+
+def index_terms(doc_terms: DataFrame) -> DataFrame:
+    """``(term_id, dimension)``: all terms numbered from 1, bucket by bucket and in parallel."""
+    bucket = F.pmod(F.hash("term_id"), F.lit(_TERM_BUCKETS))
+    terms = doc_terms.select("term_id").distinct().withColumn("bucket", bucket)
+    before = F.sum("count").over(Window.orderBy("bucket")) - F.col("count")
+    offsets = terms.groupBy("bucket").count().withColumn("before", before)
+    number = F.col("before") + F.row_number().over(Window.partitionBy("bucket").orderBy("term_id"))
+    return terms.join(offsets, "bucket").select("term_id", number.cast("int").alias("dimension"))
+
 
+def feature_vectors(doc_terms: DataFrame, index: DataFrame) -> DataFrame:
+    """``(doc_id, features)``: a stored sparse vector per document, with its lines pooled.
 
-def feature_vectors(doc_terms: DataFrame) -> DataFrame:
-    """``(doc_id, features)``: a stored sparse vector per document, with its lines pooled."""
-    dimension = F.pmod(F.hash("term_id"), F.lit(N_DIMENSIONS)).alias("dimension")
+    Terms that the stored ``index`` lacks fall into dimension 0, in which no centre has weight.
+    """
     entries = (
-        doc_terms.groupBy("doc_id", dimension)
+        doc_terms.join(broadcast_if_small(index), "term_id", "left")
+        .groupBy("doc_id", F.coalesce("dimension", F.lit(0)).alias("dimension"))
         .agg(F.max("weight").alias("weight"))
         .groupBy("doc_id")
         .agg(
@@ -42,7 +54,7 @@ def feature_vectors(doc_terms: DataFrame) -> DataFrame:
     # No SQL function makes a sparse vector, but Parquet in a vector's layout reads back as one.
     sparse = F.struct(
         F.lit(0).cast("byte").alias("type"),
-        F.lit(N_DIMENSIONS).alias("size"),
+        F.lit(index.count() + 1).alias("size"),
         F.col("entries.dimension").alias("indices"),
         values.alias("values"),
     )
@@ -53,9 +65,15 @@ def feature_vectors(doc_terms: DataFrame) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def assign(model_path: str, features: DataFrame) -> DataFrame:
-    """``(doc_id, cluster_id)`` for any documents, by the nearest of the stored centres."""
-    return KMeansModel.load(model_path).transform(features).select("doc_id", "cluster_id")
+def _nearest_centres(model_path: str, features: DataFrame) -> DataFrame:
+    centres = KMeansModel.load(f"{model_path}/centres")
+    return centres.transform(features).select("doc_id", "cluster_id")
+
+
+def assign(model_path: str, doc_terms: DataFrame) -> DataFrame:
+    """``(doc_id, cluster_id)`` for any documents, by the stored terms and centres."""
+    index = doc_terms.sparkSession.read.parquet(f"{model_path}/terms")
+    return _nearest_centres(model_path, feature_vectors(doc_terms, index))
 
 
 def agreement(clusters: DataFrame, doc_categories: DataFrame) -> DataFrame:
@@ -93,7 +111,9 @@ def cluster_documents(
     seed: int = 1,
 ) -> DataFrame:
     """``(doc_id, cluster_id)``, learned from terms and weights; the categories only rate it."""
-    features = feature_vectors(doc_terms)
+    model_path = f"{output_path}/model"
+    index = write_table(index_terms(doc_terms), f"{model_path}/terms")
+    features = feature_vectors(doc_terms, index)
     if features.isEmpty():
         return empty_frame(features.sparkSession, "doc_id string, cluster_id int")
     k_means = KMeans(
@@ -105,7 +125,7 @@ def cluster_documents(
         initMode="random",
         predictionCol="cluster_id",
     )
-    k_means.fit(features).save(f"{output_path}/model")
-    clusters = write_table(assign(f"{output_path}/model", features), f"{output_path}/clusters")
+    k_means.fit(features).save(f"{model_path}/centres")
+    clusters = write_table(_nearest_centres(model_path, features), f"{output_path}/clusters")
     report(agreement(clusters, doc_categories), output_path)
     return clusters

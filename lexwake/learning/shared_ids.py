@@ -1,154 +1,194 @@
 """Telling apart the vessels that report under one id at the same time.
 
-Such an id seems to jump back and forth. Its reports are cut into pieces at every jump, and each
-piece is chained to whichever track could best have reached it: first within slices of time, in
-parallel, and then from slice to slice. Chaining sees only the two ends of a piece.
+Such an id seems to jump back and forth. Its reports become *blips*, blips are chained into
+*pieces* of track, and pieces into tracks. Either chaining joins loose ends with the starts that lie
+near them in space and time, and links those that are each other's best fit. It looks a short way
+ahead first, so that few ends are left when it looks far. No step gathers the reports of an id.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lexwake.functions import fields, geo
 from lexwake.functions.times import DAY, HOUR, MINUTE, period_index
 from lexwake.operators.vessels.reports import usable
 from lexwake.operators.vessels.tracks import MAX_GAP_SECONDS, MAX_SPEED_KMH
-from lexwake.scaling.frames import spread
-from lexwake.scaling.joins import broadcast_if_small
+from lexwake.scaling.frames import select_once, union_all
+from lexwake.scaling.graphs import roots_and_depths
+from lexwake.scaling.joins import splittable, tiled_join
 from lexwake.scaling.scratch import materialize
-from lexwake.scaling.sequences import SLICE_SECONDS
 
-# The reports of one id within a minute and a cell of this grid are one *blip*.
-BLIP_CELLS_PER_DEGREE = 32
+# The reports of one id within a minute and a cell of this grid are one blip.
+BLIP_CELLS_PER_DEGREE = 256
 
-# A vessel may be this much farther away than its speed explains.
+# A vessel may be this much farther away than its speed explains, and is not followed farther
+# than the second distance while it is silent.
 SLACK_KM = 1.0
+LONGEST_SILENT_KM = 400.0
 
-# A piece with fewer blips may be a stray position. It has to fit the reported speed and is not
-# joined across a long silence; between firm pieces any possible speed will do.
+# A piece with fewer blips may be a stray position, and is not joined across a silence.
 MIN_FIRM_BLIPS = 3
-LONGEST_SILENCE_SECONDS = 3 * DAY
 
-_BLIP = ["mmsi", "minute", "cell"]
 
-# An end of a piece of track, in the order in which it is kept as an array.
-_STATE = ("seconds", "top_kmh", "x", "y", "z")
+class Lookahead(NamedTuple):
+    """One pass of linking. A link that must be ``on_course`` has to fit speed and course."""
+
+    seconds: int
+    on_course: bool = False
+
+
+BLIP_PASSES = (Lookahead(2 * MINUTE, True), Lookahead(10 * MINUTE, True), Lookahead(MAX_GAP_SECONDS))
+PIECE_PASSES = (Lookahead(MAX_GAP_SECONDS), Lookahead(4 * HOUR), Lookahead(3 * DAY))
+
+_AXES = ("x", "y", "z")
+_PERIOD_SECONDS = 15 * MINUTE
 
 
 def _positions(log: DataFrame) -> DataFrame:
-    """The reports with a time and a place, with their blip and a generous bound on their speed."""
+    """The reports with a time and a place, each with its ``blip`` and any speed and course."""
     located = usable(
         log,
         "mmsi",
         instant=fields.instant(),
         longitude=fields.longitude(),
         latitude=fields.latitude(),
-        top_kmh=F.least((1.5 * fields.speed() + 10) * geo.KMH_PER_KNOT, F.lit(MAX_SPEED_KMH)),
+        motion=F.struct(
+            (fields.speed() * geo.KMH_PER_KNOT).alias("kmh"),
+            F.radians(fields.course()).alias("course"),
+        ),
     )
     cell = geo.cell_of(F.struct("longitude", "latitude"), BLIP_CELLS_PER_DEGREE)
-    return located.withColumns({"minute": period_index(F.col("instant"), MINUTE), "cell": cell})
+    minute = period_index(F.col("instant"), MINUTE)
+    return located.withColumn("blip", F.concat_ws(" ", minute, cell, "mmsi"))
 
 
 def _blips(positions: DataFrame) -> DataFrame:
-    """Each blip's ``state`` and ``slice``. Faulty receivers give 0, 0, so no blip lies there."""
-    centre = geo.point(F.avg("longitude"), F.avg("latitude"))
-    state = F.array(F.avg(F.unix_seconds("instant")), F.max("top_kmh"), *geo.cartesian_km(centre))
-    return (
-        positions.where((F.col("longitude") != 0) | (F.col("latitude") != 0))
-        .groupBy(*_BLIP)
-        .agg(state.alias("state"))
-        .withColumn("slice", F.floor(F.col("minute") * MINUTE / SLICE_SECONDS))
+    """``(mmsi, blip, state)``. Faulty receivers give 0, 0, so no blip lies there.
+
+    A state is a time, a place, a velocity and ``top_kmh``, a generous bound on the speed.
+    """
+    kmh, course = F.col("motion.kmh"), F.col("motion.course")
+    state = F.struct(
+        F.avg(F.unix_seconds("instant")).alias("seconds"),
+        F.avg("longitude").alias("longitude"),
+        F.avg("latitude").alias("latitude"),
+        F.avg(kmh * F.sin(course)).alias("east"),
+        F.avg(kmh * F.cos(course)).alias("north"),
+        F.least(1.5 * F.max(kmh) + 20, F.lit(MAX_SPEED_KMH)).alias("top_kmh"),
     )
+    placed = positions.where((F.col("longitude") != 0) | (F.col("latitude") != 0))
+    return placed.groupBy("mmsi", "blip").agg(state.alias("state"))
 
 
-def _cut_at_jumps(blips: DataFrame) -> DataFrame:
-    """Add ``piece``, an id shared by successive blips until one ``is_jump`` or comes late."""
-    in_order = Window.partitionBy("mmsi", "slice").orderBy("state", "cell")
-    now, before = (
-        {key: F.col(name)[at] for at, key in enumerate(_STATE)} for name in ("state", "before")
-    )
-    km = F.sqrt(sum((now[axis] - before[axis]) ** 2 for axis in "xyz"))
-    silence = now["seconds"] - before["seconds"]
-    reach_km = SLACK_KM + silence / HOUR * F.greatest(now["top_kmh"], before["top_kmh"])
-    opens_piece = F.coalesce(F.col("is_jump") | (silence > MAX_GAP_SECONDS), F.lit(True))
-    piece = F.last(F.when(opens_piece, F.xxhash64(*_BLIP)), ignorenulls=True)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        blips.withColumn("before", F.lag("state").over(in_order))
-        .withColumn("is_jump", km > reach_km)
-        .withColumn("piece", piece.over(so_far))
-        .drop("before")
-    )
+def _hours(earlier: Column, later: Column) -> Column:
+    return (later["seconds"] - earlier["seconds"]) / HOUR
 
 
-def _joined(parts: DataFrame, piece: str) -> DataFrame:
-    """``(mmsi, slice, piece, first, last, n_blips)`` for the parts with one id in a column."""
-    return parts.groupBy("mmsi", "slice", F.col(piece).alias("piece")).agg(
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
-        F.sum("n_blips").alias("n_blips"),
+def _is_in_reach(earlier: Column, later: Column) -> Column:
+    top_kmh = F.greatest(earlier["top_kmh"], later["top_kmh"])
+    reach_km = SLACK_KM + F.abs(_hours(earlier, later)) * top_kmh
+    return geo.distance_km(earlier, later) <= F.least(reach_km, F.lit(LONGEST_SILENT_KM))
+
+
+def _km_off_course(earlier: Column, later: Column) -> Column:
+    """How far the move is from what either velocity suggests, at worst; null without a velocity."""
+    moved, hours = geo.offset_km(earlier, later), _hours(earlier, later)
+    misses = ((km - end[way] * hours for way, km in moved.items()) for end in (earlier, later))
+    return F.greatest(*(F.hypot(*miss) for miss in misses))
+
+
+def _jumping_ids(blips: DataFrame, min_jumps: int) -> DataFrame:
+    """The ids with that many blips out of reach of the one before them in the same hour."""
+    state = F.col("state")
+    in_hour = Window.partitionBy("mmsi", F.floor(state["seconds"] / HOUR)).orderBy("state")
+    steps = blips.withColumn("before", F.lag(state).over(in_hour))
+    jumps = steps.where(~_is_in_reach(F.col("before"), state)).groupBy("mmsi").count()
+    return splittable(jumps.where(F.col("count") >= min_jumps))
+
+
+def _best_links(ends: DataFrame, starts: DataFrame, ahead: Lookahead, overlap: int) -> DataFrame:
+    """``(parent, node)`` where the end of the one and the start of the other suit each other best.
+
+    A node may start up to ``overlap`` seconds before its parent ends, but must itself end later.
+    """
+    end, start = F.col("end"), F.col("first")
+    reach_km = min(SLACK_KM + ahead.seconds / HOUR * MAX_SPEED_KMH, LONGEST_SILENT_KM)
+    ends = ends.select("mmsi", F.col("node").alias("parent"), F.col("last").alias("end"))
+    axes = [(end["seconds"], start["seconds"], overlap, ahead.seconds)]
+    axes += [(a, b, reach_km, reach_km) for a, b in zip(*map(geo.cartesian_km, (end, start)))]
+    box = ["period", *_AXES]
+    for name, (of_end, of_start, back, forth) in zip(box, axes):
+        side = 2 * (back + forth)
+        in_reach = F.sequence(F.floor((of_end - back) / side), F.floor((of_end + forth) / side))
+        ends = ends.withColumn(name, F.explode(in_reach))
+        starts = starts.withColumn(name, F.floor(of_start / side))
+
+    follows = (start["seconds"] - end["seconds"]).between(-overlap, ahead.seconds)
+    near = tiled_join(starts, ends, ["mmsi", *box]).where(follows & (F.col("last") > end))
+    near = select_once(
+        near.where(_is_in_reach(end, start)),
+        "parent",
+        "node",
+        F.abs(_hours(end, start)).alias("hours"),
+        geo.distance_km(end, start).alias("km"),
+        _km_off_course(end, start).alias("km_off"),
+    )
+    km_off = F.coalesce("km_off", "km")
+    if ahead.on_course:
+        near = near.where(km_off <= 0.1 + 0.4 * F.col("km"))
+    # A minute of silence weighs like 100 m, so a blip is not skipped for a slightly better fit.
+    link = F.struct((km_off + 6 * F.col("hours")).alias("cost"), "parent", "node")
+    offers = near.select(link.alias("link"), F.posexplode(F.array("parent", "node")))
+    chosen = offers.groupBy("pos", "col").agg(F.min("link").alias("link"))
+    return chosen.groupBy("link.parent", "link.node").count().where("count = 2").drop("count")
+
+
+def _chains(parts: DataFrame, passes: Sequence[Lookahead], overlap: int = 0) -> DataFrame:
+    """``(node, root)``: the first part of the chain of each stored ``(mmsi, node, first, last)``."""
+    ends, starts, found = parts, parts, []
+    for ahead in passes:
+        found.append(materialize(_best_links(ends, starts, ahead, overlap)))
+        links = union_all(found)
+        ends = parts.join(links.select(F.col("parent").alias("node")), "node", "left_anti")
+        starts = parts.join(links, "node", "left_anti")
+    return roots_and_depths(parts.join(union_all(found), "node", "left")).drop("depth")
+
+
+def _tracked(blips: DataFrame, min_blips: int) -> DataFrame:
+    """The stored ``blips`` that lie on a real track, with its id ``track`` and ``first`` state."""
+    as_parts = blips.withColumns({"first": F.col("state"), "last": F.col("state")})
+    blips = blips.join(_chains(as_parts, BLIP_PASSES).toDF("node", "piece"), "node")
+    pieces = blips.groupBy("mmsi", F.col("piece").alias("node")).agg(
+        F.min("state").alias("first"), F.max("state").alias("last"), F.count("*").alias("n_blips")
     )
+    pieces = materialize(pieces.where(F.col("n_blips") >= MIN_FIRM_BLIPS))
+    chains = _chains(pieces, PIECE_PASSES, MAX_GAP_SECONDS).toDF("piece", "track")
+    tracks = (
+        chains.join(pieces.withColumnRenamed("node", "piece"), "piece")
+        .groupBy("track")
+        .agg(F.min("first").alias("first"), F.sum("n_blips").alias("n_blips"))
+        .where(F.col("n_blips") >= min_blips)
+    )
+    return blips.join(chains.join(tracks, "track"), "piece")
 
 
-def _may_continue(tracks: DataFrame) -> DataFrame:
-    """The tracks of slices that are firm or touch a cut. The rest are strays for good."""
-    start, end = (F.col(name)[0] - F.col("slice") * SLICE_SECONDS for name in ("first", "last"))
-    touches_cut = (start <= MAX_GAP_SECONDS) | (end >= SLICE_SECONDS - MAX_GAP_SECONDS)
-    return tracks.where(touches_cut | (F.col("n_blips") >= MIN_FIRM_BLIPS))
-
-
-def _chain(pieces: DataFrame, *keys: str) -> DataFrame:
-    """Add ``track``, the id of its first piece, to rows ``(piece, first, last, n_blips)``."""
-
-    def chain_group(group: pd.DataFrame) -> pd.DataFrame:
-        first, last = np.stack(group["first"]), np.stack(group["last"])
-        track, n_blips = group["piece"].to_numpy(copy=True), group["n_blips"].to_numpy(copy=True)
-        tails = np.empty(0, dtype=np.int64)
-        for piece in np.lexsort((track, first[:, 0])):
-            silence = first[piece, 0] - last[tails, 0]
-            patience = np.where(n_blips[tails] >= MIN_FIRM_BLIPS, LONGEST_SILENCE_SECONDS, 0)
-            is_open = silence <= np.maximum(patience, MAX_GAP_SECONDS)
-            tails, silence = tails[is_open], silence[is_open]
-
-            km = np.linalg.norm(last[tails, 2:] - first[piece, 2:], axis=1)
-            are_firm = np.minimum(n_blips[tails], n_blips[piece]) >= MIN_FIRM_BLIPS
-            reported_kmh = np.maximum(last[tails, 1], first[piece, 1])
-            reach_km = SLACK_KM + silence / HOUR * np.where(are_firm, MAX_SPEED_KMH, reported_kmh)
-            fits = (silence >= 0) & (km <= reach_km) & (are_firm | (silence <= MAX_GAP_SECONDS))
-            if fits.any():
-                # Adding the reach prefers a track just heard from to a stale one that lies near.
-                best = np.argmin(np.where(fits, km + reach_km, np.inf))
-                track[piece] = track[tails[best]]
-                n_blips[piece] += n_blips[tails[best]]
-                tails[best] = piece
-            else:
-                tails = np.append(tails, piece)
-        return group.assign(track=track)
-
-    schema = StructType(list(pieces.schema)).add("track", "long")
-    return spread(pieces, *keys).groupBy(*keys).applyInPandas(chain_group, schema)
-
-
-def _vessels(chained: DataFrame, min_blips: int, min_overlap_seconds: int) -> DataFrame:
-    """``(mmsi, piece, vessel_no)`` for the ids with real tracks that are heard at one time."""
-    start, end = F.col("first")[0], F.col("last")[0]
-    under_id, in_track = Window.partitionBy("mmsi"), Window.partitionBy("mmsi", "track")
-    earlier = under_id.orderBy(start, "piece").rowsBetween(Window.unboundedPreceding, -1)
-    overlap = F.least(F.coalesce(F.max(end).over(earlier), start), end) - start
-    return (
-        chained.withColumn("track_blips", F.sum("n_blips").over(in_track))
-        .withColumn("track_start", F.min(start).over(in_track))
-        .where(F.col("track_blips") >= min_blips)
-        .withColumn("overlap", overlap)
-        .withColumn("is_shared", F.max("overlap").over(under_id) >= min_overlap_seconds)
-        .withColumn("vessel_no", F.dense_rank().over(under_id.orderBy("track_start", "track")))
-        .where("is_shared")
-        .select("mmsi", "piece", "vessel_no")
+def _vessel_numbers(tracked: DataFrame, min_overlap_seconds: int) -> DataFrame:
+    """``(mmsi, track, vessel_no)``, one row per vessel, for ids whose tracks are heard together."""
+    shared = (
+        tracked.groupBy("mmsi", F.floor(F.col("state.seconds") / _PERIOD_SECONDS))
+        .agg((F.min("track") != F.max("track")).alias("has_several"))
+        .groupBy("mmsi")
+        .agg((F.count_if("has_several") * _PERIOD_SECONDS).alias("overlap"))
+        .where(F.col("overlap") > min_overlap_seconds)
     )
+    vessels = tracked.select("mmsi", "track", "first").distinct().join(shared, "mmsi", "left_semi")
+    number = F.row_number().over(Window.partitionBy("mmsi").orderBy("first"))
+    return vessels.select("mmsi", "track", number.alias("vessel_no"))
 
 
 def separate_shared_ids(
@@ -159,22 +199,16 @@ def separate_shared_ids(
     ``vessel_no`` counts from 1 in order of appearance. It is null for a stray position, one that
     belongs to no track of at least ``min_blips``.
     """
-    blips = materialize(_cut_at_jumps(_blips(_positions(log))))
-    jumping = blips.where("is_jump").groupBy("mmsi").count().where(F.col("count") >= min_jumps)
-    suspect = blips.join(broadcast_if_small(jumping), "mmsi", "left_semi")
-    as_parts = {"first": F.col("state"), "last": F.col("state"), "n_blips": F.lit(1)}
-    pieces = _joined(suspect.withColumns(as_parts), "piece")
-    in_slices = materialize(_chain(pieces, "mmsi", "slice"))
-    # What is left of an id is about one row per real vessel and slice, however often it reports.
-    whole = _chain(_may_continue(_joined(in_slices, "track")), "mmsi")
-    vessels = materialize(_vessels(whole, min_blips, min_overlap_seconds))
-
-    owners = in_slices.join(vessels.withColumnRenamed("piece", "track"), ["mmsi", "track"])
-    numbered = suspect.join(owners, ["mmsi", "piece"]).select(*_BLIP, "vessel_no")
+    blips = materialize(_blips(_positions(log)))
+    suspect = blips.join(_jumping_ids(blips, min_jumps), "mmsi", "left_semi")
+    suspect = materialize(suspect.withColumn("node", F.monotonically_increasing_id()))
+    tracked = materialize(_tracked(suspect, min_blips))
+    vessels = materialize(_vessel_numbers(tracked, min_overlap_seconds))
+    numbered = tracked.join(vessels, "track").select("blip", "vessel_no")
     return (
-        _positions(log.join(vessels, "mmsi", "left_semi"))
-        .drop("top_kmh")
+        _positions(log.join(vessels.where(F.col("vessel_no") == 1), "mmsi", "left_semi"))
+        .drop("motion")
         .distinct()
-        .join(numbered, _BLIP, "left")
+        .join(numbered, "blip", "left")
         .select("mmsi", "vessel_no", F.col("instant").alias("fix_time"), "longitude", "latitude")
     )

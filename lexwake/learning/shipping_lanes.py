@@ -13,21 +13,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexwake.functions import geo
-from lexwake.functions.times import DAY, HOUR, MINUTE, period_index, seconds_between
+from lexwake.functions.times import DAY, HOUR, period_index, seconds_between
 from lexwake.operators.vessels.reports import fixes_with_speed
 from lexwake.operators.vessels.stops import passages, vessel_stops
-from lexwake.operators.vessels.tracks import MAX_GAP_SECONDS, MAX_SPEED_KMH, leg_kmh
+from lexwake.operators.vessels.tracks import MAX_GAP_SECONDS, MAX_SPEED_KMH, leg_km, leg_kmh
 from lexwake.scaling.joins import splittable
 from lexwake.scaling.scratch import materialize
-from lexwake.scaling.sequences import with_recent_previous
+from lexwake.scaling.sequences import SLICE_SECONDS, gap_seconds, with_previous
 
 N_SEGMENTS = 20
+UNASSIGNED = "unassigned"
 
-# A voyage's shape is drawn through one fix per period of this length, however often it reports.
-SHAPE_SECONDS = 2 * MINUTE
-
-_VOYAGE = ["mmsi", "departure"]
 _LANE = ["from_place", "to_place", "way"]
+_MM_PER_KM = 1_000_000
 
 
 def _fix(instant: Column, place: Column) -> Column:
@@ -38,63 +36,80 @@ def _fix(instant: Column, place: Column) -> Column:
     )
 
 
-def _voyage_fixes(log: DataFrame, min_km: float) -> DataFrame:
-    """``(mmsi, departure, fix)`` from each voyage's first stop to its second, without strays."""
+def voyages_of(log: DataFrame) -> DataFrame:
+    """``(voyage, first, last, hours)`` between any two successive stops of a vessel.
+
+    ``voyage`` is the key ``(mmsi, departure)``; ``first`` and ``last`` are the fixes at its ends.
+    """
     origin, destination = F.col("origin"), F.col("destination")
-    voyages = (
-        passages(vessel_stops(log))
-        .where(geo.distance_km(origin, destination) >= min_km)
-        .select(
-            "mmsi",
-            origin["end_time"].alias("departure"),
-            _fix(origin["end_time"], origin).alias("first"),
-            _fix(destination["start_time"], destination).alias("last"),
-        )
+    return passages(vessel_stops(log)).select(
+        F.struct("mmsi", origin["end_time"].alias("departure")).alias("voyage"),
+        _fix(origin["end_time"], origin).alias("first"),
+        _fix(destination["start_time"], destination).alias("last"),
+        (seconds_between(origin["end_time"], destination["start_time"]) / HOUR).alias("hours"),
     )
-    shapes = (
-        with_recent_previous(fixes_with_speed(log), "mmsi", MAX_GAP_SECONDS)
-        .where(leg_kmh() <= MAX_SPEED_KMH)
-        .groupBy("mmsi", period_index(F.col("current.instant"), SHAPE_SECONDS))
-        .agg(F.min("current").dropFields("speed").alias("fix"))
-        .select("mmsi", "fix", period_index(F.col("fix.instant"), DAY).alias("day"))
+
+
+def _sound_fixes(log: DataFrame) -> DataFrame:
+    """``(mmsi, fix)`` of all fixes but the strays: those with an impossible leg and no sound one."""
+    is_impossible = leg_kmh() > MAX_SPEED_KMH
+    verdict = F.when(is_impossible, False).when(gap_seconds() <= MAX_GAP_SECONDS, True)
+    return (
+        with_previous(fixes_with_speed(log).drop("speed"), "mmsi")
+        .withColumn("is_sound", verdict)
+        .withColumn("fix", F.explode(F.array_compact(F.array("previous", "current"))))
+        .groupBy("mmsi", "fix")
+        .agg(F.bool_or("is_sound").eqNullSafe(False).alias("is_stray"))
+        .where(~F.col("is_stray"))
     )
+
+
+def _legs(log: DataFrame, voyages: DataFrame) -> DataFrame:
+    """``(voyage, previous, current, slice, mm)``. Whole millimetres add up exactly in any order."""
     days = F.sequence(*(period_index(F.col(f"{end}.instant"), DAY) for end in ("first", "last")))
     under_way = (
-        shapes.join(voyages.withColumn("day", F.explode(days)), ["mmsi", "day"])
+        _sound_fixes(log)
+        .withColumn("day", period_index(F.col("fix.instant"), DAY))
+        .join(voyages.select("*", "voyage.mmsi", F.explode(days).alias("day")), ["mmsi", "day"])
         .where("fix.instant > first.instant AND fix.instant < last.instant")
-        .select(*_VOYAGE, "fix")
+        .select("voyage", "fix.*")
     )
-    return under_way.union(voyages.select(*_VOYAGE, F.explode(F.array("first", "last"))))
-
-
-def voyage_routes(log: DataFrame, min_km: float = 5.0, max_gap_seconds: int = HOUR) -> DataFrame:
-    """``(mmsi, departure, hours, route)`` per voyage that was followed without a longer gap."""
-    voyage = Window.partitionBy(*_VOYAGE)
-    in_order = voyage.orderBy("fix.instant")
-    before, fix, leg_km = F.col("before"), F.col("fix"), F.col("leg_km")
-    leg_seconds = seconds_between(before["instant"], fix["instant"])
-    legs = (
-        _voyage_fixes(log, min_km)
-        .withColumn("before", F.lag("fix").over(in_order))
-        .withColumn("leg_km", geo.distance_km(before, fix))
-        .withColumn("sailed_km", F.sum("leg_km").over(in_order))
-        .withColumns(
-            {
-                "total_km": F.max("sailed_km").over(voyage),
-                "hours": F.sum(leg_seconds).over(voyage) / HOUR,
-                "longest_gap": F.max(leg_seconds).over(voyage),
-            }
-        )
-        .where((leg_km > 0) & (F.col("longest_gap") <= max_gap_seconds))
-        .withColumn("last_mark", F.floor(F.col("sailed_km") / F.col("total_km") * N_SEGMENTS))
-        .withColumn("first_mark", F.lag("last_mark", default=-1).over(in_order) + 1)
-        .where("first_mark <= last_mark")
+    ends = voyages.select("voyage", F.inline(F.array("first", "last")))
+    legs = with_previous(materialize(under_way.union(ends)), "voyage").withColumns(
+        {
+            "slice": period_index(F.col("current.instant"), SLICE_SECONDS),
+            "mm": F.ceil(leg_km() * _MM_PER_KM),
+        }
     )
-    back = (F.col("sailed_km") - F.col("mark") / N_SEGMENTS * F.col("total_km")) / leg_km
+    return legs.where(F.col("mm") > 0)
+
+
+def voyage_routes(log: DataFrame, voyages: DataFrame) -> DataFrame:
+    """``(voyage, route)``: evenly spaced waypoints along all fixes, straight across any silence.
+
+    The distance sailed is summed within slices of time, so no task sorts a whole long voyage.
+    """
+    legs = materialize(_legs(log, voyages))
+    voyage = Window.partitionBy("voyage")
+    slices = legs.groupBy("voyage", "slice").agg(F.sum("mm").alias("slice_mm"))
+    slices = slices.withColumns(
+        {
+            "before": F.sum("slice_mm").over(voyage.orderBy("slice")) - F.col("slice_mm"),
+            "total": F.sum("slice_mm").over(voyage),
+        }
+    )
+    in_slice = Window.partitionBy("voyage", "slice").orderBy("current.instant")
+    # A leg owns the marks after its start, up to and including its end.
+    first_mark = F.expr(f"if(sailed = mm, 0, (sailed - mm) * {N_SEGMENTS} div total + 1)")
+    last_mark = F.expr(f"sailed * {N_SEGMENTS} div total")
+    back = (F.col("sailed") - F.col("mark") / N_SEGMENTS * F.col("total")) / F.col("mm")
     return (
-        legs.withColumn("mark", F.explode(F.sequence("first_mark", "last_mark")))
-        .withColumn("waypoint", geo.towards(fix, before, back))
-        .groupBy(*_VOYAGE, "hours")
+        legs.join(slices, ["voyage", "slice"])
+        .withColumn("sailed", F.col("before") + F.sum("mm").over(in_slice))
+        .where(first_mark <= last_mark)
+        .withColumn("mark", F.explode(F.sequence(first_mark, last_mark)))
+        .withColumn("waypoint", geo.towards(F.col("current"), F.col("previous"), back))
+        .groupBy("voyage")
         .agg(F.sort_array(F.collect_list(F.struct("mark", "waypoint")))["waypoint"].alias("route"))
     )
 
@@ -127,8 +142,7 @@ def _assign_lanes(routes: DataFrame, cells_per_degree: int) -> DataFrame:
         .join(places.toDF("start_cell", "start"), "start_cell")
         .join(places.toDF("end_cell", "end"), "end_cell")
         .select(
-            *_VOYAGE,
-            "hours",
+            "voyage",
             outbound.alias("outbound"),
             F.least("start", "end").alias("from_place"),
             F.greatest("start", "end").alias("to_place"),
@@ -182,23 +196,33 @@ def _shapes(voyages: DataFrame, centre_lines: DataFrame) -> DataFrame:
     )
 
 
-def shipping_lanes(log: DataFrame, min_voyages: int = 3, cells_per_degree: int = 16) -> DataFrame:
-    """One row per lane: ``lane_id``, a ``centre_line`` of points, its size and its traffic.
+def shipping_lanes(
+    log: DataFrame, min_voyages: int = 3, min_km: float = 5.0, cells_per_degree: int = 16
+) -> DataFrame:
+    """One row per lane: ``lane_id``, its traffic, a ``centre_line`` of points and its size.
 
     ``width_km`` is the band around the centre line that holds nine in ten waypoints.
     ``n_outbound`` counts those of the ``n_voyages`` that sail in the direction of the centre line.
+
+    Every voyage counts once. The row ``UNASSIGNED``, which has no shape, holds those that end less
+    than ``min_km`` from their start, or go a way that fewer than ``min_voyages`` take.
     """
-    voyages = materialize(_assign_lanes(materialize(voyage_routes(log)), cells_per_degree))
-    traffic = voyages.groupBy(*_LANE).agg(
-        F.count("*").alias("n_voyages"),
-        F.count_if("outbound").alias("n_outbound"),
-        F.count_distinct("mmsi").alias("n_vessels"),
-        F.avg("hours").alias("avg_hours"),
-    )
+    voyages = materialize(voyages_of(log))
+    going_places = voyages.where(geo.distance_km(F.col("first"), F.col("last")) >= min_km)
+    routes = materialize(voyage_routes(log, going_places))
+    routes = materialize(_assign_lanes(routes, cells_per_degree))
     names = [F.concat_ws(",", *geo.cell_indexes(F.col(key))) for key in _LANE]
-    return (
-        _shapes(voyages, _centre_lines(voyages, cells_per_degree))
-        .join(traffic.where(F.col("n_voyages") >= min_voyages), _LANE)
-        .select(F.format_string("%s to %s via %s", *names).alias("lane_id"), "*")
-        .drop(*_LANE)
+    lanes = routes.groupBy(*_LANE).count().where(F.col("count") >= min_voyages)
+    lanes = splittable(lanes.withColumn("lane_id", F.format_string("%s to %s via %s", *names)))
+    traffic = (
+        voyages.join(routes.join(lanes, _LANE), "voyage", "left")
+        .groupBy(F.coalesce("lane_id", F.lit(UNASSIGNED)).alias("lane_id"))
+        .agg(
+            F.count("*").alias("n_voyages"),
+            F.count_if("outbound").alias("n_outbound"),
+            F.count_distinct("voyage.mmsi").alias("n_vessels"),
+            F.avg("hours").alias("avg_hours"),
+        )
     )
+    shapes = _shapes(routes, _centre_lines(routes, cells_per_degree)).join(lanes, _LANE)
+    return traffic.join(shapes.drop(*_LANE, "count"), "lane_id", "left")

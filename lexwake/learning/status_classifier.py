@@ -16,6 +16,7 @@ from lexwake.functions.fields import STATUS, present
 from lexwake.learning.evaluation import is_held_out, report
 from lexwake.scaling.frames import select_once, spread
 from lexwake.scaling.scratch import materialize
+from lexwake.sources import filesystem
 from lexwake.sources.log import LOG_COLUMNS
 from lexwake.sources.sinks import write_table
 
@@ -67,11 +68,11 @@ def train(log: DataFrame, model_path: str, max_depth: int = 6) -> None:
         .agg(F.max(F.struct("n_reports", "status"))["status"].alias("usual_rest"))
     )
     write_table(usual_rest, f"{model_path}/map")
+    if counted.isEmpty():
+        return
 
     label = (F.array_position(F.lit(CLASSES), status) - 1).alias("label")
-    # One blank example under way, so that even a log with no usable status gives a model.
-    blank = log.sparkSession.range(1).select(F.array_repeat(F.lit(_MISSING), 3), F.lit(0), F.lit(1))
-    examples = counted.groupBy("motion", label).agg(F.sum("n_reports").alias("weight")).union(blank)
+    examples = counted.groupBy("motion", label).agg(F.sum("n_reports").alias("weight"))
     # The tree samples its thresholds, and a fixed order makes that repeatable.
     in_order = spread(examples, "motion").sortWithinPartitions("motion", "label")
     tree = DecisionTreeClassifier(maxDepth=max_depth, maxBins=64, weightCol="weight", seed=1)
@@ -79,10 +80,16 @@ def train(log: DataFrame, model_path: str, max_depth: int = 6) -> None:
 
 
 def predict(log: DataFrame, model_path: str) -> DataFrame:
-    """The distinct reports with a vessel and a speed, with the stored model's verdict."""
+    """The distinct reports with a vessel and a speed, with the stored model's verdict.
+
+    A model that had nothing to learn from has no tree, and calls every vessel under way.
+    """
+    described = _described(log.select(*LOG_COLUMNS).distinct())
+    if not filesystem.exists(log.sparkSession, f"{model_path}/tree"):
+        return described.select(*LOG_COLUMNS, F.lit(CLASSES[0]).alias("predicted_status"))
     tree = DecisionTreeClassificationModel.load(f"{model_path}/tree")
     tree.setRawPredictionCol("").setProbabilityCol("")
-    scored = tree.transform(_with_features(_described(log.select(*LOG_COLUMNS).distinct())))
+    scored = tree.transform(_with_features(described))
     by_motion = F.get(F.lit(CLASSES), F.col("prediction").cast("int"))
     verdict = F.coalesce(F.when(by_motion.isin(AT_REST), F.col("usual_rest")), by_motion)
     return (

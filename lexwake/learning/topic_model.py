@@ -1,4 +1,8 @@
-"""Latent topics of a corpus, by online latent Dirichlet allocation."""
+"""Latent topics of a corpus, by latent Dirichlet allocation.
+
+Every iteration of expectation maximisation learns from every term of every document. The model, a
+weight per term and topic, has to fit in memory; it grows with the vocabulary and not the corpus.
+"""
 
 from __future__ import annotations
 
@@ -17,39 +21,25 @@ from lexwake.scaling.frames import empty_frame, spread
 from lexwake.scaling.scratch import materialize_and_measure
 from lexwake.sources.sinks import write_table
 
-# An iteration learns from at least this many documents, and all of them together from about the
-# whole corpus or more.
-MIN_BATCH_DOCS = 1000
-
-# A term tells no topic from another if it is rarer than this, or if it is in more documents than
-# several topics of average size have together.
-MIN_TERM_DOCS = 3
-MIN_TERM_SHARE = 0.001
-MAX_TOPICS_PER_TERM = 3
+_ANY_NUMBER_OF_TERMS = 2**31 - 1
+_RESULT_SCHEMA = "doc_id string, topic_id int, mixture array<double>, leading_stems array<string>"
 
-_RESULT_SCHEMA = "doc_id string, topic_id int, share double, leading_stems array<string>"
 
-
-def train(
-    documents: DataFrame, n_docs: int, n_topics: int, iterations: int, seed: int
-) -> PipelineModel:
+def train(documents: DataFrame, n_topics: int, iterations: int, seed: int) -> PipelineModel:
     """Vocabulary and topics from ``(doc_id, terms)``. A term counts once, whatever its weight."""
     vocabulary = CountVectorizer(inputCol="terms", outputCol="features")
-    least = max(MIN_TERM_DOCS, MIN_TERM_SHARE * n_docs)
-    most = max(least, MAX_TOPICS_PER_TERM * n_docs / n_topics)
-    counter = vocabulary.copy().setMinDF(least).setMaxDF(most).fit(documents)
-    if not counter.vocabulary:
-        counter = vocabulary.fit(documents)
+    counter = vocabulary.setVocabSize(_ANY_NUMBER_OF_TERMS).fit(documents)
     allocation = LDA(
         k=n_topics,
+        optimizer="em",
         maxIter=iterations,
         seed=seed,
-        subsamplingRate=min(1.0, max(1 / iterations, MIN_BATCH_DOCS / n_docs)),
-        # The default schedule barely moves within a few dozen iterations.
-        learningOffset=1.0,
-        topicDistributionCol="mixture",
+        # Just above 1, the least allowed: a document has few topics, and a topic few terms.
+        docConcentration=[1.1],
+        topicConcentration=1.05,
     )
-    return PipelineModel([counter, allocation.fit(counter.transform(documents))])
+    learned = allocation.fit(counter.transform(documents)).toLocal()
+    return PipelineModel([counter, learned.setTopicDistributionCol("mixture").setSeed(seed)])
 
 
 def describe_topics(model: PipelineModel, term_stems: DataFrame, n_stems: int = 10) -> DataFrame:
@@ -80,18 +70,10 @@ def describe_topics(model: PipelineModel, term_stems: DataFrame, n_stems: int =
 
 
 def topic_mixtures(model: PipelineModel, documents: DataFrame) -> DataFrame:
-    """``(doc_id, topic_id, share)`` for every topic; the shares of a document sum to 1.
-
-    A document with no term that the model knows gets the mixture expected of any document.
-    """
-    prior = model.stages[-1].estimatedDocConcentration().toArray()
-    expected = F.lit((prior / prior.sum()).tolist())
-    inferred = vector_to_array(F.col("mixture"))
-    has_known_term = F.size(F.unwrap_udt("features")["indices"]) > 0
-    shares = F.when(has_known_term, inferred).otherwise(expected)
-    return model.transform(documents).select(
-        "doc_id", F.posexplode(shares).alias("topic_id", "share")
-    )
+    """``(doc_id, topic_id, mixture)``: the main topic, and the shares of all, which sum to 1."""
+    shares = model.transform(documents).select("doc_id", vector_to_array(F.col("mixture")))
+    main = (F.array_position("mixture", F.array_max("mixture")) - 1).cast("int")
+    return shares.toDF("doc_id", "mixture").select("doc_id", main.alias("topic_id"), "mixture")
 
 
 def model_topics(
@@ -99,18 +81,20 @@ def model_topics(
     term_stems: DataFrame,
     output_path: str,
     n_topics: int = 20,
-    iterations: int = 12,
+    iterations: int = 30,
     seed: int = 1,
 ) -> DataFrame:
-    """``(doc_id, topic_id, share, leading_stems)``; the topics are also stored in ``topics``."""
+    """The :func:`topic_mixtures`, and each topic's ``leading_stems`` in a row without a document.
+
+    The model and the described topics are also stored, in ``model`` and ``topics``.
+    """
     # Inference is costly per byte, so the documents are spread over all tasks however few they are.
     documents, n_docs = materialize_and_measure(
         spread(term_sets(doc_terms), "doc_id"), F.count("*")
     )
     if n_docs == 0:
         return empty_frame(documents.sparkSession, _RESULT_SCHEMA)
-    train(documents, n_docs, n_topics, iterations, seed).save(f"{output_path}/model")
+    train(documents, n_topics, iterations, seed).save(f"{output_path}/model")
     model = PipelineModel.load(f"{output_path}/model")
     topics = write_table(describe_topics(model, term_stems), f"{output_path}/topics")
-    mixtures = topic_mixtures(model, documents).join(topics, "topic_id")
-    return mixtures.select("doc_id", "topic_id", "share", "leading_stems")
+    return topic_mixtures(model, documents).unionByName(topics, allowMissingColumns=True)

@@ -15,6 +15,7 @@ from lexwake.learning.status_classifier import classify_held_out_reports
 from lexwake.learning.topic_model import model_topics
 from lexwake.plans.inputs import Corpus, log
 from lexwake.scaling.scratch import scratch_path
+from lexwake.sources.tables import load_table
 
 
 def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +64,8 @@ def shipping_lane_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_id_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions of ids that several vessels use at once, sorted out by vessel."""
     return separate_shared_ids(log(spark, data_dir))
+
+
+def crowded_id_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for the further log in which most ids are shared, one by hundreds of vessels."""
+    return separate_shared_ids(load_table(spark, data_dir, "shared_id_reports"))

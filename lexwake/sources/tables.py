@@ -10,6 +10,7 @@ from lexwake.sources.log import LOG_SCHEMA
 
 SCHEMAS = {
     "positions": LOG_SCHEMA,
+    "shared_id_reports": LOG_SCHEMA,
     "log_files": DELIVERIES_SCHEMA,
     "status_codes": "status string, meaning string",
     "category_lines": LINES_SCHEMA,

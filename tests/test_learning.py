@@ -3,20 +3,19 @@
 import math
 import random
 import statistics
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lexwake.learning import anomalies, behaviour_clusters, position_forecast
+from lexwake.learning import anomalies, behaviour_clusters, position_forecast, topic_model
 from lexwake.learning.category_classifier import classify_held_out_documents
-from lexwake.learning.document_clusters import cluster_documents
+from lexwake.learning.document_clusters import assign, cluster_documents, index_terms
 from lexwake.learning.evaluation import is_held_out
 from lexwake.learning.shared_ids import separate_shared_ids
 from lexwake.learning.shipping_lanes import shipping_lanes
 from lexwake.learning.status_classifier import CLASSES, classify_held_out_reports
-from lexwake.learning.topic_model import model_topics
 from lexwake.plans.inputs import CORPUS_SQL, LEGS_SQL, Corpus, log
 from lexwake.sources.corpus import weighted_doc_terms
 from tests import brute_force
@@ -69,6 +68,10 @@ def test_document_clusters_agree_with_the_categories(spark, medium_dir, tmp_path
     assert expected[0] > 2 * expected[1]
     assert metrics(spark, tmp_path)[0] == pytest.approx(expected)
 
+    newcomer = weighted_doc_terms(lines_frame(spark, ["newcomer never-seen:1"]))
+    assigned = dict(rows_of(assign(f"{tmp_path}/model", terms.union(newcomer))))
+    assert assigned.pop("newcomer") in range(20) and assigned == clusters
+
 
 def test_planted_topics_are_recovered(spark, tmp_path):
     rng = random.Random(9)
@@ -79,16 +82,30 @@ def test_planted_topics_are_recovered(spark, tmp_path):
     }
     stems = frame(spark, [(f"a{n}", f"A{n}") for n in range(30)], "term_id string, stem string")
     postings = postings_frame(spark, documents | {"stranger": {"?"}})
-    mixtures = defaultdict(list)
-    for doc, _, share, leading in rows_of(model_topics(postings, stems, str(tmp_path), n_topics=3)):
-        mixtures[doc].append((share, leading))
+    rows = rows_of(topic_model.model_topics(postings, stems, str(tmp_path), n_topics=3))
+    mixtures = {doc: (topic, shares) for doc, topic, shares, _ in rows if doc}
+    leading = {topic: stems for doc, topic, _, stems in rows if not doc}
 
-    assert set(mixtures) == {*documents, "stranger"}
-    assert all(math.isclose(sum(share for share, _ in mix), 1) for mix in mixtures.values())
+    assert set(mixtures) == {*documents, "stranger"} and len(rows) == len(mixtures) + 3
+    assert all(math.isclose(sum(shares), 1) for _, shares in mixtures.values())
     for doc in documents:
-        share, leading = max(mixtures[doc])
-        assert share > 0.8
-        assert {stem[0] for stem in leading} == {doc[0].replace("a", "A")}
+        topic, shares = mixtures[doc]
+        assert shares[topic] > 0.8
+        assert {stem[0] for stem in leading[topic]} == {doc[0].replace("a", "A")}
+
+
+def test_topics_are_learned_from_every_document_and_term(spark):
+    terms = "array_compact(array('common', 'own' || id, if(id < 5, 'rare', NULL))) AS terms"
+    counter, allocation = topic_model.train(spark.range(13_000).selectExpr(terms), 2, 2, 1).stages
+    weights = dict(zip(counter.vocabulary, allocation.topicsMatrix().toArray().sum(axis=1)))
+    own_terms = {f"own{doc}": 1 for doc in range(13_000)}
+    assert weights == pytest.approx(own_terms | {"common": 13_000, "rare": 5})
+
+
+def test_every_term_has_a_dimension_of_its_own(spark):
+    postings = postings_frame(spark, {"doc": map(str, range(40_000))})
+    dimensions = [dimension for _, dimension in rows_of(index_terms(postings))]
+    assert sorted(dimensions) == list(range(1, 40_001))
 
 
 def test_statuses_of_held_out_vessels(spark, medium_dir, tmp_path):
@@ -169,8 +186,11 @@ def voyage(mmsi, bulge, backwards):
 def test_two_ways_between_the_same_harbours_are_two_lanes(spark):
     bulges = [-0.01, -0.005, 0.0, 0.005, 0.01, 0.25, 0.25, 0.25, -0.3]
     reports = [row for n, bulge in enumerate(bulges) for row in voyage(n, bulge, backwards=n % 2)]
-    straight, curved = shipping_lanes(log_frame(spark, reports)).orderBy("length_km").collect()
-    assert (straight.n_voyages, straight.n_vessels, curved.n_voyages) == (5, 5, 3)
+    reports += [row for row in voyage("silent for two hours", 0, False) if row[5] == "0"]
+    reports += [report(n, mmsi="round trip", speedoverground=9 * (n == 30)) for n in range(60)]
+    rest, straight, curved = shipping_lanes(log_frame(spark, reports)).orderBy("length_km").collect()
+    assert (straight.n_voyages, straight.n_vessels, curved.n_voyages) == (6, 6, 3)
+    assert (rest.lane_id, rest.n_voyages, rest.centre_line) == ("unassigned", 2, None)
     assert (straight.length_km, straight.avg_hours) == pytest.approx((55.6, 2), rel=0.01)
     assert curved.width_km < 0.1 < 1.5 < straight.width_km < 2.3
     assert max(point.latitude for point in curved.centre_line) == pytest.approx(0.28, abs=0.005)
@@ -195,3 +215,20 @@ def test_vessels_under_one_id_are_told_apart(spark):
     fixes = shared + others
     reports = [report(mmsi=m, timestamp=t, longitude=x, latitude=y) for m, _, t, x, y in fixes]
     assert_rows(separate_shared_ids(log_frame(spark, reports * 2)), shared)
+
+
+def test_hundreds_of_vessels_under_one_id_even_where_they_cross(spark):
+    degrees_per_minute = math.degrees(10 * 1.852 / 60 / 6371)
+    reports, senders = [], {}
+    for vessel in range(300):
+        crossing, northbound = divmod(vessel, 2)
+        for minute in range(northbound, 90, 3):
+            along = (minute - 45.2) * degrees_per_minute
+            longitude = crossing // 10 / 8 + along * (not northbound)
+            latitude = crossing % 10 / 8 + along * northbound
+            place = {"longitude": longitude, "latitude": latitude}
+            reports.append(report(minute, courseoverground=90 * (not northbound), **place))
+            senders[at(minute), longitude, latitude] = vessel
+    rows = rows_of(separate_shared_ids(log_frame(spark, reports)))
+    assert len(rows) == len(reports)
+    assert sorted(no for no, _ in {(row[1], senders[row[2:]]) for row in rows}) == [*range(1, 301)]
