@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexwake.operators.vessels import estimates, validation
+from lexwake.scaling.frames import cached
 from lexwake.sources.deliveries import delivered_reports
 from lexwake.sources.sinks import write_table
 
@@ -22,9 +23,10 @@ def validate_log(
 
     A rerun replaces both tables. Returns ``(station, verdict, n_reports)``, counted from them.
     """
-    judged = validation.with_verdicts(log, status_codes)
-    valid = write_table(validation.valid_reports(judged), valid_path, "overwrite", "date")
-    rejected = write_table(validation.rejected_reports(judged), quarantine_path, "overwrite")
+    with cached(validation.with_verdicts(log, status_codes)) as judged:
+        by_day = validation.valid_reports(judged).hint("rebalance", "date")
+        valid = write_table(by_day, valid_path, "overwrite", "date")
+        rejected = write_table(validation.rejected_reports(judged), quarantine_path, "overwrite")
     return (
         valid.select("station", F.lit(validation.VALID).alias("verdict"))
         .unionByName(rejected.select("station", "verdict"))

@@ -19,8 +19,7 @@ from lexwake.operators.vessels.two_stations import (
     Stations,
     avg_sog_at_both_stations,
 )
-from lexwake.scaling.frames import union_all
-from lexwake.scaling.scratch import materialize
+from lexwake.scaling.frames import cached, union_all
 from lexwake.sources.log import read_log
 from lexwake.sources.sinks import write_csv
 
@@ -77,17 +76,17 @@ def vessel_report(
 ) -> DataFrame:
     """Answer all five questions, each into its own folder under ``output_root``.
 
-    The CSV is parsed once, into a columnar copy, so all answers describe the same log even while
-    it grows, and a bad header or file fails the job before any folder is touched. A rerun replaces
-    all five. Returns the written rows as ``(question, subject, date, value)``.
+    The CSV is parsed once, into the executors' cache, so all answers describe the same log even
+    while it grows, and a bad header or file fails the job before any folder is touched. A rerun
+    replaces all five. Returns the written rows as ``(question, subject, date, value)``.
     """
-    log = materialize(read_log(spark, log_path))
 
     def answer(name: str, question: Question) -> DataFrame:
         return _in_common_form(name, write_csv(question.answer(log), f"{output_root}/{name}"))
 
     # Side by side, the small last stages of one question do not leave the cluster idle.
-    with ThreadPoolExecutor() as pool:
+    with cached(read_log(spark, log_path)) as log, ThreadPoolExecutor() as pool:
+        log.count()
         answers = [
             pool.submit(inheritable_thread_target(spark)(answer), name, question)
             for name, question in questions(stations).items()

@@ -54,8 +54,8 @@ def approx_term_category_jaccard(
     def sizes(summaries: DataFrame, key: str, name: str) -> DataFrame:
         return summaries.groupBy(key).agg((F.count("*") / F.max("rate")).alias(name))
 
-    terms = _summaries(doc_terms, "term_id", sample_size)
-    categories = _summaries(doc_categories, "category", sample_size)
+    terms = materialize(_summaries(doc_terms, "term_id", sample_size))
+    categories = materialize(_summaries(doc_categories, "category", sample_size))
     n_both = F.least("overlap", "n_t", "n_c")
     estimate = F.least(jaccard(n_both, F.col("n_t"), F.col("n_c")), F.lit(1.0))
     return (

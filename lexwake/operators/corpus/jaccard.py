@@ -47,13 +47,18 @@ def term_category_jaccard(
 
 
 def full_grid(vectors: DataFrame, doc_categories: DataFrame) -> DataFrame:
-    """Counts and score of every term against every category, with zeros where they never meet."""
-    tallies, categories = map(materialize, counts.tallies_and_totals(vectors, doc_categories))
-    terms = tallies.groupBy("term_id").agg(F.sum("n_tokens").alias("n_t"))
-    cells = (
-        dense_matrix(terms, categories)
-        .join(tallies, ["term_id", "category"], "left")
-        .select("term_id", "category", "n_t", "n_c", F.coalesce("n_tc", F.lit(0)).alias("n_tc"))
+    """Counts and score of every term against every category, with zeros where they never meet.
+
+    Each term brings its own counts along, so the cells are complete as they are made.
+    """
+    tallies, categories = counts.tallies_and_totals(vectors, doc_categories)
+    met = F.sort_array(F.collect_list(F.struct("category", "n_tc")))
+    terms = tallies.groupBy("term_id").agg(
+        F.sum("n_tokens").alias("n_t"), met["category"].alias("met"), met["n_tc"].alias("counts")
+    )
+    n_tc = F.get("counts", F.array_position("met", F.col("category")).cast("int") - 1)
+    cells = dense_matrix(materialize(terms), materialize(categories)).select(
+        "term_id", "category", "n_t", "n_c", F.coalesce(n_tc, F.lit(0)).alias("n_tc")
     )
     return with_jaccard_index(cells)
 

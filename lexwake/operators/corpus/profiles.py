@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexwake.functions import scores
-from lexwake.operators.corpus.counts import category_totals, pair_counts
+from lexwake.operators.corpus.counts import WIDE_TILE_TERMS, category_totals, pair_counts
 from lexwake.operators.corpus.documents import term_sets, term_weights
+from lexwake.scaling.joins import tiled_join
 from lexwake.scaling.scratch import materialize
 
 
@@ -35,11 +36,11 @@ def weight_profiles(doc_terms: DataFrame, doc_categories: DataFrame) -> DataFram
     The mean is over all the category's documents that weight any term; one that lacks the term
     counts as 0.
     """
-    weights = term_weights(doc_terms).where(F.col("weight").isNotNull())
+    weights = materialize(term_weights(doc_terms).where(F.col("weight").isNotNull()))
     assignments = doc_categories.distinct()
     members = assignments.join(weights.select("doc_id").distinct(), "doc_id")
     return (
-        weights.join(assignments, "doc_id")
+        tiled_join(assignments, weights, ["doc_id"], WIDE_TILE_TERMS)
         .groupBy("category", "term_id")
         .agg(F.count("*").alias("n_docs"), F.sum("weight").alias("total"))
         .join(category_totals(members), "category")

@@ -106,7 +106,7 @@ def _meetings_aside(candidates: DataFrame, numbered: DataFrame) -> DataFrame:
         lookups, "partner", "left_semi"
     )
     return (
-        numbered.where(F.col("tier") > F.col("top_tier"))
+        numbered.where("is_aside")
         .join(lookups, "term")
         .join(partner_docs.hint("merge"), ["doc", "partner"], "left_semi")
         .groupBy("term_a", "term_b")
@@ -129,11 +129,13 @@ def similar_term_pairs(
 
     postings = _postings(doc_terms)
     vocabulary = broadcast_if_small(_vocabulary(postings, min_docs, min_jaccard))
-    numbered = postings.join(vocabulary, "term_id")
+    is_aside = (F.col("tier") > F.col("top_tier")).alias("is_aside")
+    numbered = postings.join(vocabulary, "term_id").select("doc", "term", "size", is_aside)
+    numbered = materialize(numbered)
 
     at_best = F.least(F.col("n_met") + F.greatest("n_aside_a", "n_aside_b"), "size_a")
     candidates = materialize(
-        _meetings(numbered.where(F.col("tier") <= F.col("top_tier")), min_jaccard)
+        _meetings(numbered.where(~F.col("is_aside")), min_jaccard)
         .where(F.col("n_met") >= min(SURE_MEETINGS, min_docs))
         .join(_side(vocabulary, "a", *vocabulary.columns), "term_a")
         .join(_side(vocabulary, "b", *vocabulary.columns), "term_b")

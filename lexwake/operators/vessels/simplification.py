@@ -129,17 +129,11 @@ def simplify_tracks(
         F.unix_micros(midnight).alias("section"),
         F.struct(F.unix_micros(instant).alias("micros"), "longitude", "latitude").alias("fix"),
     )
-
-    # A day has one fix per second at most, apart from those timed to a fraction of a second.
-    longest_possible = DAY + log.where(F.col("timestamp").contains(".")).count()
-    may_need_cuts = longest_possible > max_section_fixes
-    if may_need_cuts:
-        points = _cut_long_sections(points, tolerance_degrees, max_section_fixes)
-
-    kept = (
-        points.groupBy(*_SECTION)
+    return (
+        _cut_long_sections(points, tolerance_degrees, max_section_fixes)
+        .groupBy(*_SECTION)
         .agg(F.sort_array(F.collect_list("fix")).alias("fixes"))
         .select("mmsi", F.inline(_kept_fixes(F.col("fixes"), tolerance_degrees)))
         .select("mmsi", F.timestamp_micros("micros").alias("fix_time"), "longitude", "latitude")
+        .distinct()
     )
-    return kept.distinct() if may_need_cuts else kept
