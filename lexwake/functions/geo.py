@@ -30,6 +30,14 @@ def distance_km(a: Column, b: Column) -> Column:
     return 2 * EARTH_RADIUS_KM * F.nanvl(half_angle, F.lit(math.pi / 2))
 
 
+def bearing(start: Column, end: Column) -> Column:
+    """The direction in which the great circle to ``end`` sets out, from -180 to 180 degrees."""
+    east = F.radians(end["longitude"] - start["longitude"])
+    here, there = F.radians(start["latitude"]), F.radians(end["latitude"])
+    northward = F.cos(here) * F.sin(there) - F.sin(here) * F.cos(there) * F.cos(east)
+    return F.degrees(F.atan2(F.sin(east) * F.cos(there), northward))
+
+
 def angle_between(a: Column, b: Column) -> Column:
     """The smaller angle, 0 to 180, between two compass directions in ``[0, 360)``."""
     difference = F.abs(a - b)

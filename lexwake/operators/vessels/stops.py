@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexwake.functions import fields, geo
-from lexwake.functions.times import HOUR, MINUTE, seconds_between
+from lexwake.functions.times import DAY, HOUR, MINUTE, period_index, seconds_between, utc_day
 from lexwake.operators.vessels.reports import fixes_with_speed, usable
 from lexwake.operators.vessels.tracks import MAX_GAP_SECONDS
 from lexwake.scaling.graphs import connected_components, with_component_size
@@ -81,6 +81,42 @@ def origin_destination_flows(stops: DataFrame, cells_per_degree: int = 16) -> Da
     )
 
 
+def harbour_occupancy(stops: DataFrame, cells_per_degree: int = 16) -> DataFrame:
+    """``(cell_x, cell_y, date, n_arrivals, vessel_hours, peak_vessels, peak_time)`` by UTC day.
+
+    A stop occupies its cell up to, but not at, its last instant. Comings and goings are netted per
+    instant first, so what is sorted per cell and day does not grow with the vessels there.
+    """
+    start = F.greatest("start_time", F.timestamp_seconds(F.col("day") * DAY))
+    end = F.least("end_time", F.timestamp_seconds((F.col("day") + 1) * DAY))
+    days = F.sequence(*(period_index(F.col(name), DAY) for name in ("start_time", "end_time")))
+    arrives = (start == F.col("start_time")).cast("int")
+    coming = start, F.lit(1), arrives, seconds_between(start, end)
+    going = end, F.lit(-1), F.lit(0), F.lit(0.0)
+    place_day = ["cell_x", "cell_y", "date"]
+    present = F.sum("step").over(Window.partitionBy(*place_day).orderBy("instant"))
+    return (
+        stops.withColumn("day", F.explode(days))
+        .where(start < end)
+        .select(
+            geo.cell_index(F.col("longitude"), cells_per_degree).alias("cell_x"),
+            geo.cell_index(F.col("latitude"), cells_per_degree).alias("cell_y"),
+            utc_day(start).alias("date"),
+            F.stack(F.lit(2), *coming, *going).alias("instant", "step", "arrives", "seconds"),
+        )
+        .groupBy(*place_day, "instant")
+        .agg(*(F.sum(name).alias(name) for name in ("step", "arrives", "seconds")))
+        .withColumn("present", present)
+        .groupBy(*place_day)
+        .agg(
+            F.sum("arrives").alias("n_arrivals"),
+            (F.sum("seconds") / HOUR).alias("vessel_hours"),
+            F.max("present").alias("peak_vessels"),
+            F.min(F.struct(-F.col("present"), "instant"))["instant"].alias("peak_time"),
+        )
+    )
+
+
 def with_patches(cells: DataFrame) -> DataFrame:
     """Add ``component`` to distinct ``cell`` ids: the least cell of the patch that each is in.
 

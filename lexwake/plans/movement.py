@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexwake.operators.vessels import encounters, sea_graph, simplification, stops, tracks
+from lexwake.operators.vessels import (
+    encounters,
+    reception,
+    sea_graph,
+    simplification,
+    stops,
+    tracks,
+)
 from lexwake.plans.inputs import LEGS_SQL, REPORTS_SQL, distance_sql, log
 
 
@@ -100,6 +107,52 @@ FROM passages WHERE from_x <> to_x OR from_y <> to_y GROUP BY ALL
 """
 
 
+def harbour_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each resting place's daily arrivals, hours of stay, and the most vessels there at once."""
+    return stops.harbour_occupancy(stops.vessel_stops(log(spark, data_dir)))
+
+
+HARBOUR_OCCUPANCY_SQL = f"""WITH
+days AS (
+    SELECT *, unnest(range(date_trunc('day', start_time), end_time, INTERVAL 1 DAY)) AS midnight
+    FROM ({VESSEL_STOPS_SQL})),
+stays AS (
+    SELECT floor(longitude * 16)::INT AS cell_x, floor(latitude * 16)::INT AS cell_y,
+           midnight::DATE AS date, start_time, greatest(start_time, midnight) AS since,
+           least(end_time, midnight + INTERVAL 1 DAY) AS until
+    FROM days),
+counted AS (
+    SELECT *, (SELECT count(*) FROM stays other
+               WHERE other.cell_x = own.cell_x AND other.cell_y = own.cell_y
+                 AND other.since <= own.since AND own.since < other.until) AS present
+    FROM stays own)
+SELECT cell_x, cell_y, date, count(*) FILTER (since = start_time) AS n_arrivals,
+       sum(epoch(until - since)) / 3600 AS vessel_hours, max(present) AS peak_vessels,
+       first(since ORDER BY present DESC, since) AS peak_time
+FROM counted GROUP BY ALL
+"""
+
+
+def vessel_dark_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moves that vessels made in silence, and whether others were heard there meanwhile."""
+    return reception.dark_periods(log(spark, data_dir))
+
+
+VESSEL_DARK_PERIODS_SQL = f"""WITH {LEGS_SQL},
+dark AS (
+    SELECT *, floor(epoch(from_time) / 600) + 1 AS first_slot,
+           floor(epoch(instant) / 600) - 1 AS last_slot
+    FROM legs WHERE seconds > 1800 AND km > 1 AND km / (seconds / 3600) <= 120)
+SELECT dark.mmsi, from_time AS last_seen, dark.instant AS next_seen, km AS distance_km,
+       (last_slot - first_slot + 1)::BIGINT AS n_slots, count(DISTINCT slot) AS n_covered,
+       2 * n_covered > n_slots AS suspect
+FROM dark LEFT JOIN (SELECT *, floor(epoch(instant) / 600) AS slot FROM fixes) other
+  ON floor(other.lon * 4) = floor(from_lon * 4) AND floor(other.lat * 4) = floor(from_lat * 4)
+ AND other.mmsi <> dark.mmsi AND slot BETWEEN first_slot AND last_slot
+GROUP BY 1, 2, 3, 4, 5
+"""
+
+
 def vessel_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of vessels that were within 500 metres of each other in the same minute."""
     return encounters.vessel_encounters(log(spark, data_dir))

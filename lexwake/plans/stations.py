@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lexwake.jobs.log_tables import store_vessel_sketches
-from lexwake.operators.vessels import estimates, headings, stations, statuses, traffic
-from lexwake.plans.inputs import REPORTS_SQL, log
+from lexwake.operators.vessels import estimates, headings, reception, stations, statuses, traffic
+from lexwake.plans.inputs import REPORTS_SQL, distance_sql, log
 from lexwake.scaling.scratch import scratch_path
 
 _HEARD_SQL = f"""{REPORTS_SQL},
@@ -135,3 +135,28 @@ def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_station_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many vessel-days every two stations share, from one sketch per station."""
     return estimates.approx_station_overlap(log(spark, data_dir))
+
+
+def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's reception area: its centre, and its reach towards each compass point."""
+    return reception.station_coverage(log(spark, data_dir))
+
+
+STATION_COVERAGE_SQL = f"""WITH {REPORTS_SQL},
+places AS (
+    SELECT *, median(lon) OVER w AS centre_longitude, median(lat) OVER w AS centre_latitude
+    FROM (SELECT DISTINCT station, lon, lat FROM reports
+          WHERE station IS NOT NULL AND lon + lat IS NOT NULL)
+    WINDOW w AS (PARTITION BY station)),
+measured AS (
+    SELECT *, radians(lon - centre_longitude) AS east, radians(centre_latitude) AS a,
+           radians(lat) AS b,
+           atan2(sin(east) * cos(b), cos(a) * sin(b) - sin(a) * cos(b) * cos(east)) AS bearing,
+           {distance_sql("centre_longitude", "centre_latitude", "lon", "lat")} AS km
+    FROM places)
+SELECT station,
+       {reception.COMPASS_POINTS}[floor(degrees(bearing) / 45 + 8.5)::INT % 8 + 1] AS sector,
+       centre_longitude, centre_latitude, count(*) AS n_positions,
+       list(km ORDER BY km)[(95 * count(*) + 99) // 100] AS reach_km
+FROM measured GROUP BY ALL
+"""

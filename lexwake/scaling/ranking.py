@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from lexwake.scaling.frames import select_once
@@ -42,31 +42,46 @@ def rank_by_count(frame: DataFrame, count: str) -> DataFrame:
     return frame.join(ranks, count, "left").select(*frame.columns, "rank")
 
 
-def exact_median(frame: DataFrame, key: str, value: str, bin_width: float) -> DataFrame:
-    """``(key, n, median)`` of a non-null value with a limited range.
+def _around_percentile(
+    frame: DataFrame, keys: Sequence[str], value: str, bin_width: float, percent: int
+) -> GroupedData:
+    """Per group the one or two values on which ``percent`` of its ``n`` rows end.
 
     Equal values are counted first. A histogram with bins of ``bin_width`` then shows which one or
-    two bins hold the middle of each group, and only the values in those are put in order.
+    two bins hold that place, and only the values in those are put in order.
     """
-    distinct = frame.groupBy(key, value).agg(F.count("*").alias("n_equal"))
+    distinct = frame.groupBy(*keys, value).agg(F.count("*").alias("n_equal"))
     counted = select_once(distinct, "*", F.floor(F.col(value) / bin_width).alias("bin"))
 
-    def reaches_middle(through: Column, size: Column) -> Column:
-        return (2 * through >= F.col("n")) & (2 * (through - size) <= F.col("n"))
+    def reaches_place(through: Column, size: Column) -> Column:
+        return (percent * F.col("n")).between(100 * (through - size), 100 * through)
 
-    group = Window.partitionBy(key)
-    middle_bins = (
-        counted.groupBy(key, "bin")
+    group = Window.partitionBy(*keys)
+    deciding_bins = (
+        counted.groupBy(*keys, "bin")
         .agg(F.sum("n_equal").alias("n_in_bin"))
         .withColumn("n", F.sum("n_in_bin").over(group))
         .withColumn("through_bin", F.sum("n_in_bin").over(group.orderBy("bin")))
-        .where(reaches_middle(F.col("through_bin"), F.col("n_in_bin")))
+        .where(reaches_place(F.col("through_bin"), F.col("n_in_bin")))
     )
-    within_bin = F.sum("n_equal").over(Window.partitionBy(key, "bin").orderBy(value))
+    within_bin = F.sum("n_equal").over(Window.partitionBy(*keys, "bin").orderBy(value))
     return (
-        counted.join(middle_bins, [key, "bin"])
+        counted.join(deciding_bins, [*keys, "bin"])
         .withColumn("through", F.col("through_bin") - F.col("n_in_bin") + within_bin)
-        .where(reaches_middle(F.col("through"), F.col("n_equal")))
-        .groupBy(key)
-        .agg(F.max("n").alias("n"), F.avg(value).alias("median"))
+        .where(reaches_place(F.col("through"), F.col("n_equal")))
+        .groupBy(*keys)
     )
+
+
+def exact_median(frame: DataFrame, key: str, value: str, bin_width: float) -> DataFrame:
+    """``(key, n, median)`` of a non-null value with a limited range."""
+    middle = _around_percentile(frame, [key], value, bin_width, 50)
+    return middle.agg(F.max("n").alias("n"), F.avg(value).alias("median"))
+
+
+def exact_percentile(
+    frame: DataFrame, keys: Sequence[str], value: str, bin_width: float, percent: int
+) -> DataFrame:
+    """``(*keys, n, value)`` with the least value that ``percent`` of a group do not exceed."""
+    near = _around_percentile(frame, keys, value, bin_width, percent)
+    return near.agg(F.max("n").alias("n"), F.min(value).alias(value))

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyarrow.types import is_floating, is_timestamp
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
-from lexwake.sources.tables import SCHEMAS
+SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+PYTHON_OPERATORS = ("EvalPython", "InPandas", "InArrow")
 
 
 def _plain(value: object) -> object:
@@ -57,10 +60,9 @@ def assert_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in an in-process DuckDB over the tables of a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
@@ -93,3 +95,26 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
 def final_plan(frame: DataFrame) -> str:
     """The physical plan as text; after an action, with what adaptive execution made of it."""
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def assert_plan_lacks(frame: DataFrame, operators: Sequence[str]) -> None:
+    """Fail if the physical plan names one of the operators."""
+    plan = final_plan(frame)
+    assert not (found := [name for name in operators if name in plan]), f"{found} in {plan}"
+
+
+@contextmanager
+def writes_without(operators: Sequence[str]) -> Iterator[None]:
+    """Apply :func:`assert_plan_lacks` to every write, since a result's plan starts after those."""
+
+    def checking(write):
+        def checked(writer, *arguments, **options):
+            assert_plan_lacks(writer._df, operators)
+            return write(writer, *arguments, **options)
+
+        return checked
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("parquet", "csv", "text", "save"):
+            patch.setattr(DataFrameWriter, name, checking(getattr(DataFrameWriter, name)))
+        yield

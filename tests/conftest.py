@@ -73,6 +73,8 @@ def failing_commit(monkeypatch):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the tables sf0.001 and sf0.01")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -6,9 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from lexwake.plans.catalog import QUERIES
-from tests.compare import assert_matches_sql, final_plan
-
-UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+from lexwake.scaling.scratch import materialize
+from tests.compare import SLOW_OPERATORS, assert_matches_sql, assert_plan_lacks, writes_without
 
 
 def sql_of(name):
@@ -21,14 +20,20 @@ def check(spark, name, data_dir):
         assert_matches_sql(result, sql_of(name), data_dir)
     else:
         assert result.isEmpty()
-    assert not [operator for operator in UNWANTED_OPERATORS if operator in final_plan(result)]
+    assert_plan_lacks(result, SLOW_OPERATORS)
+
+
+@pytest.fixture(scope="module", autouse=True)
+def checked_writes():
+    with writes_without(SLOW_OPERATORS):
+        yield
 
 
 @pytest.fixture(scope="module")
 def started(request, spark, dirty_dir, empty_dir):
     """The selected cases, running side by side: a query on small tables leaves most cores idle."""
     folders = {"dirty": dirty_dir, "empty": empty_dir}
-    items = [item for item in request.session.items if item.module is request.module]
+    items = [item for item in request.session.items if item.function is test_query]
     cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in items]
     pool = ThreadPoolExecutor(4)
     yield {(name, kind): pool.submit(check, spark, name, folders[kind]) for name, kind in cases}
@@ -41,3 +46,8 @@ def started(request, spark, dirty_dir, empty_dir):
 )
 def test_query(started, name, tables):
     started[name, tables].result()
+
+
+def test_a_cross_join_before_a_stored_step_is_noticed(spark):
+    with pytest.raises(AssertionError, match="NestedLoop"):
+        materialize(spark.range(2).toDF("a").crossJoin(spark.range(2)))
