@@ -44,7 +44,7 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def wrapped(docs: DataFrame, *also: str) -> DataFrame:
-    """The ``ROW_KEY``, some columns, and the whole ``row`` as a struct, whose names cannot clash."""
+    """The ``ROW_KEY``, some columns, and the whole ``row`` as a struct, so no names clash."""
     return docs.select(*row_key(), *also, F.struct("*").alias("row"))
 
 

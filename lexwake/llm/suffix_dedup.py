@@ -111,7 +111,9 @@ def _suspect_windows(texts: DataFrame, min_bytes: int) -> DataFrame:
     return runs.join(splittable(recurring), "anchor", "left_semi")
 
 
-def _pieces(stretches: DataFrame, keys: Sequence[str], min_bytes: int, anchor_bytes: int) -> DataFrame:
+def _pieces(
+    stretches: DataFrame, keys: Sequence[str], min_bytes: int, anchor_bytes: int
+) -> DataFrame:
     """The stretches cut into pieces, each with its ``bucket`` and a digest, ``piece``."""
     carried = [*keys, "copies"]
 

@@ -23,6 +23,7 @@ TRICKY = [
     prose(2, 3000),
 ]
 FRAGMENTS = [*" \n\t'sStTΣé1.!", "  ", "the", "ing", "<|endoftext|>", "́", " ", "😀"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -52,7 +53,7 @@ def test_all_scripts(codecs):
 
 
 @settings(max_examples=60, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 def test_arbitrary_texts(codecs, texts):
     assert_like_library(codecs, texts)
 

@@ -39,7 +39,8 @@ def test_sources_meet_their_targets_all_along_the_stream(spark):
     assert max(len(x.positions) for x in plan) == 2
 
     taken = Counter()
-    for position, size, source in sorted((at, x.size, x.source) for x in plan for at in x.positions):
+    stream = sorted((at, x.size, x.source) for x in plan for at in x.positions)
+    for position, size, source in stream:
         assert position == taken.total()
         taken[source] += size
         assert taken[None] == targets[None] or abs(taken["a"] - taken[None]) <= LONGEST

@@ -4,7 +4,6 @@ import hashlib
 from collections import Counter
 from itertools import accumulate
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -14,7 +13,7 @@ from lexwake.llm import queries
 from lexwake.llm.steps import store
 from tests.compare import PYTHON_OPERATORS, assert_matches_sql, assert_plan_lacks, writes_without
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, documents, numbered, split, tuples
+from tests.llm.corpora import ODD_TEXTS, documents, numbered, tuples
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +45,7 @@ def test_token_digests_and_places(spark, small_dir, rows, word_tokenizer):
 def test_repeated_passages(spark, small_dir, rows):
     results = brute_force.without_repeats([row["text"] for row in rows], 400)
     assert sorted(queries.repeated_passages(spark, small_dir).collect()) == [
-        (row["doc_id"], size := len(row["text"].encode()), size - len(kept), len(spans), sha256(kept))
+        (row["doc_id"], n := len(row["text"].encode()), n - len(kept), len(spans), sha256(kept))
         for row, (spans, kept) in zip(rows, results)
     ]
 
@@ -95,5 +94,5 @@ def test_every_stage_takes_effect_amid_odd_rows(spark, small_dir, rows, word_tok
 
 def test_the_pipeline_on_empty_tables(spark, small_dir, tmp_path, tokenizer_dir):
     for name in ("documents.parquet", "labels.parquet"):
-        pq.write_table(pa.schema(pq.read_schema(f"{small_dir}/{name}")).empty_table(), tmp_path / name)
+        pq.write_table(pq.read_schema(f"{small_dir}/{name}").empty_table(), tmp_path / name)
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
