@@ -42,7 +42,11 @@ class Lookahead(NamedTuple):
     on_course: bool = False
 
 
-BLIP_PASSES = (Lookahead(2 * MINUTE, True), Lookahead(10 * MINUTE, True), Lookahead(MAX_GAP_SECONDS))
+BLIP_PASSES = (
+    Lookahead(2 * MINUTE, on_course=True),
+    Lookahead(10 * MINUTE, on_course=True),
+    Lookahead(MAX_GAP_SECONDS),
+)
 PIECE_PASSES = (Lookahead(MAX_GAP_SECONDS), Lookahead(4 * HOUR), Lookahead(3 * DAY))
 
 _AXES = ("x", "y", "z")
@@ -149,7 +153,7 @@ def _best_links(ends: DataFrame, starts: DataFrame, ahead: Lookahead, overlap: i
 
 
 def _chains(parts: DataFrame, passes: Sequence[Lookahead], overlap: int = 0) -> DataFrame:
-    """``(node, root)``: the first part of the chain of each stored ``(mmsi, node, first, last)``."""
+    """``(node, root)``: the head of the chain of each stored ``(mmsi, node, first, last)``."""
     ends, starts, found = parts, parts, []
     for ahead in passes:
         found.append(materialize(_best_links(ends, starts, ahead, overlap)))

@@ -51,7 +51,7 @@ def voyages_of(log: DataFrame) -> DataFrame:
 
 
 def _sound_fixes(log: DataFrame) -> DataFrame:
-    """``(mmsi, fix)`` of all fixes but the strays: those with an impossible leg and no sound one."""
+    """``(mmsi, fix)`` of all but the strays, which have an impossible leg and no sound one."""
     is_impossible = leg_kmh() > MAX_SPEED_KMH
     verdict = F.when(is_impossible, False).when(gap_seconds() <= MAX_GAP_SECONDS, True)
     return (

@@ -22,7 +22,10 @@ LATEST_POSITIONS = Changelog(
     _VESSEL_BUCKET,
 )
 VESSEL_STATUSES = Changelog(
-    "vessel_statuses", "mmsi string, current struct<age long, status string>", ["mmsi"], _VESSEL_BUCKET
+    "vessel_statuses",
+    "mmsi string, current struct<age long, status string>",
+    ["mmsi"],
+    _VESSEL_BUCKET,
 )
 STATUS_COUNTS = Table("status_counts", "status string, n_vessels long")
 

@@ -22,7 +22,7 @@ def maintain(
 
     The batch's number is committed together with its changes. If the query stops between that
     commit and Spark's own, Spark offers the batch again, and it is recognised and not reapplied.
-    Files already taken are checked for changes at the start and, with an ``interval``, in each batch.
+    Files taken are checked for changes at the start and, with an ``interval``, in each batch.
     """
     store = TableStore(stream.sparkSession, root)
     checkpoint = f"{store.root}/checkpoint"

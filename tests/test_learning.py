@@ -188,7 +188,8 @@ def test_two_ways_between_the_same_harbours_are_two_lanes(spark):
     reports = [row for n, bulge in enumerate(bulges) for row in voyage(n, bulge, backwards=n % 2)]
     reports += [row for row in voyage("silent for two hours", 0, False) if row[5] == "0"]
     reports += [report(n, mmsi="round trip", speedoverground=9 * (n == 30)) for n in range(60)]
-    rest, straight, curved = shipping_lanes(log_frame(spark, reports)).orderBy("length_km").collect()
+    lanes = shipping_lanes(log_frame(spark, reports))
+    rest, straight, curved = lanes.orderBy("length_km").collect()
     assert (straight.n_voyages, straight.n_vessels, curved.n_voyages) == (6, 6, 3)
     assert (rest.lane_id, rest.n_voyages, rest.centre_line) == ("unassigned", 2, None)
     assert (straight.length_km, straight.avg_hours) == pytest.approx((55.6, 2), rel=0.01)

@@ -148,8 +148,10 @@ def test_a_support_of_exactly_half_a_percent_is_frequent(spark):
 
 def test_scores_over_distinct_documents(corpus):
     terms, labels, _ = corpus
-    assert_rows(jaccard.stem_set_jaccard(*corpus), [("A", "s", 2, 3, 2 / 3), ("B", "s", 1, 4, 0.25)])
-    assert_rows(jaccard.top_terms(*corpus, k=1), [("A", 1, "y", "s", 1.0), ("B", 1, "x", "s", 1 / 3)])
+    pooled = [("A", "s", 2, 3, 2 / 3), ("B", "s", 1, 4, 0.25)]
+    assert_rows(jaccard.stem_set_jaccard(*corpus), pooled)
+    best = [("A", 1, "y", "s", 1.0), ("B", 1, "x", "s", 1 / 3)]
+    assert_rows(jaccard.top_terms(*corpus, k=1), best)
     suggested = [("3", 1, "A", 2 / 3), ("3", 2, "B", 1 / 3)]
     assert_rows(jaccard.suggest_categories(terms, labels), suggested)
 
