@@ -53,7 +53,7 @@ def unwrapped(frame: DataFrame, **results: Column) -> DataFrame:
     row = F.col("row")
     for name, value in results.items():
         row = row.withField(name, value)
-    return frame.select(F.inline(F.array(row)))
+    return frame.select(row.alias("row")).select("row.*")
 
 
 def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

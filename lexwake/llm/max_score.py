@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexwake.llm.batches import equal_runs
@@ -110,7 +110,7 @@ def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
     An embedding that is null or has a null or non-finite component is left out.
     """
 
-    def entry(component, dimension):
+    def entry(component: Column, dimension: Column) -> Column:
         weight = F.floor(component.cast("double") * scale)
         return F.struct(dimension.alias("term"), weight.alias("weight"))
 

@@ -15,11 +15,12 @@ key columns and a half-open range from ``start`` to ``end``.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexwake.llm.batches import as_bytes, bounded, equal_runs, ranges, whole_groups
@@ -59,19 +60,23 @@ def _anchor_runs(data: np.ndarray, offsets: np.ndarray, min_bytes: int, anchor_b
     return Runs(row[head], first[head], end[tail - 1] - first[head], anchor[head], tail - head)
 
 
+def _slice(content: Column, start: Column, end: Column) -> Column:
+    return F.substring(content, (start + 1).cast("int"), (end - start).cast("int"))
+
+
 def _stretches(texts: DataFrame, min_bytes: int) -> DataFrame:
     """The bytes under each text's ``spans`` of windows, in stretches of bounded length."""
 
-    def cut(span):
-        def from_start(start):
-            size = F.least(span["end"] - start, F.lit(STRETCH_WINDOWS)) + min_bytes - 1
-            content = F.substring("bytes", (start + 1).cast("int"), size.cast("int"))
-            return F.struct(start.alias("start"), content.alias("bytes"))
+    def cut(content: Column, span: Column) -> Column:
+        def from_start(start: Column) -> Column:
+            end = F.least(span["end"], start + STRETCH_WINDOWS) + min_bytes - 1
+            return F.struct(start.alias("start"), _slice(content, start, end).alias("bytes"))
 
         starts = F.sequence(span["start"], span["end"] - 1, F.lit(STRETCH_WINDOWS))
         return F.transform(starts, from_start)
 
-    return texts.select(*ROW_KEY, F.inline(F.flatten(F.transform("spans", cut))))
+    by_span = bind(F.col("bytes"), lambda content: F.transform("spans", partial(cut, content)))
+    return texts.select(*ROW_KEY, F.inline(F.flatten(by_span)))
 
 
 def _span_lists(spans: DataFrame) -> DataFrame:
@@ -219,14 +224,11 @@ def remove_repeats(
     each other like any other documents. A text of any length is handled in bounded stretches.
     """
 
-    def between_spans(content):
-        def gap(start, end):
-            piece = F.substring(content, (start + 1).cast("int"), (end - start).cast("int"))
-            return piece.cast("string")
-
+    def between_spans(content: Column) -> Column:
         starts = F.array_prepend(spans["end"], 0)
         ends = F.array_append(spans["start"], F.length(content))
-        return F.array_join(F.zip_with(starts, ends, gap), "").cast("binary")
+        gaps = F.zip_with(starts, ends, partial(_slice, content))
+        return F.array_join(gaps.cast("array<string>"), "").cast("binary")
 
     spans, text = F.coalesce("spans", F.array()), F.coalesce("row.text", F.lit(""))
     found = repeated_spans(docs, min_bytes, bucket_windows)
