@@ -26,10 +26,8 @@ from lexwake.scaling.scratch import materialize
 # The reports of one id within a minute and a cell of this grid are one blip.
 BLIP_CELLS_PER_DEGREE = 256
 
-# A vessel may be this much farther away than its speed explains, and is not followed farther
-# than the second distance while it is silent.
+# A vessel may be this much farther away than its speed explains.
 SLACK_KM = 1.0
-LONGEST_SILENT_KM = 400.0
 
 # A piece with fewer blips may be a stray position, and is not joined across a silence.
 MIN_FIRM_BLIPS = 3
@@ -39,15 +37,22 @@ class Lookahead(NamedTuple):
     """One pass of linking. A link that must be ``on_course`` has to fit speed and course."""
 
     seconds: int
+    km: float
     on_course: bool = False
 
 
 BLIP_PASSES = (
-    Lookahead(2 * MINUTE, on_course=True),
-    Lookahead(10 * MINUTE, on_course=True),
-    Lookahead(MAX_GAP_SECONDS),
+    Lookahead(2 * MINUTE, km=4, on_course=True),
+    Lookahead(10 * MINUTE, km=20, on_course=True),
+    Lookahead(MAX_GAP_SECONDS, km=15),
+)
+# A vessel that falls silent holds its course, or stays in the area for a while, or lies in port.
+PIECE_PASSES = (
+    Lookahead(MAX_GAP_SECONDS, km=10),
+    Lookahead(6 * HOUR, km=200, on_course=True),
+    Lookahead(2 * HOUR, km=15),
+    Lookahead(3 * DAY, km=6),
 )
-PIECE_PASSES = (Lookahead(MAX_GAP_SECONDS), Lookahead(4 * HOUR), Lookahead(3 * DAY))
 
 _AXES = ("x", "y", "z")
 _PERIOD_SECONDS = 15 * MINUTE
@@ -83,7 +88,7 @@ def _blips(positions: DataFrame) -> DataFrame:
         F.avg("latitude").alias("latitude"),
         F.avg(kmh * F.sin(course)).alias("east"),
         F.avg(kmh * F.cos(course)).alias("north"),
-        F.least(1.5 * F.max(kmh) + 20, F.lit(MAX_SPEED_KMH)).alias("top_kmh"),
+        F.least(1.5 * F.max(kmh) + 10, F.lit(MAX_SPEED_KMH)).alias("top_kmh"),
     )
     placed = positions.where((F.col("longitude") != 0) | (F.col("latitude") != 0))
     return placed.groupBy("mmsi", "blip").agg(state.alias("state"))
@@ -96,7 +101,7 @@ def _hours(earlier: Column, later: Column) -> Column:
 def _is_in_reach(earlier: Column, later: Column) -> Column:
     top_kmh = F.greatest(earlier["top_kmh"], later["top_kmh"])
     reach_km = SLACK_KM + F.abs(_hours(earlier, later)) * top_kmh
-    return geo.distance_km(earlier, later) <= F.least(reach_km, F.lit(LONGEST_SILENT_KM))
+    return geo.distance_km(earlier, later) <= reach_km
 
 
 def _km_off_course(earlier: Column, later: Column) -> Column:
@@ -121,10 +126,9 @@ def _best_links(ends: DataFrame, starts: DataFrame, ahead: Lookahead, overlap: i
     A node may start up to ``overlap`` seconds before its parent ends, but must itself end later.
     """
     end, start = F.col("end"), F.col("first")
-    reach_km = min(SLACK_KM + ahead.seconds / HOUR * MAX_SPEED_KMH, LONGEST_SILENT_KM)
     ends = ends.select("mmsi", F.col("node").alias("parent"), F.col("last").alias("end"))
     axes = [(end["seconds"], start["seconds"], overlap, ahead.seconds)]
-    axes += [(a, b, reach_km, reach_km) for a, b in zip(*map(geo.cartesian_km, (end, start)))]
+    axes += [(a, b, ahead.km, ahead.km) for a, b in zip(*map(geo.cartesian_km, (end, start)))]
     box = ["period", *_AXES]
     for name, (of_end, of_start, back, forth) in zip(box, axes):
         side = 2 * (back + forth)
@@ -141,7 +145,7 @@ def _best_links(ends: DataFrame, starts: DataFrame, ahead: Lookahead, overlap: i
         F.abs(_hours(end, start)).alias("hours"),
         geo.distance_km(end, start).alias("km"),
         _km_off_course(end, start).alias("km_off"),
-    )
+    ).where(F.col("km") <= ahead.km)
     km_off = F.coalesce("km_off", "km")
     if ahead.on_course:
         near = near.where(km_off <= 0.1 + 0.4 * F.col("km"))
