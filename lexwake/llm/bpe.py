@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from lexwake.llm.batches import bounded
-from lexwake.llm.encoders import RankArrayEncoder, ship_encoder
+from lexwake.llm.encoders import ENCODED_AT_ONCE, RankArrayEncoder, ship_encoder
 
 _TOKEN_IDS = StructField("token_ids", ArrayType(IntegerType()))
 _DECODED = StructField("decoded", StringType())
@@ -33,7 +33,7 @@ def _derive(
     source = plain_names[frame.columns.index(source)]
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, source):
+        for batch in bounded(batches, source, ENCODED_AT_ONCE):
             yield pa.record_batch([*batch.columns, *compute(codec(), batch[source])], schema.names)
 
     return frame.toDF(*plain_names).mapInArrow(extend, schema)

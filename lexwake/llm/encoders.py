@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import json
+import string
 import unicodedata
-from collections.abc import Callable
-from itertools import chain, islice
+from collections.abc import Callable, Iterable
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -18,8 +19,8 @@ from tokenizers import Tokenizer
 from lexwake.llm.batches import as_bytes, from_bytes, offsets_of
 from lexwake.llm.bpe_merges import MergeTable
 
-CACHED_CHUNKS = 600_000
-CACHED_CHUNK_LENGTH = 24
+CACHE_BYTES = 32 * 2**20
+ENCODED_AT_ONCE = 4 * 2**20
 
 # The split patterns of the two supported layouts: spaces lead words, or word ends are marked.
 LEADING_SPACE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -75,44 +76,55 @@ def word_pattern(spec: dict) -> str:
     raise ValueError("only byte-level BPE with leading spaces or marked word ends is supported")
 
 
+def _byte_class(members: Iterable[int]) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
+
+
 class Encoder:
     """Cuts texts into chunks that encode independently, and encodes each distinct chunk once.
 
-    A chunk starts at a space that no white space follows, which no word of the supported layouts
-    reaches across. Up to ``CACHED_CHUNKS`` short chunks are remembered between batches.
+    A chunk starts at a space that no white space follows, or at punctuation after a letter; no word
+    of the supported layouts reaches across either. About ``CACHE_BYTES`` of chunks and their ids
+    are remembered between batches.
     """
 
     def __init__(self, definition: str) -> None:
         self.library = Tokenizer.from_str(definition)
         self.library.no_truncation()
         self.library.no_padding()
-        self._cache: dict[str, bytes] = {}
+        added = "".join(token.content for token in self.library.get_added_tokens_decoder().values())
+        self._is_punctuation = _byte_class(set(string.punctuation.encode()) - set(added.encode()))
+        self._is_letter = _byte_class(string.ascii_letters.encode())
+        self._may_be_space = _byte_class(_SPACE_LEADS)
+        self._known = pa.array([], pa.string())
+        self._known_ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each whole text, without special tokens around it. Null counts as empty."""
         data, offsets = as_bytes(texts.fill_null(""))
         spaces = np.flatnonzero(data[:-1] == 0x20)
+        marks = np.flatnonzero(self._is_punctuation.take(data[1:])) + 1
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[offsets] = is_cut[spaces[~np.isin(data[spaces + 1], _SPACE_LEADS)]] = True
+        is_cut[spaces] = ~self._may_be_space[data[spaces + 1]]
+        is_cut[marks] = self._is_letter[data[marks - 1]]
+        is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = from_bytes(data, cuts, pa.string()).dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = self._recall_or_encode(distinct).take(chunks.indices)
+        encoded = self._recall_or_encode(chunks.dictionary).take(chunks.indices)
         ends = encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
         return _id_lists(encoded.values.to_numpy(), ends)
 
-    def _recall_or_encode(self, chunks: list[str]) -> pa.ListArray:
-        packed = list(map(self._cache.get, chunks))
-        unknown = [at for at, ids in enumerate(packed) if ids is None]
-        ids, offsets = self._encode_chunks([chunks[at] for at in unknown])
-        found = from_bytes(ids.astype(np.int32), 4 * offsets, pa.binary())
-        for at, value in zip(unknown, found.to_numpy(zero_copy_only=False)):
-            packed[at] = value
-        short = (at for at in unknown if len(chunks[at]) <= CACHED_CHUNK_LENGTH)
-        for at in islice(short, CACHED_CHUNKS - len(self._cache)):
-            self._cache[chunks[at]] = packed[at]
-        all_ids = np.frombuffer(b"".join(packed), np.int32)
-        return _id_lists(all_ids, offsets_of(_lengths(packed)) // 4)
+    def _recall_or_encode(self, chunks: pa.Array) -> pa.ListArray:
+        in_batch = pc.index_in(self._known, chunks)
+        recalled = in_batch.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(chunks)), recalled)
+        fresh = chunks.take(unknown)
+        fresh_ids = _id_lists(*self._encode_chunks(fresh.to_numpy(zero_copy_only=False).tolist()))
+        ids = pa.concat_arrays([self._known_ids.filter(in_batch.is_valid()), fresh_ids])
+        if self._known.nbytes + self._known_ids.nbytes < CACHE_BYTES:
+            self._known = pa.concat_arrays([self._known, fresh])
+            self._known_ids = pa.concat_arrays([self._known_ids, fresh_ids])
+        return ids.take(np.argsort(np.concatenate([recalled, unknown])))
 
     def _encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all chunks end to end, and the offsets that divide them."""
@@ -160,10 +172,8 @@ class RankArrayEncoder(Encoder):
 
         self._restores_bytes = spec["decoder"] is not None
         byte_of = {ord(symbol): byte for byte, symbol in enumerate(byte_alphabet())}
-        spellings = {
-            number: token.translate(byte_of).encode("latin-1") if spec["decoder"] else token.encode()
-            for token, number in vocabulary.items()
-        }
+        table, charset = (byte_of, "latin-1") if self._restores_bytes else ({}, "utf-8")
+        spellings = {number: x.translate(table).encode(charset) for x, number in vocabulary.items()}
         spellings |= {number: token.encode() for token, number in self._added.items()}
         self._spellings = pa.array(map(spellings.get, range(max(spellings) + 1)), pa.binary())
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lexwake.llm.batches import bounded, offsets_of
 from lexwake.llm.documents import ROW_KEY, keyed_texts
-from lexwake.llm.encoders import LibraryEncoder, ship_encoder
+from lexwake.llm.encoders import ENCODED_AT_ONCE, LibraryEncoder, ship_encoder
 from lexwake.llm.steps import releasing_shuffles
 from lexwake.scaling.joins import broadcast_if_small
 
@@ -64,7 +64,7 @@ def write_token_files(
 
     def encode_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for batch in bounded(batches, "text"):
+        for batch in bounded(batches, "text", ENCODED_AT_ONCE):
             encoded = encoder().encode(batch["text"])
             ids = np.insert(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:], end_id)
             offsets = offsets_of(encoded.value_lengths().to_numpy() + 1)
