@@ -1,6 +1,6 @@
 """Token ids as Parquet files that a training loader can read selectively.
 
-Read in the order of their names, the files hold one stream of ids in ascending ``doc_id`` order.
+Read in the order of their numbers, the files hold one stream of ids in ascending ``doc_id`` order.
 Each row is a document: ``doc_id``, ``file_offset`` (the ids before it in its file), ``n_tokens``
 and the list ``token_ids``. The first three can be read without touching an id. As the rows are
 sorted, row group statistics and page indexes narrow a read by id or position to a few pages.
@@ -91,7 +91,7 @@ def _rows(spark: SparkSession, path: str) -> DataFrame:
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, file_tokens, file_start)``: each file's place in the stream. Reads no ids."""
     totals = _rows(spark, path).groupBy("file_name").agg(F.sum("n_tokens").alias("file_tokens"))
-    through = F.sum("file_tokens").over(Window.orderBy("file_name"))
+    through = F.sum("file_tokens").over(Window.orderBy(F.length("file_name"), "file_name"))
     return totals.withColumn("file_start", through - F.col("file_tokens"))
 
 
