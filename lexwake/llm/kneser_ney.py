@@ -77,11 +77,9 @@ def count_floor(counted: DataFrame, max_rows: int) -> int:
 
     Only the histogram is collected, which has at most the square root of twice the total count.
     """
-    for n, n_rows in sorted(counted.groupBy("n").count().collect(), reverse=True):
-        max_rows -= n_rows
-        if max_rows < 0:
-            return max(2, n + 1)
-    return 2
+    histogram = counted.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    too_many = np.cumsum(histogram["count"].to_numpy()) > max_rows
+    return int(histogram["n"].to_numpy()[too_many].max(initial=1)) + 1
 
 
 def discounts(counts_of_counts: Sequence[int]) -> list[float]:
