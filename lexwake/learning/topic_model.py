@@ -34,9 +34,10 @@ def train(documents: DataFrame, n_topics: int, iterations: int, seed: int) -> Pi
         optimizer="em",
         maxIter=iterations,
         seed=seed,
-        # Just above 1, the least allowed: a document has few topics, and a topic few terms.
-        docConcentration=[1.1],
-        topicConcentration=1.05,
+        # Just above 1, the least allowed: a document has few topics.
+        docConcentration=[1.01],
+        # Enough smoothing that the many rare terms do not tie documents to their first topic.
+        topicConcentration=1.2,
     )
     learned = allocation.fit(counter.transform(documents)).toLocal()
     return PipelineModel([counter, learned.setTopicDistributionCol("mixture").setSeed(seed)])
