@@ -63,7 +63,8 @@ def test_files_in_a_folder_become_deliveries(spark, tmp_path):
     (tmp_path / "a.csv").write_text("\ufeff" + csv_text([report()]))
     os.utime(tmp_path / "a.csv", (86400, 86400))
     found = deliveries.read_deliveries(spark, str(tmp_path))
-    assert_rows(found.select("file_name", "delivered_at"), [("a.csv", datetime(1970, 1, 2))])
+    expected = (f"file:{tmp_path}/a.csv", datetime(1970, 1, 2))
+    assert_rows(found.select("file_name", "delivered_at"), [expected])
     assert_rows(deliveries.delivered_reports(found).drop("delivery_id"), [report()])
 
 
