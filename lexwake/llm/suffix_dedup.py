@@ -46,7 +46,10 @@ class Runs(NamedTuple):
 
 
 def _anchor_runs(data: np.ndarray, offsets: np.ndarray, min_bytes: int, anchor_bytes: int) -> Runs:
-    """Periodic text has the same anchor at many places in a row; those make one run."""
+    """Periodic text has the same anchor at many places in a row.
+
+    Those are taken in runs about as long as in other text, which then mostly equal each other.
+    """
     text = HashedText(data, min_bytes)
     places = text.anchors(anchor_bytes)
     is_bound = np.concatenate([[True], places[1:] != places[:-1], [True]])
@@ -57,6 +60,8 @@ def _anchor_runs(data: np.ndarray, offsets: np.ndarray, min_bytes: int, anchor_b
     row, first, end = row[within_row], bounds[:-1][within_row], bounds[1:][within_row]
     anchor = text.hashes(places[first], anchor_bytes).view(np.int64)
     head, tail = equal_runs(row, anchor)
+    advance = places[first] - np.repeat(places[first[head]], tail - head)
+    head, tail = equal_runs(row, anchor, advance // (min_bytes - anchor_bytes + 1))
     return Runs(row[head], first[head], end[tail - 1] - first[head], anchor[head], tail - head)
 
 
@@ -79,18 +84,18 @@ def _stretches(texts: DataFrame, min_bytes: int) -> DataFrame:
     return texts.select(*ROW_KEY, F.inline(F.flatten(by_span)))
 
 
-def _span_lists(spans: DataFrame) -> DataFrame:
-    """Per document, the sorted list ``spans`` with those that touch or overlap made one."""
-    in_order = Window.partitionBy(*ROW_KEY).orderBy("start", "end")
+def _span_lists(spans: DataFrame, keys: Sequence[str] = ROW_KEY) -> DataFrame:
+    """Per key, the sorted list ``spans`` with those that touch or overlap made one."""
+    in_order = Window.partitionBy(*keys).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.select(*ROW_KEY, "start", "end")
+        spans.select(*keys, "start", "end")
         .distinct()
         .withColumn("is_apart", F.col("start") > reached)
         .withColumn("island", F.count_if("is_apart").over(in_order))
-        .groupBy(*ROW_KEY, "island")
+        .groupBy(*keys, "island")
         .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
-        .groupBy(*ROW_KEY)
+        .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("span")).alias("spans"))
     )
 
@@ -193,9 +198,10 @@ def _repeated_windows(
         again = again.withColumn("start", F.lit(0).cast("long"))
         finer = _repeated_windows(again, ["owner"], min_bytes, slack // 6, bucket_windows)
         found = found.unionByName(finer)
-    start, end = ((F.col("start") + F.col(name)) for name in ("first", "beyond"))
-    in_pieces = pieces.join(found.toDF("piece", "first", "beyond"), "piece")
-    return in_pieces.select(*keys, start.alias("start"), end.alias("end"))
+    by_piece = splittable(_span_lists(found, ["owner"]).toDF("piece", "spans"))
+    in_pieces = pieces.join(by_piece, "piece")
+    start, end = ((F.col("start") + F.col("span")[name]).alias(name) for name in ("start", "end"))
+    return in_pieces.withColumn("span", F.explode("spans")).select(*keys, start, end)
 
 
 def repeated_spans(
