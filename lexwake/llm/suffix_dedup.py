@@ -187,9 +187,10 @@ def _repeated_windows(
             F.sum("copies").alias("copies")
         )
     )
-    n_windows = F.sum(F.length("bytes") - min_bytes + 1).alias("n_windows")
-    sizes = distinct.groupBy("bucket").agg(n_windows)
-    too_large = (F.col("n_windows") > bucket_windows) & F.lit(slack > 0)
+    # A piece with few windows still has all its bytes hashed, eight for the cost of a window.
+    load = F.greatest(F.length("bytes") - min_bytes + 1, F.length("bytes") / 8)
+    sizes = distinct.groupBy("bucket").agg(F.sum(load).alias("load"))
+    too_large = (F.col("load") > bucket_windows) & F.lit(slack > 0)
     crowded, n_crowded = store_and_measure(sizes.where(too_large), F.count("*"))
 
     found = _sort_buckets(distinct.join(crowded, "bucket", "left_anti"), min_bytes, anchor_bytes)
