@@ -4,9 +4,11 @@ Equal texts become one *node*. Nodes that agree in a band of their signatures sh
 are candidates for a link. The pairs of a bucket are never listed. Its members meet in *tiles* of
 bounded size, and a tile gives back only the links that join two components.
 
-A first pass puts each node into one tile, with the least node that it shares a bucket with. That
-connects nearly every group, however large, in linear work. A second pass takes the buckets that
-still hold several components, and compares whatever is outside the largest with all members.
+A first pass puts each node into one tile with its *pivot*, the least node that it shares a bucket
+with. That connects nearly every group, however large, in linear work. A second pass takes the
+buckets that still hold several components and pools the overlapping ones into *crowds*, so that two
+nodes meet once and not in every band. Whatever lies outside a crowd's largest component is compared
+with all its members. That is quadratic only for many texts that all just fail to be linked.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from lexwake.scaling.frames import spread
 from lexwake.scaling.graphs import component_stars
 from lexwake.scaling.joins import splittable
 
+FOLLOWERS_PER_TILE = 32
 BLOCK_NODES = 128
 BLOCK_BYTES = 4 * 2**20
 
@@ -52,12 +55,12 @@ def _sketches(docs: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _shared_buckets(nodes: DataFrame, minhash: MinHash) -> DataFrame:
-    """``(bucket, node, n_bytes, pivot)`` for buckets of several nodes; the pivot is the least."""
+    """``(bucket, node, pivot)`` for buckets of several nodes, with the least of them as pivot."""
     bands = [
         F.xxhash64(F.lit(band), F.substring("signature", band * minhash.rows + 1, minhash.rows))
         for band in range(minhash.bands)
     ]
-    members = nodes.select(F.explode(F.array(*bands)).alias("bucket"), "node", "n_bytes")
+    members = nodes.select(F.explode(F.array(*bands)).alias("bucket"), "node")
     buckets = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
     return members.join(splittable(buckets.where(F.col("n") > 1).drop("n")), "bucket")
 
@@ -71,18 +74,17 @@ def _block(n_blocks: str) -> Column:
     return F.pmod(F.hash("node"), F.col(n_blocks))
 
 
-def _every_block(n_blocks: str) -> Column:
-    return F.sequence(F.lit(0), F.col(n_blocks) - 1)
+def _every_block(n_blocks: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), n_blocks - 1))
 
 
-def _pivot_tiles(members: DataFrame, block_nodes: int) -> DataFrame:
+def _pivot_tiles(candidates: DataFrame, block_nodes: int) -> DataFrame:
     """Tiles ``(tile, node, component, seeks, is_sought)`` of a pivot and some of its followers."""
-    followers = members.groupBy("node", "n_bytes").agg(F.min("pivot").alias("pivot"))
-    followers = followers.where(F.col("node") != F.col("pivot"))
+    followers = candidates.where(F.col("node") != F.col("pivot"))
     n_blocks = _n_blocks(F.count("*"), F.sum("n_bytes"), block_nodes).alias("n_blocks")
     pivots = followers.groupBy("pivot").agg(n_blocks)
     seats = followers.join(splittable(pivots), "pivot").select("pivot", "node", _block("n_blocks"))
-    heads = pivots.select("pivot", "pivot", F.explode(_every_block("n_blocks")))
+    heads = pivots.select("pivot", "pivot", _every_block(F.col("n_blocks")))
     return (
         seats.union(heads)
         .toDF("pivot", "node", "block")
@@ -91,36 +93,42 @@ def _pivot_tiles(members: DataFrame, block_nodes: int) -> DataFrame:
     )
 
 
-def _stray_tiles(members: DataFrame, block_nodes: int) -> DataFrame:
-    """Tiles in which every node outside its bucket's largest component seeks every member."""
+def _crowds(members: DataFrame) -> DataFrame:
+    """``(crowd, node, component, n_bytes)``: buckets of several components, by least pivot."""
+    is_open = (F.min("component") != F.max("component")).alias("is_open")
+    buckets = members.groupBy("bucket").agg(F.min("pivot").alias("crowd"), is_open)
+    pooled = members.join(splittable(buckets.where("is_open")), "bucket")
+    return pooled.select("crowd", "node", "component", "n_bytes").distinct()
+
+
+def _stray_tiles(crowds: DataFrame, block_nodes: int) -> DataFrame:
+    """Tiles of two blocks, in which a node outside the largest component meets every other once.
+
+    The blocks of those strays are numbered first, and in a tile the lesser block seeks the greater.
+    """
     largest = F.max(F.struct("n_nodes", "n_bytes", "component"))
-    n_nodes, n_bytes = F.sum("n_nodes"), F.sum("n_bytes")
-    strays = n_nodes - largest["n_nodes"], n_bytes - largest["n_bytes"]
-    open_buckets = (
-        members.groupBy("bucket", "component")
-        .agg(F.count("*").alias("n_nodes"), n_bytes.alias("n_bytes"))
-        .groupBy("bucket")
+    n_strays, stray_bytes = (F.sum(name) - largest[name] for name in ("n_nodes", "n_bytes"))
+    layouts = (
+        crowds.groupBy("crowd", "component")
+        .agg(F.count("*").alias("n_nodes"), F.sum("n_bytes").alias("n_bytes"))
+        .groupBy("crowd")
         .agg(
             largest["component"].alias("largest"),
-            _n_blocks(*strays, block_nodes).alias("n_rows"),
-            _n_blocks(n_nodes, n_bytes, block_nodes).alias("n_columns"),
+            _n_blocks(n_strays, stray_bytes, block_nodes).alias("n_outer"),
+            _n_blocks(largest["n_nodes"], largest["n_bytes"], block_nodes).alias("n_inner"),
         )
-        .where(F.col("n_rows") > 0)
     )
-    is_stray = F.col("component") != F.col("largest")
-
-    def seat(row: Column, column: Column) -> Column:
-        return F.struct(
-            F.xxhash64("bucket", row, column).alias("tile"),
-            (is_stray & (row == _block("n_rows"))).alias("seeks"),
-            (column == _block("n_columns")).alias("is_sought"),
-        )
-
-    sought = F.transform(_every_block("n_rows"), lambda row: seat(row, _block("n_columns")))
-    seeking = F.transform(_every_block("n_columns"), lambda column: seat(_block("n_rows"), column))
-    seeking_only = F.filter(seeking, lambda x: x["seeks"] & ~x["is_sought"])
-    seated = members.join(splittable(open_buckets), "bucket")
-    return seated.select("node", "component", F.inline(F.concat(sought, seeking_only)))
+    is_stray, n_outer = F.col("component") != F.col("largest"), F.col("n_outer")
+    own = F.when(is_stray, _block("n_outer")).otherwise(n_outer + _block("n_inner"))
+    n_met = F.when(is_stray, n_outer + F.col("n_inner")).otherwise(n_outer)
+    seated = crowds.join(splittable(layouts), "crowd").withColumn("met", _every_block(n_met))
+    return seated.select(
+        F.xxhash64("crowd", F.least(own, "met"), F.greatest(own, "met")).alias("tile"),
+        "node",
+        "component",
+        (own <= F.col("met")).alias("seeks"),
+        (own >= F.col("met")).alias("is_sought"),
+    )
 
 
 def _spanning_links(tiles: pa.RecordBatch, minhash: MinHash) -> Iterator[tuple[int, int]]:
@@ -172,8 +180,8 @@ def near_duplicate_groups(
     """Per row: the ``ROW_KEY``, ``n_shingles``, ``component_id`` and ``is_first``.
 
     ``component_id`` is the least id that can be reached over links, and ``is_first`` marks the
-    document that has it. Every link is confirmed on the full sets; :class:`MinHash` gives the chance
-    of missing one. ``block_nodes`` bounds the tiles and does not change the result.
+    document that has it. Every link is confirmed on the full sets; :class:`MinHash` gives the
+    chance of missing one. ``block_nodes`` bounds the tiles and does not change the result.
 
     A null text or one without words has no shingles and no links. Rows that share an id but not a
     text are different documents, and a hash of the text decides which is first. A null id counts
@@ -186,12 +194,16 @@ def near_duplicate_groups(
         .agg(F.min("doc_id").alias("doc_id"))
         .withColumn("node", F.monotonically_increasing_id())
     ).withColumn("component", F.col("node"))
-    members = store(_shared_buckets(nodes, minhash)).withColumn("component", F.col("node"))
-    candidates = join_on(keyed_texts(docs), nodes.join(members, "node", "left_semi"), ROW_KEY)
-    texts = store(candidates.select("node", "signature", "text").distinct())
-
-    first_pass = _connect(_pivot_tiles(members, block_nodes), texts, minhash)
-    second_pass = _connect(_stray_tiles(_merged(members, first_pass), block_nodes), texts, minhash)
+    members = store(_shared_buckets(nodes, minhash))
+    candidates = nodes.join(members.groupBy("node").agg(F.min("pivot").alias("pivot")), "node")
+    candidates = join_on(keyed_texts(docs), candidates, ROW_KEY).drop("digest", *ROW_KEY)
+    candidates = store(candidates.distinct())
+    texts = candidates.select("node", "signature", "text")
+
+    first_tiles = _pivot_tiles(candidates, min(block_nodes, FOLLOWERS_PER_TILE))
+    first_pass = _connect(first_tiles, texts, minhash)
+    crowds = _crowds(members.drop("pivot").join(_merged(candidates, first_pass), "node"))
+    second_pass = _connect(_stray_tiles(store(crowds), block_nodes), texts, minhash)
     nodes = _merged(_merged(nodes.select("digest", *ROW_KEY, "component"), first_pass), second_pass)
 
     seniority = F.struct(F.col("doc_id").isNull().alias("is_last"), *ROW_KEY)
