@@ -14,20 +14,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexwake.llm.batches import as_bytes, bounded, equal_runs, from_bytes, offsets_of, scramble
+from lexwake.llm.batches import bounded, equal_runs, offsets_of, scramble
 from lexwake.llm.documents import ROW_KEY, keyed_texts
-from lexwake.llm.kneser_ney import (
-    RARE,
-    TEXT_BLOCK_BYTES,
-    WEIGHT_UNIT,
-    LanguageModel,
-    NGrams,
-    count_floor,
-)
+from lexwake.llm.kneser_ney import RARE, TEXT_BLOCK_BYTES, WEIGHT_UNIT, LanguageModel, count_floor
 
 BROADCAST_GRAMS = 1_000_000
 SHARD_GRAMS = 1_500_000
@@ -50,26 +44,24 @@ class WeightTable:
         return self._weights[at], at < 0
 
 
-def _gram_bytes(ngrams: NGrams) -> int:
-    return math.ceil(ngrams.order * ngrams.word_bits / 8)
+def _pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Groups of integers, each compressed with its bytes ordered by significance."""
+    groups = np.split(values.astype("<i8").view(np.uint8).reshape(-1, 8), offsets[1:-1])
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([compress(group.T.tobytes()) for group in groups], pa.binary())
 
 
-def _pack(values: np.ndarray, offsets: np.ndarray, width: int) -> pa.Array:
-    """Groups of integers as byte strings, with the low ``width`` bytes of each."""
-    low = values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width]
-    return from_bytes(np.ascontiguousarray(low), offsets * width, pa.binary())
-
-
-def _unpack(packed: pa.Array, width: int) -> np.ndarray:
-    low = as_bytes(packed)[0].reshape(-1, width)
-    return np.pad(low, [(0, 0), (0, 8 - width)]).view("<i8").ravel()
+def _unpack(packed: pa.Array) -> np.ndarray:
+    groups = map(zstandard.ZstdDecompressor().decompress, packed.to_pylist())
+    planes = [np.frombuffer(group, np.uint8).reshape(8, -1) for group in [b"", *groups]]
+    return np.ascontiguousarray(np.hstack(planes).T).view("<i8").ravel()
 
 
 def _shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
     return ((scramble(keys) >> 32) * np.uint64(n_shards) >> 32).astype(np.int32)
 
 
-def _model_parcels(weights: DataFrame, width: int, n_shards: int) -> DataFrame:
+def _model_parcels(weights: DataFrame, n_shards: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shards = _shard_of(batch["gram"].to_numpy(), n_shards)
@@ -78,8 +70,8 @@ def _model_parcels(weights: DataFrame, width: int, n_shards: int) -> DataFrame:
             offsets = offsets_of(ends - starts)
             parcels = {
                 "shard": shards[order[starts]],
-                "grams": _pack(batch["gram"].to_numpy()[order], offsets, width),
-                "weights": _pack(batch["weight"].to_numpy()[order], offsets, 4),
+                "grams": _pack(batch["gram"].to_numpy()[order], offsets),
+                "weights": _pack(batch["weight"].to_numpy()[order], offsets),
             }
             yield pa.record_batch(parcels)
 
@@ -128,7 +120,7 @@ def _document_parcels(
             heads = np.append(equal_runs(shards)[0], len(shards)).astype(np.int32)
             parcels = {
                 "shard": shards[heads[:-1]],
-                "grams": _pack(grams, offsets_of(ends - starts)[heads], _gram_bytes(ngrams)),
+                "grams": _pack(grams, offsets_of(ends - starts)[heads]),
                 "weights": pa.nulls(len(heads) - 1, pa.binary()),
                 "docs": pa.ListArray.from_arrays(heads, pa.record_batch(visits).to_struct_array()),
             }
@@ -137,7 +129,7 @@ def _document_parcels(
     return keyed_texts(docs).mapInArrow(send, _PARCEL)
 
 
-def _join_in_shards(parcels: DataFrame, width: int, n_shards: int) -> DataFrame:
+def _join_in_shards(parcels: DataFrame, n_shards: int) -> DataFrame:
     """Each document's partial score from each shard that it visits."""
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,12 +138,11 @@ def _join_in_shards(parcels: DataFrame, width: int, n_shards: int) -> DataFrame:
             n_model = batch["docs"].null_count
             model, asking = batch.slice(0, n_model), batch.slice(n_model)
             if table is None:
-                weights = _unpack(model["weights"], 4).astype(np.int32)
-                model_parts.append((_unpack(model["grams"], width), weights))
+                model_parts.append((_unpack(model["grams"]), _unpack(model["weights"])))
             if asking.num_rows:
                 table = table or WeightTable(*map(np.concatenate, zip(*model_parts)))
                 *key, n_tokens, so_far, n_grams = asking["docs"].flatten().flatten()
-                found = table.find(_unpack(asking["grams"], width))[0]
+                found = table.find(_unpack(asking["grams"]))[0]
                 weight = np.add.reduceat(found, offsets_of(n_grams.to_numpy())[:-1])
                 scores = [*key, n_tokens, so_far.to_numpy() + weight]
                 yield pa.record_batch(scores, [*ROW_KEY, "n_tokens", "weight"])
@@ -179,14 +170,13 @@ def perplexities(
     frequent = context.broadcast([column.to_numpy() for column in frequent.columns])
 
     n_shards = max(math.ceil(model.size / shard_grams), context.defaultParallelism)
-    width = _gram_bytes(model.ngrams)
     parcels = _document_parcels(docs, model, frequent, n_shards).unionByName(
-        _model_parcels(model.weights.where(is_sharded), width, n_shards), allowMissingColumns=True
+        _model_parcels(model.weights.where(is_sharded), n_shards), allowMissingColumns=True
     )
     n_words = F.max("n_tokens") - 1
     perplexity = F.exp(-WEIGHT_UNIT * (F.sum("weight") / F.sum("n_tokens")))
     return (
-        _join_in_shards(parcels, width, n_shards)
+        _join_in_shards(parcels, n_shards)
         .groupBy(*ROW_KEY)
         .agg(n_words.alias("n_words"), F.when(n_words > 0, perplexity).alias("perplexity"))
     )
