@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexwake.llm.documents import ROW_KEY, join_on, row_key, unwrapped, wrapped
@@ -23,17 +23,24 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _thresholds(scores: DataFrame, quantile: float) -> DataFrame:
-    """``(lang, threshold)``, from a histogram of all scores with bins 0.1% wide."""
-    language = Window.partitionBy("lang")
-    reaches = F.sum("n").over(language.orderBy("bin")) / F.sum("n").over(language) >= quantile
+    """``(lang, threshold)``, from a histogram of all scores with bins 0.1% wide.
+
+    A histogram has a few thousand bins however many documents the language has.
+    """
+
+    def climb(state: Column, entry: Column) -> Column:
+        further = F.struct((state["n"] + entry["n"]).alias("n"), entry["top"].alias("top"))
+        return F.when(state["n"] / F.col("n_all") < quantile, further).otherwise(state)
+
+    bottom = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("top"))
+    histogram = F.sort_array(F.collect_list(F.struct("top", "n")))
     return (
         scores.where(F.col("perplexity").isNotNull())
-        .groupBy("lang", F.floor(F.log("perplexity") * BINS_PER_NAT).alias("bin"))
-        .agg(F.count("*").alias("n"), F.max("perplexity").alias("greatest"))
-        .withColumn("reaches", reaches)
-        .where("reaches")
+        .groupBy("lang", F.floor(F.log("perplexity") * BINS_PER_NAT))
+        .agg(F.count("*").alias("n"), F.max("perplexity").alias("top"))
         .groupBy("lang")
-        .agg(F.min("greatest").alias("threshold"))
+        .agg(F.sum("n").alias("n_all"), histogram.alias("histogram"))
+        .select("lang", F.aggregate("histogram", bottom, climb)["top"].alias("threshold"))
     )
 
 
