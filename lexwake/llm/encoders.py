@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import string
 import unicodedata
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 
@@ -32,15 +32,13 @@ MARKED_END_NORMALIZERS = [
 ]
 # The bytes with which a white-space character can begin in UTF-8.
 _SPACE_LEADS = [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3]
+_LETTER, _PUNCTUATION, _MAYBE_SPACE = 1, 2, 3
+_ID_BYTES = 4
 # Scripts on which all Unicode versions in use agree: Latin, Greek, Cyrillic, common punctuation,
 # kana, the basic CJK ideographs and Hangul syllables.
 _SETTLED = r"\x00-\u02ff\u0386-\u04ff\u2010-\u205e\u3041-\u30ff\u4e00-\u9fa5\uac00-\ud7a3"
 
 
-def _id_lists(ids: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32, copy=False))
-
-
 def _lengths(items: list) -> np.ndarray:
     return np.fromiter(map(len, items), np.int64, len(items))
 
@@ -76,8 +74,13 @@ def word_pattern(spec: dict) -> str:
     raise ValueError("only byte-level BPE with leading spaces or marked word ends is supported")
 
 
-def _byte_class(members: Iterable[int]) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))
+def _byte_kinds(reserved: str) -> bytes:
+    """A table of the kind of each byte. Punctuation inside an added token is ``reserved``."""
+    kinds = np.zeros(256, np.uint8)
+    kinds[list(set(string.punctuation.encode()) - set(reserved.encode()))] = _PUNCTUATION
+    kinds[list(string.ascii_letters.encode())] = _LETTER
+    kinds[_SPACE_LEADS] = _MAYBE_SPACE
+    return kinds.tobytes()
 
 
 class Encoder:
@@ -93,33 +96,31 @@ class Encoder:
         self.library.no_truncation()
         self.library.no_padding()
         added = "".join(token.content for token in self.library.get_added_tokens_decoder().values())
-        self._is_punctuation = _byte_class(set(string.punctuation.encode()) - set(added.encode()))
-        self._is_letter = _byte_class(string.ascii_letters.encode())
-        self._may_be_space = _byte_class(_SPACE_LEADS)
-        self._known = pa.array([], pa.string())
-        self._known_ids = pa.array([], pa.list_(pa.int32()))
+        self._byte_kinds = _byte_kinds(added)
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each whole text, without special tokens around it. Null counts as empty."""
         data, offsets = as_bytes(texts.fill_null(""))
-        spaces = np.flatnonzero(data[:-1] == 0x20)
-        marks = np.flatnonzero(self._is_punctuation.take(data[1:])) + 1
+        kinds = np.frombuffer(data.tobytes().translate(self._byte_kinds), np.uint8)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces] = ~self._may_be_space[data[spaces + 1]]
-        is_cut[marks] = self._is_letter[data[marks - 1]]
+        is_cut[:-2] = (data[:-1] == 0x20) & (kinds[1:] != _MAYBE_SPACE)
+        is_cut[1:-1] |= (kinds[:-1] == _LETTER) & (kinds[1:] == _PUNCTUATION)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = from_bytes(data, cuts, pa.string()).dictionary_encode()
-        encoded = self._recall_or_encode(chunks.dictionary).take(chunks.indices)
-        ends = encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
-        return _id_lists(encoded.values.to_numpy(), ends)
+        packed, ends = as_bytes(self._recall_or_encode(chunks.dictionary).take(chunks.indices))
+        ends = ends[np.searchsorted(cuts, offsets)] // _ID_BYTES
+        return pa.ListArray.from_arrays(ends.astype(np.int32), packed.view(np.int32))
 
-    def _recall_or_encode(self, chunks: pa.Array) -> pa.ListArray:
+    def _recall_or_encode(self, chunks: pa.Array) -> pa.Array:
+        """The ids of each chunk, as the bytes of 32-bit integers."""
         in_batch = pc.index_in(self._known, chunks)
         recalled = in_batch.drop_null().to_numpy()
         unknown = np.delete(np.arange(len(chunks)), recalled)
         fresh = chunks.take(unknown)
-        fresh_ids = _id_lists(*self._encode_chunks(fresh.to_numpy(zero_copy_only=False).tolist()))
+        found, offsets = self._encode_chunks(fresh.to_numpy(zero_copy_only=False).tolist())
+        fresh_ids = from_bytes(found, _ID_BYTES * offsets, pa.binary())
         ids = pa.concat_arrays([self._known_ids.filter(in_batch.is_valid()), fresh_ids])
         if self._known.nbytes + self._known_ids.nbytes < CACHE_BYTES:
             self._known = pa.concat_arrays([self._known, fresh])
@@ -127,14 +128,14 @@ class Encoder:
         return ids.take(np.argsort(np.concatenate([recalled, unknown])))
 
     def _encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all chunks end to end, and the offsets that divide them."""
+        """The 32-bit ids of all chunks end to end, and the offsets that divide them."""
         raise NotImplementedError
 
 
 class LibraryEncoder(Encoder):
     """Has the ``tokenizers`` library encode the chunks."""
 
-    CHUNKS_PER_CALL = 256
+    CHUNKS_PER_CALL = 1024
 
     def _encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids: list[int] = []

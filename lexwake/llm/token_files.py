@@ -11,6 +11,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -109,11 +110,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 def read_checksums(spark: SparkSession, path: str) -> DataFrame:
     """``(doc_id, start, n_tokens, ids_crc32)``, over the ids as little-endian 32-bit integers."""
 
-    @F.arrow_udf("long")
-    def crc32(id_lists: pa.Array) -> pa.Array:
-        ids = id_lists.values.to_numpy().view(np.uint32).astype("<u4", copy=False)
-        ends = id_lists.offsets.to_pylist()
-        return pa.array([zlib.crc32(ids[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
+    def with_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["token_ids"].values.to_numpy().view(np.uint32).astype("<u4", copy=False)
+            sums = [zlib.crc32(ids[a:b]) for a, b in pairwise(batch["token_ids"].offsets.tolist())]
+            yield batch.drop_columns("token_ids").append_column("ids_crc32", pa.array(sums))
 
-    checksum = crc32("token_ids").alias("ids_crc32")
-    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", checksum)
+    schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
+    return read_token_files(spark, path).mapInArrow(with_checksums, schema)
