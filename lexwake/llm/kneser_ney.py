@@ -1,7 +1,7 @@
 """An interpolated modified Kneser-Ney word model (Chen and Goodman, 1998), estimated in Spark.
 
-A text is one sequence of words as written, padded with start marks and closed by an end mark. Word
-ids are packed into one integer per n-gram, the last word lowest, so no two n-grams can collide.
+A text is one sequence of words as written, padded with start marks and closed by an end mark. Words
+and n-grams are known by 64-bit hashes, so there is no vocabulary to collect, limit or broadcast.
 
 The model is kept as one *weight* per seen n-gram: the log of what it adds to the probability that
 the lower orders give, plus the log of the share that it leaves to them when it is the context. A
@@ -14,72 +14,91 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexwake.llm.batches import bounded, offsets_of, ranges, split_words
-from lexwake.llm.documents import whole_text, words
-from lexwake.llm.steps import store, store_and_measure
+from lexwake.llm.batches import bounded, equal_runs, offsets_of, ranges, split_words
+from lexwake.llm.documents import whole_text
+from lexwake.llm.steps import releasing_shuffles, store_and_measure
 from lexwake.scaling.frames import union_all
-from lexwake.scaling.joins import splittable
+from lexwake.scaling.joins import broadcast_if_small
 
-START, END, RARE, FIRST_WORD = 1, 2, 3, 4
+# The marks hold a space, so no word is spelled like them.
+START, END = map(xxhash.xxh3_64_intdigest, (b"text start", b"text end"))
 WEIGHT_UNIT = 2.0**-20
 TEXT_BLOCK_BYTES = 4 * 2**20
 
 
-@dataclass(frozen=True)
-class NGrams:
-    """Turns texts into packed n-grams. ``vocabulary`` holds an Arrow array of words."""
-
-    order: int
-    word_bits: int
-    vocabulary: Broadcast
-
-    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The longest n-gram that ends at each text's start, words and end; and their offsets."""
-        found, n_words = split_words(texts)
-        known = pc.index_in(found, self.vocabulary.value).fill_null(RARE - FIRST_WORD)
-        offsets = offsets_of(n_words + self.order + 1)
-        ids = np.full(offsets[-1], START)
-        ids[ranges(offsets[:-1] + self.order, n_words)] = known.to_numpy() + FIRST_WORD
-        ids[offsets[1:] - 1] = END
-        ends = ranges(offsets[:-1] + self.order - 1, n_words + 2)
-        grams = sum(ids[ends - back] << back * self.word_bits for back in range(self.order))
-        return grams, offsets_of(n_words + 2)
-
-    def mask(self, n: int) -> int:
-        """The bits of the last ``n`` words."""
-        return (1 << n * self.word_bits) - 1
-
-
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` is ``(gram, n, weight)`` with about ``size`` rows; ``n`` is the n-gram's count.
+    """``weights`` is ``(gram, n, weight)`` with ``size`` rows; ``n`` is the n-gram's count.
 
-    Each predicted token adds ``token_weight``, and each rare word ``rare_weight`` on top.
+    Each predicted token adds ``token_weight``, which is all that an unseen word gets.
     """
 
-    ngrams: NGrams
+    order: int
     weights: DataFrame
     size: int
     token_weight: int
-    rare_weight: int
 
 
-def count_floor(counted: DataFrame, max_rows: int) -> int:
-    """The least ``n`` from 2 on that at most ``max_rows`` rows reach.
+def word_windows(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``order`` words up to each text's start, words and end; and each text's offset.
 
-    Only the histogram is collected, which has at most the square root of twice the total count.
+    A window is a column of the matrix, with the hash of its last word first.
     """
-    histogram = counted.groupBy("n").count().toArrow().sort_by([("n", "descending")])
-    too_many = np.cumsum(histogram["count"].to_numpy()) > max_rows
-    return int(histogram["n"].to_numpy()[too_many].max(initial=1)) + 1
+    found, n_words = split_words(texts)
+    found = found.dictionary_encode()
+    spellings = found.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
+    offsets = offsets_of(n_words + order + 1)
+    padded = np.full(offsets[-1], START, np.uint64)
+    padded[ranges(offsets[:-1] + order, n_words)] = hashes[found.indices.to_numpy()]
+    padded[offsets[1:] - 1] = END
+    ends = ranges(offsets[:-1] + order - 1, n_words + 2)
+    return np.stack([padded[ends - back] for back in range(order)]), offsets_of(n_words + 2)
+
+
+def window_grams(windows: np.ndarray) -> np.ndarray:
+    """The n-grams of the last 1, 2, ... words of each window, by a cyclic polynomial hash."""
+    back = np.arange(len(windows), dtype=np.uint64)[:, None]
+    return np.bitwise_xor.accumulate(windows << back | windows >> (64 - back) % 64).view(np.int64)
+
+
+def gram_of(words: Sequence[str]) -> Column:
+    """The same hash over columns of word hashes, the last word first."""
+    turned = (
+        F.shiftleft(word, back).bitwiseOR(F.shiftrightunsigned(word, (64 - back) % 64))
+        for back, word in enumerate(words)
+    )
+    return reduce(lambda done, more: done.bitwiseXOR(more), turned)
+
+
+def word_columns(order: int) -> list[str]:
+    """The names of an n-gram's words, the last word first."""
+    return [f"word{back}" for back in range(order)]
+
+
+def count_ngrams(docs: DataFrame, order: int) -> DataFrame:
+    """The :func:`word_columns` of each n-gram and its count ``n``, first merged per batch."""
+    names = [*word_columns(order), "n"]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "text", TEXT_BLOCK_BYTES):
+            windows, offsets = word_windows(batch["text"], order)
+            predicted = np.delete(windows, offsets[:-1], axis=1)
+            predicted = predicted[:, np.argsort(window_grams(predicted)[-1])].view(np.int64)
+            starts, ends = equal_runs(*predicted)
+            yield pa.record_batch([*(words[starts] for words in predicted), ends - starts], names)
+
+    texts = docs.select(whole_text().alias("text"))
+    counted = texts.mapInArrow(count, ", ".join(f"{name} long" for name in names))
+    return counted.groupBy(*word_columns(order)).agg(F.sum("n").alias("n"))
 
 
 def discounts(counts_of_counts: Sequence[int]) -> list[float]:
@@ -104,77 +123,55 @@ def _discounted(counts: DataFrame) -> tuple[DataFrame, int]:
     return counts.withColumn("discount", discount), size
 
 
-def _raw_counts(texts: DataFrame, ngrams: NGrams) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text", TEXT_BLOCK_BYTES):
-            grams, offsets = ngrams.of(batch["text"])
-            predicted = np.delete(grams, offsets[:-1])
-            yield pa.record_batch(list(np.unique(predicted, return_counts=True)), ["gram", "n"])
-
-    return texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
 def _fixed_point(weight: Column) -> Column:
     return F.rint(weight / WEIGHT_UNIT).cast("int").alias("weight")
 
 
-def train(trusted: DataFrame, order: int = 2, word_bits: int = 18) -> LanguageModel:
-    """Count every n-gram of every whole ``text`` of ``trusted``, and prune none.
+def _lookup(frame: DataFrame) -> DataFrame:
+    with releasing_shuffles(frame.sparkSession):
+        return broadcast_if_small(frame)
+
+
+def train(trusted: DataFrame, order: int = 2) -> LanguageModel:
+    """Count every word and n-gram of every whole ``text`` of ``trusted``, and prune none.
 
-    The vocabulary is the most frequent words that occur at least twice, fewer than
-    ``2 ** word_bits``; that bounds what is collected and broadcast. All other words form one class,
-    whose probability is shared equally by those seen in it and one more for the unseen.
+    What the single words leave over is shared equally by them and one more for all unseen words.
     A null text is empty, repeated rows count again, and no text at all gives a uniform model.
     """
-    if order < 2 or order * word_bits > 63:
-        raise ValueError("order must be at least 2, and order * word_bits at most 63")
-    texts = trusted.select(whole_text().alias("text"))
-    each_word = texts.select(F.explode(words(F.col("text"))).alias("word"))
-    word_counts = each_word.groupBy("word").agg(F.count("*").alias("n"))
-    word_counts, n_distinct = store_and_measure(word_counts, F.count("*"))
-    frequent = word_counts.where(F.col("n") >= count_floor(word_counts, 2**word_bits - FIRST_WORD))
-    by_frequency = frequent.toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    vocabulary = by_frequency["word"].combine_chunks()
-    ngrams = NGrams(order, word_bits, trusted.sparkSession.sparkContext.broadcast(vocabulary))
+    if order < 2:
+        raise ValueError("order must be at least 2")
+    words = word_columns(order)
 
     # Below the highest order, an n-gram counts the different words that it follows.
-    def suffix(n: int) -> Column:
-        return F.col("gram").bitwiseAND(ngrams.mask(n))
-
     counts, sizes = {}, {}
-    counts[order], sizes[order] = _discounted(_raw_counts(texts, ngrams))
+    counts[order], sizes[order] = _discounted(count_ngrams(trusted, order))
     for n in range(order - 1, 0, -1):
-        continued = counts[n + 1].groupBy(suffix(n).alias("gram")).agg(F.count("*").alias("n"))
+        continued = counts[n + 1].groupBy(*words[:n]).agg(F.count("*").alias("n"))
         counts[n], sizes[n] = _discounted(continued)
 
     total, discounted = counts[1].agg(F.sum("n"), F.sum("discount")).first()
-    uniform = (discounted / total if total else 1.0) / (len(vocabulary) + 2)
+    uniform = (discounted / total if total else 1.0) / (sizes[1] + 1)
     own = (F.col("n") - F.col("discount")) / F.col("total")
     gain = F.log1p(own / F.col("inherited")).alias("weight")
-    level = counts[1].withColumns({"total": F.lit(total or 1), "inherited": F.lit(uniform)})
+    level = counts[1].withColumns(
+        {"gram": gram_of(words[:1]), "total": F.lit(total or 1), "inherited": F.lit(uniform)}
+    )
     lower_weights = []
     for n in range(2, order + 1):
-        # For bigrams both lookups have a row per word of the vocabulary at most.
-        lookup = F.broadcast if n == 2 else splittable
-        grams = counts[n].withColumns(
-            {"context": F.shiftright("gram", word_bits), "suffix": suffix(n - 1)}
-        )
+        parts = {"gram": words[:n], "context": words[1:n], "suffix": words[: n - 1]}
+        grams = counts[n].withColumns({name: gram_of(part) for name, part in parts.items()})
         backoff = (F.sum("discount") / F.sum("n")).alias("backoff")
-        contexts = store(grams.groupBy("context").agg(F.sum("n").alias("total"), backoff))
-        lower = level.select("gram", own + F.col("inherited")).toDF("suffix", "lower")
+        contexts = _lookup(grams.groupBy("context").agg(F.sum("n").alias("total"), backoff))
+        lower = _lookup(level.select("gram", own + F.col("inherited")).toDF("suffix", "lower"))
         lower_weights += [
             level.select("gram", "n", gain),
-            contexts.select("context", F.lit(0), F.log("backoff")).toDF("gram", "n", "weight"),
+            contexts.select("context", "total", F.log("backoff")).toDF("gram", "n", "weight"),
         ]
-        level = grams.join(lookup(contexts), "context").join(lookup(lower), "suffix")
+        level = grams.join(contexts, "context").join(lower, "suffix")
         level = level.withColumn("inherited", F.col("backoff") * F.col("lower"))
 
     summed = union_all(lower_weights).groupBy("gram")
-    summed = store(summed.agg(F.sum("n").alias("n"), _fixed_point(F.sum("weight"))))
-    return LanguageModel(
-        ngrams,
-        summed.unionByName(level.select("gram", "n", _fixed_point(gain))),
-        sum(sizes.values()),
-        token_weight=round(math.log(uniform) / WEIGHT_UNIT),
-        rare_weight=round(-math.log(n_distinct - len(vocabulary) + 1) / WEIGHT_UNIT),
-    )
+    summed = summed.agg(F.max("n").alias("n"), _fixed_point(F.sum("weight")))
+    weights = summed.unionByName(level.select("gram", "n", _fixed_point(gain)))
+    weights, size = store_and_measure(weights, F.count("*"))
+    return LanguageModel(order, weights, size, round(math.log(uniform) / WEIGHT_UNIT))

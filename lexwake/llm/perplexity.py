@@ -1,9 +1,13 @@
 """Per-document perplexity, by a sharded join of the documents' n-grams with a model's.
 
-Single words and a fixed number of the most frequent n-grams are broadcast and scored on the spot,
-which leaves no hot key. All other n-grams, of documents and model alike, go to a shard by their
-hash. They travel in *parcels*, one row per batch and shard, at a few bytes each. A shard loads its
-part of the model and then streams the documents' parcels past it.
+A fixed number of n-grams are broadcast and scored on the spot: those most frequent in the model,
+and those most frequent in the documents, known to the model or not. That leaves no hot key. All
+other n-grams, of documents and model alike, go to a shard by their hash. They travel in *parcels*,
+one row per batch and shard, at eight bytes each. A shard loads its part of the model and then
+streams the documents' parcels past it.
+
+The documents are scored in a few *waves*. Each is stored before the next begins, which bounds both
+the shuffle files on disk and the work that a lost executor takes with it.
 """
 
 from __future__ import annotations
@@ -14,17 +18,30 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexwake.llm.batches import bounded, equal_runs, offsets_of, scramble
+from lexwake.llm.batches import as_bytes, bounded, equal_runs, from_bytes, offsets_of, scramble
 from lexwake.llm.documents import ROW_KEY, keyed_texts
-from lexwake.llm.kneser_ney import RARE, TEXT_BLOCK_BYTES, WEIGHT_UNIT, LanguageModel, count_floor
-
-BROADCAST_GRAMS = 1_000_000
+from lexwake.llm.kneser_ney import (
+    TEXT_BLOCK_BYTES,
+    WEIGHT_UNIT,
+    LanguageModel,
+    count_ngrams,
+    gram_of,
+    window_grams,
+    word_columns,
+    word_windows,
+)
+from lexwake.llm.steps import store
+from lexwake.scaling.frames import union_all
+
+BROADCAST_GRAMS = 500_000
 SHARD_GRAMS = 1_500_000
+WAVES = 4
+# Hot n-grams are looked for in one document of so many. That only decides where they are scored.
+PROBE_ONE_IN = 100
 
 # A parcel has either the weights of its n-grams, or the documents that they belong to. Each
 # document reports its tokens and what was scored on the spot in one parcel, at its home shard.
@@ -33,10 +50,13 @@ _PARCEL = f"shard int, grams binary, weights binary, docs array<struct<{_SCORE},
 
 
 class WeightTable:
-    """Weights by n-gram; an unknown n-gram weighs nothing."""
+    """Weights by n-gram; an unknown one weighs nothing, and two with one hash share their sum."""
 
     def __init__(self, grams: np.ndarray, weights: np.ndarray) -> None:
-        self._index, self._weights = pd.Index(grams), np.append(weights, 0).astype(np.int64)
+        table = pd.Series(weights, grams, np.int64)
+        if not table.index.is_unique:
+            table = table.groupby(level=0).sum()
+        self._index, self._weights = table.index, np.append(table.to_numpy(), 0)
 
     def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The weight of each n-gram, and whether it is unknown."""
@@ -45,22 +65,49 @@ class WeightTable:
 
 
 def _pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Groups of integers, each compressed with its bytes ordered by significance."""
-    groups = np.split(values.astype("<i8").view(np.uint8).reshape(-1, 8), offsets[1:-1])
-    compress = zstandard.ZstdCompressor(level=1).compress
-    return pa.array([compress(group.T.tobytes()) for group in groups], pa.binary())
+    """Groups of integers, each as one binary value."""
+    return from_bytes(values, values.itemsize * offsets, pa.binary())
 
 
-def _unpack(packed: pa.Array) -> np.ndarray:
-    groups = map(zstandard.ZstdDecompressor().decompress, packed.to_pylist())
-    planes = [np.frombuffer(group, np.uint8).reshape(8, -1) for group in [b"", *groups]]
-    return np.ascontiguousarray(np.hstack(planes).T).view("<i8").ravel()
+def _unpack(packed: pa.Array, kind: type = np.int64) -> np.ndarray:
+    return as_bytes(packed)[0].copy().view(kind)
 
 
 def _shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
     return ((scramble(keys) >> 32) * np.uint64(n_shards) >> 32).astype(np.int32)
 
 
+def _count_floor(counted: DataFrame, max_rows: int) -> int:
+    """The least ``n`` from 2 on that at most ``max_rows`` rows reach.
+
+    Only the histogram is collected, which has at most the square root of twice the total count.
+    """
+    histogram = counted.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    too_many = np.cumsum(histogram["count"].to_numpy()) > max_rows
+    return int(histogram["n"].to_numpy()[too_many].max(initial=1)) + 1
+
+
+def _lot(docs: DataFrame, number: int, n_lots: int) -> DataFrame:
+    """One of ``n_lots`` equal parts of the keyed texts; repeated rows stay together."""
+    return keyed_texts(docs).where(F.pmod(F.xxhash64(*ROW_KEY), F.lit(n_lots)) == number)
+
+
+def _local_weights(docs: DataFrame, model: LanguageModel, floor: int, max_hot: int) -> Broadcast:
+    """The weights of the n-grams that count ``floor``, and of at most ``max_hot`` from ``docs``."""
+    words = word_columns(model.order)
+    each_length = F.explode(F.array(*(gram_of(words[: n + 1]) for n in range(model.order))))
+    probed = count_ngrams(_lot(docs, 0, PROBE_ONE_IN), model.order).withColumn("gram", each_length)
+    probed = store(probed.groupBy("gram").agg(F.sum("n").alias("n")))
+    hot = probed.where(F.col("n") >= _count_floor(probed, max_hot)).select("gram")
+    parts = [
+        model.weights.where(F.col("n") >= floor),
+        model.weights.where(F.col("n") < floor).join(F.broadcast(hot), "gram", "left_semi"),
+        hot.withColumns({"n": F.lit(0), "weight": F.lit(0)}),
+    ]
+    local = union_all(parts).groupBy("gram").sum("weight").toArrow()
+    return docs.sparkSession.sparkContext.broadcast([x.to_numpy() for x in local.columns])
+
+
 def _model_parcels(weights: DataFrame, n_shards: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,24 +126,20 @@ def _model_parcels(weights: DataFrame, n_shards: int) -> DataFrame:
 
 
 def _document_parcels(
-    docs: DataFrame, model: LanguageModel, frequent: Broadcast, n_shards: int
+    texts: DataFrame, model: LanguageModel, frequent: Broadcast, n_shards: int
 ) -> DataFrame:
-    ngrams, token_weight, rare_weight = model.ngrams, model.token_weight, model.rare_weight
+    model_order, token_weight = model.order, model.token_weight
 
     def score_frequent(texts: pa.Array, table: WeightTable) -> tuple[np.ndarray, ...]:
         """Each text's tokens and weight so far, and the n-grams left over with their texts."""
-        longest, offsets = ngrams.of(texts)
-        owners = np.repeat(np.arange(len(texts)), np.diff(offsets))
-        single = longest & ngrams.mask(1)
-        weights = table.find(single)[0] + rare_weight * (single == RARE)
-        left_over = []
-        for n in range(2, ngrams.order + 1):
-            found, is_unknown = table.find(longest & ngrams.mask(n))
-            weights += found
-            left_over.append((longest[is_unknown] & ngrams.mask(n), owners[is_unknown]))
-        n_tokens = np.diff(offsets) - 1
-        so_far = np.add.reduceat(weights, offsets[:-1]) + token_weight * n_tokens
-        return n_tokens, so_far, *map(np.concatenate, zip(*left_over))
+        windows, offsets = word_windows(texts, model_order)
+        grams, n_tokens = window_grams(windows).T.ravel(), np.diff(offsets) - 1
+        owners = np.repeat(np.arange(len(texts)), model_order * np.diff(offsets))
+        weights, is_unknown = table.find(grams)
+        # Every text begins with a whole window of start marks, which no model has.
+        is_unknown[model_order * (offsets[:-1] + 1) - 1] = False
+        so_far = np.add.reduceat(weights, model_order * offsets[:-1]) + token_weight * n_tokens
+        return n_tokens, so_far, grams[is_unknown], owners[is_unknown]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WeightTable(*frequent.value)
@@ -126,7 +169,7 @@ def _document_parcels(
             }
             yield pa.record_batch(parcels)
 
-    return keyed_texts(docs).mapInArrow(send, _PARCEL)
+    return texts.mapInArrow(send, _PARCEL)
 
 
 def _join_in_shards(parcels: DataFrame, n_shards: int) -> DataFrame:
@@ -138,7 +181,7 @@ def _join_in_shards(parcels: DataFrame, n_shards: int) -> DataFrame:
             n_model = batch["docs"].null_count
             model, asking = batch.slice(0, n_model), batch.slice(n_model)
             if table is None:
-                model_parts.append((_unpack(model["grams"]), _unpack(model["weights"])))
+                model_parts.append((_unpack(model["grams"]), _unpack(model["weights"], np.int32)))
             if asking.num_rows:
                 table = table or WeightTable(*map(np.concatenate, zip(*model_parts)))
                 *key, n_tokens, so_far, n_grams = asking["docs"].flatten().flatten()
@@ -156,27 +199,28 @@ def perplexities(
     model: LanguageModel,
     broadcast_grams: int = BROADCAST_GRAMS,
     shard_grams: int = SHARD_GRAMS,
+    waves: int = WAVES,
 ) -> DataFrame:
     """Per distinct document: the ``ROW_KEY``, ``n_words`` and ``perplexity`` of the whole text.
 
     The end of the text counts as a token. A null text or one without words has a null perplexity.
-    ``broadcast_grams`` and ``shard_grams`` bound the memory of a task and do not change the result.
+    Model and documents each give at most ``broadcast_grams`` to the broadcast. That number,
+    ``shard_grams`` and ``waves`` bound memory and disk, and do not change the result.
     """
-    context = docs.sparkSession.sparkContext
-    is_longer = F.col("gram") > model.ngrams.mask(1)
-    floor = count_floor(model.weights.where(is_longer), broadcast_grams)
-    is_sharded = is_longer & (F.col("n") < floor)
-    frequent = model.weights.where(~is_sharded).drop("n").toArrow()
-    frequent = context.broadcast([column.to_numpy() for column in frequent.columns])
-
-    n_shards = max(math.ceil(model.size / shard_grams), context.defaultParallelism)
-    parcels = _document_parcels(docs, model, frequent, n_shards).unionByName(
-        _model_parcels(model.weights.where(is_sharded), n_shards), allowMissingColumns=True
-    )
+    floor = _count_floor(model.weights, broadcast_grams)
+    frequent = _local_weights(docs, model, floor, broadcast_grams)
+    n_cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(math.ceil(model.size / shard_grams), n_cores)
+    model_parcels = _model_parcels(model.weights.where(F.col("n") < floor), n_shards)
     n_words = F.max("n_tokens") - 1
     perplexity = F.exp(-WEIGHT_UNIT * (F.sum("weight") / F.sum("n_tokens")))
-    return (
-        _join_in_shards(parcels, n_shards)
-        .groupBy(*ROW_KEY)
-        .agg(n_words.alias("n_words"), F.when(n_words > 0, perplexity).alias("perplexity"))
-    )
+
+    def score(texts: DataFrame) -> DataFrame:
+        parcels = _document_parcels(texts, model, frequent, n_shards)
+        return (
+            _join_in_shards(parcels.unionByName(model_parcels, allowMissingColumns=True), n_shards)
+            .groupBy(*ROW_KEY)
+            .agg(n_words.alias("n_words"), F.when(n_words > 0, perplexity).alias("perplexity"))
+        )
+
+    return union_all(store(score(_lot(docs, wave, waves))) for wave in range(waves))

@@ -4,11 +4,12 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lexwake.llm import kneser_ney, quality
-from lexwake.llm.perplexity import perplexities
+from lexwake.llm import kneser_ney, perplexity, quality
+from lexwake.llm.perplexity import WeightTable, perplexities
 from lexwake.llm.queries import read_table, trusted_model
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, split, tuples
 
@@ -20,9 +21,7 @@ def chatter(seed, n_words):
 
 class TextbookModel:
     def __init__(self, texts, order):
-        frequency = Counter(word for text in texts for word in split(text))
-        self.order, self.known = order, {word for word, n in frequency.items() if n > 1}
-        self.n_rare = len(frequency) - len(self.known)
+        self.order, self.known = order, {word for text in texts for word in split(text)}
         self.followers, self.discounts = defaultdict(dict), {}
         counts = Counter(gram for text in texts for gram in self.grams(text))
         for length in range(order, 0, -1):
@@ -35,7 +34,7 @@ class TextbookModel:
             counts = Counter(gram[1:] for gram in counts)
 
     def grams(self, text):
-        words = [word if word in self.known else "<rare>" for word in split(text)]
+        words = split(text)
         padded = ["<s>"] * (self.order - 1) + words + ["</s>"]
         return [tuple(padded[at : at + self.order]) for at in range(len(words) + 1)]
 
@@ -50,10 +49,7 @@ class TextbookModel:
         return (count - discount[min(count, 3)] + freed * lower) / sum(seen.values())
 
     def perplexity(self, text):
-        shares = [
-            self.probability(gram) / (self.n_rare + 1 if gram[-1] == "<rare>" else 1)
-            for gram in self.grams(text)
-        ]
+        shares = list(map(self.probability, self.grams(text)))
         return math.exp(-sum(map(math.log, shares)) / len(shares))
 
 
@@ -61,7 +57,7 @@ class TextbookModel:
 def test_perplexity_is_that_of_the_recursion(spark, order, broadcast_grams):
     trusted = [chatter(n, 60) for n in range(80)] + [None, "", chatter(0, 60)]
     textbook = TextbookModel(trusted, order)
-    outcomes = [*textbook.known, "<rare>", "</s>"]
+    outcomes = [*textbook.known, "<unseen>", "</s>"]
     context = ("w1",) * (order - 1)
     assert sum(textbook.probability((*context, word)) for word in outcomes) == pytest.approx(1)
 
@@ -76,6 +72,37 @@ def test_perplexity_is_that_of_the_recursion(spark, order, broadcast_grams):
     assert found == pytest.approx(expected, rel=1e-5)
 
 
+def test_every_word_is_learned_however_many_there_are(spark, configured):
+    n_words = 300_000
+    texts = [" ".join(f"w{n}" for n in range(at, n_words, 100)) for at in range(100)]
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        model = kneser_ney.train(documents(spark, numbered(texts)))
+    n_singles, n_pairs = n_words + 2, n_words + len(texts)
+    assert model.size == model.weights.select("gram").distinct().count() == n_singles + n_pairs
+
+
+def test_a_flood_that_the_model_never_saw_stays_out_of_the_shards(spark, monkeypatch):
+    join, n_sent = perplexity._join_in_shards, []
+
+    def counting(parcels, n_shards):
+        n_sent.append(parcels.select(F.inline("docs")).agg(F.sum("n_grams")).first()[0])
+        return join(parcels, n_shards)
+
+    monkeypatch.setattr(perplexity, "_join_in_shards", counting)
+    trusted = [chatter(n, 60) for n in range(80)]
+    flood = 20 * "buy now " + chatter(3, 20)
+    model = kneser_ney.train(documents(spark, numbered(trusted)))
+    scores = perplexities(documents(spark, numbered(1000 * [flood])), model, waves=1)
+    assert n_sent == [1000]
+    expected = TextbookModel(trusted, 2).perplexity(flood)
+    assert [x.perplexity for x in scores.collect()] == pytest.approx(1000 * [expected], rel=1e-5)
+
+
+def test_ngrams_with_one_hash_share_their_weights():
+    weights, is_unknown = WeightTable(np.array([7, 3, 7]), np.array([1, 2, 4])).find([7, 3, 9])
+    assert weights.tolist() == [5, 2, 0] and is_unknown.tolist() == [False, False, True]
+
+
 def test_each_language_has_its_own_threshold(spark):
     model = kneser_ney.train(documents(spark, numbered(5 * ["a b c d e f g h"])))
     worsening = [" ".join("abcdefgh"[:n]) + " ?" * (8 - n) for n in range(8, 0, -1)]
