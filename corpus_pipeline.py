@@ -18,7 +18,7 @@ from lexwake.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without words, and each language's tenth with the highest perplexity."""
+    """Drop the documents without words, and outliers of perplexity: at most a tenth a language."""
     return quality.filter_quality(docs, trusted_model(docs, read_table(spark, sf_dir, "labels")))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexwake.llm.documents import ROW_KEY, join_on, row_key, unwrapped, wrapped
@@ -12,6 +12,8 @@ from lexwake.llm.steps import store
 from lexwake.scaling.joins import broadcast_if_small
 
 KEEP_QUANTILE = 0.9
+# For symmetric scores, four steps of median to upper quartile reach Tukey's fence for outliers.
+FENCE_STEPS = 4.0
 BINS_PER_NAT = 1000
 
 
@@ -22,17 +24,23 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.join(broadcast_if_small(ids.select("doc_id")), "doc_id", "left_semi")
 
 
-def _thresholds(scores: DataFrame, quantile: float) -> DataFrame:
-    """``(lang, threshold)``, from a histogram of all scores with bins 0.1% wide.
-
-    A histogram has a few thousand bins however many documents the language has.
-    """
+def _quantile(share: float) -> Column:
+    """The top of the bin in which a sorted ``histogram`` reaches ``share`` of ``n_all``."""
 
     def climb(state: Column, entry: Column) -> Column:
         further = F.struct((state["n"] + entry["n"]).alias("n"), entry["top"].alias("top"))
-        return F.when(state["n"] / F.col("n_all") < quantile, further).otherwise(state)
+        return F.when(state["n"] / F.col("n_all") < share, further).otherwise(state)
 
     bottom = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("top"))
+    return F.aggregate("histogram", bottom, climb)["top"]
+
+
+def _thresholds(scores: DataFrame, keep_quantile: float, fence_steps: float) -> DataFrame:
+    """``(lang, threshold)``, from a histogram of all scores with bins 0.1% wide.
+
+    A histogram has a few thousand bins however many documents the language has.
+    """
+    fence = _quantile(0.5) * F.pow(_quantile(0.75) / _quantile(0.5), F.lit(fence_steps))
     histogram = F.sort_array(F.collect_list(F.struct("top", "n")))
     return (
         scores.where(F.col("perplexity").isNotNull())
@@ -40,31 +48,43 @@ def _thresholds(scores: DataFrame, quantile: float) -> DataFrame:
         .agg(F.count("*").alias("n"), F.max("perplexity").alias("top"))
         .groupBy("lang")
         .agg(F.sum("n").alias("n_all"), histogram.alias("histogram"))
-        .select("lang", F.aggregate("histogram", bottom, climb)["top"].alias("threshold"))
+        .select("lang", F.greatest(_quantile(keep_quantile), fence).alias("threshold"))
     )
 
 
 def judge_quality(
-    docs: DataFrame, model: LanguageModel, keep_quantile: float = KEEP_QUANTILE
+    docs: DataFrame,
+    model: LanguageModel,
+    keep_quantile: float = KEEP_QUANTILE,
+    fence_steps: float = FENCE_STEPS,
 ) -> DataFrame:
     """Per row: the ``ROW_KEY``, ``lang``, ``n_words``, ``perplexity``, ``threshold`` and ``kept``.
 
-    A language's threshold is the ``keep_quantile`` of the perplexities of all its documents, or at
-    most 0.1% above it. A document is kept up to and at the threshold, so ties stay together. Those
-    that the model was trained on score better than others like them.
+    A language's threshold comes from quantiles, exact to 0.1%, of the perplexities of all its
+    documents. It is the ``keep_quantile``, or the *fence* if that is higher: on a log scale,
+    ``fence_steps`` times as far above the median as the upper quartile is. So a language with
+    little junk loses only its outliers, and ``fence_steps=0`` cuts a fixed share, up to half.
+
+    A document is kept up to and at the threshold, so ties stay together. Those that the model was
+    trained on score better than others like them.
 
     Null is a language like any other. A null text or one without words has no perplexity and is
     not kept. Repeated rows each count and get the same verdict. Other columns are ignored.
     """
     scores = store(join_on(docs.select(*row_key(), "lang"), perplexities(docs, model), ROW_KEY))
-    judged = join_on(scores, store(_thresholds(scores, keep_quantile)), ["lang"], "left")
+    thresholds = store(_thresholds(scores, keep_quantile, fence_steps))
+    judged = join_on(scores, thresholds, ["lang"], "left")
     return judged.withColumn("kept", (F.col("perplexity") <= F.col("threshold")).eqNullSafe(True))
 
 
 def filter_quality(
-    docs: DataFrame, model: LanguageModel, keep_quantile: float = KEEP_QUANTILE
+    docs: DataFrame,
+    model: LanguageModel,
+    keep_quantile: float = KEEP_QUANTILE,
+    fence_steps: float = FENCE_STEPS,
 ) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_quality` keeps, unchanged."""
     keys = [*ROW_KEY, "lang"]
-    kept = judge_quality(docs, model, keep_quantile).where("kept").select(*keys).distinct()
+    judged = judge_quality(docs, model, keep_quantile, fence_steps)
+    kept = judged.where("kept").select(*keys).distinct()
     return unwrapped(join_on(wrapped(docs, "lang"), kept, keys))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lexwake.llm import kneser_ney, perplexity, quality
 from lexwake.llm.perplexity import WeightTable, perplexities
 from lexwake.llm.queries import read_table, trusted_model
-from tests.llm.corpora import ODD_TEXTS, documents, numbered, split, tuples
+from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose, split, tuples
 
 
 def chatter(seed, n_words):
@@ -110,11 +110,20 @@ def test_each_language_has_its_own_threshold(spark):
     rows += [(i, text, None) for i, text in numbered([*worsening[4:], None, " "], 10)]
     rows += 4 * [(None, "a tie", "de")]
     docs = documents(spark, rows, "lang string")
-    kept = quality.filter_quality(docs, model, keep_quantile=0.75)
+    kept = quality.filter_quality(docs, model, keep_quantile=0.75, fence_steps=0)
     assert kept.columns == docs.columns
     assert Counter(x.doc_id for x in kept.collect()) == Counter([0, 1, 2, 10, 11, 12] + 4 * [None])
 
 
+def test_a_language_with_little_junk_loses_only_its_outliers(spark):
+    model = kneser_ney.train(documents(spark, numbered(chatter(n, 200) for n in range(50))))
+    clean = numbered(chatter(n, 300) for n in range(100, 600))
+    junk = numbered((prose(n, 50) for n in range(2)), 1000)
+    docs = documents(spark, [(*row, "en") for row in clean + junk], "lang string")
+    rejected = {x.doc_id for x in quality.judge_quality(docs, model).where("NOT kept").collect()}
+    assert {1000, 1001} <= rejected and len(rejected) - len(junk) <= 0.02 * len(clean)
+
+
 def test_only_documents_with_no_bad_label_are_trusted(spark):
     labels = [(0, 1, 0), (0, 1, 0), (1, 1, 1), (2, 0, 0), (3, 1, None), (4, None, 0), (5, 1, 0)]
     labels = spark.createDataFrame([*labels, (5, 0, 0)], "doc_id long, quality int, toxic int")
