@@ -24,14 +24,16 @@ from pyspark.sql import functions as F
 
 from lexwake.llm.batches import bounded, equal_runs, offsets_of, ranges, split_words
 from lexwake.llm.documents import whole_text
-from lexwake.llm.steps import releasing_shuffles, store_and_measure
+from lexwake.llm.steps import Workspace, store
 from lexwake.scaling.frames import union_all
-from lexwake.scaling.joins import broadcast_if_small
 
 # The marks hold a space, so no word is spelled like them.
 START, END = map(xxhash.xxh3_64_intdigest, (b"text start", b"text end"))
 WEIGHT_UNIT = 2.0**-20
 TEXT_BLOCK_BYTES = 4 * 2**20
+# Large shuffles are made in so many parts, each stored before the next begins. That bounds both the
+# shuffle files on disk and the work that a lost executor takes with it.
+WAVES = 4
 
 
 @dataclass(frozen=True)
@@ -84,14 +86,18 @@ def word_columns(order: int) -> list[str]:
     return [f"word{back}" for back in range(order)]
 
 
-def count_ngrams(docs: DataFrame, order: int) -> DataFrame:
-    """The :func:`word_columns` of each n-gram and its count ``n``, first merged per batch."""
+def count_ngrams(docs: DataFrame, order: int, part: int = 0, n_parts: int = 1) -> DataFrame:
+    """The :func:`word_columns` of each n-gram and its count ``n``, first merged per batch.
+
+    The result can be asked for in parts. All n-grams of one context are in the same part.
+    """
     names = [*word_columns(order), "n"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", TEXT_BLOCK_BYTES):
             windows, offsets = word_windows(batch["text"], order)
             predicted = np.delete(windows, offsets[:-1], axis=1)
+            predicted = predicted[:, predicted[1] % n_parts == part]
             predicted = predicted[:, np.argsort(window_grams(predicted)[-1])].view(np.int64)
             starts, ends = equal_runs(*predicted)
             yield pa.record_batch([*(words[starts] for words in predicted), ends - starts], names)
@@ -115,63 +121,65 @@ def discounts(counts_of_counts: Sequence[int]) -> list[float]:
     return [0.5, 1.0, 1.5]
 
 
-def _discounted(counts: DataFrame) -> tuple[DataFrame, int]:
-    """Store the counts of one order, and add each one's ``discount``. Also gives their number."""
-    tallies = F.array(F.count("*"), *(F.count(F.when(F.col("n") == k, 1)) for k in (1, 2, 3, 4)))
-    counts, (size, *counts_of_counts) = store_and_measure(counts, tallies)
-    discount = F.get(F.lit(discounts(counts_of_counts)), F.least("n", F.lit(3)).cast("int") - 1)
-    return counts.withColumn("discount", discount), size
+def _discount(counts: DataFrame) -> Column:
+    """What is taken off the count ``n``, estimated from all the counts of one order."""
+    counts_of_counts = counts.agg(*(F.count_if(F.col("n") == k) for k in (1, 2, 3, 4))).first()
+    return F.get(F.lit(discounts(counts_of_counts)), F.least("n", F.lit(3)).cast("int") - 1)
 
 
 def _fixed_point(weight: Column) -> Column:
     return F.rint(weight / WEIGHT_UNIT).cast("int").alias("weight")
 
 
-def _lookup(frame: DataFrame) -> DataFrame:
-    with releasing_shuffles(frame.sparkSession):
-        return broadcast_if_small(frame)
-
-
-def train(trusted: DataFrame, order: int = 2) -> LanguageModel:
+def train(trusted: DataFrame, order: int = 2, waves: int = WAVES) -> LanguageModel:
     """Count every word and n-gram of every whole ``text`` of ``trusted``, and prune none.
 
     What the single words leave over is shared equally by them and one more for all unseen words.
+    Nothing is broadcast; adaptive execution splits the frequent words in the joins. ``trusted`` is
+    read once per wave, and their number does not change the model.
+
     A null text is empty, repeated rows count again, and no text at all gives a uniform model.
     """
     if order < 2:
         raise ValueError("order must be at least 2")
     words = word_columns(order)
+    shared, *spaces = (Workspace(trusted.sparkSession) for _ in range(waves + 1))
+    longest = [x.store(count_ngrams(trusted, order, at, waves)) for at, x in enumerate(spaces)]
 
     # Below the highest order, an n-gram counts the different words that it follows.
-    counts, sizes = {}, {}
-    counts[order], sizes[order] = _discounted(count_ngrams(trusted, order))
+    parts = {order: longest}
     for n in range(order - 1, 0, -1):
-        continued = counts[n + 1].groupBy(*words[:n]).agg(F.count("*").alias("n"))
-        counts[n], sizes[n] = _discounted(continued)
-
-    total, discounted = counts[1].agg(F.sum("n"), F.sum("discount")).first()
-    uniform = (discounted / total if total else 1.0) / (sizes[1] + 1)
-    own = (F.col("n") - F.col("discount")) / F.col("total")
-    gain = F.log1p(own / F.col("inherited")).alias("weight")
-    level = counts[1].withColumns(
-        {"gram": gram_of(words[:1]), "total": F.lit(total or 1), "inherited": F.lit(uniform)}
-    )
-    lower_weights = []
+        continued = union_all(parts[n + 1]).groupBy(*words[:n]).agg(F.count("*").alias("n"))
+        parts[n] = [shared.store(continued)]
+
+    singles, discount = parts[1][0], _discount(parts[1][0])
+    n_singles, total, freed = singles.agg(F.count("*"), F.sum("n"), F.sum(discount)).first()
+    uniform = (freed / total if total else 1.0) / (n_singles + 1)
+    shares = {"own": (F.col("n") - discount) / (total or 1), "inherited": F.lit(uniform)}
+    level, lower_weights = [singles.withColumns(shares)], []
+    gain = F.log1p(F.col("own") / F.col("inherited"))
     for n in range(2, order + 1):
-        parts = {"gram": words[:n], "context": words[1:n], "suffix": words[: n - 1]}
-        grams = counts[n].withColumns({name: gram_of(part) for name, part in parts.items()})
-        backoff = (F.sum("discount") / F.sum("n")).alias("backoff")
-        contexts = _lookup(grams.groupBy("context").agg(F.sum("n").alias("total"), backoff))
-        lower = _lookup(level.select("gram", own + F.col("inherited")).toDF("suffix", "lower"))
-        lower_weights += [
-            level.select("gram", "n", gain),
-            contexts.select("context", "total", F.log("backoff")).toDF("gram", "n", "weight"),
-        ]
-        level = grams.join(contexts, "context").join(lower, "suffix")
-        level = level.withColumn("inherited", F.col("backoff") * F.col("lower"))
-
-    summed = union_all(lower_weights).groupBy("gram")
-    summed = summed.agg(F.max("n").alias("n"), _fixed_point(F.sum("weight")))
-    weights = summed.unionByName(level.select("gram", "n", _fixed_point(gain)))
-    weights, size = store_and_measure(weights, F.count("*"))
-    return LanguageModel(order, weights, size, round(math.log(uniform) / WEIGHT_UNIT))
+        context, suffix, below = words[1:n], words[: n - 1], union_all(level)
+        lower = shared.store(below.selectExpr(*suffix, "own + inherited AS lower"))
+        lower_weights.append(below.select(gram_of(suffix), "n", gain))
+        discount, level = _discount(union_all(parts[n])), []
+        sums = F.sum("n").alias("total"), (F.sum(discount) / F.sum("n")).alias("backoff")
+        shares = {
+            "own": (F.col("n") - discount) / F.col("total"),
+            "inherited": F.col("backoff") * F.col("lower"),
+        }
+        for part in parts[n]:
+            contexts = shared.store(part.groupBy(*context).agg(*sums))
+            lower_weights.append(contexts.select(gram_of(context), "total", F.log("backoff")))
+            joined = part.join(contexts.hint("merge"), context).join(lower.hint("merge"), suffix)
+            level.append(joined.withColumns(shares))
+
+    weights = []
+    for part, space in zip(level, spaces):
+        weights.append(store(part.select(gram_of(words).alias("gram"), "n", _fixed_point(gain))))
+        space.clear()
+    shorter = union_all(x.toDF("gram", "n", "weight") for x in lower_weights).groupBy("gram")
+    weights.append(store(shorter.agg(F.max("n").alias("n"), _fixed_point(F.sum("weight")))))
+    shared.clear()
+    table = union_all(weights)
+    return LanguageModel(order, table, table.count(), round(math.log(uniform) / WEIGHT_UNIT))

@@ -4,10 +4,7 @@ A fixed number of n-grams are broadcast and scored on the spot: those most frequ
 and those most frequent in the documents, known to the model or not. That leaves no hot key. All
 other n-grams, of documents and model alike, go to a shard by their hash. They travel in *parcels*,
 one row per batch and shard, at eight bytes each. A shard loads its part of the model and then
-streams the documents' parcels past it.
-
-The documents are scored in a few *waves*. Each is stored before the next begins, which bounds both
-the shuffle files on disk and the work that a lost executor takes with it.
+streams the documents' parcels past it. The documents are scored in a few waves, one after the other.
 """
 
 from __future__ import annotations
@@ -26,6 +23,7 @@ from lexwake.llm.batches import as_bytes, bounded, equal_runs, from_bytes, offse
 from lexwake.llm.documents import ROW_KEY, keyed_texts
 from lexwake.llm.kneser_ney import (
     TEXT_BLOCK_BYTES,
+    WAVES,
     WEIGHT_UNIT,
     LanguageModel,
     count_ngrams,
@@ -39,7 +37,6 @@ from lexwake.scaling.frames import union_all
 
 BROADCAST_GRAMS = 500_000
 SHARD_GRAMS = 1_500_000
-WAVES = 4
 # Hot n-grams are looked for in one document of so many. That only decides where they are scored.
 PROBE_ONE_IN = 100
 

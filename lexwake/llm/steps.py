@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexwake.llm.documents import join_on
-from lexwake.scaling.scratch import materialize, materialize_and_measure
+from lexwake.scaling.scratch import materialize, materialize_and_measure, scratch_path
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -38,6 +38,27 @@ def store_and_measure(frame: DataFrame, measure: Column) -> tuple[DataFrame, Any
         return materialize_and_measure(frame, measure)
 
 
+class Workspace:
+    """A new folder in the shared one, for tables that are needed only for a while."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._folder, self._n_tables = spark, scratch_path(spark, "workspace"), 0
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Like :func:`store`; the result can be read until :meth:`clear`."""
+        self._n_tables += 1
+        path = f"{self._folder}/{self._n_tables}"
+        with releasing_shuffles(self._spark):
+            frame.write.parquet(path)
+        return self._spark.read.schema(frame.schema).parquet(path)
+
+    def clear(self) -> None:
+        """Remove the folder that this workspace made, and nothing else."""
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        settings = self._spark._jsparkSession.sessionState().newHadoopConf()
+        folder.getFileSystem(settings).delete(folder, True)
+
+
 def running_total(
     frame: DataFrame, order: Sequence[str], value: str, name: str, within: Sequence[str] = ()
 ) -> DataFrame:
