@@ -68,8 +68,10 @@ def word_windows(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
 
 def window_grams(windows: np.ndarray) -> np.ndarray:
     """The n-grams of the last 1, 2, ... words of each window, by a cyclic polynomial hash."""
-    back = np.arange(len(windows), dtype=np.uint64)[:, None]
-    return np.bitwise_xor.accumulate(windows << back | windows >> (64 - back) % 64).view(np.int64)
+    grams = windows.copy()
+    for back in range(1, len(windows)):
+        grams[back] = grams[back - 1] ^ (windows[back] << back | windows[back] >> 64 - back)
+    return grams.view(np.int64)
 
 
 def gram_of(words: Sequence[str]) -> Column:

@@ -4,7 +4,11 @@ A fixed number of n-grams are broadcast and scored on the spot: those most frequ
 and those most frequent in the documents, known to the model or not. That leaves no hot key. All
 other n-grams, of documents and model alike, go to a shard by their hash. They travel in *parcels*,
 one row per batch and shard, at eight bytes each. A shard loads its part of the model and then
-streams the documents' parcels past it. The documents are scored in a few waves, one after the other.
+streams the documents' parcels past it. A document gets a partial score from each shard that it
+visits, so never more of them than it has n-grams.
+
+The n-grams are joined in a few *waves*, each stored before the next begins. A wave reads all texts,
+but shuffles only its own share of their n-grams and of the model.
 """
 
 from __future__ import annotations
@@ -23,7 +27,6 @@ from lexwake.llm.batches import as_bytes, bounded, equal_runs, from_bytes, offse
 from lexwake.llm.documents import ROW_KEY, keyed_texts
 from lexwake.llm.kneser_ney import (
     TEXT_BLOCK_BYTES,
-    WAVES,
     WEIGHT_UNIT,
     LanguageModel,
     count_ngrams,
@@ -37,6 +40,7 @@ from lexwake.scaling.frames import union_all
 
 BROADCAST_GRAMS = 500_000
 SHARD_GRAMS = 1_500_000
+WAVES = 3
 # Hot n-grams are looked for in one document of so many. That only decides where they are scored.
 PROBE_ONE_IN = 100
 
@@ -84,16 +88,12 @@ def _count_floor(counted: DataFrame, max_rows: int) -> int:
     return int(histogram["n"].to_numpy()[too_many].max(initial=1)) + 1
 
 
-def _lot(docs: DataFrame, number: int, n_lots: int) -> DataFrame:
-    """One of ``n_lots`` equal parts of the keyed texts; repeated rows stay together."""
-    return keyed_texts(docs).where(F.pmod(F.xxhash64(*ROW_KEY), F.lit(n_lots)) == number)
-
-
 def _local_weights(docs: DataFrame, model: LanguageModel, floor: int, max_hot: int) -> Broadcast:
     """The weights of the n-grams that count ``floor``, and of at most ``max_hot`` from ``docs``."""
     words = word_columns(model.order)
     each_length = F.explode(F.array(*(gram_of(words[: n + 1]) for n in range(model.order))))
-    probed = count_ngrams(_lot(docs, 0, PROBE_ONE_IN), model.order).withColumn("gram", each_length)
+    probe = keyed_texts(docs).where(F.xxhash64(*ROW_KEY) % PROBE_ONE_IN == 0)
+    probed = count_ngrams(probe, model.order).withColumn("gram", each_length)
     probed = store(probed.groupBy("gram").agg(F.sum("n").alias("n")))
     hot = probed.where(F.col("n") >= _count_floor(probed, max_hot)).select("gram")
     parts = [
@@ -123,20 +123,21 @@ def _model_parcels(weights: DataFrame, n_shards: int) -> DataFrame:
 
 
 def _document_parcels(
-    texts: DataFrame, model: LanguageModel, frequent: Broadcast, n_shards: int
+    docs: DataFrame, model_order: int, frequent: Broadcast, n_shards: int, wave: int, waves: int
 ) -> DataFrame:
-    model_order, token_weight = model.order, model.token_weight
-
     def score_frequent(texts: pa.Array, table: WeightTable) -> tuple[np.ndarray, ...]:
         """Each text's tokens and weight so far, and the n-grams left over with their texts."""
         windows, offsets = word_windows(texts, model_order)
-        grams, n_tokens = window_grams(windows).T.ravel(), np.diff(offsets) - 1
-        owners = np.repeat(np.arange(len(texts)), model_order * np.diff(offsets))
-        weights, is_unknown = table.find(grams)
+        grams = window_grams(windows).T.ravel()
+        is_due = grams % waves == wave
         # Every text begins with a whole window of start marks, which no model has.
-        is_unknown[model_order * (offsets[:-1] + 1) - 1] = False
-        so_far = np.add.reduceat(weights, model_order * offsets[:-1]) + token_weight * n_tokens
-        return n_tokens, so_far, grams[is_unknown], owners[is_unknown]
+        is_due[model_order * (offsets[:-1] + 1) - 1] = False
+        due = np.flatnonzero(is_due)
+        grams, bounds = grams[due], np.searchsorted(due, model_order * offsets)
+        owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
+        weights, is_unknown = table.find(grams)
+        so_far = np.diff(offsets_of(weights)[bounds])
+        return np.diff(offsets) - 1, so_far, grams[is_unknown], owners[is_unknown]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WeightTable(*frequent.value)
@@ -166,7 +167,7 @@ def _document_parcels(
             }
             yield pa.record_batch(parcels)
 
-    return texts.mapInArrow(send, _PARCEL)
+    return keyed_texts(docs).mapInArrow(send, _PARCEL)
 
 
 def _join_in_shards(parcels: DataFrame, n_shards: int) -> DataFrame:
@@ -207,17 +208,22 @@ def perplexities(
     floor = _count_floor(model.weights, broadcast_grams)
     frequent = _local_weights(docs, model, floor, broadcast_grams)
     n_cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(math.ceil(model.size / shard_grams), n_cores)
-    model_parcels = _model_parcels(model.weights.where(F.col("n") < floor), n_shards)
-    n_words = F.max("n_tokens") - 1
-    perplexity = F.exp(-WEIGHT_UNIT * (F.sum("weight") / F.sum("n_tokens")))
-
-    def score(texts: DataFrame) -> DataFrame:
-        parcels = _document_parcels(texts, model, frequent, n_shards)
-        return (
-            _join_in_shards(parcels.unionByName(model_parcels, allowMissingColumns=True), n_shards)
-            .groupBy(*ROW_KEY)
-            .agg(n_words.alias("n_words"), F.when(n_words > 0, perplexity).alias("perplexity"))
+    n_shards = max(math.ceil(model.size / waves / shard_grams), n_cores)
+
+    def score(wave: int) -> DataFrame:
+        is_due = (F.col("n") < floor) & (F.pmod("gram", F.lit(waves)) == wave)
+        parcels = _document_parcels(docs, model.order, frequent, n_shards, wave, waves).unionByName(
+            _model_parcels(model.weights.where(is_due), n_shards), allowMissingColumns=True
         )
+        n_copies = F.count_if(F.col("n_tokens") > 0)
+        weight = F.call_function("div", F.sum("weight"), n_copies).alias("weight")
+        by_document = _join_in_shards(parcels, n_shards).groupBy(*ROW_KEY)
+        return by_document.agg(F.max("n_tokens").alias("n_tokens"), weight)
 
-    return union_all(store(score(_lot(docs, wave, waves))) for wave in range(waves))
+    n_words = F.max("n_tokens") - 1
+    perplexity = F.exp(-WEIGHT_UNIT * (F.sum("weight") / F.max("n_tokens") + model.token_weight))
+    return (
+        union_all(store(score(wave)) for wave in range(waves))
+        .groupBy(*ROW_KEY)
+        .agg(n_words.alias("n_words"), F.when(n_words > 0, perplexity).alias("perplexity"))
+    )
