@@ -35,12 +35,13 @@ from lexwake.llm.kneser_ney import (
     word_columns,
     word_windows,
 )
-from lexwake.llm.steps import store
+from lexwake.llm.steps import setting, store
 from lexwake.scaling.frames import union_all
 
 BROADCAST_GRAMS = 500_000
 SHARD_GRAMS = 1_500_000
 WAVES = 3
+ARROW_BATCH_BYTES = 8 * 2**20
 # Hot n-grams are looked for in one document of so many. That only decides where they are scored.
 PROBE_ONE_IN = 100
 
@@ -205,10 +206,9 @@ def perplexities(
     Model and documents each give at most ``broadcast_grams`` to the broadcast. That number,
     ``shard_grams`` and ``waves`` bound memory and disk, and do not change the result.
     """
-    floor = _count_floor(model.weights, broadcast_grams)
+    spark, floor = docs.sparkSession, _count_floor(model.weights, broadcast_grams)
     frequent = _local_weights(docs, model, floor, broadcast_grams)
-    n_cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(math.ceil(model.size / waves / shard_grams), n_cores)
+    n_shards = max(math.ceil(model.size / waves / shard_grams), spark.sparkContext.defaultParallelism)
 
     def score(wave: int) -> DataFrame:
         is_due = (F.col("n") < floor) & (F.pmod("gram", F.lit(waves)) == wave)
@@ -220,10 +220,13 @@ def perplexities(
         by_document = _join_in_shards(parcels, n_shards).groupBy(*ROW_KEY)
         return by_document.agg(F.max("n_tokens").alias("n_tokens"), weight)
 
+    # Parcels are large rows, so the usual limit on the rows of a batch would not bound it.
+    with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES)):
+        partial_scores = [store(score(wave)) for wave in range(waves)]
     n_words = F.max("n_tokens") - 1
     perplexity = F.exp(-WEIGHT_UNIT * (F.sum("weight") / F.max("n_tokens") + model.token_weight))
     return (
-        union_all(store(score(wave)) for wave in range(waves))
+        union_all(partial_scores)
         .groupBy(*ROW_KEY)
         .agg(n_words.alias("n_words"), F.when(n_words > 0, perplexity).alias("perplexity"))
     )

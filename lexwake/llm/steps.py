@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,14 +16,19 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files when it ends, not at a later garbage collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for one block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(key, before)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free a query's shuffle files when it ends, not at a later garbage collection."""
+    return setting(spark, _RELEASE_SHUFFLES, "true")
 
 
 def store(frame: DataFrame) -> DataFrame:
