@@ -7,9 +7,12 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 BATCH_BYTES = 2 * 2**20
 
+_LOW_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
+
 
 def bounded(
     batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = BATCH_BYTES
@@ -82,6 +85,30 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pieces.flatten().filter(is_word), np.bincount(owners, minlength=len(texts))
 
 
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`split_words`, but with a 64-bit hash in place of each word.
+
+    Words of up to 15 bytes are read as two integers, and all of those are hashed at once.
+    """
+    data, offsets = as_bytes(texts)
+    in_word = (data > 0x0D) & (data != 0x20) | (data < 0x09)
+    continues = np.zeros(len(data) + 1, bool)
+    continues[1:-1] = in_word[:-1] & in_word[1:]
+    continues[offsets] = False
+    starts = np.flatnonzero(in_word & ~continues[:-1])
+    lengths = np.flatnonzero(in_word & ~continues[1:]) + 1 - starts
+
+    raw = data.tobytes() + bytes(16)
+    eight_from = np.ndarray(len(raw) - 7, "<u8", raw, strides=(1,))
+    head = eight_from[starts] & _LOW_BYTES.take(lengths, mode="clip")
+    tail = eight_from[starts + 8] & _LOW_BYTES.take(lengths - 8, mode="clip")
+    hashes = scramble(head + scramble(tail << 8 | lengths.astype(np.uint64)))
+    long = np.flatnonzero(lengths > 15)
+    spellings = (raw[at : at + n] for at, n in zip(starts[long].tolist(), lengths[long].tolist()))
+    hashes[long] = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
+    return hashes, np.diff(np.searchsorted(starts, offsets))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a permutation of 64-bit integers that looks random."""
     values = values.astype(np.uint64)

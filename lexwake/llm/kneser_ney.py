@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexwake.llm.batches import bounded, equal_runs, offsets_of, ranges, split_words
+from lexwake.llm.batches import bounded, equal_runs, hash_words, offsets_of, ranges
 from lexwake.llm.documents import whole_text
 from lexwake.llm.steps import Workspace, store
 from lexwake.scaling.frames import union_all
@@ -54,13 +54,10 @@ def word_windows(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
 
     A window is a column of the matrix, with the hash of its last word first.
     """
-    found, n_words = split_words(texts)
-    found = found.dictionary_encode()
-    spellings = found.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
+    hashes, n_words = hash_words(texts)
     offsets = offsets_of(n_words + order + 1)
     padded = np.full(offsets[-1], START, np.uint64)
-    padded[ranges(offsets[:-1] + order, n_words)] = hashes[found.indices.to_numpy()]
+    padded[ranges(offsets[:-1] + order, n_words)] = hashes
     padded[offsets[1:] - 1] = END
     ends = ranges(offsets[:-1] + order - 1, n_words + 2)
     return np.stack([padded[ends - back] for back in range(order)]), offsets_of(n_words + 2)

@@ -27,6 +27,7 @@ from lexwake.llm.batches import as_bytes, bounded, equal_runs, from_bytes, offse
 from lexwake.llm.documents import ROW_KEY, keyed_texts
 from lexwake.llm.kneser_ney import (
     TEXT_BLOCK_BYTES,
+    WAVES,
     WEIGHT_UNIT,
     LanguageModel,
     count_ngrams,
@@ -40,7 +41,6 @@ from lexwake.scaling.frames import union_all
 
 BROADCAST_GRAMS = 500_000
 SHARD_GRAMS = 1_500_000
-WAVES = 3
 ARROW_BATCH_BYTES = 8 * 2**20
 # Hot n-grams are looked for in one document of so many. That only decides where they are scored.
 PROBE_ONE_IN = 100

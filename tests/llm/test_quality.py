@@ -5,10 +5,14 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lexwake.llm import kneser_ney, perplexity, quality
+from lexwake.llm.batches import hash_words
 from lexwake.llm.perplexity import WeightTable, perplexities
 from lexwake.llm.queries import read_table, trusted_model
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose, split, tuples
@@ -98,6 +102,15 @@ def test_a_flood_that_the_model_never_saw_stays_out_of_the_shards(spark, monkeyp
     assert [x.perplexity for x in scores.collect()] == pytest.approx(1000 * [expected], rel=1e-5)
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("ab\x00\x08\x0e\x1f \t\ré").map(lambda text: text.replace("b", 7 * "a"))))
+def test_words_have_the_same_hash_only_if_they_are_equal(texts):
+    hashes, n_words = hash_words(pa.array(["left out", *texts])[1:])
+    words = [word for text in texts for word in split(text)]
+    assert n_words.tolist() == [len(split(text)) for text in texts]
+    assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes)))
+
+
 def test_ngrams_with_one_hash_share_their_weights():
     weights, is_unknown = WeightTable(np.array([7, 3, 7]), np.array([1, 2, 4])).find([7, 3, 9])
     assert weights.tolist() == [5, 2, 0] and is_unknown.tolist() == [False, False, True]
