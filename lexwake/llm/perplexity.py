@@ -208,7 +208,8 @@ def perplexities(
     """
     spark, floor = docs.sparkSession, _count_floor(model.weights, broadcast_grams)
     frequent = _local_weights(docs, model, floor, broadcast_grams)
-    n_shards = max(math.ceil(model.size / waves / shard_grams), spark.sparkContext.defaultParallelism)
+    n_cores = spark.sparkContext.defaultParallelism
+    n_shards = max(math.ceil(model.size / waves / shard_grams), n_cores)
 
     def score(wave: int) -> DataFrame:
         is_due = (F.col("n") < floor) & (F.pmod("gram", F.lit(waves)) == wave)
