@@ -18,8 +18,9 @@ from lexwake.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without words, and outliers of perplexity: at most a tenth a language."""
-    return quality.filter_quality(docs, trusted_model(docs, read_table(spark, sf_dir, "labels")))
+    """Drop the documents without words, and those far more perplexing than trusted text."""
+    model, held_out = trusted_model(docs, read_table(spark, sf_dir, "labels"))
+    return quality.filter_quality(docs, model, held_out)
 
 
 def drop_template_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexwake.llm.documents import ROW_KEY, join_on, row_key, unwrapped, wrapped
+from lexwake.llm.documents import ROW_KEY, join_on, row_key, unwrapped, whole_text, wrapped
 from lexwake.llm.kneser_ney import LanguageModel
 from lexwake.llm.perplexity import perplexities
-from lexwake.llm.steps import store
+from lexwake.llm.steps import store, store_and_measure
 from lexwake.scaling.joins import broadcast_if_small
 
 KEEP_QUANTILE = 0.9
 # For symmetric scores, four steps of median to upper quartile reach Tukey's fence for outliers.
 FENCE_STEPS = 4.0
 BINS_PER_NAT = 1000
+# One trusted text in so many sets the thresholds, and the model learns from all the others.
+HELD_OUT_ONE_IN = 5
+# Fewer texts leave under five between median and upper quartile, too few to measure that step.
+MIN_TEXTS_FOR_STEP = 20
+# The same step in standard deviations of a normal distribution.
+NORMAL_STEP = 0.6745
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -24,6 +32,12 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.join(broadcast_if_small(ids.select("doc_id")), "doc_id", "left_semi")
 
 
+def split_trusted(trusted: DataFrame, one_in: int = HELD_OUT_ONE_IN) -> tuple[DataFrame, DataFrame]:
+    """The rows to train on and those to hold out, by a hash that keeps a text's copies together."""
+    is_held_out = F.xxhash64(whole_text()) % one_in == 0
+    return trusted.where(~is_held_out), trusted.where(is_held_out)
+
+
 def _quantile(share: float) -> Column:
     """The top of the bin in which a sorted ``histogram`` reaches ``share`` of ``n_all``."""
 
@@ -40,51 +54,76 @@ def _thresholds(scores: DataFrame, keep_quantile: float, fence_steps: float) ->
 
     A histogram has a few thousand bins however many documents the language has.
     """
-    fence = _quantile(0.5) * F.pow(_quantile(0.75) / _quantile(0.5), F.lit(fence_steps))
     histogram = F.sort_array(F.collect_list(F.struct("top", "n")))
-    return (
+    n_all, own_step = F.col("n_all"), F.col("step")
+    has_few = n_all < MIN_TEXTS_FOR_STEP
+    deviation = F.stddev(F.log("top")).alias("deviation")
+    estimated = F.when(has_few, NORMAL_STEP * F.col("deviation"))
+    quantiles, usual_step = store_and_measure(
         scores.where(F.col("perplexity").isNotNull())
         .groupBy("lang", F.floor(F.log("perplexity") * BINS_PER_NAT))
         .agg(F.count("*").alias("n"), F.max("perplexity").alias("top"))
         .groupBy("lang")
-        .agg(F.sum("n").alias("n_all"), histogram.alias("histogram"))
-        .select("lang", F.greatest(_quantile(keep_quantile), fence).alias("threshold"))
+        .agg(F.sum("n").alias("n_all"), histogram.alias("histogram"), deviation)
+        .withColumn("step", F.greatest(F.log(_quantile(0.75) / _quantile(0.5)), estimated)),
+        F.sum(n_all * own_step) / F.sum(n_all),
     )
+    step = F.greatest(own_step, F.when(has_few, F.lit(usual_step)))
+    fence = _quantile(0.5) * F.exp(step * fence_steps)
+    return quantiles.select("lang", F.greatest(_quantile(keep_quantile), fence).alias("threshold"))
 
 
 def judge_quality(
     docs: DataFrame,
     model: LanguageModel,
+    held_out: DataFrame,
     keep_quantile: float = KEEP_QUANTILE,
     fence_steps: float = FENCE_STEPS,
 ) -> DataFrame:
     """Per row: the ``ROW_KEY``, ``lang``, ``n_words``, ``perplexity``, ``threshold`` and ``kept``.
 
-    A language's threshold comes from quantiles, exact to 0.1%, of the perplexities of all its
-    documents. It is the ``keep_quantile``, or the *fence* if that is higher: on a log scale,
-    ``fence_steps`` times as far above the median as the upper quartile is. So a language with
-    little junk loses only its outliers, and ``fence_steps=0`` cuts a fixed share, up to half.
+    ``held_out`` are trusted documents that the model has not seen; they need not be in ``docs``. A
+    language's threshold comes from quantiles, exact to 0.1%, of the perplexities of its distinct
+    held-out texts, so neither junk nor copies move it. It is the ``keep_quantile``, or the *fence*
+    if that is higher: on a log scale, ``fence_steps`` times as far above the median as the upper
+    quartile is. With few texts, that step is at least what their standard deviation implies, and at
+    least the mean step of all languages.
+
+    A language without held-out text gets the highest threshold of the others, so it is mostly
+    rejected if the model knows none of its words. With no held-out text at all the threshold is
+    null, and every document with words is kept.
 
     A document is kept up to and at the threshold, so ties stay together. Those that the model was
     trained on score better than others like them.
 
     Null is a language like any other. A null text or one without words has no perplexity and is
-    not kept. Repeated rows each count and get the same verdict. Other columns are ignored.
+    not kept. Repeated rows get the same verdict. Other columns are ignored.
     """
-    scores = store(join_on(docs.select(*row_key(), "lang"), perplexities(docs, model), ROW_KEY))
-    thresholds = store(_thresholds(scores, keep_quantile, fence_steps))
-    judged = join_on(scores, thresholds, ["lang"], "left")
-    return judged.withColumn("kept", (F.col("perplexity") <= F.col("threshold")).eqNullSafe(True))
+    held_out = store(held_out.select("doc_id", "text", "lang"))
+    scores = store(perplexities(docs.select(*held_out.columns).unionByName(held_out), model))
+
+    def scored(rows: DataFrame) -> DataFrame:
+        return join_on(rows.select(*row_key(), "lang"), scores, ROW_KEY)
+
+    each_text = scored(held_out).select("lang", "text_hash", "perplexity").distinct()
+    thresholds, highest = store_and_measure(
+        _thresholds(each_text, keep_quantile, fence_steps), F.max("threshold")
+    )
+    judged = join_on(store(scored(docs)), thresholds, ["lang"], "left")
+    judged = judged.withColumn("threshold", F.coalesce("threshold", F.lit(highest)))
+    passes = F.col("perplexity") <= F.coalesce("threshold", F.lit(math.inf))
+    return judged.withColumn("kept", passes.eqNullSafe(True))
 
 
 def filter_quality(
     docs: DataFrame,
     model: LanguageModel,
+    held_out: DataFrame,
     keep_quantile: float = KEEP_QUANTILE,
     fence_steps: float = FENCE_STEPS,
 ) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_quality` keeps, unchanged."""
     keys = [*ROW_KEY, "lang"]
-    judged = judge_quality(docs, model, keep_quantile, fence_steps)
+    judged = judge_quality(docs, model, held_out, keep_quantile, fence_steps)
     kept = judged.where("kept").select(*keys).distinct()
     return unwrapped(join_on(wrapped(docs, "lang"), kept, keys))

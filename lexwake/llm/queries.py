@@ -41,9 +41,10 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-def trusted_model(docs: DataFrame, labels: DataFrame) -> kneser_ney.LanguageModel:
-    """A language model of all documents that are labelled good and not toxic."""
-    return kneser_ney.train(quality.trusted_documents(docs, labels))
+def trusted_model(docs: DataFrame, labels: DataFrame) -> tuple[kneser_ney.LanguageModel, DataFrame]:
+    """A model of the documents that are labelled good and not toxic, and those held out of it."""
+    training, held_out = quality.split_trusted(quality.trusted_documents(docs, labels))
+    return kneser_ney.train(training), held_out
 
 
 def planned_mix(docs: DataFrame) -> DataFrame:
@@ -126,8 +127,8 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity, its language's threshold, and whether it is kept."""
     docs = read_table(spark, data_dir, "documents")
-    model = trusted_model(docs, read_table(spark, data_dir, "labels"))
-    return quality.judge_quality(docs, model).drop("text_hash")
+    model, held_out = trusted_model(docs, read_table(spark, data_dir, "labels"))
+    return quality.judge_quality(docs, model, held_out).drop("text_hash")
 
 
 def without_template_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lexwake.llm import kneser_ney, perplexity, quality
 from lexwake.llm.batches import hash_words
 from lexwake.llm.perplexity import WeightTable, perplexities
-from lexwake.llm.queries import read_table, trusted_model
+from lexwake.llm.queries import quality_verdicts, read_table, trusted_model
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose, split, tuples
 
 
@@ -123,7 +123,7 @@ def test_each_language_has_its_own_threshold(spark):
     rows += [(i, text, None) for i, text in numbered([*worsening[4:], None, " "], 10)]
     rows += 4 * [(None, "a tie", "de")]
     docs = documents(spark, rows, "lang string")
-    kept = quality.filter_quality(docs, model, keep_quantile=0.75, fence_steps=0)
+    kept = quality.filter_quality(docs, model, docs, keep_quantile=0.75, fence_steps=0)
     assert kept.columns == docs.columns
     assert Counter(x.doc_id for x in kept.collect()) == Counter([0, 1, 2, 10, 11, 12] + 4 * [None])
 
@@ -133,10 +133,38 @@ def test_a_language_with_little_junk_loses_only_its_outliers(spark):
     clean = numbered(chatter(n, 300) for n in range(100, 600))
     junk = numbered((prose(n, 50) for n in range(2)), 1000)
     docs = documents(spark, [(*row, "en") for row in clean + junk], "lang string")
-    rejected = {x.doc_id for x in quality.judge_quality(docs, model).where("NOT kept").collect()}
+    held_out = [(n, chatter(n, 300), "en") for n in range(600, 900)]
+    judged = quality.judge_quality(docs, model, documents(spark, held_out, "lang string"))
+    rejected = {x.doc_id for x in judged.where("NOT kept").collect()}
     assert {1000, 1001} <= rejected and len(rejected) - len(junk) <= 0.02 * len(clean)
 
 
+@pytest.mark.parametrize("seeds", [range(129), [*range(10), *155 * [10]]], ids=["varied", "copies"])
+def test_all_junk_goes_even_if_it_is_a_third_of_the_rows(spark, tmp_path, seeds):
+    clean = numbered(chatter(n, 300) for n in range(300))
+    # The junk is made up for the test.
+    junk = numbered((prose(seed, 50) for seed in seeds), 1000)
+    docs = documents(spark, [(*row, "en") for row in clean + junk], "lang string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.range(200).selectExpr("id AS doc_id", "1 AS quality", "0 AS toxic")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    kept = {x.doc_id for x in quality_verdicts(spark, str(tmp_path)).where("kept").collect()}
+    assert max(kept) < 1000 and len(kept) >= 0.98 * len(clean)
+
+
+def test_thresholds_with_copied_few_or_no_held_out_texts(spark):
+    model = kneser_ney.train(documents(spark, numbered(chatter(n, 200) for n in range(50))))
+    texts = [chatter(n, 100) for n in range(100, 140)]
+    by_language = {"en": texts, "de": texts + 60 * texts[:1], "fr": texts[:1]}
+    rows = [(*row, lang) for lang, own in by_language.items() for row in numbered(own)]
+    docs = documents(spark, [(0, texts[0], lang) for lang in [*by_language, None]], "lang string")
+    judged = quality.judge_quality(docs, model, documents(spark, rows, "lang string")).collect()
+    thresholds = {x.lang: x.threshold for x in judged}
+    assert thresholds["de"] == thresholds["en"]
+    assert thresholds["fr"] > 1.1 * judged[0].perplexity
+    assert thresholds[None] == max(thresholds[lang] for lang in by_language)
+
+
 def test_only_documents_with_no_bad_label_are_trusted(spark):
     labels = [(0, 1, 0), (0, 1, 0), (1, 1, 1), (2, 0, 0), (3, 1, None), (4, None, 0), (5, 1, 0)]
     labels = spark.createDataFrame([*labels, (5, 0, 0)], "doc_id long, quality int, toxic int")
@@ -148,14 +176,14 @@ def test_without_trusted_text_all_words_pass(spark):
     nothing = documents(spark, [], "lang string")
     model = kneser_ney.train(nothing)
     docs = documents(spark, [(n, chatter(n, n), "en") for n in range(20)], "lang string")
-    assert quality.judge_quality(docs, model).where("kept").count() == 19
-    assert quality.judge_quality(nothing, model).isEmpty()
+    assert quality.judge_quality(docs, model, nothing).where("kept").count() == 19
+    assert quality.judge_quality(nothing, model, nothing).isEmpty()
 
 
 def test_held_out_labels(spark, medium_dir):
     docs, labels = (read_table(spark, medium_dir, name) for name in ("documents", "labels"))
     is_held_out = F.col("doc_id") % 2 == 1
-    judged = quality.judge_quality(docs, trusted_model(docs, labels.where(~is_held_out)))
+    judged = quality.judge_quality(docs, *trusted_model(docs, labels.where(~is_held_out)))
     held_out = judged.join(labels.where(is_held_out), "doc_id").groupBy("quality")
     share_kept = dict(held_out.agg(F.avg(F.col("kept").cast("int"))).collect())
     assert share_kept[1] >= 0.95 and share_kept[0] <= 0.5
