@@ -5,6 +5,8 @@ level is the number of tokens and the next ones are the leading tokens; the path
 grouping key. Within a leaf, a token that enough lines have at the same position is *constant*, and
 any other is a variable field. Deciding this by counts, not line after line, makes the templates
 independent of the order of the input.
+
+A long line that is repeated word for word needs no template: two unrelated texts make it recur.
 """
 
 from __future__ import annotations
@@ -26,13 +28,14 @@ from lexwake.llm.documents import (
 )
 from lexwake.llm.steps import store
 from lexwake.scaling.frames import select_once
-from lexwake.scaling.joins import splittable
+from lexwake.scaling.joins import broadcast_if_small, splittable
 
 WILDCARD = "<*>"
 # Tokens that are variable by their form: those with a digit, mail addresses and links.
 VARIABLE_TOKEN = r"(?<!\S)\S*?(?:\d|@|://)\S*"
 
 _LINE_KEY = ["leaf", "line_hash"]
+_LONG_LINE_KEY = ["leaf", "words_hash"]
 
 
 @dataclass(frozen=True)
@@ -42,11 +45,18 @@ class TemplateTree:
     ``depth`` leading tokens choose the leaf. A line fits a template if at least ``similarity`` of
     its further tokens agree with it. A token is constant, and a template recurs, from
     ``min_documents`` different texts on.
+
+    In fewer texts, a line of at least ``long_line_words`` recurs if two unrelated ones have it word
+    for word. Texts are related if they share ``related_share`` of all their two-word shingles.
     """
 
     depth: int = 2
     similarity: float = 0.5
     min_documents: int = 5
+    # Shorter lines, such as headings, can be the same in two texts by chance.
+    long_line_words: int = 8
+    # Versions of one text would all lose their common content, so they are left whole.
+    related_share: float = 0.5
 
 
 def _masked(text: Column) -> Column:
@@ -57,18 +67,67 @@ def _lines_of(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def _lines_in_full_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``ROW_KEY``, ``line_number``, ``line`` and ``_LINE_KEY`` of lines that could recur."""
+def _keyed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The ``ROW_KEY``, ``line_number``, ``line``, ``_LINE_KEY`` and, if long, ``words_hash``."""
 
-    def leaf(tokens: Column) -> Column:
+    def keys(tokens: Column) -> Column:
         leading = _masked(F.array_join(F.slice(tokens, 1, tree.depth), " "))
-        return F.when(F.size(tokens) > 0, F.xxhash64(F.size(tokens), leading))
+        return F.struct(
+            F.when(F.size(tokens) > 0, F.xxhash64(F.size(tokens), leading)).alias("leaf"),
+            F.when(F.size(tokens) >= tree.long_line_words, F.xxhash64(tokens)).alias("words_hash"),
+        )
 
     lines = select_once(docs, *row_key(), _lines_of(whole_text()).alias("lines"))
     lines = lines.select(*ROW_KEY, F.posexplode("lines").alias("line_number", "line"))
-    lines = select_once(lines, "*", bind(words(F.col("line")), leaf).alias("leaf"))
-    full = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
-    return lines.join(store(full), "leaf", "left_semi").withColumn("line_hash", F.xxhash64("line"))
+    lines = select_once(lines, "*", bind(words(F.col("line")), keys).alias("keys"))
+    line_hash = F.xxhash64("line").alias("line_hash")
+    return lines.select(*ROW_KEY, "line_number", "line", "keys.*", line_hash)
+
+
+def _unrelated(pairs: DataFrame, docs: DataFrame, related_share: float) -> DataFrame:
+    """Those ``pairs (a, b)`` of text hashes whose exact Jaccard index is below the share."""
+
+    def shingles(tokens: Column) -> Column:
+        following = F.slice(tokens, 2, F.size(tokens))
+        return F.array_distinct(F.transform(following, lambda x, at: F.xxhash64(tokens[at], x)))
+
+    def with_both(frame: DataFrame, column: str) -> DataFrame:
+        for side in "ab":
+            frame = frame.join(sets.select("text_hash", column).toDF(side, f"of_{side}"), side)
+        return frame
+
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("text_hash")).distinct()
+    texts = select_once(docs, *row_key(), "text")
+    texts = texts.join(broadcast_if_small(needed), "text_hash", "left_semi")
+    texts = texts.select("text_hash", "text").distinct()
+    sets = select_once(texts, "text_hash", bind(words(F.col("text")), shingles).alias("shingles"))
+    sets = store(sets.withColumn("n_shingles", F.size("shingles")))
+
+    # Sizes alone tell a long text from the short ones that quote it, so it is not sent to each.
+    is_uneven = F.least("of_a", "of_b") < related_share * F.greatest("of_a", "of_b")
+    sized = with_both(pairs, "n_shingles")
+    n_either = F.size(F.array_union("of_a", "of_b"))
+    is_unlike = F.size("of_a") + F.size("of_b") < (1 + related_share) * n_either
+    unlike = with_both(sized.where(~is_uneven).select("a", "b"), "shingles").where(is_unlike)
+    return sized.where(is_uneven).select("a", "b").union(unlike.select("a", "b"))
+
+
+def _shared_long_lines(keys: DataFrame, docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """``(leaf, words_hash, n_documents)`` of long lines that recur below ``min_documents``."""
+    holders = keys.where(F.col("words_hash").isNotNull()).distinct()
+    counts = holders.groupBy(*_LONG_LINE_KEY).agg(F.count("*").alias("n_documents"))
+    few = splittable(counts.where(F.col("n_documents").between(2, tree.min_documents - 1)))
+    line = [*_LONG_LINE_KEY, "n_documents"]
+    pairs = store(
+        holders.join(few, _LONG_LINE_KEY)
+        .groupBy(*line)
+        .agg(F.collect_list("text_hash").alias("texts"))
+        .withColumn("a", F.explode("texts"))
+        .select(*line, "a", F.explode("texts").alias("b"))
+        .where("a < b")
+    )
+    unrelated = _unrelated(pairs.select("a", "b").distinct(), docs, tree.related_share)
+    return pairs.join(unrelated, ["a", "b"], "left_semi").select(*line).distinct()
 
 
 def _spelled(constants: Column, n_tokens: Column) -> Column:
@@ -118,14 +177,24 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
 
 def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """The ``ROW_KEY``, ``line_number`` from 0, ``template`` and its ``n_documents``, per line."""
-    lines = store(_lines_in_full_leaves(docs, tree))
+    lines = _keyed_lines(docs, tree)
+    keys = store(lines.select(*_LONG_LINE_KEY, "text_hash"))
+    shared = store(_shared_long_lines(keys, docs, tree))
+    full = keys.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
+    leaves = store(full.select("leaf").union(shared.select("leaf")))
+    lines = store(lines.join(leaves, "leaf", "left_semi"))
     templates = store(_templates(lines, tree).withColumn("template_hash", F.xxhash64("template")))
     parsed = lines.join(templates, _LINE_KEY)
     template_key = ["leaf", "template_hash"]
     counts = parsed.groupBy(*template_key).agg(F.count_distinct("text_hash").alias("n_documents"))
     recurring = splittable(counts.where(F.col("n_documents") >= tree.min_documents))
-    found = lines.join(templates.join(recurring, template_key), _LINE_KEY)
-    return found.select(*ROW_KEY, "line_number", "template", "n_documents")
+    verdict = [*_LINE_KEY, F.struct("n_documents", "template").alias("verdict")]
+    general = templates.join(recurring, template_key).select(*verdict)
+    literal = lines.join(shared, _LONG_LINE_KEY)
+    literal = literal.withColumn("template", F.array_join(words(F.col("line")), " "))
+    either = general.union(literal.select(*verdict)).groupBy(*_LINE_KEY)
+    found = lines.join(splittable(either.agg(F.max("verdict").alias("verdict"))), _LINE_KEY)
+    return found.select(*ROW_KEY, "line_number", "verdict.template", "verdict.n_documents")
 
 
 def drop_template_lines(
@@ -135,7 +204,8 @@ def drop_template_lines(
 
     Lines end at a line feed. Blank lines always stay, and a line of nothing but numbers or links is
     taken literally. Copies of a whole text count as one document, so they are left for document
-    deduplication to thin out; nor does repetition inside one document make a template recur.
+    deduplication to thin out; nor does repetition inside one document make a template recur. Fewer
+    than ``min_documents`` near copies also keep the lines that no unrelated text has.
 
     Every row comes back, repeated or not. A null text stays null, and one that loses all its lines
     becomes empty.

@@ -1,7 +1,7 @@
 """Template lines, on hand-worked cases. All names and addresses are made up for the tests."""
 
 from lexwake.llm.line_dedup import TemplateTree, drop_template_lines, recurring_lines
-from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose, tuples
+from tests.llm.corpora import ODD_TEXTS, documents, edited, numbered, prose, tuples
 
 TREE = TemplateTree(min_documents=3)
 NAMES = ["ada", "bo", "cy"]
@@ -51,5 +51,20 @@ def test_only_lines_of_enough_different_texts_go(spark):
     assert tuples(cleaned, "doc_id", "text", "n_dropped", "lines") == sorted(expected, key=repr)
 
 
+def test_a_long_line_goes_from_two_unrelated_texts_but_not_from_near_copies(spark):
+    passage, eight, seven, common = prose(1, 60), prose(2, 8), prose(3, 7), prose(4, 20)
+    own = [prose(n, 80) for n in range(10, 13)]
+    texts = [
+        (f"{own[0]}\n{passage}\n{seven}\n{eight}", f"{own[0]}\n{seven}"),
+        (f" {passage}\r\n{own[1]}\n{seven}", f"{own[1]}\n{seven}"),
+        *6 * [(f"quoted\n{eight}", "quoted")],
+        2 * (f"{common}\n{own[2]}",),
+        2 * (f"{common}\n{edited(own[2], 0, 2)}",),
+    ]
+    before, after = zip(*texts)
+    cleaned = drop_template_lines(documents(spark, numbered(before)))
+    assert tuples(cleaned, "doc_id", "text") == sorted(numbered(after), key=repr)
+
+
 def test_no_documents(spark):
     assert drop_template_lines(documents(spark, [])).isEmpty()
