@@ -21,9 +21,18 @@ from lexwake.llm.steps import store, store_and_measure
 from lexwake.scaling.frames import select_once
 
 _KEY_CHARACTER = r"[A-Za-z0-9_+/-]"
-_ASSIGNED_VALUE = r"""(?<=[=:]|[=:][ "']|[=:] ["'])(?!//|\p{L}?\p{Ll}+\b)[^\s"'=:@,;]{6,}"""
+_VALUE_CHARACTER = r"""[^\s"'=:,;]"""
+_PLAIN_WORD = r"\p{L}?\p{Ll}++"
+_AFTER_SIGN = r"""(?<=[=:]|[=:][ "']|[=:] ["'])(?!//)"""
+# Only in ``scheme://user:password@host`` does an at sign, the last one, end the value.
+_AFTER_URL_USER = r"(?<=:)(?=[^\s\"'=:,;/@]*+@)(?<=://[^\s/:]{0,256}:)"
+_URL_PASSWORD = rf"(?!{_PLAIN_WORD}@(?![^\s\"'=:,;/@]*+@))[^\s\"'=:,;/]{{6,}}(?=@)"
+_OTHER_VALUE = rf"(?!{_PLAIN_WORD}(?!{_VALUE_CHARACTER})){_VALUE_CHARACTER}{{6,}}"
+_ASSIGNED_VALUE = (
+    rf"{_AFTER_SIGN}(?:{_AFTER_URL_USER}{_URL_PASSWORD}|(?!{_AFTER_URL_USER}){_OTHER_VALUE})"
+)
 _OPAQUE_TOKEN = rf"(?={_KEY_CHARACTER}{{16}})(?={_KEY_CHARACTER}+?[0-9A-Z]){_KEY_CHARACTER}++"
-# What is assigned to a name, or any long token, unless it is a plain word.
+# What is assigned to a name, or any long token, unless all of it is one plain word.
 CANDIDATE = rf"(?<!{_KEY_CHARACTER})(?:{_OPAQUE_TOKEN}|{_ASSIGNED_VALUE})"
 
 # Kinds of step from one character to the next.

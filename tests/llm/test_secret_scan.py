@@ -52,6 +52,19 @@ def test_candidates_and_their_features(spark):
     assert tuples(described) == [(8, 6 / 8, 4 / 7, 0, 1 / 7, 1 / 7, 1 / 7, 0, 2 / 7, 0, 1, 0)]
 
 
+def test_only_a_value_that_is_all_one_plain_word_is_left_out(spark):
+    # These passwords are made up for the test.
+    values = ["Summer#2024", "correct-horse-battery-staple", "P@ssw0rd123", "winter@home"]
+    cases = [(f"password={value} ok", value) for value in values]
+    cases += [(f"db://ada:{value}@example.com/x", value) for value in values]
+    plain = ["password=Summer ok", 'note: "überall", too', "db://ada:winter@example.com"]
+    rows = numbered([text for text, _ in cases] + plain)
+    found = find_candidates(documents(spark, [(*row, None) for row in rows], "path string"))
+    assert tuples(found, "doc_id", "start", "value") == [
+        (doc_id, text.index(value), value) for doc_id, (text, value) in enumerate(cases)
+    ]
+
+
 def test_odd_rows_with_a_model_that_has_seen_no_label(spark):
     nothing = documents(spark, [], "path string")
     model = train(nothing, spark.createDataFrame([(1, 0, None)], LABELS))
