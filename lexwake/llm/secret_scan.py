@@ -153,12 +153,14 @@ def train(
     n_cues: int = 64,
     n_trees: int = 31,
     seed: int = 0,
+    corpus: DataFrame | None = None,
 ) -> SecretModel:
     """Learn from ``findings (doc_id, start, is_secret)``, the labelled candidates of ``docs``.
 
     At most ``max_findings`` are used, chosen by a hash. The dictionary is the most frequent words
-    of ``docs``, and the cues are the most frequent ones of the findings. Labels that are null or
-    name no candidate are ignored; with none left, the model calls every candidate a secret.
+    of all whole texts of ``corpus``, by default ``docs``, and the cues are the most frequent ones
+    of the findings. Labels that are null or name no candidate are ignored; with none left, the
+    model calls every candidate a secret.
     """
     labels = findings.select("doc_id", "start", F.col("is_secret").cast("double").alias("label"))
     examples = find_candidates(docs, path).join(labels.dropna(), ["doc_id", "start"])
@@ -170,7 +172,8 @@ def train(
         return SecretModel([], [], ["1"])
 
     word = rf"\b[a-z]{{{WORD_LENGTHS[0]},{WORD_LENGTHS[-1]}}}\b"
-    each_word = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(word), 0)))
+    corpus = docs if corpus is None else corpus
+    each_word = corpus.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(word), 0)))
     dictionary = _most_frequent(each_word, dictionary_words)
     cues = _most_frequent(examples.select(F.explode("cues")), n_cues)
     described = store(examples.select("label", F.array(*features(dictionary, cues)).alias("x")))
