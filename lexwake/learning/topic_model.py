@@ -9,12 +9,11 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexwake.learning.allocation import learn_allocation
 from lexwake.operators.corpus.documents import term_sets
 from lexwake.operators.corpus.jaccard import least_stems
 from lexwake.scaling.frames import empty_frame, spread
@@ -29,18 +28,12 @@ def train(documents: DataFrame, n_topics: int, iterations: int, seed: int) -> Pi
     """Vocabulary and topics from ``(doc_id, terms)``. A term counts once, whatever its weight."""
     vocabulary = CountVectorizer(inputCol="terms", outputCol="features")
     counter = vocabulary.setVocabSize(_ANY_NUMBER_OF_TERMS).fit(documents)
-    allocation = LDA(
-        k=n_topics,
-        optimizer="em",
-        maxIter=iterations,
-        seed=seed,
-        # Just above 1, the least allowed: a document has few topics.
-        docConcentration=[1.01],
-        # Enough smoothing that the many rare terms do not tie documents to their first topic.
-        topicConcentration=1.2,
-    )
-    learned = allocation.fit(counter.transform(documents)).toLocal()
-    return PipelineModel([counter, learned.setTopicDistributionCol("mixture").setSeed(seed)])
+    # Equally frequent terms are numbered in any order, so a term's draw goes by its spelling.
+    ranks = np.argsort(np.argsort(np.array(counter.vocabulary, object)))
+    # Topics that start nearly alike are drawn apart by the corpus more than by chance.
+    weights = np.random.default_rng(seed % 2**64).uniform(10, 11, (len(ranks), n_topics))[ranks]
+    allocation = learn_allocation(counter.transform(documents), weights, iterations)
+    return PipelineModel([counter, allocation])
 
 
 def describe_topics(model: PipelineModel, term_stems: DataFrame, n_stems: int = 10) -> DataFrame:
@@ -72,9 +65,8 @@ def describe_topics(model: PipelineModel, term_stems: DataFrame, n_stems: int =
 
 def topic_mixtures(model: PipelineModel, documents: DataFrame) -> DataFrame:
     """``(doc_id, topic_id, mixture)``: the main topic, and the shares of all, which sum to 1."""
-    shares = model.transform(documents).select("doc_id", vector_to_array(F.col("mixture")))
     main = (F.array_position("mixture", F.array_max("mixture")) - 1).cast("int")
-    return shares.toDF("doc_id", "mixture").select("doc_id", main.alias("topic_id"), "mixture")
+    return model.transform(documents).select("doc_id", main.alias("topic_id"), "mixture")
 
 
 def model_topics(

@@ -20,6 +20,7 @@ from lexwake.plans.inputs import CORPUS_SQL, LEGS_SQL, Corpus, log
 from lexwake.sources.corpus import weighted_doc_terms
 from tests import brute_force
 from tests.compare import assert_rows, rows_of, sql_rows
+from tests.costs import stage_costs
 from tests.samples import at, frame, lines_frame, log_frame, postings_frame, report
 
 
@@ -102,6 +103,13 @@ def test_topics_are_learned_from_every_document_and_term(spark):
     assert weights == pytest.approx(own_terms | {"common": 13_000, "rare": 5})
 
 
+def test_learning_topics_shuffles_the_model_and_not_the_documents(spark):
+    terms = "array('a' || id % 7, 'b' || id % 11) AS terms"
+    with stage_costs(spark) as stages:
+        topic_model.train(spark.range(20_000, numPartitions=4).selectExpr(terms), 2, 3, 1)
+    assert 0 < sum(stage.shuffled_rows for stage in stages) < 1000
+
+
 def test_every_term_has_a_dimension_of_its_own(spark):
     postings = postings_frame(spark, {"doc": map(str, range(40_000))})
     dimensions = [dimension for _, dimension in rows_of(index_terms(postings))]
