@@ -20,7 +20,7 @@ from lexwake.operators.vessels.reports import usable
 from lexwake.operators.vessels.tracks import MAX_GAP_SECONDS, MAX_SPEED_KMH
 from lexwake.scaling.frames import select_once, union_all
 from lexwake.scaling.graphs import roots_and_depths
-from lexwake.scaling.joins import splittable, tiled_join
+from lexwake.scaling.joins import broadcast_if_small, tiled_join
 from lexwake.scaling.scratch import materialize
 
 # The reports of one id within a minute and a cell of this grid are one blip.
@@ -55,11 +55,12 @@ PIECE_PASSES = (
 )
 
 _AXES = ("x", "y", "z")
+_BLIP = ["mmsi", "minute", "cell"]
 _PERIOD_SECONDS = 15 * MINUTE
 
 
 def _positions(log: DataFrame) -> DataFrame:
-    """The reports with a time and a place, each with its ``blip`` and any speed and course."""
+    """The reports with a time and a place, each with its ``_BLIP`` and any speed and course."""
     located = usable(
         log,
         "mmsi",
@@ -73,11 +74,11 @@ def _positions(log: DataFrame) -> DataFrame:
     )
     cell = geo.cell_of(F.struct("longitude", "latitude"), BLIP_CELLS_PER_DEGREE)
     minute = period_index(F.col("instant"), MINUTE)
-    return located.withColumn("blip", F.concat_ws(" ", minute, cell, "mmsi"))
+    return located.withColumns({"minute": minute, "cell": cell})
 
 
 def _blips(positions: DataFrame) -> DataFrame:
-    """``(mmsi, blip, state)``. Faulty receivers give 0, 0, so no blip lies there.
+    """The ``_BLIP`` and its ``state``. Faulty receivers give 0, 0, so no blip lies there.
 
     A state is a time, a place, a velocity and ``top_kmh``, a generous bound on the speed.
     """
@@ -91,7 +92,7 @@ def _blips(positions: DataFrame) -> DataFrame:
         F.least(1.5 * F.max(kmh) + 10, F.lit(MAX_SPEED_KMH)).alias("top_kmh"),
     )
     placed = positions.where((F.col("longitude") != 0) | (F.col("latitude") != 0))
-    return placed.groupBy("mmsi", "blip").agg(state.alias("state"))
+    return placed.groupBy(*_BLIP).agg(state.alias("state"))
 
 
 def _hours(earlier: Column, later: Column) -> Column:
@@ -113,11 +114,14 @@ def _km_off_course(earlier: Column, later: Column) -> Column:
 
 def _jumping_ids(blips: DataFrame, min_jumps: int) -> DataFrame:
     """The ids with that many blips out of reach of the one before them in the same hour."""
-    state = F.col("state")
-    in_hour = Window.partitionBy("mmsi", F.floor(state["seconds"] / HOUR)).orderBy("state")
-    steps = blips.withColumn("before", F.lag(state).over(in_hour))
+    # Every blip of the log passes here, so the velocity is left behind.
+    needed = ["seconds", "longitude", "latitude", "top_kmh"]
+    steps, state = blips.select("mmsi", *(f"state.{name}" for name in needed)), F.struct(*needed)
+    in_hour = Window.partitionBy("mmsi", F.floor(F.col("seconds") / HOUR)).orderBy(*needed)
+    before = F.struct(*(F.lag(name).over(in_hour).alias(name) for name in needed))
+    steps = steps.withColumn("before", before)
     jumps = steps.where(~_is_in_reach(F.col("before"), state)).groupBy("mmsi").count()
-    return splittable(jumps.where(F.col("count") >= min_jumps))
+    return broadcast_if_small(jumps.where(F.col("count") >= min_jumps).select("mmsi"))
 
 
 def _best_links(ends: DataFrame, starts: DataFrame, ahead: Lookahead, overlap: int) -> DataFrame:
@@ -167,34 +171,37 @@ def _chains(parts: DataFrame, passes: Sequence[Lookahead], overlap: int = 0) ->
     return roots_and_depths(parts.join(union_all(found), "node", "left")).drop("depth")
 
 
-def _tracked(blips: DataFrame, min_blips: int) -> DataFrame:
-    """The stored ``blips`` that lie on a real track, with its id ``track`` and ``first`` state."""
-    as_parts = blips.withColumns({"first": F.col("state"), "last": F.col("state")})
-    blips = blips.join(_chains(as_parts, BLIP_PASSES).toDF("node", "piece"), "node")
-    pieces = blips.groupBy("mmsi", F.col("piece").alias("node")).agg(
+def _tracked(blips: DataFrame, min_blips: int) -> tuple[DataFrame, DataFrame]:
+    """The ``_BLIP`` and ``track`` of stored ``blips`` on real tracks; ``(mmsi, track, first)``."""
+    as_parts = blips.select("mmsi", "node", "state", "state").toDF("mmsi", "node", "first", "last")
+    members = _chains(as_parts, BLIP_PASSES).toDF("node", "piece")
+    pieces = blips.join(members, "node").groupBy("mmsi", F.col("piece").alias("node"))
+    pieces = pieces.agg(
         F.min("state").alias("first"), F.max("state").alias("last"), F.count("*").alias("n_blips")
     )
     pieces = materialize(pieces.where(F.col("n_blips") >= MIN_FIRM_BLIPS))
     chains = _chains(pieces, PIECE_PASSES, MAX_GAP_SECONDS).toDF("piece", "track")
-    tracks = (
+    tracks = materialize(
         chains.join(pieces.withColumnRenamed("node", "piece"), "piece")
-        .groupBy("track")
+        .groupBy("mmsi", "track")
         .agg(F.min("first").alias("first"), F.sum("n_blips").alias("n_blips"))
         .where(F.col("n_blips") >= min_blips)
+        .drop("n_blips")
     )
-    return blips.join(chains.join(tracks, "track"), "piece")
+    members = members.join(broadcast_if_small(chains.join(tracks, "track", "left_semi")), "piece")
+    return materialize(blips.join(members, "node").select(*_BLIP, "track")), tracks
 
 
-def _vessel_numbers(tracked: DataFrame, min_overlap_seconds: int) -> DataFrame:
+def _vessel_numbers(tracked: DataFrame, tracks: DataFrame, min_overlap_seconds: int) -> DataFrame:
     """``(mmsi, track, vessel_no)``, one row per vessel, for ids whose tracks are heard together."""
     shared = (
-        tracked.groupBy("mmsi", F.floor(F.col("state.seconds") / _PERIOD_SECONDS))
+        tracked.groupBy("mmsi", F.floor(F.col("minute") * MINUTE / _PERIOD_SECONDS))
         .agg((F.min("track") != F.max("track")).alias("has_several"))
         .groupBy("mmsi")
         .agg((F.count_if("has_several") * _PERIOD_SECONDS).alias("overlap"))
         .where(F.col("overlap") > min_overlap_seconds)
     )
-    vessels = tracked.select("mmsi", "track", "first").distinct().join(shared, "mmsi", "left_semi")
+    vessels = tracks.join(shared, "mmsi", "left_semi")
     number = F.row_number().over(Window.partitionBy("mmsi").orderBy("first"))
     return vessels.select("mmsi", "track", number.alias("vessel_no"))
 
@@ -207,16 +214,16 @@ def separate_shared_ids(
     ``vessel_no`` counts from 1 in order of appearance. It is null for a stray position, one that
     belongs to no track of at least ``min_blips``.
     """
-    blips = materialize(_blips(_positions(log)))
-    suspect = blips.join(_jumping_ids(blips, min_jumps), "mmsi", "left_semi")
+    jumping = log.join(_jumping_ids(_blips(_positions(log)), min_jumps), "mmsi", "left_semi")
+    suspect = _blips(_positions(jumping))
     suspect = materialize(suspect.withColumn("node", F.monotonically_increasing_id()))
-    tracked = materialize(_tracked(suspect, min_blips))
-    vessels = materialize(_vessel_numbers(tracked, min_overlap_seconds))
-    numbered = tracked.join(vessels, "track").select("blip", "vessel_no")
+    tracked, tracks = _tracked(suspect, min_blips)
+    vessels = broadcast_if_small(_vessel_numbers(tracked, tracks, min_overlap_seconds))
+    numbered = tracked.join(vessels.drop("mmsi"), "track").drop("track")
     return (
         _positions(log.join(vessels.where(F.col("vessel_no") == 1), "mmsi", "left_semi"))
         .drop("motion")
         .distinct()
-        .join(numbered, "blip", "left")
+        .join(numbered, _BLIP, "left")
         .select("mmsi", "vessel_no", F.col("instant").alias("fix_time"), "longitude", "latitude")
     )

@@ -226,6 +226,14 @@ def test_vessels_under_one_id_are_told_apart(spark):
     assert_rows(separate_shared_ids(log_frame(spark, reports * 2)), shared)
 
 
+def test_the_reports_of_ids_that_never_jump_are_not_stored(spark):
+    rng = random.Random(3)
+    reports = [report(minute, longitude=rng.random() / 1000) for minute in range(20_000)]
+    with stage_costs(spark) as stages:
+        assert separate_shared_ids(log_frame(spark, reports)).isEmpty()
+    assert sum(stage.written_bytes for stage in stages) < 4 * len(reports)
+
+
 def test_hundreds_of_vessels_under_one_id_even_where_they_cross(spark):
     degrees_per_minute = math.degrees(10 * 1.852 / 60 / 6371)
     reports, senders = [], {}
