@@ -19,7 +19,7 @@ from lexwake.functions.times import DAY, HOUR, MINUTE, period_index
 from lexwake.operators.vessels.reports import usable
 from lexwake.operators.vessels.tracks import MAX_GAP_SECONDS, MAX_SPEED_KMH
 from lexwake.scaling.frames import select_once, union_all
-from lexwake.scaling.graphs import roots_and_depths
+from lexwake.scaling.graphs import chain_heads
 from lexwake.scaling.joins import broadcast_if_small, tiled_join
 from lexwake.scaling.scratch import materialize
 
@@ -29,6 +29,10 @@ BLIP_CELLS_PER_DEGREE = 256
 # A vessel may be this much farther away than its speed explains.
 SLACK_KM = 1.0
 
+# A link on course misses it by at most this much, and this share of its length.
+OFF_COURSE_KM = 0.1
+OFF_COURSE_SHARE = 0.4
+
 # A piece with fewer blips may be a stray position, and is not joined across a silence.
 MIN_FIRM_BLIPS = 3
 
@@ -57,6 +61,9 @@ PIECE_PASSES = (
 _AXES = ("x", "y", "z")
 _BLIP = ["mmsi", "minute", "cell"]
 _PERIOD_SECONDS = 15 * MINUTE
+# Costs are compared in steps finer than the rounding error of a coordinate.
+_COST_STEPS_PER_KM = 1e14
+_NODE_LIMIT = 10**18
 
 
 def _positions(log: DataFrame) -> DataFrame:
@@ -124,6 +131,15 @@ def _jumping_ids(blips: DataFrame, min_jumps: int) -> DataFrame:
     return broadcast_if_small(jumps.where(F.col("count") >= min_jumps).select("mmsi"))
 
 
+def _radius_km(end: Column, ahead: Lookahead, overlap: int) -> Column:
+    """How far from an end a start can lie and still be linked with it."""
+    if not ahead.on_course:
+        return F.lit(ahead.km)
+    sailed_km = F.hypot(end["east"], end["north"]) * max(ahead.seconds, overlap) / HOUR
+    # Even at a pole, an offset on the flat map is over 0.7 times as long as the true distance.
+    return F.least((sailed_km + OFF_COURSE_KM) / (0.7 - OFF_COURSE_SHARE), F.lit(ahead.km))
+
+
 def _best_links(ends: DataFrame, starts: DataFrame, ahead: Lookahead, overlap: int) -> DataFrame:
     """``(parent, node)`` where the end of the one and the start of the other suit each other best.
 
@@ -131,11 +147,12 @@ def _best_links(ends: DataFrame, starts: DataFrame, ahead: Lookahead, overlap: i
     """
     end, start = F.col("end"), F.col("first")
     ends = ends.select("mmsi", F.col("node").alias("parent"), F.col("last").alias("end"))
-    axes = [(end["seconds"], start["seconds"], overlap, ahead.seconds)]
-    axes += [(a, b, ahead.km, ahead.km) for a, b in zip(*map(geo.cartesian_km, (end, start)))]
+    radius, places = _radius_km(end, ahead, overlap), zip(*map(geo.cartesian_km, (end, start)))
+    axes = [(end["seconds"], start["seconds"], overlap, ahead.seconds, overlap + ahead.seconds)]
+    axes += [(a, b, radius, radius, 2 * ahead.km) for a, b in places]
     box = ["period", *_AXES]
-    for name, (of_end, of_start, back, forth) in zip(box, axes):
-        side = 2 * (back + forth)
+    for name, (of_end, of_start, back, forth, widest) in zip(box, axes):
+        side = 2 * widest
         in_reach = F.sequence(F.floor((of_end - back) / side), F.floor((of_end + forth) / side))
         ends = ends.withColumn(name, F.explode(in_reach))
         starts = starts.withColumn(name, F.floor(of_start / side))
@@ -152,23 +169,43 @@ def _best_links(ends: DataFrame, starts: DataFrame, ahead: Lookahead, overlap: i
     ).where(F.col("km") <= ahead.km)
     km_off = F.coalesce("km_off", "km")
     if ahead.on_course:
-        near = near.where(km_off <= 0.1 + 0.4 * F.col("km"))
+        near = near.where(km_off <= OFF_COURSE_KM + OFF_COURSE_SHARE * F.col("km"))
     # A minute of silence weighs like 100 m, so a blip is not skipped for a slightly better fit.
-    link = F.struct((km_off + 6 * F.col("hours")).alias("cost"), "parent", "node")
-    offers = near.select(link.alias("link"), F.posexplode(F.array("parent", "node")))
-    chosen = offers.groupBy("pos", "col").agg(F.min("link").alias("link"))
-    return chosen.groupBy("link.parent", "link.node").count().where("count = 2").drop("count")
+    cost = ((km_off + 6 * F.col("hours")) * _COST_STEPS_PER_KM).cast("long").cast("decimal(19)")
+    links = select_once(near, "parent", "node", (cost * _NODE_LIMIT).alias("cost"))
+    offers = links.select("*", F.posexplode(F.array("parent", "node")).alias("side", "own"))
+    # The least of a number is kept as the pairs stream by; for a struct, Spark sorts them all.
+    is_parent = F.col("side") == 0
+    rank = F.col("cost") + F.when(is_parent, F.col("node")).otherwise(F.col("parent"))
+    best = (F.min(rank) % _NODE_LIMIT).cast("long").alias("best")
+    parent = F.when(is_parent, F.col("own")).otherwise(F.col("best")).alias("parent")
+    node = F.when(is_parent, F.col("best")).otherwise(F.col("own")).alias("node")
+    chosen = offers.groupBy("side", "own").agg(best)
+    return chosen.groupBy(parent, node).count().where("count = 2").drop("count")
+
+
+def _still_loose(parts: DataFrame, links: DataFrame) -> list[DataFrame]:
+    """The ends and starts that are not in ``links``, by a bitmap that spares them a shuffle."""
+    word, bit = F.shiftright("node", 6), F.expr("shiftleft(1L, int(node & 63))")
+    used = links.select(F.posexplode(F.array("parent", "node")).alias("side", "node"))
+    words = used.groupBy("side", word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    words = broadcast_if_small(words)
+    return [
+        parts.withColumn("word", word)
+        .join(words.where(F.col("side") == side), "word", "left")
+        .where(F.coalesce("bits", F.lit(0)).bitwiseAND(bit) == 0)
+        .select(*parts.columns)
+        for side in range(2)
+    ]
 
 
 def _chains(parts: DataFrame, passes: Sequence[Lookahead], overlap: int = 0) -> DataFrame:
     """``(node, root)``: the head of the chain of each stored ``(mmsi, node, first, last)``."""
-    ends, starts, found = parts, parts, []
+    found = []
     for ahead in passes:
+        ends, starts = _still_loose(parts, union_all(found)) if found else (parts, parts)
         found.append(materialize(_best_links(ends, starts, ahead, overlap)))
-        links = union_all(found)
-        ends = parts.join(links.select(F.col("parent").alias("node")), "node", "left_anti")
-        starts = parts.join(links, "node", "left_anti")
-    return roots_and_depths(parts.join(union_all(found), "node", "left")).drop("depth")
+    return materialize(chain_heads(parts.select("node"), union_all(found)))
 
 
 def _tracked(blips: DataFrame, min_blips: int) -> tuple[DataFrame, DataFrame]:
@@ -215,7 +252,8 @@ def separate_shared_ids(
     belongs to no track of at least ``min_blips``.
     """
     jumping = log.join(_jumping_ids(_blips(_positions(log)), min_jumps), "mmsi", "left_semi")
-    suspect = _blips(_positions(jumping))
+    # Numbered in this order, linked blips have numbers that lie close together.
+    suspect = _blips(_positions(jumping)).orderBy(*_BLIP)
     suspect = materialize(suspect.withColumn("node", F.monotonically_increasing_id()))
     tracked, tracks = _tracked(suspect, min_blips)
     vessels = broadcast_if_small(_vessel_numbers(tracked, tracks, min_overlap_seconds))

@@ -234,6 +234,18 @@ def test_the_reports_of_ids_that_never_jump_are_not_stored(spark):
     assert sum(stage.written_bytes for stage in stages) < 4 * len(reports)
 
 
+def test_vessels_at_rest_are_not_sent_to_all_the_waters_around_them(spark):
+    reports = [
+        report(minute, longitude=vessel, latitude=vessel + 1, speedoverground=0)
+        for vessel in range(50)
+        for minute in range(40)
+    ]
+    with stage_costs(spark) as stages:
+        rows = rows_of(separate_shared_ids(log_frame(spark, reports)))
+    assert Counter((row[1], row[3]) for row in rows) == {(n + 1, n): 40 for n in range(50)}
+    assert max(stage.shuffled_rows for stage in stages) < 3 * len(reports)
+
+
 def test_hundreds_of_vessels_under_one_id_even_where_they_cross(spark):
     degrees_per_minute = math.degrees(10 * 1.852 / 60 / 6371)
     reports, senders = [], {}

@@ -132,6 +132,18 @@ def test_components_of_long_chains_that_no_task_sees_whole(spark, configured):
     assert_rows(found, [(node, min(group)) for group in groups for node in group])
 
 
+@pytest.mark.parametrize("block_nodes", [16, 1000])
+def test_chain_heads_within_and_across_blocks(spark, block_nodes):
+    nodes = random.Random(5).sample(range(300), 201)
+    links = [(node, nodes[at - 1]) for at, node in enumerate(nodes) if at % 20]
+    found = graphs.chain_heads(
+        frame(spark, zip(nodes), "node long"),
+        frame(spark, links, "node long, parent long"),
+        block_nodes,
+    )
+    assert_rows(found, [(node, nodes[at - at % 20]) for at, node in enumerate(nodes)])
+
+
 def test_roots_and_depths_of_a_deep_tree(spark):
     forest = [(0, None), (99, None), *((node, node - 1) for node in range(1, 12))]
     found = graphs.roots_and_depths(frame(spark, forest, "node int, parent int"))
