@@ -42,7 +42,8 @@ def with_verdicts(log: DataFrame, status_codes: DataFrame) -> DataFrame:
         fields.instant().alias("timestamp"),
         *(number(F.col(name)).alias(name) for name in _NUMBERS),
     )
-    known = status_codes.select("status", F.lit(True).alias("is_known_status"))
+    # The codes are a short fixed list; a shuffle by them would put the log into a few tasks.
+    known = F.broadcast(status_codes.select("status", F.lit(True).alias("is_known_status")))
     failures = [F.when(~rule.eqNullSafe(True), name) for name, rule in _rules().items()]
     verdict = F.coalesce(*failures, F.lit(VALID)).alias("verdict")
     parsed = select_once(log, *LOG_COLUMNS, typed.alias("typed"))

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from lexwake.scaling import tasks
 from lexwake.session import build_session
 from lexwake.sources import filesystem
 from tests import samples
@@ -52,6 +53,18 @@ def configured(spark):
     return change
 
 
+@pytest.fixture
+def large_log(spark, monkeypatch, tmp_path):
+    """1,200 reports in 12 files of a split each, which the session would read in a single task."""
+    path, reports = tmp_path / "large-log", map(samples.report, range(1200))
+    samples.log_frame(spark, reports).repartition(12).write.parquet(str(path))
+    largest = max(file.stat().st_size for file in path.iterdir())
+    monkeypatch.setattr(tasks, "SPLIT_BYTES", largest)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    yield spark.read.parquet(str(path))
+    spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 @pytest.fixture
 def failing_commit(monkeypatch):
     """A context manager that stops a job at its first commit, before or after writing it."""

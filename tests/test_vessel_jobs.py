@@ -9,6 +9,7 @@ from lexwake.jobs import log_tables
 from lexwake.jobs.vessel_report import answer_question, vessel_report
 from lexwake.sources.log import MissingColumnsError
 from tests.compare import assert_rows
+from tests.costs import stage_costs
 from tests.samples import HEADER, at, frame, log_frame, report
 
 LOG = f"""{HEADER}
@@ -81,3 +82,11 @@ def test_validation_types_sound_reports_and_a_rerun_replaces_both_tables(spark,
     typed = (at(23 * 60), "8006", "111111111", 1.0, -37.0, 10.0, 90.0, 511.0, None)
     assert_rows(spark.read.parquet(paths[0]), [(*typed, date(2024, 3, 9))])
     assert_rows(spark.read.parquet(paths[1]), [(*junk, "longitude")] * 2)
+
+
+def test_validation_gives_no_task_more_than_a_split(spark, large_log, configured, tmp_path):
+    codes = frame(spark, [("0", "under way")], "status string, meaning string")
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}), stage_costs(spark) as stages:
+        summary = log_tables.validate_log(large_log, codes, f"{tmp_path}/a", f"{tmp_path}/b")
+    assert_rows(summary, [("8006", "valid", 1200)])
+    assert [stage.n_tasks for stage in stages if stage.shuffled_rows == 1200] == [12]
