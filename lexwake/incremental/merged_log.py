@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from lexwake.functions import fields
 from lexwake.incremental.ledger import standing_additions, take_deliveries
+from lexwake.scaling.tasks import small_tasks
 from lexwake.sources.log import LOG_COLUMNS, LOG_SCHEMA
 from lexwake.sources.store import Table, TableStore
 
@@ -27,14 +28,15 @@ def _dated(reports: DataFrame) -> DataFrame:
 
 def _remerge(store: TableStore, days: list[str]) -> None:
     if days:
-        store.replace(MERGED, standing_additions(store, RECEIVED, INITIAL, days), days)
+        with small_tasks(store.read(RECEIVED, days), store.read(INITIAL, days)):
+            store.replace(MERGED, standing_additions(store, RECEIVED, INITIAL, days), days)
 
 
 def start(store: TableStore, log: DataFrame) -> bool:
     """Store the distinct reports of a log, even after deliveries; false if there is one already."""
     if store.partitions(INITIAL):
         return False
-    with store.transaction():
+    with store.transaction(), small_tasks(log):
         store.append(INITIAL, _dated(log.select(*LOG_COLUMNS).distinct()))
         _remerge(store, store.partitions(MERGED))
     return True
@@ -42,7 +44,7 @@ def start(store: TableStore, log: DataFrame) -> bool:
 
 def merge(store: TableStore, deliveries: DataFrame) -> None:
     """Merge deliveries into the log, in any order; one that is known or outdated is ignored."""
-    with store.transaction():
+    with store.transaction(), small_tasks(deliveries):
         _remerge(store, take_deliveries(store, deliveries, RECEIVED, _dated))
 
 

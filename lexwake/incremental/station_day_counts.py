@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lexwake.incremental.ledger import standing_additions, take_deliveries
 from lexwake.operators.vessels.reports import station_day_positions
+from lexwake.scaling.tasks import small_tasks
 from lexwake.sources.store import Table, TableStore
 
 INITIAL = Table("initial", "station string, date date, tracked_position string", "date")
@@ -36,14 +37,15 @@ def _recount(store: TableStore, days: list[str]) -> None:
         .groupBy("station", "date")
         .agg(*(F.sum(name).alias(name) for name in ("previous_count", "unique_tracked_pos")))
     )
-    store.replace(COUNTS, recounted, days)
+    with small_tasks(store.read(RECEIVED, days), store.read(INITIAL, days)):
+        store.replace(COUNTS, recounted, days)
 
 
 def start(store: TableStore, log: DataFrame) -> bool:
     """Store the counts of a log, even after deliveries; false if there is one already."""
     if store.partitions(INITIAL):
         return False
-    with store.transaction():
+    with store.transaction(), small_tasks(log):
         counts = _count(store.append(INITIAL, station_day_positions(log).distinct()))
         store.append(COUNTS, counts.withColumn("previous_count", F.col("unique_tracked_pos")))
         _recount(store, store.partitions(RECEIVED))
@@ -52,7 +54,7 @@ def start(store: TableStore, log: DataFrame) -> bool:
 
 def update(store: TableStore, deliveries: DataFrame) -> None:
     """Upsert the station-days that deliveries touch; a redelivered file replaces its forerunner."""
-    with store.transaction():
+    with store.transaction(), small_tasks(deliveries):
         days = take_deliveries(
             store, deliveries, RECEIVED, lambda log: station_day_positions(log, "delivery_id")
         )

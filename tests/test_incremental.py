@@ -5,6 +5,7 @@ import pytest
 from lexwake.incremental import merged_log, station_day_counts, term_scores
 from lexwake.sources.store import TableStore
 from tests.compare import assert_rows
+from tests.costs import stage_costs
 from tests.samples import deliveries_frame, delivery, labels_frame, log_frame, report
 
 DAY = 24 * 60
@@ -36,6 +37,13 @@ def test_a_redelivered_file_replaces_its_earlier_version(spark, store, failing_c
         assert_rows(merged_log.read(store()), [(*LOGGED, None), (*SHARED, 2), (*UNDATED, 2)])
 
 
+def test_a_log_is_cleared_of_duplicates_split_by_split(spark, store, large_log):
+    with stage_costs(spark) as stages:
+        merged_log.start(store(), large_log)
+    assert merged_log.read(store()).count() == 1200
+    assert (stages[0].n_tasks, stages[0].shuffled_rows) == (12, 1200)
+
+
 def test_station_day_counts_follow_the_standing_deliveries(spark, store):
     station_day_counts.start(store(), log_frame(spark, [LOGGED, report(DAY)]))
     quiet_day = store().read(station_day_counts.COUNTS, ["2024-03-10"]).inputFiles()
