@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from lexwake.functions.fields import present
 from lexwake.scaling.frames import union_all
+from lexwake.scaling.scratch import materialize
+from lexwake.scaling.tasks import small_tasks
 
 
 def complete_rows(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -18,7 +20,7 @@ def complete_rows(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def duplicate_audit(sources: Mapping[str, DataFrame]) -> DataFrame:
     """``(source, n_rows, n_distinct)`` for each named table; null equals null."""
-    return union_all(
+    counts = union_all(
         frame.groupBy(*frame.columns)
         .agg(F.count("*").alias("_copies"))
         .select(
@@ -28,6 +30,8 @@ def duplicate_audit(sources: Mapping[str, DataFrame]) -> DataFrame:
         )
         for name, frame in sources.items()
     )
+    with small_tasks(*sources.values()):
+        return materialize(counts)
 
 
 def null_audit(frame: DataFrame, requirements: Sequence[Sequence[str]]) -> DataFrame:
