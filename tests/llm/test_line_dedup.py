@@ -1,6 +1,7 @@
 """Template lines, on hand-worked cases. All names and addresses are made up for the tests."""
 
 from lexwake.llm.line_dedup import TemplateTree, drop_template_lines, recurring_lines
+from tests.costs import stage_costs
 from tests.llm.corpora import ODD_TEXTS, documents, edited, numbered, prose, tuples
 
 TREE = TemplateTree(min_documents=3)
@@ -66,5 +67,12 @@ def test_a_long_line_goes_from_two_unrelated_texts_but_not_from_near_copies(spar
     assert tuples(cleaned, "doc_id", "text") == sorted(numbered(after), key=repr)
 
 
+def test_lines_that_cannot_recur_are_not_shuffled(spark, configured):
+    texts = [f"{prose(n, 2000 + n)}\nAll rights reserved." for n in range(100)]
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "1"}), stage_costs(spark) as stages:
+        assert recurring_lines(documents(spark, numbered(texts))).count() == len(texts)
+    assert max(stage.shuffled_bytes for stage in stages) < sum(map(len, texts)) / 10
+
+
 def test_no_documents(spark):
     assert drop_template_lines(documents(spark, [])).isEmpty()
