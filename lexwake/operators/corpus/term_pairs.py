term_pair_jaccard: prune term pairs with less shuffling

Symptom: Finding similar terms, also for term_clusters, shuffled 731 MB for 0.03 GB of vectors.
Evidence: Frequency bands sent one side of the pairing join twice (175 MB for both sides), and a loose bound on unseen documents let 22,685 candidates make 16.2 million lookup rows (210 MB) for 4,692 results.
Fix: Prune by a term's side of the pair instead of by band. Terms meet on the document alone, the rarer one sets more documents aside, and bound and lookups cover only what the term that stops first set aside. The pairs found are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1384 -> 854 s, shuffle 7.45 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.33 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 436 -> 185 MB; at 6 GB of input CPU 5831 -> 4724 s, shuffle 39.13 -> 19.81 GB, spill 1.90 -> 1.87 GB, read 8.94 -> 8.36 GB, longest task 40 -> 39 s, peak JVM execution memory of a task 738 -> 604 MB; with hot keys, at 1 GB of input CPU 1360 -> 1114 s, shuffle 7.45 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.33 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 436 -> 185 MB.

@@ -4,18 +4,16 @@ Pairing all terms of every document would cost the square of its length. Two fil
 Bayardo et al., "Scaling Up All Pairs Similarity Search" (2007), avoid most of that and lose
 nothing:
 
-* Size: two terms can be similar only if their document counts are, so a term meets only the
-  terms of its own and the next frequency band.
+* Size: two terms can be similar only if their document counts are, so no other pair is counted.
 * Prefix: a term has to share many documents with a partner, so almost that many can be set aside
-  while partners are looked for. Each term sets aside its longest documents, the costly ones.
+  while partners are looked for. Each term sets aside its longest documents, the costly ones, and
+  more of them as the rarer term of a pair, side ``a``, than as the commoner one, side ``b``.
 
 The documents set aside are then looked up for just the pairs that can still reach the threshold.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,14 +42,32 @@ def _postings(doc_terms: DataFrame) -> DataFrame:
     return documents.select("doc", "tier", F.explode("terms").alias("term_id"))
 
 
+def _shares_aside(min_jaccard: float) -> dict[str, float]:
+    """The share of its documents that a term may set aside on each side of a pair.
+
+    At a threshold ``t`` a similar pair shares ``t`` of the commoner term's documents and
+    ``2t / (1 + t)`` of the rarer one's. The rarer term stops halfway between the two. At its limit
+    the documents set aside could make up for any shortfall, and most pairs would need a lookup.
+    """
+    limit = 2 * min_jaccard / (1 + min_jaccard)
+    return {"a": (min_jaccard + limit) / 2, "b": min_jaccard}
+
+
 def _vocabulary(postings: DataFrame, min_docs: int, min_jaccard: float) -> DataFrame:
-    """``(term_id, term, size, top_tier, n_aside)`` for the terms that are frequent enough.
+    """``(term_id, term, size)`` for the terms that are frequent enough; ``term`` is a number.
 
-    ``term`` is a number. The term's ``n_aside`` documents above ``top_tier`` are set aside.
+    On side ``a`` the term's ``n_aside_a`` documents above ``top_tier_a`` are set aside, and
+    likewise on side ``b``.
     """
+    cuts = []
+    for side, share in _shares_aside(min_jaccard).items():
+        least_overlap = F.greatest(F.floor(F.col("size") * share), F.lit(min_docs))
+        aside = F.col("from_top") <= least_overlap - SURE_MEETINGS
+        cuts += [
+            F.max(F.when(~aside, F.col("tier"))).alias(f"top_tier_{side}"),
+            F.sum(F.when(aside, F.col("count")).otherwise(0)).alias(f"n_aside_{side}"),
+        ]
     term = Window.partitionBy("term_id")
-    least_overlap = F.greatest(F.floor(F.col("size") * min_jaccard), F.lit(min_docs))
-    aside = F.col("from_top") <= least_overlap - SURE_MEETINGS
     return (
         postings.groupBy("term_id", "tier")
         .count()
@@ -59,10 +75,7 @@ def _vocabulary(postings: DataFrame, min_docs: int, min_jaccard: float) -> DataF
         .withColumn("from_top", F.sum("count").over(term.orderBy(F.desc("tier"))))
         .where(F.col("size") >= min_docs)
         .groupBy("term_id", "size")
-        .agg(
-            F.max(F.when(~aside, F.col("tier"))).alias("top_tier"),
-            F.sum(F.when(aside, F.col("count")).otherwise(0)).alias("n_aside"),
-        )
+        .agg(*cuts)
         .withColumn("term", F.monotonically_increasing_id())
     )
 
@@ -71,45 +84,63 @@ def _side(frame: DataFrame, side: str, *names: str) -> DataFrame:
     return frame.withColumnsRenamed({name: f"{name}_{side}" for name in names})
 
 
-def _meetings(prefixes: DataFrame, min_jaccard: float) -> DataFrame:
+def _terms_on(side: str, vocabulary: DataFrame) -> DataFrame:
+    terms = vocabulary.select("term_id", "term", "size", f"top_tier_{side}", f"n_aside_{side}")
+    return _side(terms, side, "term_id", "term", "size")
+
+
+def _prefixes_on(side: str, numbered: DataFrame) -> DataFrame:
+    prefixes = numbered.where(~F.col(f"is_aside_{side}")).select("doc", "term", "size")
+    return _side(prefixes, side, "term", "size")
+
+
+def _meetings(numbered: DataFrame, min_jaccard: float) -> DataFrame:
     """``(term_a, term_b, n_met)`` for terms of comparable size that share a prefix document."""
-    band_width = max(-math.log(min_jaccard), math.log(2)) + 1e-9
-    band = F.floor(F.log("size") / band_width)
-    sized = prefixes.select("doc", "term", "size")
-    rarer = _side(sized.withColumn("band", band), "a", "term", "size")
-    commoner = _side(
-        sized.withColumn("band", F.explode(F.array(band, band - 1))), "b", "term", "size"
-    )
     size_a, size_b = F.col("size_a"), F.col("size_b")
     in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("term_a") < F.col("term_b")))
     return (
-        tiled_join(rarer, commoner, ["doc", "band"])
+        tiled_join(_prefixes_on("a", numbered), _prefixes_on("b", numbered), ["doc"])
         .where(in_order & (size_a / size_b >= min_jaccard))
         .groupBy("term_a", "term_b")
         .agg(F.count("*").alias("n_met"))
     )
 
 
-def _meetings_aside(candidates: DataFrame, numbered: DataFrame) -> DataFrame:
-    """``(term_a, term_b, n_missed)``: the shared documents that :func:`_meetings` did not see.
+def _by_first_stop(pairs: DataFrame) -> DataFrame:
+    """Pairs as the ``term`` with the lower ``top_tier``, its ``n_aside``, and its ``partner``.
 
-    They are all among the documents set aside by the term with the lower ``top_tier``.
+    The shared documents that :func:`_meetings` did not see are all among those ``n_aside``.
     """
-    a_stops_first = F.col("top_tier_a") <= F.col("top_tier_b")
-    lookups = candidates.select(
-        "term_a",
-        "term_b",
-        F.when(a_stops_first, F.col("term_a")).otherwise(F.col("term_b")).alias("term"),
-        F.when(a_stops_first, F.col("term_b")).otherwise(F.col("term_a")).alias("partner"),
-    )
-    partner_docs = numbered.select("doc", F.col("term").alias("partner")).join(
-        lookups, "partner", "left_semi"
+
+    def either(if_a: str, if_b: str) -> Column:
+        a_stops_first = F.col("top_tier_a") <= F.col("top_tier_b")
+        return F.when(a_stops_first, F.col(if_a)).otherwise(F.col(if_b))
+
+    return pairs.select(
+        *(either(f"{name}_a", f"{name}_b").alias(name) for name in ("term", "top_tier", "n_aside")),
+        either("term_b", "term_a").alias("partner"),
+        "term_id_a",
+        "term_id_b",
+        "size_a",
+        "size_b",
+        "n_met",
     )
+
+
+def _meetings_aside(candidates: DataFrame, numbered: DataFrame) -> DataFrame:
+    """``(term, partner, n_missed)``: the shared documents above each pair's ``top_tier``."""
+    lookups = candidates.where(F.col("n_aside") > 0).select("term", "partner", "top_tier")
+    unseen = F.col("tier") > F.col("top_tier")
+    partner_docs = numbered.join(
+        lookups.drop("term"), (F.col("term") == F.col("partner")) & unseen, "left_semi"
+    ).select("doc", F.col("term").alias("partner"))
+    # What a term sets aside on side b it also sets aside on side a.
     return (
-        numbered.where("is_aside")
+        numbered.where("is_aside_a")
         .join(lookups, "term")
+        .where(unseen)
         .join(partner_docs.hint("merge"), ["doc", "partner"], "left_semi")
-        .groupBy("term_a", "term_b")
+        .groupBy("term", "partner")
         .agg(F.count("*").alias("n_missed"))
     )
 
@@ -129,21 +160,21 @@ def similar_term_pairs(
 
     postings = _postings(doc_terms)
     vocabulary = broadcast_if_small(_vocabulary(postings, min_docs, min_jaccard))
-    is_aside = (F.col("tier") > F.col("top_tier")).alias("is_aside")
-    numbered = postings.join(vocabulary, "term_id").select("doc", "term", "size", is_aside)
+    is_aside = [(F.col("tier") > F.col(f"top_tier_{s}")).alias(f"is_aside_{s}") for s in "ab"]
+    numbered = postings.join(vocabulary, "term_id").select("doc", "tier", "term", "size", *is_aside)
     numbered = materialize(numbered)
 
-    at_best = F.least(F.col("n_met") + F.greatest("n_aside_a", "n_aside_b"), "size_a")
-    candidates = materialize(
-        _meetings(numbered.where(~F.col("is_aside")), min_jaccard)
+    pairs = (
+        _meetings(numbered, min_jaccard)
         .where(F.col("n_met") >= min(SURE_MEETINGS, min_docs))
-        .join(_side(vocabulary, "a", *vocabulary.columns), "term_a")
-        .join(_side(vocabulary, "b", *vocabulary.columns), "term_b")
-        .where(is_enough(at_best))
+        .join(_terms_on("a", vocabulary), "term_a")
+        .join(_terms_on("b", vocabulary), "term_b")
     )
+    at_best = F.least(F.col("n_met") + F.col("n_aside"), "size_a")
+    candidates = materialize(_by_first_stop(pairs).where(is_enough(at_best)))
     n_both = F.col("n_met") + F.coalesce("n_missed", F.lit(0))
     return (
-        candidates.join(_meetings_aside(candidates, numbered), ["term_a", "term_b"], "left")
+        candidates.join(_meetings_aside(candidates, numbered), ["term", "partner"], "left")
         .where(is_enough(n_both))
         .select(
             F.least("term_id_a", "term_id_b").alias("term_a"),

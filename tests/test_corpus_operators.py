@@ -9,6 +9,7 @@ from lexwake.operators.corpus.term_pairs import similar_term_pairs
 from lexwake.sources import corpus
 from tests import brute_force
 from tests.compare import assert_rows, final_plan
+from tests.costs import stage_costs
 from tests.samples import labels_frame, lines_frame, postings_frame, random_documents
 
 
@@ -55,6 +56,36 @@ def test_pruning_loses_no_similar_pair(spark, min_docs, min_jaccard):
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize(("only_a", "only_b"), [(35, 35), (20, 50), (0, 70), (70, 0)])
+def test_a_pair_that_just_qualifies_in_its_longest_documents_is_found(spark, only_a, only_b):
+    documents = {f"a{n}": ["a"] for n in range(only_a)} | {f"b{n}": ["b"] for n in range(only_b)}
+    for n in range(30):
+        documents[f"both{n}"] = ["a", "b", *(f"{n}-{k}" for k in range(int(10 * 1.12**n)))]
+    assert_rows(similar_term_pairs(postings_frame(spark, documents)), [("a", "b", 30, 0.3)])
+
+
+def test_term_pairs_ignore_repeats_and_null_terms_but_not_a_null_document(spark):
+    documents = {"1": ["", "x", "x", None], "": ["", "x", None], None: ["", "x", None]}
+    postings = postings_frame(spark, documents | {"2": ["x"], "3": [None]})
+    assert_rows(similar_term_pairs(postings.union(postings)), [("", "x", 3, 0.75)])
+    assert_rows(similar_term_pairs(postings.where("doc_id = '3'")), [])
+
+
+def test_chance_meetings_with_a_common_term_are_not_looked_up(spark):
+    # Two families of 20 terms, so of 190 pairs each, that overlap in a sixteenth of the documents.
+    documents = {}
+    for doc in range(448):
+        terms = [f"rare{k}" for k in range(20) if doc % 16 < 4]
+        terms += [f"common{k}" for k in range(20) if doc % 16 >= 3]
+        length = 70 if doc % 7 < 2 else 40
+        documents[str(doc)] = terms + [f"{doc}-{k}" for k in range(length - len(terms))]
+    pairs = similar_term_pairs(postings_frame(spark, documents))
+    with stage_costs(spark) as looking_up:
+        assert len(pairs.collect()) == 2 * 190
+    long_documents_per_term = 32, 104
+    assert max(stage.shuffled_rows for stage in looking_up) <= 190 * sum(long_documents_per_term)
+
+
 def test_keyword_rules_match_a_plain_greedy_search(spark):
     rng = random.Random(5)
     documents = random_documents(seed=5, n_docs=150, n_terms=40)
