@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lexwake.scaling.joins import not_yet_stored
 from lexwake.scaling.scratch import materialize_and_measure
 from lexwake.sources.deliveries import delivered_reports
-from lexwake.sources.store import Table, TableStore
+from lexwake.sources.store import Table, TableStore, written_partitions
 
 LEDGER = Table(
     "standing_deliveries",
@@ -46,8 +46,9 @@ def take_deliveries(
     """
     is_fresh = ~F.col("is_taken")
     least_fresh_id = F.min(F.when(is_fresh, F.col("delivery_id")))
-    versions, least_id = materialize_and_measure(
-        _latest_versions(store.read(LEDGER), deliveries), least_fresh_id
+    any_withdrawn = F.bool_or(is_fresh & F.col("partitions").isNotNull())
+    versions, (least_id, withdraws) = materialize_and_measure(
+        _latest_versions(store.read(LEDGER), deliveries), F.struct(least_fresh_id, any_withdrawn)
     )
     if least_id is None:
         return []
@@ -61,25 +62,22 @@ def take_deliveries(
         F.collect_set(received.partition()).alias("partitions")
     )
     entries = fresh.drop("partitions").join(reached, "delivery_id", "left")
-    ledger = store.replace(LEDGER, versions.where(~is_fresh).unionByName(entries).drop("is_taken"))
+    store.replace(LEDGER, versions.where(~is_fresh).unionByName(entries).drop("is_taken"))
 
-    old_and_new = fresh.select("partitions").union(
-        ledger.join(fresh, "delivery_id", "left_semi").select("partitions")
-    )
-    return [name for (name,) in old_and_new.select(F.explode("partitions")).distinct().collect()]
+    withdrawn = fresh.select(F.explode("partitions")).distinct().collect() if withdraws else []
+    return sorted(written_partitions(arrived) | {name for (name,) in withdrawn})
 
 
 def standing_additions(
-    store: TableStore, received: Table, initial: Table, partitions: list[str]
+    store: TableStore, held: DataFrame, known: DataFrame, with_delivery_id: bool = True
 ) -> DataFrame:
-    """The distinct rows of standing deliveries that ``initial`` lacks, in some partitions.
+    """The distinct rows of standing deliveries in ``held`` that ``known`` lacks.
 
-    Each comes with the least ``delivery_id`` that holds it.
+    Each comes with the least ``delivery_id`` that holds it, unless that is not wanted.
     """
-    held, known = store.read(received, partitions), store.read(initial, partitions)
-    distinct = (
-        held.join(store.read(LEDGER), "delivery_id", "left_semi")
-        .groupBy(*known.columns)
-        .agg(F.min("delivery_id").alias("delivery_id"))
-    )
+    standing = held.join(store.read(LEDGER), "delivery_id", "left_semi")
+    if with_delivery_id:
+        distinct = standing.groupBy(*known.columns).agg(F.min("delivery_id").alias("delivery_id"))
+    else:
+        distinct = standing.select(*known.columns).distinct()
     return not_yet_stored(distinct, held.count(), known, known.columns)

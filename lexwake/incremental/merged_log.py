@@ -28,8 +28,9 @@ def _dated(reports: DataFrame) -> DataFrame:
 
 def _remerge(store: TableStore, days: list[str]) -> None:
     if days:
-        with small_tasks(store.read(RECEIVED, days), store.read(INITIAL, days)):
-            store.replace(MERGED, standing_additions(store, RECEIVED, INITIAL, days), days)
+        held, known = store.read(RECEIVED, days), store.read(INITIAL, days)
+        with small_tasks(held, known):
+            store.replace(MERGED, standing_additions(store, held, known), days)
 
 
 def start(store: TableStore, log: DataFrame) -> bool:

@@ -28,7 +28,8 @@ def _count(positions: DataFrame) -> DataFrame:
 def _recount(store: TableStore, days: list[str]) -> None:
     if not days:
         return
-    added = _count(standing_additions(store, RECEIVED, INITIAL, days))
+    held, known = store.read(RECEIVED, days), store.read(INITIAL, days)
+    added = _count(standing_additions(store, held, known, with_delivery_id=False))
     recounted = (
         store.read(COUNTS, days)
         .where(F.col("previous_count").isNotNull())
@@ -37,7 +38,7 @@ def _recount(store: TableStore, days: list[str]) -> None:
         .groupBy("station", "date")
         .agg(*(F.sum(name).alias(name) for name in ("previous_count", "unique_tracked_pos")))
     )
-    with small_tasks(store.read(RECEIVED, days), store.read(INITIAL, days)):
+    with small_tasks(held, known):
         store.replace(COUNTS, recounted, days)
 
 

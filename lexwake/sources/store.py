@@ -34,6 +34,11 @@ def utc_day_number(column: str) -> str:
     return f"floor(unix_seconds({column}) / {DAY})"
 
 
+def written_partitions(stored: DataFrame) -> set[str]:
+    """The partitions of the rows that a write to a store returned, from their files' paths."""
+    return {path.split("/")[-2].removeprefix(f"{_PART}=") for path in stored.inputFiles()}
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table. ``partition_by`` is a SQL expression that gives a date or a short code."""

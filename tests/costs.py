@@ -15,6 +15,7 @@ class StageCost(NamedTuple):
     shuffled_rows: int
     shuffled_bytes: int
     written_bytes: int
+    read_rows: int
 
 
 @contextmanager
@@ -33,4 +34,5 @@ def stage_costs(spark: SparkSession) -> Iterator[list[StageCost]]:
         if (info := tracker.getStageInfo(stage_id)) and info.numCompletedTasks:
             stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
             shuffled = stage.shuffleWriteRecords(), stage.shuffleWriteBytes()
-            costs.append(StageCost(info.numCompletedTasks, *shuffled, stage.outputBytes()))
+            stored = stage.outputBytes(), stage.inputRecords()
+            costs.append(StageCost(info.numCompletedTasks, *shuffled, *stored))

@@ -44,6 +44,31 @@ def test_a_log_is_cleared_of_duplicates_split_by_split(spark, store, large_log):
     assert (stages[0].n_tasks, stages[0].shuffled_rows) == (12, 1200)
 
 
+def test_a_merge_groups_the_delivered_reports_once(spark, store):
+    merged_log.start(store(), log_frame(spark, [LOGGED]))
+    deliveries = deliveries_frame(spark, [delivery(1, "a.csv", 0, *map(report, range(1, 501)))])
+    with stage_costs(spark) as stages:
+        merged_log.merge(store(), deliveries)
+    assert merged_log.read(store()).count() == 501
+    assert sum(stage.read_rows == stage.shuffled_rows == 500 for stage in stages) == 1
+
+
+def test_an_empty_redelivery_withdraws_odd_reports_and_leaves_other_days_alone(spark, store):
+    # Made-up junk: a report without any value, and a delivery that is offered twice.
+    blank = (None,) * len(LOGGED)
+    odd = delivery(1, "a.csv", 0, blank, UNDATED, WITHDRAWN, blank)
+    merged_log.start(store(), log_frame(spark, [UNDATED]))
+    merged_log.merge(store(), deliveries_frame(spark, [odd, odd, delivery(2, "b.csv", 0, SHARED)]))
+    kept = [(*UNDATED, None), (*SHARED, 2)]
+    assert_rows(merged_log.read(store()), [*kept, (*blank, 1), (*WITHDRAWN, 1)])
+
+    quiet_day = store().read(merged_log.MERGED, ["2024-03-09"]).inputFiles()
+    for run in ([], [delivery(3, "a.csv", 1)]):
+        merged_log.merge(store(), deliveries_frame(spark, run))
+    assert_rows(merged_log.read(store()), kept)
+    assert store().read(merged_log.MERGED).inputFiles() == quiet_day
+
+
 def test_station_day_counts_follow_the_standing_deliveries(spark, store):
     station_day_counts.start(store(), log_frame(spark, [LOGGED, report(DAY)]))
     quiet_day = store().read(station_day_counts.COUNTS, ["2024-03-10"]).inputFiles()
